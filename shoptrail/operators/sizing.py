@@ -1,0 +1,12 @@
+"""Broadcasting behind a check of size, for frames whose size Spark cannot estimate."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LARGEST_BROADCAST_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a frame of ``count`` fixed-width rows for broadcast if it is small; else leave it to a shuffle."""
+    estimated_bytes = count * 8 * (len(rows.columns) + 1)
+    return F.broadcast(rows) if estimated_bytes <= LARGEST_BROADCAST_BYTES else rows

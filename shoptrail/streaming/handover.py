@@ -1,0 +1,32 @@
+"""Rows that one micro-batch of ``foreachBatch`` leaves for the next."""
+
+from pyspark.sql import DataFrame
+
+from shoptrail.storage import Location
+
+
+class Handover:
+    """Keeps one folder per micro-batch, so that a repeated batch starts from the same rows as before."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._written_here: list[Location] = []
+
+    def receive(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """What the latest earlier batch left, with the columns of ``like``."""
+        earlier = [name for name in self._folder.names() if name.isdigit() and int(name) < batch_id]
+        if not earlier:
+            return like.limit(0)
+        return like.sparkSession.read.schema(like.schema).parquet((self._folder / earlier[-1]).path)
+
+    def leave(self, batch_id: int, rows: DataFrame) -> None:
+        """Store ``rows`` for the next batch, and remove what this run stored that no batch can need again."""
+        target = self._folder / f"{batch_id:012d}"
+        if target.exists():
+            return
+        draft = target.draft()
+        rows.write.parquet(draft.path)
+        target.publish(draft)
+        self._written_here.append(target)
+        if len(self._written_here) > 2:
+            self._written_here.pop(0).remove()
