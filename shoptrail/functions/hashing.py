@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 HASH_SEED = 61
 BITMAP_BITS = 29
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _WIDEST_BITMAP = 48
 
 
 def bitmap_position(user_id: str, bits: int = BITMAP_BITS, seed: int = HASH_SEED) -> Column:
     """The polynomial hash ``h = h * seed + character`` of an id's decimal text, modulo ``2**bits``.
 
-    It is written as a weighted sum of the characters, which compiles to straight-line code and
-    cannot overflow. Places beyond the id's length are empty and add nothing.
+    The hash is linear, so it is that of as many zeros plus each digit times the weight of its place.
+    That needs no loop over characters and cannot overflow.
     """
     if not 1 <= bits <= _WIDEST_BITMAP:
         raise ValueError(f"bits must lie between 1 and {_WIDEST_BITMAP}, not {bits}")
     size = 2**bits
-    backwards = f"reverse(CAST(`{user_id}` AS STRING))"
-    terms = (f"ascii(substr({backwards}, {place + 1}, 1)) * {pow(seed, place, size)}L" for place in range(_LONGEST_ID))
-    return F.expr(" + ".join(terms)) % size
+    weights = [pow(seed, place, size) for place in range(_MOST_DIGITS + 1)]
+
+    def blank_hashes(first_character: str) -> str:
+        """By length, the hash of this character followed by zeros."""
+        hashes = (ord(first_character) * weight + ord("0") * sum(weights[:place]) for place, weight in enumerate(weights))
+        return f"array({', '.join(f'{value % size}L' for value in hashes)})"
+
+    value = f"`{user_id}`"
+    blank = f"if({value} < 0, {blank_hashes('-')}, {blank_hashes('0')})[length(string({value})) - 1]"
+    digits = " + ".join(f"({value} DIV {10**place}L) % 10 * {weights[place]}L" for place in range(_MOST_DIGITS))
+    return F.expr(f"({blank} + abs({digits})) % {size}L")

@@ -27,7 +27,7 @@ def capture(run: Run, source: Source, *, feed: str | None = None) -> None:
         if feed not in LINE_FORMATS:
             raise ValueError(f"name the feed of these lines: one of {', '.join(LINE_FORMATS)}")
         lines = lines.withColumn("feed", F.lit(feed))
-    run.save("lines", lines.select("seq", "feed", "line"))
+    run.land("lines", lines.select("seq", "feed", "line"))
 
 
 def ingest(run: Run, source: Source, *, feed: str, time_zone: str = "UTC") -> None:
@@ -38,7 +38,7 @@ def ingest(run: Run, source: Source, *, feed: str, time_zone: str = "UTC") -> No
     if feed not in LINE_FORMATS:
         raise ValueError(f"unknown feed {feed!r}; choose one of {', '.join(LINE_FORMATS)}")
     line_format = replace(ACCESS, time_zone=time_zone) if feed == ACCESS.name else LINE_FORMATS[feed]
-    run.save("events", run.read(source, line_format))
+    run.land("events", run.read(source, line_format))
 
 
 def dedup_actions(run: Run, source: Source, *, disorder: timedelta = DAY) -> None:

@@ -1,5 +1,6 @@
 """Run jobs over stored logs, into a new folder of the shared scratch space."""
 
+import inspect
 import math
 from collections.abc import Callable
 from datetime import timedelta
@@ -54,7 +55,7 @@ def replay(
 
     stored = [source.read(spark) for source, _ in logs]
     borders = [arrival_borders(rows, increments) for rows in stored]
-    if "disorder" not in parameters:
+    if "disorder" in inspect.signature(job).parameters.keys() - parameters.keys():
         reader = Run(spark, output, Mode.BATCH, OnMalformed.SKIP)
         decoded = [cut_at(reader.read(*log), cuts) for log, cuts in zip(logs, borders)]
         parameters["disorder"] = _worst_lag(decoded) + MILLISECOND

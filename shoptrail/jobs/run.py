@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.timestamps import NO_TIME, interval_text
-from shoptrail.session import SHUFFLE_PARTITIONS, setting, shuffle_width
+from shoptrail.session import settings, shuffle_width, stream_settings
 from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.tables import Table, no_rows
 from shoptrail.sources.formats import EventKind, LineFormat
@@ -77,6 +78,7 @@ class Run:
         self._tables: dict[str, Table] = {}
         self._cached: list[DataFrame] = []
         self._stages: dict[int, list[DataStreamWriter]] = defaultdict(list)
+        self._silent: dict[str, tuple[Writer, StructType]] = {}
         self._active: list[StreamingQuery] = []
         self._reported: dict[str, int] = {}
 
@@ -92,6 +94,7 @@ class Run:
             job(self, *sources, **parameters)
             if self.is_streaming:
                 self._run_streams()
+                self._declare_silent_outputs()
         finally:
             self.stop()
             self._stages.clear()
@@ -155,6 +158,17 @@ class Run:
         """Send ``rows`` to one table. With a ``key`` they are upserted, by a stream as often as they change."""
         self.emit(rows, lambda ready, out: out.write(name, ready, key), name, "update" if key else "append")
 
+    def land(self, name: str, rows: DataFrame) -> None:
+        """As ``save`` for rows that pass through no state, and so can be written without being cached first.
+
+        The table exists from the start, so other jobs can follow it at once.
+        """
+        if rows.isStreaming:
+            Output(self, columns_only=True).write(name, rows)
+            self._add_stream(rows, lambda batch, batch_id: Output(self, batch_id).write(name, batch), name)
+        else:
+            Output(self).write(name, rows)
+
     def emit(self, rows: DataFrame, write: Writer, name: str = "main", output_mode: str = "append", stage: int = 0) -> None:
         """Hand ``rows`` to ``write``: all at once in a batch, or else each micro-batch that has any.
 
@@ -164,19 +178,21 @@ class Run:
             write(rows, Output(self))
             return
 
+        width = shuffle_width(self.spark)
+
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs the stateful operators exactly once, even if every write below is skipped as done.
+            # Coalescing also sheds the sort order of a stateful operator, which Spark's cache can trip over.
+            ready = batch.coalesce(width).persist()
             try:
-                if batch.persist().count():
-                    write(batch, Output(self, batch_id))
-                elif batch_id == 0:
-                    write(no_rows(self.spark, batch.schema), Output(self, batch_id, columns_only=True))
+                # Counting runs the stateful operators exactly once, even if every write is skipped as done.
+                if ready.count():
+                    self._silent.pop(name, None)
+                    write(ready, Output(self, batch_id))
             finally:
-                batch.unpersist()
+                ready.unpersist()
 
-        trigger = {"processingTime": interval_text(self._interval)} if self.mode == Mode.FOLLOW else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-        self._stages[stage].append(writer.option("checkpointLocation", self.state(name).path))
+        self._silent[name] = (write, rows.schema)
+        self._add_stream(rows, deliver, name, output_mode, stage)
 
     def emit_rule(
         self, events: DataFrame, rule: Callable[[DataFrame], DataFrame], reach: Reach, result_time: str, write: Writer
@@ -198,6 +214,20 @@ class Run:
         events = line_format.accepted_or_fail(parsed) if strict else line_format.accepted(parsed)
         return self.keep(events) if reread and not self.is_streaming else events
 
+    def _add_stream(
+        self, rows: DataFrame, deliver: Callable, name: str, output_mode: str = "append", stage: int = 0
+    ) -> None:
+        following = self.mode == Mode.FOLLOW
+        trigger = {"processingTime": interval_text(self._interval)} if following else {"availableNow": True}
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
+        self._stages[stage].append(writer.option("checkpointLocation", self.state(name).path))
+
+    def _declare_silent_outputs(self) -> None:
+        """Let the tables of a stream that had nothing to write exist all the same."""
+        while self._silent:
+            _, (write, schema) = self._silent.popitem()
+            write(no_rows(self.spark, schema), Output(self, columns_only=True))
+
     def _run_streams(self) -> None:
         stages = [writers for _, writers in sorted(self._stages.items())]
         if self.mode == Mode.FOLLOW:
@@ -214,7 +244,7 @@ class Run:
 
     def _run_together(self, writers: list[DataStreamWriter]) -> None:
         self._active = []
-        with setting(self.spark, SHUFFLE_PARTITIONS, str(shuffle_width(self.spark))):
+        with settings(self.spark, stream_settings(self.spark, self._folder.is_on_local_disk())):
             for writer in writers:
                 self._active.append(writer.start())
         running = list(self._active)
@@ -248,13 +278,13 @@ class Output:
         A batch replaces the table, unless it upserts by ``key``. A micro-batch adds to it once,
         however often it is repeated.
         """
-        if self._run.output is None:
-            print_rows(rows, " ".join(filter(None, (self._run.label, name))))
-            return rows
         table = self._run.table(name, key=key, file_format=file_format)
         if self._columns_only:
             table.declare(rows.schema)
             return rows
+        if self._run.output is None:
+            print_rows(rows, " ".join(filter(None, (self._run.label, name))))
+            return rows
         if self.batch_id is not None:
             return table.add(rows, f"batch{self.batch_id}")
         return table.add(rows) if key else table.replace(rows)

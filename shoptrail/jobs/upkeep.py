@@ -27,15 +27,15 @@ def merge_behavior(run: Run, landed: Source, *, history: Source | None = None) -
     def by_day(source: Source) -> DataFrame:
         return run.read(source, BEHAVIOR).select(*values, utc_day("ts").alias("day"))
 
-    events = run.keep(by_day(landed).distinct())
+    events = run.keep(by_day(landed))
     table = run.table("history", partition_by=["day"])
     table.declare(events.schema)
     if history is not None and not table.is_written():
         table.replace(by_day(history))
 
     stored = table.read()
-    comparable = stored.where(_on_days_of(events)).select(F.struct(*values).alias("stored")).distinct()
-    new = run.keep(events.join(comparable, F.struct(*values) == F.col("stored"), "left_anti"))
+    both = events.withColumn("held", F.lit(False)).union(stored.where(_on_days_of(events)).withColumn("held", F.lit(True)))
+    new = run.keep(both.groupBy(*events.columns).agg(F.max("held").alias("held")).where(~F.col("held")).drop("held"))
     added = new if new.isEmpty() else table.add(new)
 
     is_new = F.col("is_new")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
 from shoptrail.operators.ranking import top_n
-from shoptrail.operators.sizing import broadcast_if_small
+from shoptrail.operators.skew import lookup
 from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.storage import materialize
 
@@ -38,10 +38,10 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     users = tastes.groupBy("user_id").agg(F.sum("liked").alias("history"))
 
     favourites = top_n(tastes, ["user_id"], "liked", "category", FAVOURITE_CATEGORIES)
-    personal = favourites.join(broadcast_if_small(_shortlists(items), item_count), "category").select(
+    personal = lookup(favourites, _shortlists(items), "category", item_count).select(
         "user_id", "item_id", (F.col("liked") * F.col("share") + F.col("prior")).alias("weight")
     )
-    general = _places(users, n, item_count).join(broadcast_if_small(_chart(items), item_count), "place").select(
+    general = lookup(_places(users, n, item_count), _chart(items), "place", item_count).select(
         "user_id", "item_id", F.col("prior").alias("weight")
     )
     candidates = personal.unionByName(general).groupBy("user_id", "item_id").agg(F.max("weight").alias("weight"))

@@ -20,15 +20,20 @@ def shopper_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     tests = (is_view(), is_cart(), is_favourite(), is_purchase())
     counts = (F.count_if(test).alias(name) for name, test in zip(COUNTS, tests))
     users = materialize(events.where(known("user_id")).groupBy("user_id").agg(*counts))
-    points = materialize(users.groupBy(*COUNTS).count())
-    if points.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    features = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=5e-3).fit(points.select(features, "count"))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    centres = sorted(_centres(materialize(users.groupBy(*COUNTS).count()), segments, seed), key=sum)
     distances = F.array(*map(_squared_distance, centres))
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    coordinates = F.array(*map(F.log1p, COUNTS))
+    few = [point for (point,) in points.select(coordinates).take(segments + 1)]
+    if len(few) <= segments:
+        return few or [[0.0] * len(COUNTS)]
+    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=5e-3)
+    model = k_means.fit(points.select(array_to_vector(coordinates).alias("features"), "count"))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _squared_distance(centre: list[float]) -> Column:
     return sum((F.log1p(name) - coordinate) ** 2 for name, coordinate in zip(COUNTS, centre))

@@ -2,22 +2,53 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def with_long_columns(rows: DataFrame, *names: str) -> StructType:
+    """The schema of ``rows`` followed by further integer columns."""
+    fields = [StructField(field.name, field.dataType, metadata=field.metadata) for field in rows.schema]
+    return StructType([*fields, *(StructField(name, LongType()) for name in names)])
+
+
 def combine_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together in a task and add their number as ``copies``.
+    """Merge equal rows that lie close together in a task.
 
     Nothing is shuffled and equal rows may remain, but a hot value shrinks to one row per Arrow batch.
     """
-    columns = rows.columns
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            merged = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
-            yield from merged.select([*columns, "count_all"]).rename_columns([*columns, "copies"]).to_batches()
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    fields = [StructField(field.name, field.dataType, metadata=field.metadata) for field in rows.schema]
-    return rows.mapInArrow(combine, StructType([*fields, StructField("copies", LongType())]))
+    return rows.mapInArrow(combine, with_long_columns(rows))
+
+
+def combine_into_runs(panes: DataFrame, overlap: int) -> DataFrame:
+    """Turn a task's events, given as keys and ``pane``, into its share of the sliding counts.
+
+    Each row gives ``cnt`` for the windows from ``first_window`` to ``last_window``.
+    """
+    keys = panes.drop("pane").columns
+    place = [*keys, "pane"]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            counted = pa.table(batch).group_by(place, use_threads=False).aggregate([([], "count_all")])
+            pane, count = counted["pane"].to_numpy(), counted["count_all"].to_numpy()
+            for at, change in ((pane, count), (pane + overlap, -count)):
+                parts.append(pa.table({key: counted[key] for key in keys} | {"pane": at, "change": change}))
+        if not parts:
+            return
+        changes = pa.concat_tables(parts).group_by(place, use_threads=False).aggregate([("change", "sum")])
+        changes = changes.sort_by([(name, "ascending") for name in place])
+        # A key's changes add up to zero, so one running sum serves all keys.
+        at, total = changes["pane"].to_numpy(), np.cumsum(changes["change_sum"].to_numpy())
+        runs = {"first_window": at, "last_window": np.roll(at, -1) - 1, "cnt": total}
+        yield from pa.table({key: changes[key] for key in keys} | runs).filter(total > 0).to_batches()
+
+    return panes.mapInArrow(combine, with_long_columns(panes.drop("pane"), "first_window", "last_window", "cnt"))

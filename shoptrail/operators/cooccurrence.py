@@ -9,6 +9,7 @@ yields pairs that another basket confirms, and those all belong to the result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import Salting
 from shoptrail.storage import materialize
 
 # A basket up to this size is always paired directly, as that is cheaper than any detour.
@@ -21,30 +22,27 @@ def repeated_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) ->
     ``memberships`` has distinct rows of ``basket`` and ``member``. A pair is returned as the structs
     ``major`` and ``minor``, each of ``baskets`` (how many hold the member) and ``member``.
     """
+    memberships = materialize(memberships)
+    by_member, by_basket = Salting.of(memberships, "member"), Salting.of(memberships, "basket")
     popularity = memberships.groupBy("member").agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
-    repeated = memberships.join(popularity, "member")
-    sizes = repeated.groupBy("basket").agg(F.count("*").alias("size"))
-    entries = materialize(
-        repeated.join(sizes, "basket").select(
-            "basket",
-            F.struct("baskets", "member").alias("entry"),
-            (F.col("size") <= F.greatest("baskets", F.lit(small_basket))).alias("direct"),
-        )
-    )
-    direct = _pairs(entries.where("direct"), entries, ["basket"])
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    entries = materialize(by_basket.join(by_member.join(memberships, popularity), sizes))
 
-    witnesses = entries.select("entry", F.col("basket").alias("witness"))
-    overlaps = entries.where(~F.col("direct")).join(witnesses, "entry").where(F.col("basket") != F.col("witness"))
-    confirmed = _pairs(overlaps, overlaps, ["basket", "witness"]).distinct()
+    pairs_directly = F.col("size") <= F.greatest("baskets", F.lit(small_basket))
+    pairs = _pairs(entries.where(pairs_directly), entries, by_basket)
 
-    counted = direct.unionByName(confirmed).groupBy("major", "minor").agg(F.count("*").alias("shared"))
-    return counted.where(F.col("shared") > 1)
+    detoured = entries.where(~pairs_directly)
+    if not detoured.isEmpty():
+        witnesses = entries.select("member", F.col("basket").alias("witness"))
+        overlaps = materialize(by_member.join(witnesses, detoured).where(F.col("basket") != F.col("witness")))
+        pairs = pairs.unionByName(_pairs(overlaps, overlaps, Salting.of(overlaps, "basket", "witness")).distinct())
+    return pairs.groupBy("major", "minor").agg(F.count("*").alias("shared")).where(F.col("shared") > 1)
 
 
-def _pairs(majors: DataFrame, minors: DataFrame, within: list[str]) -> DataFrame:
+def _pairs(majors: DataFrame, minors: DataFrame, within: Salting) -> DataFrame:
+    entry = F.struct("baskets", "member")
     return (
-        majors.select(*within, F.col("entry").alias("major"))
-        .join(minors.select(*within, F.col("entry").alias("minor")), within)
+        within.join(minors.select(*within.keys, entry.alias("minor")), majors.select(*within.keys, entry.alias("major")))
         .where(F.col("major") > F.col("minor"))
         .select("basket", "major", "minor")
     )

@@ -1,14 +1,14 @@
 """Graph algorithms on edge tables.
 
 No neighbour list is ever collected. Each step is an aggregation that combines before its shuffle
-and a join with one row per node, which adaptive execution splits at a hub.
+and a join with one row per node, which is salted at the hubs.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoptrail.operators.sizing import broadcast_if_small
-from shoptrail.storage import materialize
+from shoptrail.operators.skew import Salting, fits_broadcast
+from shoptrail.storage import cut_lineage, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,26 +17,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Large-star and small-star
     steps alternate (Kiveris et al., 2014), so even a long chain needs few iterations.
     """
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    links = materialize(links.distinct())
+    while not _only_stars(links):
+        by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
+        links = materialize(_small_star(_large_star(links, by_low), by_high))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, F.col(of) == F.col("node"), "left")
+def _with_lowest_neighbour(links: DataFrame, by_end: Salting) -> DataFrame:
+    """Add ``lowest``: the lowest of the lower neighbours of each link's chosen end, if it has any."""
+    lowest = links.groupBy(F.col("high").alias(*by_end.keys)).agg(F.min("low").alias("lowest"))
+    return by_end.join(links, lowest, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, by_low: Salting) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    return _with_lowest_neighbour(links, of="low").select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest_neighbour(links, by_low).select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, by_high: Salting) -> DataFrame:
     """Every node keeps the link to its lowest neighbour and hands the other lower ones over to it."""
     handed_over = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = _with_lowest_neighbour(links, of="high").select(handed_over.alias("high"), F.col("lowest").alias("low"))
+    moved = _with_lowest_neighbour(links, by_high).select(handed_over.alias("high"), F.col("lowest").alias("low"))
     return moved.distinct()
 
 
@@ -54,13 +56,15 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, max_hops: int) -> Da
     Labels travel through the groups, so members are never paired. Of the nearest seeds the
     smallest wins.
     """
-    origins = seeds.select("node", F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("seed")).alias("way"))
+    memberships = materialize(memberships)
+    by_node, by_group = Salting.of(memberships, "node"), Salting.of(memberships, "group")
+    start = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("seed"))
     best = F.min("way").alias("way")
     one_further = F.col("way").withField("hops", F.col("way.hops") + 1).alias("way")
-    reached = origins
+    reached = origins = seeds.select("node", start.alias("way"))
     for _ in range(max_hops):
-        groups = memberships.join(reached, "node").groupBy("group").agg(best)
-        offered = memberships.join(groups, "group").select("node", one_further)
+        groups = by_node.join(memberships, reached).groupBy("group").agg(best)
+        offered = by_group.join(memberships, groups).select("node", one_further)
         reached = offered.unionByName(origins).groupBy("node").agg(best)
     return reached.select("node", "way.hops", "way.seed")
 
@@ -72,21 +76,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     and always sum to 1: whatever does not flow along an edge is spread evenly over all nodes. So a
     score is a common ``base`` plus the node's ``inflow``, and only inflows need to be stored.
     """
-    nodes = materialize(nodes)
-    node_count = nodes.count()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    passed_on = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", passed_on))
-
-    base = 1 / max(node_count, 1)
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
-    for _ in range(iterations):
-        flow = Observation()
-        inflows = materialize(
-            shares.join(broadcast_if_small(inflows, node_count), "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum((F.zeroifnull("inflow") + base) * F.col("share")).alias("inflow"))
-            .observe(flow, F.sum("inflow").alias("total"))
-        )
-        base = (1 - (flow.get.get("total") or 0.0)) / max(node_count, 1)
+    nodes, edges = materialize(nodes), materialize(edges.withColumnRenamed("source", "node"))
+    node_count = max(nodes.count(), 1)
+    base, inflows = 1 / node_count, nodes.select("node", F.lit(0.0).alias("inflow"))
+    by_source = Salting.of(edges, "node")
+    shares = by_source.join(edges, edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))).select(
+        "node", "target", (F.col("weight") / F.col("outgoing") * damping).alias("share")
+    )
+
+    # The edges are laid out once and never shuffled again; only the scores travel.
+    few_nodes = fits_broadcast(inflows, node_count)
+    shares = shares.repartition("target") if few_nodes else by_source.scatter(shares).repartition(*by_source.columns)
+
+    def with_inflows(latest: DataFrame) -> DataFrame:
+        if few_nodes:
+            return shares.join(F.broadcast(latest), "node", "left")
+        return shares.join(by_source.replicate(latest), by_source.columns, "left")
+
+    try:
+        shares.persist()
+        for _ in range(iterations):
+            flow = Observation()
+            inflows = cut_lineage(
+                with_inflows(inflows)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum((F.zeroifnull("inflow") + base) * F.col("share")).alias("inflow"))
+                .observe(flow, F.sum("inflow").alias("total"))
+            )
+            base = (1 - (flow.get.get("total") or 0.0)) / node_count
+    finally:
+        shares.unpersist()
     return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + base).alias("score"))

@@ -11,17 +11,12 @@ only where work runs, never what comes out, and without a hot key the plan is a
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from shoptrail.session import shuffle_width
-
-SAMPLES_PER_PARTITION = 64
-LARGEST_SAMPLE = 2**18
+from shoptrail.operators.skew import choose_cuts, fingerprint
 
 _CHUNK = "_chunk"
 
@@ -85,20 +80,19 @@ class Timeline:
         """
         position = _position(rows, keys, order)
         positions = (rows if sample_from is None else sample_from).select(*position)
-        cuts = _choose_cuts(positions)
+        cuts = choose_cuts(positions)
         if not cuts:
             return cls(rows, keys, order, None)
-        is_hot = _fingerprint(keys).isin(sorted({cut[0] for cut in cuts}))
+        is_hot = fingerprint(keys).isin(sorted({cut[0] for cut in cuts}))
         encoded = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts])
         cut_list = F.from_json(F.lit(encoded), ArrayType(positions.schema))
 
-        # A row's chunk is the number of cuts at or before it, found by binary search.
-        chunked = rows.withColumn(_CHUNK, F.lit(0))
-        chunk = F.col(_CHUNK)
+        # A hot row's chunk is the number of cuts at or before it, found by binary search.
+        chunked = rows.withColumns({"_position": F.when(is_hot, F.struct(*position)), "_cuts": cut_list, _CHUNK: F.lit(0)})
         for power in reversed(range(len(cuts).bit_length())):
-            reached = is_hot & (F.get(cut_list, chunk + (2**power - 1)) <= F.struct(*position))
-            chunked = chunked.withColumn(_CHUNK, F.when(reached, chunk + 2**power).otherwise(chunk))
-        return cls(chunked, keys, order, is_hot)
+            further = f"{_CHUNK} + {2**power}"
+            chunked = chunked.withColumn(_CHUNK, F.expr(f"if(_position >= get(_cuts, {further} - 1), {further}, {_CHUNK})"))
+        return cls(chunked.drop("_position", "_cuts"), keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -113,20 +107,18 @@ class Timeline:
         return self._scan(scans, ahead=True)
 
     def _scan(self, scans: dict[str, Scan], ahead: bool) -> "Timeline":
-        split = self._is_hot is not None
-        group = [*self._keys, _CHUNK] if split else self._keys
+        group = self._keys if self._is_hot is None else [*self._keys, _CHUNK]
         frame = _one_side(group, self._order, ahead)
-        scanned = self._chunked.withColumns({name: scan.running(scan.value).over(frame) for name, scan in scans.items()})
-        if split:
-            # One row per chunk, and there are fewer chunks than sampled rows.
-            beyond = F.broadcast(self._beyond_each_chunk(scans, ahead))
-            scanned = scanned.join(beyond, F.struct(*group) == F.col("_group"), "left")
-        merged = {
-            name: scan.merge(F.col(name), F.col(f"_beyond_{name}") if split else F.lit(None))
-            for name, scan in scans.items()
-        }
-        helpers = ["_group", *(f"_beyond_{name}" for name in scans)]
-        return replace(self, _chunked=scanned.withColumns(merged).drop(*helpers))
+        near = {name: scan.running(scan.value).over(frame) for name, scan in scans.items()}
+        if self._is_hot is None:
+            merged = {name: scan.merge(near[name], F.lit(None)) for name, scan in scans.items()}
+            return replace(self, _chunked=self._chunked.withColumns(merged))
+
+        # One row per chunk, and there are no more chunks than sampled rows.
+        beyond = F.broadcast(self._beyond_each_chunk(scans, ahead))
+        scanned = self._chunked.withColumns(near).join(beyond, F.struct(*group) == F.col("_group"), "left")
+        merged = {name: scan.merge(F.col(name), F.col(f"_beyond_{name}")) for name, scan in scans.items()}
+        return replace(self, _chunked=scanned.withColumns(merged).drop(*beyond.columns))
 
     def _beyond_each_chunk(self, scans: dict[str, Scan], ahead: bool) -> DataFrame:
         """For every chunk of a hot key, each scan's value over the chunks on one side of it."""
@@ -149,35 +141,10 @@ def _one_side(group: Sequence[str], order: Sequence[str], ahead: bool) -> Window
     return Window.partitionBy(*group).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     """A row's key and place as values that sort the same way in Spark and in Python."""
     places = [
         F.unix_micros(name).alias(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
         for name in order
     ]
-    return [_fingerprint(keys).alias("_key"), *places]
-
-
-def _choose_cuts(positions: DataFrame) -> list[tuple]:
-    """Sorted positions that cut each hot key into chunks of about half a partition."""
-    partitions = shuffle_width(positions.sparkSession)
-    slots = min(partitions * SAMPLES_PER_PARTITION, LARGEST_SAMPLE)
-    fair_share = max(slots // partitions, 4)
-
-    # Each slot keeps the row with the lowest ticket: a uniform sample, whatever the input's size.
-    ticket = F.xxhash64(*positions.columns)
-    winners = positions.groupBy(F.pmod(ticket, F.lit(slots)).alias("_slot")).agg(
-        *(F.min_by(name, ticket) for name in positions.columns)
-    )
-    sample = sorted(tuple(row) for row in winners.drop("_slot").collect())
-
-    cuts = []
-    for _, drawn in groupby(sample, key=itemgetter(0)):
-        of_key = list(drawn)
-        if len(of_key) > fair_share:
-            cuts += of_key[fair_share // 2 :: fair_share // 2]
-    return cuts
+    return [fingerprint(keys).alias("_key"), *places]

@@ -3,8 +3,8 @@
 An hour that slides by five seconds puts every event in 720 windows. In a batch nothing is copied
 720 times: events are counted per *pane*, one slide of time, and a pane raises the total when it
 enters the window and lowers it when it leaves. Between two such changes the total stays the same,
-which gives a *run* of windows as a single row. Changes are summed within *blocks* of one window
-length, each of which starts with what it inherits, so no task follows a key through all time.
+which gives a *run* of windows as a single row. Changes are summed within *blocks* of a few window
+lengths, each of which starts with what it inherits, so no task follows a key through all time.
 
 A window is numbered by its last pane. Runs have the columns ``first_window`` and ``last_window``.
 """
@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import NO_TIME, as_event_time, interval_text, period_end, period_index
-from shoptrail.operators.combine import combine_copies
+from shoptrail.operators.combine import combine_into_runs
 from shoptrail.operators.ranking import top_n
+from shoptrail.session import shuffle_width
 
 # Up to this overlap a stream uses Spark's own windows, which generate code for every copy.
 LARGEST_NATIVE_OVERLAP = 16
 
+WINDOW_LENGTHS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -76,8 +79,9 @@ class SlidingWindows:
         contenders = top_n(runs, [*groups, "first_window", "last_window"], score, tie_break, n).drop("rnk")
         return top_n(self.expand(contenders), ["window_end", *groups], score, tie_break, n)
 
-    def _block_start(self, pane: Column) -> Column:
-        return pane - F.pmod(pane, F.lit(self.overlap))
+    @property
+    def _block_length(self) -> int:
+        return WINDOW_LENGTHS_PER_BLOCK * self.overlap
 
     def _count_changes(self, events: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
         panes = (
@@ -85,51 +89,57 @@ class SlidingWindows:
             .groupBy(*keys, period_index("ts", self.slide).alias("pane"))
             .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
         )
-        pane = F.col("pane")
-        block = self._block_start(pane)
-        next_block = block + self.overlap
-        changes = _changes((block, pane, 1), (next_block, next_block, 1), (next_block, pane + self.overlap, -1))
+        enters, leaves = F.col("pane"), F.col("pane") + self.overlap
+        last_block = _floor_to(leaves, self._block_length)
+        changes = _changes((enters, 1), (F.when(last_block > enters, last_block), 1), (leaves, -1))
         signed = [(F.col(name) * F.col("sign")).alias(name) for name in counts]
-        return panes.select("*", changes).select(*keys, "block", "at", *signed)
+        return panes.select("*", changes).where(F.col("at").isNotNull()).select(*keys, "at", *signed)
 
     def _member_changes(self, events: DataFrame, keys: Sequence[str], name: str, member: Column) -> DataFrame:
-        """Within a block a member is absent for one stretch at most.
+        """Within one window length of time, a member is absent for one stretch at most.
 
-        It ``leaves`` with its last pane of the block before and ``returns`` with its first of this one.
+        It ``leaves`` with its last pane of the length before and ``returns`` with its first of this one.
         """
         sightings = events.select(*keys, member.alias("member"), period_index("ts", self.slide).alias("pane"))
         pane = F.col("pane")
-        block = self._block_start(pane)
-        next_block = block + self.overlap
+        this = _floor_to(pane, self.overlap)
+        following = this + self.overlap
         absences = F.array(
-            F.struct(block.alias("block"), block.alias("leaves"), pane.alias("returns")),
+            F.struct(this.alias("start"), this.alias("leaves"), pane.alias("returns")),
             F.struct(
-                next_block.alias("block"),
+                following.alias("start"),
                 (pane + self.overlap).alias("leaves"),
-                (next_block + self.overlap).alias("returns"),
+                (following + self.overlap).alias("returns"),
             ),
         )
         start, returns = F.col("start"), F.col("returns")
-        changes = _changes((start, start, 1), (start, F.least("leaves", returns), -1), (start, returns, 1))
+        end = start + self.overlap
+        changes = _changes((start, 1), (F.least("leaves", returns), -1), (returns, 1), (end, -1))
         return (
             sightings.where(F.col("member").isNotNull() & pane.isNotNull())
             .select(*keys, "member", F.inline(absences))
-            .groupBy(*keys, "member", F.col("block").alias("start"))
+            .groupBy(*keys, "member", "start")
             .agg(F.max("leaves").alias("leaves"), F.min("returns").alias("returns"))
-            .select(*keys, changes)
-            .groupBy(*keys, "block", "at")
+            .select(*keys, "start", changes)
+            .where(F.col("at") < _floor_to(start, self._block_length) + self._block_length)
+            .groupBy(*keys, "at")
             .agg(F.sum("sign").alias(name))
         )
 
     def _accumulate(self, changes: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
         in_block = Window.partitionBy(*keys, "block").orderBy("at")
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_change = F.coalesce(F.lead("at").over(in_block), F.col("block") + self.overlap)
-        runs = changes.select(
-            *keys,
-            F.col("at").alias("first_window"),
-            (next_change - 1).alias("last_window"),
-            *(F.sum(name).over(so_far).alias(name) for name in totals),
+        next_change = F.coalesce(F.lead("at").over(in_block), F.col("block") + self._block_length)
+        runs = (
+            changes.withColumn("block", _floor_to(F.col("at"), self._block_length))
+            # A fixed width keeps these few rows from being merged into one task just before they fan out.
+            .repartition(shuffle_width(changes.sparkSession), *keys, "block")
+            .select(
+                *keys,
+                F.col("at").alias("first_window"),
+                (next_change - 1).alias("last_window"),
+                *(F.sum(name).over(so_far).alias(name) for name in totals),
+            )
         )
         occupied = reduce(or_, (F.col(name) > 0 for name in totals))
         return runs.where((F.col("first_window") <= F.col("last_window")) & occupied)
@@ -140,19 +150,19 @@ class SlidingWindows:
             window = F.window("ts", interval_text(self.size), interval_text(self.slide))
             counted = events.groupBy(window, *keys).agg(F.count("*").alias("cnt"))
             return counted.select(F.col("window.end").alias("window_end"), *keys, "cnt")
-        panes = combine_copies(events.select(*keys, period_index("ts", self.slide).alias("pane")))
-        pane = F.col("pane")
+        panes = events.where(F.col("ts").isNotNull()).select(*keys, period_index("ts", self.slide).alias("pane"))
         return (
-            # Panes that share windows meet before they fan out, so their copies add up on the spot.
-            panes.repartition(*keys, self._block_start(pane))
-            .withColumn("window", F.explode(F.sequence(pane, pane + (self.overlap - 1))))
-            .select(as_event_time(events, period_end(F.col("window"), self.slide), "window_end"), *keys, "copies")
+            self.expand(combine_into_runs(panes, self.overlap))
+            .select(as_event_time(events, F.col("window_end"), "window_end"), *keys, "cnt")
             .groupBy("window_end", *keys)
-            .agg(F.sum("copies").alias("cnt"))
+            .agg(F.sum("cnt").alias("cnt"))
         )
 
 
-def _changes(*changes: tuple[Column, Column, int]) -> Column:
-    """One row of ``block``, ``at`` and ``sign`` for each triple."""
-    rows = (F.struct(block.alias("block"), at.alias("at"), F.lit(sign).alias("sign")) for block, at, sign in changes)
-    return F.inline(F.array(*rows))
+def _floor_to(value: Column, multiple: int) -> Column:
+    return value - F.pmod(value, F.lit(multiple))
+
+
+def _changes(*changes: tuple[Column, int]) -> Column:
+    """One row for each pair: the window ``at`` which a total changes, and the ``sign`` of the change."""
+    return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in changes)))

@@ -13,6 +13,7 @@ from shoptrail.functions.events import has_text, is_pay, known
 from shoptrail.functions.timestamps import SECOND, micros, micros_between, utc_day
 from shoptrail.operators.matching import pair_in_order
 from shoptrail.operators.ranking import first_n
+from shoptrail.operators.skew import Salting
 from shoptrail.operators.temporal_joins import asof_join, interval_join
 from shoptrail.operators.timeline import Timeline, highest, lowest
 from shoptrail.plans.orders import PAY_DEADLINE, earliest_times, pay_status
@@ -137,20 +138,18 @@ def order_settlement(
 
 def duplicate_payments(order_events: DataFrame) -> DataFrame:
     """Each pair of order and transaction in which either one also occurs with another partner."""
-    pairs = (
+    pairs = materialize(
         payments(order_events)
         .where(is_pay() & known("order_id"))
         .groupBy("order_id", "tx_id")
         .agg(F.min("ts").alias("first_pay_ts"))
     )
-
-    def shared(key: str, name: str) -> DataFrame:
-        return pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-
+    counted = pairs
+    for key, name in (("order_id", "txs_of_order"), ("tx_id", "orders_of_tx")):
+        shared = pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        counted = Salting.of(pairs, key).join(counted, shared, "left")
     return (
-        pairs.join(shared("order_id", "txs_of_order"), "order_id", "left")
-        .join(shared("tx_id", "orders_of_tx"), "tx_id", "left")
-        .where(known("txs_of_order") | known("orders_of_tx"))
+        counted.where(known("txs_of_order") | known("orders_of_tx"))
         .fillna(1, ["txs_of_order", "orders_of_tx"])
         .select("order_id", "tx_id", "txs_of_order", "orders_of_tx", "first_pay_ts")
     )

@@ -9,6 +9,7 @@ from shoptrail.functions.events import has_text, is_failure, is_purchase, is_suc
 from shoptrail.functions.timestamps import DAY
 from shoptrail.operators.graphs import connected_components, nearest_seeds
 from shoptrail.operators.ranking import first_n
+from shoptrail.operators.skew import salted_join
 from shoptrail.operators.temporal_joins import count_following
 from shoptrail.operators.timeline import Timeline, highest, how_many
 from shoptrail.operators.windows import SlidingWindows
@@ -73,18 +74,18 @@ def attack_rings(logins: DataFrame) -> DataFrame:
     """
     failures = materialize(_addresses(logins.where(is_failure())))
     hubs = failures.groupBy("ip").agg(F.min("user_id").alias("low"))
-    links = failures.join(hubs, "ip").select(F.col("user_id").alias("high"), "low").where(F.col("high") > F.col("low"))
+    links = salted_join(failures, hubs, "ip").select(F.col("user_id").alias("high"), "low").where("high > low")
 
     # Every address is counted once, at its smallest user.
     owned = failures.select("user_id", F.lit(0).alias("ips")).union(hubs.select("low", F.lit(1)))
-    members = (
+    members = materialize(
         owned.groupBy("user_id")
         .agg(F.sum("ips").alias("ips"))
         .join(connected_components(links), F.col("user_id") == F.col("node"), "left")
         .select("user_id", F.coalesce("root", "user_id").alias("ring_id"), "ips")
     )
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_users"), F.sum("ips").alias("ring_ips"))
-    return members.join(rings, "ring_id").select("user_id", "ring_id", "ring_users", "ring_ips")
+    return salted_join(members, rings, "ring_id").select("user_id", "ring_id", "ring_users", "ring_ips")
 
 
 def blacklist_neighbours(clicks: DataFrame, logins: DataFrame, max_hops: int = 4) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_purchase, is_view, known
 from shoptrail.functions.timestamps import MILLISECOND, SECOND, period_index, shifted, utc_text
-from shoptrail.operators.sizing import broadcast_if_small
+from shoptrail.operators.skew import lookup
 from shoptrail.operators.timeline import Timeline, highest
 from shoptrail.operators.windows import SlidingWindows
 from shoptrail.plans.traffic import LAST_HOUR
@@ -88,7 +88,7 @@ def views_versus_purchases(events: DataFrame, n: int = TOP_ITEMS, windows: Slidi
 
     No window is sorted in full: a leader's rank is the number of items that are at least level with it.
     """
-    runs = _item_runs(events, windows)
+    runs = materialize(_item_runs(events, windows))
     scored = runs.select("*", F.posexplode(F.array("views", "purchases")).alias("list", "score")).where("score > 0")
     figures = ["window_end", "item_id", "views", "purchases"]
     leaders = materialize(windows.top(scored, ["list"], "score", "item_id", n).select(*figures).distinct())
@@ -99,7 +99,7 @@ def views_versus_purchases(events: DataFrame, n: int = TOP_ITEMS, windows: Slidi
         return (own > 0) & ((other > own) | ((other == own) & (F.col("rival.item_id") <= F.col("item_id"))))
 
     return (
-        rivals.join(broadcast_if_small(leaders, leaders.count()), "window_end")
+        lookup(rivals, leaders, "window_end", leaders.count())
         .where(keeps_up("views") | keeps_up("purchases"))
         .groupBy(*figures)
         .agg(

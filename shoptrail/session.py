@@ -13,31 +13,47 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even when the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one keeps the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Event rows compress so well that a partition of the default minimum size is a long task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # On a cluster, stream state goes to disk so that it can outgrow the executors' heaps.
-CLUSTER_SETTINGS = {
+CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk Hadoop keeps checksums of its own, and its default way to rename starts several processes.
+LOCAL_DISK_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with ``settings`` and fill in the preferred ones that are unset."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    preferred = PREFERRED_SETTINGS if runs_on_one_machine(spark) else PREFERRED_SETTINGS | CLUSTER_SETTINGS
-    for name, value in preferred.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+
+def build_session(app_name: str = "shoptrail", config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with ``config`` and fill in the preferred settings that are unset."""
+    spark = SparkSession.builder.appName(app_name).config(map=dict(config or {})).getOrCreate()
+    for name, value in _unset(spark, PREFERRED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def stream_settings(spark: SparkSession, on_local_disk: bool) -> dict[str, str]:
+    """The settings to start a stream with, where the session has none of its own."""
+    preferred = {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    if not runs_on_one_machine(spark):
+        preferred |= CLUSTER_STREAM_SETTINGS
+    elif on_local_disk:
+        preferred |= LOCAL_DISK_STREAM_SETTINGS
+    return _unset(spark, preferred)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
@@ -49,14 +65,20 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give one session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings other values for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _unset(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}

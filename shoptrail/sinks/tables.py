@@ -89,8 +89,7 @@ class Table:
         write_number = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-{_MORE}", 1)
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_write"))
         ranked = revisions.withColumn("_write", write_number).withColumn("_age", F.rank().over(newest_first))
-        revised_keys = revisions.select(F.struct(*key).alias("_revised"))
-        untouched = base.join(revised_keys, F.struct(*key) == F.col("_revised"), "left_anti")
+        untouched = base.join(revisions, [base[name].eqNullSafe(revisions[name]) for name in key], "left_anti")
         return untouched.unionByName(ranked.where(F.col("_age") == 1).drop("_write", "_age"))
 
     def follow(self, **options: int | str) -> DataFrame:

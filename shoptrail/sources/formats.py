@@ -122,26 +122,33 @@ ACTION_MEMBERS = {
 
 
 class ActionMessage(LineFormat):
-    """One strict JSON object with integer ids, a string behavior and the time in epoch milliseconds.
+    """One strict JSON object with integer ids, a string behavior and the time in epoch milliseconds."""
 
-    Spark's parser stops after the first value and would overlook trailing text. So the message is
-    parsed as the first of two list items. The second carries the message's own hash, which no
-    trailing text can imitate.
-    """
-
-    _MESSAGE = "struct<userId: long, itemId: long, categoryId: int, behavior: variant, timestamp: long>"
-    _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    _MEMBERS = "userId: long, itemId: long, categoryId: int, behavior: variant, timestamp: long"
+    _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
 
     def _take_apart(self, line: Column) -> Column:
-        sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"userId":'), F.xxhash64(line).cast(TEXT), F.lit("}]}"))
-        return F.from_json(sealed, f"items array<{self._MESSAGE}>", self._STRICT)["items"]
+        return F.from_json(line, f"struct<{self._MEMBERS}, _flaw: string>", self._STRICT)
 
     def _interpret(self, parts: Column) -> tuple[Column, list[Column]]:
-        message, seal = F.get(parts, 0), F.get(parts, 1)
-        behavior = F.when(F.schema_of_variant(message["behavior"]) == "STRING", message["behavior"].cast(TEXT))
-        time = _epoch_time(message["timestamp"], per_second=1000)
-        shaped = message.isNotNull() & (seal["userId"] == F.xxhash64("line"))
-        return shaped, [message["userId"], message["itemId"], message["categoryId"], behavior, time]
+        line = F.col("line")
+        # Of all JSON values only a string can be cast to bytes.
+        behavior = parts["behavior"].try_cast("binary").cast(TEXT)
+        time = _epoch_time(parts["timestamp"], per_second=1000)
+        plainly_whole = parts["_flaw"].isNull() & (F.instr(line, "}") == F.length(line)) & line.startswith("{")
+        shaped = F.when(plainly_whole, True).otherwise(self._is_one_object(line))
+        return shaped, [parts["userId"], parts["itemId"], parts["categoryId"], behavior, time]
+
+    def _is_one_object(self, line: Column) -> Column:
+        """Spark's parser stops after the first value and overlooks trailing text.
+
+        So the line is parsed as the first of two list items. The second carries the line's own hash,
+        which no trailing text can imitate.
+        """
+        seal = F.xxhash64(line)
+        sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"userId":'), seal.cast(TEXT), F.lit("}]}"))
+        items = F.from_json(sealed, f"items array<struct<{self._MEMBERS}>>", self._STRICT)["items"]
+        return line.rlike(r"^\s*\{") & (F.get(items, 1)["userId"] == seal)
 
     def _required(self) -> list[str]:
         return self.schema.names

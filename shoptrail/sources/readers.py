@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from shoptrail.operators.combine import with_long_columns
 from shoptrail.sinks.tables import Table
 from shoptrail.storage import Location
 
@@ -165,5 +166,4 @@ def _number_rows_in_task(rows: DataFrame) -> DataFrame:
             yield batch.append_column("row", pa.array(np.arange(done, done + len(batch), dtype="int64")))
             done += len(batch)
 
-    fields = [StructField(field.name, field.dataType) for field in rows.schema]
-    return rows.mapInArrow(number, StructType([*fields, StructField("row", LongType())]))
+    return rows.mapInArrow(number, with_long_columns(rows, "row"))

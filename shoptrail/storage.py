@@ -29,6 +29,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -93,6 +96,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot touch them."""
+    """Compute ``rows`` once into Parquet in the shared folder, where the loss of an executor cannot touch them."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """As ``materialize`` but quicker to start and slower to read, for the small frames of an iteration."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptrail.functions.timestamps import DAY, MILLISECOND, period_index, tumbling_end
+from shoptrail.operators.combine import with_long_columns
 
 
 def number_on_arrival(clicks: DataFrame, limit: int, shards: int) -> DataFrame:
@@ -60,7 +60,7 @@ def number_on_arrival(clicks: DataFrame, limit: int, shards: int) -> DataFrame:
         # With this as its event time, a click is late only once its whole day has been closed.
         tumbling_end(clicks, DAY),
     )
-    output = StructType([*keyed.drop("window_end").schema, StructField("nth", LongType())])
+    output = with_long_columns(keyed.drop("window_end"), "nth")
     numbered = (
         keyed.mapInPandas(drop_surplus, keyed.schema)
         .groupBy("day", "shard")

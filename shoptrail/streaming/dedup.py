@@ -9,7 +9,7 @@ from shoptrail.operators.combine import combine_copies
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Pass each distinct row once, at once. Copies are thinned out before they are shuffled to their state."""
-    return combine_copies(rows).drop("copies").dropDuplicates()
+    return combine_copies(rows).dropDuplicates()
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -6,21 +6,26 @@ from shoptrail.storage import Location
 
 
 class Handover:
-    """Keeps one folder per micro-batch, so that a repeated batch starts from the same rows as before."""
+    """Keeps one folder per micro-batch, so that a repeated batch starts from the same rows as before.
+
+    Outside a micro-batch, where ``batch_id`` is None, nothing is received or left.
+    """
 
     def __init__(self, folder: Location):
         self._folder = folder
         self._written_here: list[Location] = []
 
-    def receive(self, batch_id: int, like: DataFrame) -> DataFrame:
+    def receive(self, batch_id: int | None, like: DataFrame) -> DataFrame:
         """What the latest earlier batch left, with the columns of ``like``."""
-        earlier = [name for name in self._folder.names() if name.isdigit() and int(name) < batch_id]
+        earlier = [name for name in self._folder.names() if name.isdigit() and int(name) < (batch_id or 0)]
         if not earlier:
             return like.limit(0)
         return like.sparkSession.read.schema(like.schema).parquet((self._folder / earlier[-1]).path)
 
-    def leave(self, batch_id: int, rows: DataFrame) -> None:
+    def leave(self, batch_id: int | None, rows: DataFrame) -> None:
         """Store ``rows`` for the next batch, and remove what this run stored that no batch can need again."""
+        if batch_id is None:
+            return
         target = self._folder / f"{batch_id:012d}"
         if target.exists():
             return
