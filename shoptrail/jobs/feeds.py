@@ -10,6 +10,7 @@ from shoptrail.functions.events import known
 from shoptrail.functions.timestamps import DAY
 from shoptrail.jobs.run import Output, Run
 from shoptrail.plans import quality
+from shoptrail.plans.trending import PURCHASE_DISORDER
 from shoptrail.sinks.messages import as_messages, encode_action_messages, encode_behavior_lines, send
 from shoptrail.sources.formats import ACCESS, ACTION, BEHAVIOR, COMMA_SEPARATED, LINE_FORMATS
 from shoptrail.sources.readers import KafkaTopic, Source
@@ -41,12 +42,15 @@ def ingest(run: Run, source: Source, *, feed: str, time_zone: str = "UTC") -> No
     run.land("events", run.read(source, line_format))
 
 
-def dedup_actions(run: Run, source: Source, *, disorder: timedelta = DAY) -> None:
+def dedup_actions(
+    run: Run, source: Source, *, remember: timedelta = DAY, disorder: timedelta = PURCHASE_DISORDER
+) -> None:
     """Append each action that the app sent to ``actions`` once, however often it was sent.
 
-    An action is remembered for ``disorder``. A message that lags further behind is dropped as late.
+    An action is remembered for ``remember`` or ``disorder``, whichever is longer. A message that
+    lags further behind is dropped as late.
     """
-    run.save("actions", distinct_events(run.read(source, ACTION, disorder)))
+    run.save("actions", distinct_events(run.read(source, ACTION, max(remember, disorder))))
 
 
 def validate_feeds(run: Run, feed_lines: Source, action_messages: Source, access_lines: Source) -> None:

@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.timestamps import NO_TIME, interval_text
 from shoptrail.session import settings, shuffle_width, stream_settings
@@ -78,7 +77,7 @@ class Run:
         self._tables: dict[str, Table] = {}
         self._cached: list[DataFrame] = []
         self._stages: dict[int, list[DataStreamWriter]] = defaultdict(list)
-        self._silent: dict[str, tuple[Writer, StructType]] = {}
+        self._silent: dict[str, tuple[Writer, DataFrame]] = {}
         self._active: list[StreamingQuery] = []
         self._reported: dict[str, int] = {}
 
@@ -178,11 +177,12 @@ class Run:
             write(rows, Output(self))
             return
 
-        width = shuffle_width(self.spark)
+        width, empty = shuffle_width(self.spark), no_rows(self.spark, rows.schema)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            # Coalescing also sheds the sort order of a stateful operator, which Spark's cache can trip over.
-            ready = batch.coalesce(width).persist()
+            # The union moves the rows into the job's session, as the stream's own has no adaptive execution.
+            # Coalescing sheds the sort order of a stateful operator, which Spark's cache can trip over.
+            ready = empty.union(batch.coalesce(width)).persist()
             try:
                 # Counting runs the stateful operators exactly once, even if every write is skipped as done.
                 if ready.count():
@@ -191,7 +191,7 @@ class Run:
             finally:
                 ready.unpersist()
 
-        self._silent[name] = (write, rows.schema)
+        self._silent[name] = (write, empty)
         self._add_stream(rows, deliver, name, output_mode, stage)
 
     def emit_rule(
@@ -225,8 +225,8 @@ class Run:
     def _declare_silent_outputs(self) -> None:
         """Let the tables of a stream that had nothing to write exist all the same."""
         while self._silent:
-            _, (write, schema) = self._silent.popitem()
-            write(no_rows(self.spark, schema), Output(self, columns_only=True))
+            _, (write, empty) = self._silent.popitem()
+            write(empty, Output(self, columns_only=True))
 
     def _run_streams(self) -> None:
         stages = [writers for _, writers in sorted(self._stages.items())]

@@ -10,6 +10,7 @@ from shoptrail.functions.timestamps import HOUR, shifted, utc_day
 from shoptrail.jobs.replay import arrival_borders, cut_at
 from shoptrail.jobs.run import Run
 from shoptrail.plans import orders, traffic
+from shoptrail.plans.history import continue_sequence, daily_sizes, merge_report, missing_events
 from shoptrail.plans.orders import PAY_DEADLINE
 from shoptrail.sources.formats import BEHAVIOR, ORDER
 from shoptrail.sources.readers import Source
@@ -18,30 +19,22 @@ from shoptrail.sources.readers import Source
 def merge_behavior(run: Run, landed: Source, *, history: Source | None = None) -> None:
     """Add each landed event to the table ``history`` unless it is there, and count the rows per day in ``merge_report``.
 
-    The table starts as a copy of the given ``history``. It is partitioned by day: only the days of
+    The table starts as a copy of the typed ``history``. It is partitioned by day: only the days of
     the landed events are compared, and a merge adds files without changing any.
     """
     run.require(streaming=False)
-    values = BEHAVIOR.schema.names
-
-    def by_day(source: Source) -> DataFrame:
-        return run.read(source, BEHAVIOR).select(*values, utc_day("ts").alias("day"))
-
-    events = run.keep(by_day(landed))
+    events = run.read(landed, BEHAVIOR, reread=True).withColumn("day", utc_day("ts"))
     table = run.table("history", partition_by=["day"])
-    table.declare(events.schema)
+    table.declare(events.withColumn("seq", F.lit(0).cast("long")).schema)
     if history is not None and not table.is_written():
-        table.replace(by_day(history))
+        table.replace(run.read(history, BEHAVIOR).withColumn("day", utc_day("ts")))
 
     stored = table.read()
-    both = events.withColumn("held", F.lit(False)).union(stored.where(_on_days_of(events)).withColumn("held", F.lit(True)))
-    new = run.keep(both.groupBy(*events.columns).agg(F.max("held").alias("held")).where(~F.col("held")).drop("held"))
-    added = new if new.isEmpty() else table.add(new)
-
-    is_new = F.col("is_new")
-    merged = stored.select("day", F.lit(False).alias("is_new")).union(added.select("day", F.lit(True)))
-    counts = F.count_if(~is_new).alias("rows_before"), F.count_if(is_new).alias("rows_added"), F.count("*").alias("rows_after")
-    run.save("merge_report", merged.groupBy("day").agg(*counts))
+    sizes = run.keep(daily_sizes(stored))
+    added = run.keep(missing_events(events, stored.where(_on_days_of(events))))
+    if not added.isEmpty():
+        added = table.add(continue_sequence(added, sizes.agg(F.max("last_seq")).first()[0] or 0))
+    run.save("merge_report", merge_report(sizes, added))
 
 
 def merge_order_status(run: Run, landed: Source, *, history: Source | None = None, deadline: timedelta = PAY_DEADLINE) -> None:
@@ -87,6 +80,7 @@ def _apply_traffic(run: Run, increment: DataFrame, tag: str) -> None:
 
 def _on_days_of(rows: DataFrame) -> Column:
     """A filter for the days that occur in ``rows``, spelled out so that other partitions are not even opened."""
-    days = [row.day for row in rows.select("day").distinct().collect()]
-    listed = F.col("day").isin([day for day in days if day is not None])
-    return listed | F.col("day").isNull() if None in days else listed
+    number = F.unix_date("day")
+    days = [day for (day,) in rows.select(number).distinct().collect()]
+    listed = number.isin([day for day in days if day is not None])
+    return listed | number.isNull() if None in days else listed

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_create, is_pay, known
 from shoptrail.functions.timestamps import MINUTE, SECOND, floor_div, micros, micros_between, shifted, utc_day
-from shoptrail.operators.timeline import Timeline, nearest
+from shoptrail.operators.ranking import top_n
+from shoptrail.operators.timeline import Timeline, how_many, nearest
 
 PROMPT_PAY_LIMIT = 15 * SECOND
 PAY_DEADLINE = 15 * MINUTE
@@ -36,6 +37,25 @@ def order_timeouts(events: DataFrame, within: timedelta = PROMPT_PAY_LIMIT, any_
     )
 
 
+def payment_pauses(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` longest stretches between two pays that began on each day, with the ``creates`` left waiting."""
+    creates_so_far = F.col("creates_so_far")
+    pays = (
+        Timeline.of(events.where(is_order_event()), [])
+        .preceding(creates_so_far=how_many(is_create()))
+        .preceding(last_pay=nearest(F.when(is_pay(), F.struct("ts", creates_so_far))))
+        .rows.where(is_pay() & (F.col("last_pay.ts") < F.col("ts")))
+    )
+    pauses = pays.select(
+        utc_day("last_pay.ts").alias("day"),
+        F.col("last_pay.ts").alias("start_ts"),
+        F.col("ts").alias("end_ts"),
+        (micros_between("last_pay.ts", "ts") / micros(SECOND)).alias("seconds"),
+        (creates_so_far - F.col("last_pay.creates_so_far")).alias("creates"),
+    )
+    return top_n(pauses, ["day"], "seconds", "start_ts", n).select("day", "rnk", *pauses.drop("day").columns)
+
+
 def earliest_times(events: DataFrame, *more: Column) -> DataFrame:
     """Each order's earliest ``create_ts`` and ``pay_ts``, plus any ``more`` aggregates."""
     ts = F.col("ts")

@@ -4,6 +4,7 @@ A payment is any order event that names a transaction. It matches a receipt with
 that is at most the tolerance earlier or later.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from shoptrail.plans.orders import PAY_DEADLINE, earliest_times, pay_status
 from shoptrail.storage import materialize
 
 TOLERANCE = 5 * SECOND
+TOLERANCE_CHOICES = tuple(seconds * SECOND for seconds in (1, 2, 5, 10, 30, 60, 300, 3600))
 
 _PAY_SIDE = {"pay_seq": "seq", "order_id": "order_id", "pay_ts": "ts"}
 _RECEIPT_SIDE = {"receipt_seq": "seq", "pay_channel": "pay_channel", "receipt_ts": "ts"}
@@ -76,8 +78,7 @@ def channel_reconciliation(order_events: DataFrame, receipts: DataFrame, toleran
     """Per day and channel, the receipts whose payment is ``on_time``, ``off_time`` or missing."""
     gap = F.col("gap")
     return (
-        _with_gap(ledger(order_events, receipts).where(known("ts")))
-        .where("is_receipt")
+        _receipts_with_gap(order_events, receipts)
         .groupBy(utc_day("ts").alias("day"), "pay_channel")
         .agg(
             F.count("*").alias("receipts"),
@@ -89,6 +90,26 @@ def channel_reconciliation(order_events: DataFrame, receipts: DataFrame, toleran
     )
 
 
+def tolerance_tradeoff(
+    order_events: DataFrame, receipts: DataFrame, choices: Sequence[timedelta] = TOLERANCE_CHOICES
+) -> DataFrame:
+    """Per channel and choice of tolerance, the receipts that would be matched."""
+    outcomes = (
+        F.struct(
+            F.lit(choice / SECOND).alias("tolerance_seconds"),
+            F.count_if(F.col("gap") <= micros(choice)).alias("matched"),
+        )
+        for choice in choices
+    )
+    return (
+        _receipts_with_gap(order_events, receipts)
+        .groupBy("pay_channel")
+        .agg(F.count("*").alias("receipts"), F.array(*outcomes).alias("outcomes"))
+        .select("pay_channel", F.inline("outcomes"), "receipts")
+        .withColumn("match_rate", F.col("matched") / F.col("receipts"))
+    )
+
+
 def reconcile_one_to_one(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """Let each payment in turn use up the first free matching receipt, so that doubles are left over."""
     pairs = pair_in_order(payments(order_events).where(known("ts")), receipts.where(known("ts")), "tx_id", tolerance)
@@ -171,5 +192,9 @@ def _with_gap(entries: DataFrame) -> DataFrame:
     return line.rows.select(*entries.columns, F.when(is_receipt, distance("pay")).otherwise(distance("receipt")).alias("gap"))
 
 
+def _receipts_with_gap(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
+    return _with_gap(ledger(order_events, receipts).where(known("ts"))).where("is_receipt")
+
+
 def _unmatched(entries: DataFrame, tolerance: timedelta) -> DataFrame:
     return _with_gap(entries).where(F.col("gap").isNull() | (F.col("gap") > micros(tolerance)))

@@ -1,4 +1,4 @@
-"""The health of the logs themselves: malformed lines and late arrivals."""
+"""The health of the logs themselves: malformed lines, late arrivals and repeats."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
-from shoptrail.functions.timestamps import MILLISECOND, floor_div, micros, micros_between, utc_day
+from shoptrail.functions.timestamps import HOUR, MILLISECOND, MINUTE, SECOND, floor_div, micros, micros_between, utc_day
 from shoptrail.operators.timeline import Timeline, highest
 from shoptrail.sources.formats import LineFormat
 
+DISORDER_CHOICES = (MILLISECOND, 3 * SECOND, 10 * SECOND, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR)
+
 
 def check_lines(source: str, lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """``source``, ``seq``, ``feed``, ``reason`` and ``raw`` for every line; the last two only if it is malformed."""
@@ -34,32 +36,71 @@ def acceptance_counts(findings: DataFrame) -> DataFrame:
     )
 
 
-def lateness(logs: Mapping[str, tuple[DataFrame, timedelta]]) -> DataFrame:
+def lateness(logs: Mapping[str, DataFrame], allowed: Mapping[str, timedelta]) -> DataFrame:
     """Per log and day, how many rows lag behind the latest time that arrived before them, and how far.
 
-    ``logs`` maps each name to its rows and the disorder that its jobs allow.
+    ``allowed`` gives the disorder that each log's jobs wait for.
     """
-    arrivals = reduce(
-        DataFrame.unionByName,
-        (
-            rows.where(known("ts")).select(F.lit(name).alias("source"), "seq", "ts", F.lit(micros(allowed)).alias("allowed"))
-            for name, (rows, allowed) in logs.items()
-        ),
-    )
-    lag = micros_between("ts", F.greatest("latest", "ts"))
+    lag = F.col("lag")
+    limits = F.map_from_arrays(F.lit(list(allowed)), F.lit([micros(disorder) for disorder in allowed.values()]))
     return (
-        Timeline.of(arrivals, ["source"], ["seq"])
-        .preceding(latest=highest(F.col("ts")))
-        .rows.groupBy("source", utc_day("ts").alias("day"))
+        _lags(logs)
+        .groupBy("source", utc_day("ts").alias("day"))
         .agg(
             F.count("*").alias("total_rows"),
             F.count_if(lag > 0).alias("out_of_order"),
-            F.count_if(lag > F.col("allowed")).alias("beyond_delay"),
+            F.count_if(lag > limits[F.col("source")]).alias("beyond_delay"),
             floor_div(F.max(lag), micros(MILLISECOND)).alias("max_lag_ms"),
         )
     )
 
 
+def disorder_tradeoff(logs: Mapping[str, DataFrame], choices: Sequence[timedelta] = DISORDER_CHOICES) -> DataFrame:
+    """Per log and choice of allowed disorder, the rows that would still arrive behind the watermark."""
+    outcomes = (
+        F.struct(
+            F.lit(choice // MILLISECOND).cast("long").alias("disorder_ms"),
+            F.count_if(F.col("lag") > micros(choice)).alias("late_rows"),
+        )
+        for choice in choices
+    )
+    return (
+        _lags(logs)
+        .groupBy("source")
+        .agg(F.count("*").alias("total_rows"), F.array(*outcomes).alias("outcomes"))
+        .select("source", F.inline("outcomes"), "total_rows")
+        .withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
+    )
+
+
+def resends(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per log and day, the distinct ``events``, the ``extra_rows`` that repeat one, and the ``most_copies`` of any."""
+    copies = (
+        rows.groupBy(*rows.drop("seq").columns).count().select(F.lit(name).alias("source"), "ts", "count")
+        for name, rows in logs.items()
+    )
+    return (
+        reduce(DataFrame.union, copies)
+        .groupBy("source", utc_day("ts").alias("day"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(F.col("count") - 1).alias("extra_rows"),
+            F.max("count").alias("most_copies"),
+        )
+    )
+
+
+def _lags(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """``source``, ``ts`` and ``lag``: the microseconds by which a row trails its log's latest time so far."""
+    arrivals = (
+        rows.where(known("ts")).select(F.lit(number).alias("log"), "seq", "ts")
+        for number, rows in enumerate(logs.values())
+    )
+    line = Timeline.of(reduce(DataFrame.union, arrivals), ["log"], ["seq"]).preceding(latest=highest(F.col("ts")))
+    lag = micros_between("ts", F.greatest("latest", "ts"))
+    return line.rows.select(F.get(F.lit(list(logs)), "log").alias("source"), "ts", lag.alias("lag"))
+
+
 def _findings(source: str, judged: DataFrame) -> DataFrame:
     raw = F.when(known("reason"), F.col("line"))
     return judged.select(F.lit(source).alias("source"), "seq", "feed", "reason", raw.alias("raw"))

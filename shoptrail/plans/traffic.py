@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_purchase, is_view, known
 from shoptrail.functions.hashing import BITMAP_BITS, bitmap_position
 from shoptrail.functions.timestamps import HOUR, MINUTE, SECOND, tumbling_end
-from shoptrail.operators.ranking import first_n
+from shoptrail.operators.ranking import first_n, top_n
 from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.operators.windows import SlidingWindows
 from shoptrail.streaming.dedup import first_copies
@@ -19,6 +19,9 @@ LAST_HOUR = SlidingWindows(HOUR, 5 * MINUTE)
 LAST_MINUTE = SlidingWindows(MINUTE, 5 * SECOND)
 AUDITED_BITS = (12, 16, 20, 27, 29)
 
+# The URLs of files that a browser fetches along with a page.
+STATIC_FILE = r"\.(css|js|png|jpg|gif|svg|ico|woff2?)(\?|\z)"
+
 
 def visits(events: DataFrame) -> DataFrame:
     """The page views that have a visitor and a time."""
@@ -108,3 +111,18 @@ def uncounted_views(complete: DataFrame, reported: DataFrame) -> DataFrame:
 def url_counts(hits: DataFrame, windows: SlidingWindows = LAST_MINUTE) -> DataFrame:
     """``cnt``, the hits of each URL per window; batch or stream."""
     return windows.count(hits, ["url"])
+
+
+def busiest_addresses(hits: DataFrame, n: int = 5, size: timedelta = HOUR) -> DataFrame:
+    """The ``n`` addresses with the most hits per window, with the signs that tell a crawler from a gateway.
+
+    A crawler asks for many different ``urls`` and few static files; a gateway carries many signed-in ``users``.
+    """
+    addresses = hits.groupBy(tumbling_end(hits, size), "ip").agg(
+        F.count("*").alias("hits"),
+        F.count_distinct("url").alias("urls"),
+        F.count_distinct(F.nullif(F.col("user_name"), F.lit("-"))).alias("users"),
+        F.count_if(F.col("url").rlike(STATIC_FILE)).alias("static_hits"),
+    )
+    ranked = top_n(addresses, ["window_end"], "hits", "ip", n)
+    return ranked.select("window_end", "rnk", "ip", "hits", "urls", "users", "static_hits")

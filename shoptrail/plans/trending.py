@@ -40,6 +40,15 @@ def hot_items_by_category(events: DataFrame, n: int = TOP_ITEMS, windows: Slidin
     return _most_viewed(events, ["category_id"], n, windows)
 
 
+def hot_items_by_visitors(events: DataFrame, n: int = TOP_ITEMS, windows: SlidingWindows = LAST_HOUR) -> DataFrame:
+    """The ``n`` items per window with the most distinct ``visitors``, a list that one busy user cannot move."""
+    runs = windows.runs_with_distinct(
+        item_views(events), ["item_id"], {"views": F.lit(True)}, "visitors", F.col("user_id")
+    )
+    ranked = windows.top(runs.where(F.col("visitors") > 0), [], "visitors", "item_id", n)
+    return ranked.select("window_end", "rnk", "item_id", "visitors", "views")
+
+
 def leaderboards(ranked: DataFrame, key: str, unit: str) -> DataFrame:
     """One text ``report`` per window: its end, then a line such as ``No1:  item_id=501  views=12`` per rank."""
     entry = F.struct("rnk", F.format_string(f"No%s:  {key}=%s  {unit}=%s", "rnk", key, "cnt").alias("text"))

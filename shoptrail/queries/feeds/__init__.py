@@ -9,7 +9,7 @@ from shoptrail.jobs.orders import RECEIPT_DISORDER
 from shoptrail.jobs.replay import replay, run_once
 from shoptrail.jobs.run import OnMalformed
 from shoptrail.jobs.upkeep import merge_behavior
-from shoptrail.plans.quality import lateness
+from shoptrail.plans import quality
 from shoptrail.sources.formats import ACCESS, ACTION, AD_CLICK, BEHAVIOR, LOGIN, ORDER, RECEIPT, LineFormat
 from shoptrail.sources.shop_logs import (
     ACCESS_LINES,
@@ -95,14 +95,24 @@ def behavior_history_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far out of time order each log arrived per day, against the disorder that its live jobs allow."""
-    allowed = [
-        (BEHAVIOR_LOG, MILLISECOND),
-        (LOGIN_LOG, LOGIN_DISORDER),
-        (AD_CLICK_LOG, MILLISECOND),
-        (ORDER_LOG, MILLISECOND),
-        (RECEIPT_LOG, RECEIPT_DISORDER),
-    ]
-    return lateness({log.name: (log.read(spark, folder), disorder) for log, disorder in allowed})
+    logs = _typed_logs(spark, folder)
+    allowed = dict.fromkeys(logs, MILLISECOND) | {LOGIN_LOG.name: LOGIN_DISORDER, RECEIPT_LOG.name: RECEIPT_DISORDER}
+    return quality.lateness(logs, allowed)
+
+
+def disorder_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each log that would be late under several choices of allowed disorder."""
+    return quality.disorder_tradeoff(_typed_logs(spark, folder))
+
+
+def resend_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log and day, how many rows only repeat an event and so inflate the counts."""
+    return quality.resends(_typed_logs(spark, folder))
+
+
+def _typed_logs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    logs = (BEHAVIOR_LOG, LOGIN_LOG, AD_CLICK_LOG, ORDER_LOG, RECEIPT_LOG)
+    return {log.name: log.read(spark, folder) for log in logs}
 
 
 def _ingest(spark: SparkSession, folder: str, log: StoredLog, line_format: LineFormat) -> DataFrame:

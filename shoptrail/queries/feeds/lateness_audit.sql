@@ -1,13 +1,4 @@
-WITH arrivals AS (
-  SELECT 'behavior_log' AS source, seq, ts, 1000 AS allowed FROM ${behaviors}
-  UNION ALL SELECT 'login_log', seq, ts, 3000000 FROM ${logins}
-  UNION ALL SELECT 'ad_click_log', seq, ts, 1000 FROM ${ad_clicks}
-  UNION ALL SELECT 'order_log', seq, ts, 1000 FROM ${order_events}
-  UNION ALL SELECT 'receipt_log', seq, ts, 3000000 FROM ${receipt_events}
-), lags AS (
-  SELECT *, epoch_us(max(ts) OVER (PARTITION BY source ORDER BY seq)) - epoch_us(ts) AS behind
-  FROM arrivals WHERE ts IS NOT NULL
-)
 SELECT source, ts::DATE AS day, count(*) AS total_rows, count(*) FILTER (behind > 0) AS out_of_order,
-       count(*) FILTER (behind > allowed) AS beyond_delay, max(behind) // 1000 AS max_lag_ms
-FROM lags GROUP BY source, day
+       count(*) FILTER (behind > if(source IN ('login_log', 'receipt_log'), 3000000, 1000)) AS beyond_delay,
+       max(behind) // 1000 AS max_lag_ms
+FROM ${lags} GROUP BY source, day

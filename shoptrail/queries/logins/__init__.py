@@ -42,6 +42,12 @@ def stream_login_fail_pattern(spark: SparkSession, folder: str, increments: int
     return run.result("warnings").drop("message")
 
 
+def stream_login_fail_consecutive(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+    """Adjacent failures however far apart, from the login history as an out-of-order stream."""
+    run = replay(spark, jobs.login_fail_consecutive, (LOGIN_LOG.source(folder), LOGIN), increments=increments)
+    return run.result("warnings").drop("message")
+
+
 def login_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's warnings under all four rules for failed logins."""
     return compare_rules(LOGIN_LOG.read(spark, folder))

@@ -51,6 +51,12 @@ def stream_order_status(spark: SparkSession, folder: str, increments: int | None
     return replay(spark, jobs.track_order_status, (ORDER_LOG.source(folder), ORDER), increments=increments).result("statuses")
 
 
+def stream_order_verdicts(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+    """Each order as paid or timed out, given when its deadline passes in the streamed order history."""
+    run = replay(spark, jobs.order_verdicts, (ORDER_LOG.source(folder), ORDER), increments=increments)
+    return run.result("verdicts")
+
+
 def stream_tx_match(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """Payments paired with their receipts, from the two histories as streams."""
     logs = (ORDER_LOG.source(folder), ORDER), (RECEIPT_LOG.source(folder), RECEIPT)
@@ -78,6 +84,11 @@ def pay_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return plans.pay_delay_quantiles(ORDER_LOG.read(spark, folder))
 
 
+def payment_pauses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten longest stretches without any payment, and the orders created meanwhile."""
+    return plans.payment_pauses(ORDER_LOG.read(spark, folder))
+
+
 def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders paid under several transactions, and transactions used by several orders."""
     return payments.duplicate_payments(ORDER_LOG.read(spark, folder))
@@ -103,6 +114,11 @@ def reconciliation_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return payments.channel_reconciliation(*_histories(spark, folder))
 
 
+def tolerance_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each channel's receipts that would be matched under several tolerances."""
+    return payments.tolerance_tradeoff(*_histories(spark, folder))
+
+
 def tx_reconcile_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation in which a receipt settles only one payment."""
     return payments.reconcile_one_to_one(*_histories(spark, folder))

@@ -1,9 +1,4 @@
-WITH gaps AS (
-  SELECT *, (SELECT min(abs(epoch_us(pay.ts) - epoch_us(receipt.ts))) FROM order_log AS pay
-             WHERE pay.tx_id = receipt.tx_id AND pay.tx_id <> '') AS gap
-  FROM ${receipt_events} AS receipt WHERE ts IS NOT NULL
-)
 SELECT ts::DATE AS day, pay_channel, count(*) AS receipts, count(*) FILTER (gap <= 5000000) AS on_time,
        count(*) FILTER (gap > 5000000) AS off_time, count(*) FILTER (gap IS NULL) AS no_payment,
        on_time / receipts AS match_rate
-FROM gaps GROUP BY day, pay_channel
+FROM ${receipt_gaps} GROUP BY day, pay_channel

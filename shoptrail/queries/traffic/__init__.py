@@ -54,6 +54,11 @@ def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plans.url_counts(ACCESS.decode(ACCESS_LINES.read(spark, folder)))
 
 
+def busiest_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's five busiest addresses in the web log, with the signs of a crawler or a gateway."""
+    return plans.busiest_addresses(ACCESS.decode(ACCESS_LINES.read(spark, folder)))
+
+
 def running_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """The hour's bitmap visitor count so far, after every single page view."""
     return plans.running_visitors(BEHAVIOR_LOG.read(spark, folder))

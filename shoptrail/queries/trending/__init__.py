@@ -49,6 +49,11 @@ def hot_items_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return plans.hot_items_by_category(BEHAVIOR_LOG.read(spark, folder))
 
 
+def hot_items_by_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The three items that the most different users viewed in each window."""
+    return plans.hot_items_by_visitors(BEHAVIOR_LOG.read(spark, folder))
+
+
 def hot_items_versus_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The most viewed and the most bought items of each window side by side."""
     return plans.views_versus_purchases(BEHAVIOR_LOG.read(spark, folder))

@@ -45,13 +45,10 @@ def build_session(app_name: str = "shoptrail", config: Mapping[str, str] | None
 
 
 def stream_settings(spark: SparkSession, on_local_disk: bool) -> dict[str, str]:
-    """The settings to start a stream with, where the session has none of its own."""
-    preferred = {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-    if not runs_on_one_machine(spark):
-        preferred |= CLUSTER_STREAM_SETTINGS
-    elif on_local_disk:
-        preferred |= LOCAL_DISK_STREAM_SETTINGS
-    return _unset(spark, preferred)
+    """The settings to start a stream with."""
+    local = LOCAL_DISK_STREAM_SETTINGS if on_local_disk else {}
+    preferred = local if runs_on_one_machine(spark) else CLUSTER_STREAM_SETTINGS
+    return _unset(spark, preferred) | {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -60,8 +57,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many ways work is split: the configured shuffle partitions, or else one per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """How many ways to split work that adaptive execution cannot resize.
+
+    That is the number of shuffle partitions, but a single machine gains nothing from more than two per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    width = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(width, 2 * cores) if runs_on_one_machine(spark) else width
 
 
 @contextmanager

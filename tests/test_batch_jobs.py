@@ -96,6 +96,7 @@ def test_a_merge_adds_each_new_event_once_and_touches_no_other_day(execute, log_
     run = execute(upkeep.merge_behavior, landed, history=history)
     report = [(None, 1, 0, 1), (date(2024, 1, 1), 2, 0, 2), (date(2024, 1, 2), 0, 1, 1)]
     assert tuples(run.result("merge_report")) == report
+    assert tuples(run.result("history"), "seq", "ts") == [(0, 0), (1, 0), (2, None), (3, DAY)]
     assert tuples(run.result("quarantine_behavior"), "raw") == [("cut",)]
     merged_files = files_in(tmp_path / "out" / "history")
     assert {path.parent.name for path in merged_files if "more" in path.parts[-3]} == {"day=2024-01-02"}
