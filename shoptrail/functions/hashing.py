@@ -22,9 +22,9 @@ def bitmap_position(user_id: str, bits: int = BITMAP_BITS, seed: int = HASH_SEED
     size = 2**bits
     weights = [pow(seed, place, size) for place in range(_MOST_DIGITS + 1)]
 
-    def blank_hashes(first_character: str) -> str:
+    def blank_hashes(first: str) -> str:
         """By length, the hash of this character followed by zeros."""
-        hashes = (ord(first_character) * weight + ord("0") * sum(weights[:place]) for place, weight in enumerate(weights))
+        hashes = (ord(first) * weight + ord("0") * sum(weights[:place]) for place, weight in enumerate(weights))
         return f"array({', '.join(f'{value % size}L' for value in hashes)})"
 
     value = f"`{user_id}`"

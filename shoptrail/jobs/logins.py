@@ -18,7 +18,12 @@ LOGIN_DISORDER = 3 * SECOND
 
 
 def login_fail_bursts(
-    run: Run, source: Source, *, within: timedelta = FAIL_WINDOW, min_fails: int = BURST_SIZE, disorder: timedelta = LOGIN_DISORDER
+    run: Run,
+    source: Source,
+    *,
+    within: timedelta = FAIL_WINDOW,
+    min_fails: int = BURST_SIZE,
+    disorder: timedelta = LOGIN_DISORDER,
 ) -> None:
     """Warn when several failures of a user are pending at a check; a success clears them."""
     rule = partial(logins.failure_bursts, within=within, min_fails=min_fails)
@@ -26,7 +31,12 @@ def login_fail_bursts(
 
 
 def login_fail_no_reset(
-    run: Run, source: Source, *, within: timedelta = FAIL_WINDOW, min_fails: int = BURST_SIZE, disorder: timedelta = LOGIN_DISORDER
+    run: Run,
+    source: Source,
+    *,
+    within: timedelta = FAIL_WINDOW,
+    min_fails: int = BURST_SIZE,
+    disorder: timedelta = LOGIN_DISORDER,
 ) -> None:
     """Flag the first failed login of each burst, where a success clears nothing."""
     rule = partial(logins.bursts_without_reset, within=within, min_fails=min_fails)
@@ -66,7 +76,7 @@ def _attempts(run: Run, source: Source, disorder: timedelta) -> DataFrame:
 
 
 def _burst_reach(within: timedelta) -> Reach:
-    """A check may be set ``within`` before a burst, and which failures were still waiting for it ``within`` before that."""
+    """A check is set up to ``within`` before its burst, and an earlier check may have claimed failures until then."""
     return Reach(back=2 * within, ahead=within)
 
 

@@ -54,24 +54,22 @@ def ad_fraud_filter(
     A batch passes the earliest clicks. A stream decides at once, so it passes the first to arrive,
     which it also keeps in ``passed``. Its counters are spread over ``shards``, as fixed by its first run.
     """
-    clicks = run.read(source, AD_CLICK, disorder, reread=True)
+    clicks = run.read(source, AD_CLICK, disorder)
     if not run.is_streaming:
         numbered = run.keep(ads.number_clicks(clicks, cap + 1))
         run.save("counts", ads.clicks_by_province(ads.within_cap(numbered, cap), windows))
         run.save("blacklist", ads.cap_warnings(numbered, cap))
         return
 
-    shard_count = run.state("shards")
-    if not shard_count.exists():
-        shard_count.write_text(str(shards or SHARDS_PER_PARTITION * shuffle_width(run.spark)))
+    shards = run.pinned("shards", shards or SHARDS_PER_PARTITION * shuffle_width(run.spark))
     passed = run.table("passed")
     passed.declare(clicks.schema)
 
     def write_decisions(numbered: DataFrame, out: Output) -> None:
-        passed.add(ads.within_cap(numbered, cap), f"batch{out.batch_id}")
+        out.store(passed, ads.within_cap(numbered, cap))
         out.write("blacklist", ads.cap_warnings(numbered, cap))
 
-    run.emit(number_on_arrival(clicks, cap + 1, int(shard_count.read_text())), write_decisions, "cap")
+    run.emit(number_on_arrival(clicks, cap + 1, shards), write_decisions, "cap")
     # Spark lets no windows follow custom state within one stream, so a second one counts what passed.
     counts = ads.clicks_by_province(with_watermark(run.with_end_signal(passed.follow()), disorder, "passed"), windows)
     run.emit(counts, lambda closed, out: out.write("counts", closed), "counts", stage=1)

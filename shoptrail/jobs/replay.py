@@ -4,14 +4,14 @@ import inspect
 import math
 from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import MILLISECOND
+from shoptrail.functions.timestamps import MILLISECOND, MINUTE
 from shoptrail.jobs.run import Mode, OnMalformed, Run
+from shoptrail.operators.increments import arrival_borders, increment_number
 from shoptrail.session import shuffle_width
 from shoptrail.sources.formats import EventKind
 from shoptrail.sources.readers import ParquetFiles, Source
@@ -20,6 +20,9 @@ from shoptrail.storage import Location, scratch_folder
 # How much stored input one micro-batch of a replay takes for each shuffle partition.
 BYTES_PER_PARTITION = 128 * 2**20
 
+# Nobody waits for a replay's results second by second, and coarser steps need less state.
+REPLAY_INTERVAL = 5 * MINUTE
+
 
 def run_once(
     spark: SparkSession,
@@ -45,58 +48,53 @@ def replay(
     from its checkpoint for each. Unless ``disorder`` is given, the job is allowed just enough to lose
     no row. Logs that fit one micro-batch are streamed where they lie, and none of their rows can be late.
     """
-    output = scratch_folder(spark)
-    last_run = Run(spark, output, Mode.FINISH, OnMalformed.SKIP)
+    run_in = partial(Run, spark, scratch_folder(spark), on_malformed=OnMalformed.SKIP, interval=REPLAY_INTERVAL)
     if increments is None:
         size = sum(Location(spark, source.path).size() for source, _ in logs)
         increments = math.ceil(size / (BYTES_PER_PARTITION * shuffle_width(spark)))
     if increments <= 1:
-        return last_run.execute(job, *(source for source, _ in logs), **parameters)
-
-    stored = [source.read(spark) for source, _ in logs]
-    borders = [arrival_borders(rows, increments) for rows in stored]
-    if "disorder" in inspect.signature(job).parameters.keys() - parameters.keys():
-        reader = Run(spark, output, Mode.BATCH, OnMalformed.SKIP)
-        decoded = [cut_at(reader.read(*log), cuts) for log, cuts in zip(logs, borders)]
-        parameters["disorder"] = _worst_lag(decoded) + MILLISECOND
-    inboxes = [last_run.table(f"input{number}") for number in range(len(logs))]
-    for number, parts in enumerate(zip(*map(cut_at, stored, borders)), start=1):
-        for inbox, part in zip(inboxes, parts):
-            inbox.add(part)
-        run = last_run if number == increments else Run(spark, output, Mode.CATCH_UP, OnMalformed.SKIP)
-        run.execute(job, *(ParquetFiles(inbox.path) for inbox in inboxes), **parameters)
-    return last_run
-
-
-def arrival_borders(rows: DataFrame, increments: int) -> list[int]:
-    """The places at which to cut a log into this many increments of about equal size."""
-    if increments <= 1:
-        return []
-    shares = [number / increments for number in range(1, increments)]
-    return rows.agg(F.percentile_approx(_arrival(rows), shares)).first()[0] or [0] * len(shares)
-
-
-def cut_at(rows: DataFrame, borders: list[int]) -> list[DataFrame]:
-    """The increments of a log in order of arrival. Every row is in exactly one."""
-    arrival = _arrival(rows)
-    reached = [F.lit(True), *(arrival > border for border in borders), F.lit(False)]
-    return [rows.where(this & ~following) for this, following in pairwise(reached)]
-
-
-def _arrival(rows: DataFrame) -> Column:
-    """A log that does not record its order of arrival is taken in time order."""
-    return F.col("seq") if "seq" in rows.columns else F.zeroifnull(F.unix_micros("ts"))
-
-
-def _worst_lag(logs: list[list[DataFrame]]) -> timedelta:
-    """How far any event lies behind the latest event of an earlier increment, over all the logs."""
-    times = (
-        part.select(F.lit(number).alias("increment"), F.unix_millis("ts").alias("millis"))
-        for parts in logs
-        for number, part in enumerate(parts)
-    )
-    spans = reduce(DataFrame.union, times).dropna().groupBy("increment").agg(F.min("millis"), F.max("millis"))
+        return run_in(Mode.FINISH).execute(job, *(source for source, _ in logs), **parameters)
+
+    staged = [_StagedLog(spark, source, kind, increments) for source, kind in logs]
+    if "disorder" in inspect.signature(job).parameters and "disorder" not in parameters:
+        parameters["disorder"] = _worst_lag(staged) + MILLISECOND
+    for number in range(increments):
+        for log in staged:
+            log.deliver(number)
+        run = run_in(Mode.FINISH if number == increments - 1 else Mode.CATCH_UP)
+        run.execute(job, *(log.inbox for log in staged), **parameters)
+    return run
+
+
+class _StagedLog:
+    """A copy of a log in increments, which appear in ``inbox`` one at a time."""
+
+    def __init__(self, spark: SparkSession, source: ParquetFiles, kind: EventKind, increments: int):
+        rows = source.read(spark)
+        self._kind = kind
+        self._numbered = rows.withColumn("increment", increment_number(rows, arrival_borders(rows, increments)))
+        self._folder = Location(spark, scratch_folder(spark))
+        self._numbered.write.partitionBy("increment").parquet(self._folder.path)
+        self.inbox = ParquetFiles(f"{self._folder.path}/delivered*", rows.schema)
+
+    def deliver(self, number: int) -> None:
+        waiting = self._folder / f"increment={number}"
+        if waiting.exists():
+            (self._folder / f"delivered{number}").publish(waiting)
+
+    def time_spans(self) -> list[tuple[int, int, int]]:
+        """Each increment's number with the first and last millisecond of its events."""
+        events = self._kind.own_rows(self._numbered)
+        if "line" in events.columns:
+            events = self._kind.parse(events).where(F.col("reason").isNull())
+        millis = F.unix_millis("ts")
+        spans = events.where(millis.isNotNull()).groupBy("increment").agg(F.min(millis), F.max(millis))
+        return [tuple(span) for span in spans.collect()]
+
+
+def _worst_lag(logs: list[_StagedLog]) -> timedelta:
+    """How far an event can lie behind the latest event of an earlier increment, over all the logs."""
     worst, latest = 0, -math.inf
-    for _, first, last in sorted(spans.collect()):
+    for _, first, last in sorted(span for log in logs for span in log.time_spans()):
         worst, latest = max(worst, latest - first), max(latest, last)
     return worst * MILLISECOND

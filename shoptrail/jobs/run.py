@@ -3,6 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from enum import StrEnum
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.functions.timestamps import NO_TIME, interval_text
+from shoptrail.functions.timestamps import NO_TIME, SECOND, interval_text
 from shoptrail.session import settings, shuffle_width, stream_settings
 from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.tables import Table, no_rows
@@ -23,6 +24,7 @@ from shoptrail.streaming.settling import Reach
 
 log = logging.getLogger(__name__)
 
+_CHECKPOINT = "_checkpoint"
 _SECONDS_BETWEEN_REPORTS = 10
 
 
@@ -70,6 +72,7 @@ class Run:
         self.on_malformed = OnMalformed(on_malformed)
         self.label = label
         self.late_rows = 0
+        self.is_resumed = False
         self._interval = interval
         self._batch_limit = batch_limit
         self._folder = Location(spark, output or scratch_folder(spark))
@@ -89,6 +92,7 @@ class Run:
         """Run ``job`` to its end, or until ``stop`` when following."""
         if self.mode in (Mode.FOLLOW, Mode.CATCH_UP) and self._end.is_reached():
             raise ValueError(f"the stream in {self.output} has finished and would drop all further input as late")
+        self.is_resumed = (self._folder / _CHECKPOINT).exists()
         try:
             job(self, *sources, **parameters)
             if self.is_streaming:
@@ -117,7 +121,14 @@ class Run:
 
     def state(self, name: str) -> Location:
         """A place that lives as long as the job's checkpoint."""
-        return self._folder / "_checkpoint" / name
+        return self._folder / _CHECKPOINT / name
+
+    def pinned(self, name: str, value: int) -> int:
+        """The ``value`` that the job's first run chose, for a number on which the layout of its state depends."""
+        stored = self.state(name)
+        if not stored.exists():
+            stored.write_text(str(value))
+        return int(stored.read_text())
 
     def require(self, streaming: bool) -> None:
         if streaming != self.is_streaming:
@@ -131,19 +142,25 @@ class Run:
     def load(self, source: Source) -> DataFrame:
         return source.stream(self.spark, self._batch_limit) if self.is_streaming else source.read(self.spark)
 
-    def read(self, source: Source, kind: EventKind, disorder: timedelta | None = None, reread: bool = False) -> DataFrame:
+    def read(
+        self,
+        source: Source,
+        kind: EventKind,
+        disorder: timedelta | None = None,
+        reread: bool = False,
+        is_delivery: bool = False,
+    ) -> DataFrame:
         """The typed events of a source, decoded if it holds lines.
 
         With ``disorder`` a stream gets a watermark that waits so long for late events. ``reread``
         says that a batch plan scans the events several times, so that lines are decoded only once.
+        ``is_delivery`` says that a batch is one of many, whose quarantined lines join the earlier ones.
         """
-        rows = self.load(source)
-        if "feed" in rows.columns:
-            rows = rows.where(F.col("feed") == kind.name)
+        rows = kind.own_rows(self.load(source))
         if "line" not in rows.columns:
             events = rows.select(*(["seq"] if "seq" in rows.columns else []), *kind.schema.names)
         elif isinstance(kind, LineFormat):
-            events = self._decode(rows.select("seq", "line"), kind, reread)
+            events = self._decode(rows.select("seq", "line"), kind, reread, is_delivery)
         else:
             raise ValueError(f"{kind.name} events have no text format; give them as a typed table")
         if self.is_streaming and disorder is not None:
@@ -168,7 +185,9 @@ class Run:
         else:
             Output(self).write(name, rows)
 
-    def emit(self, rows: DataFrame, write: Writer, name: str = "main", output_mode: str = "append", stage: int = 0) -> None:
+    def emit(
+        self, rows: DataFrame, write: Writer, name: str = "main", output_mode: str = "append", stage: int = 0
+    ) -> None:
         """Hand ``rows`` to ``write``: all at once in a batch, or else each micro-batch that has any.
 
         ``name`` identifies a stream's checkpoint. One that reads another's output takes a later ``stage``.
@@ -198,17 +217,19 @@ class Run:
         self, events: DataFrame, rule: Callable[[DataFrame], DataFrame], reach: Reach, result_time: str, write: Writer
     ) -> None:
         """Emit the results of a batch ``rule``; on a stream, each as soon as the events in its reach have settled."""
-        if events.isStreaming:
-            self.emit(reach.hold(events), lambda settled, out: write(reach.apply(settled, rule, result_time), out))
-        else:
+        if not events.isStreaming:
             self.emit(rule(events), write)
+            return
+        # Results cannot come out more often than micro-batches run, so shorter periods would only cost state.
+        paced = replace(reach, shortest_period=self.pinned("period", max(self._interval // SECOND, 1)) * SECOND)
+        self.emit(paced.hold(events), lambda settled, out: write(paced.apply(settled, rule, result_time), out))
 
-    def _decode(self, lines: DataFrame, line_format: LineFormat, reread: bool) -> DataFrame:
+    def _decode(self, lines: DataFrame, line_format: LineFormat, reread: bool, is_delivery: bool) -> DataFrame:
         parsed = line_format.parse(lines)
         if self.on_malformed == OnMalformed.QUARANTINE:
             if not self.is_streaming:
                 parsed = self.keep(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-            self.save(f"quarantine_{line_format.name}", line_format.rejected(parsed), key=["seq"])
+            self.save(f"quarantine_{line_format.name}", line_format.rejected(parsed), ["seq"] if is_delivery else [])
             return line_format.accepted(parsed)
         strict = self.on_malformed == OnMalformed.STOP
         events = line_format.accepted_or_fail(parsed) if strict else line_format.accepted(parsed)
@@ -285,9 +306,18 @@ class Output:
         if self._run.output is None:
             print_rows(rows, " ".join(filter(None, (self._run.label, name))))
             return rows
-        if self.batch_id is not None:
-            return table.add(rows, f"batch{self.batch_id}")
-        return table.add(rows) if key else table.replace(rows)
+        return self.store(table, rows, upsert=bool(key))
+
+    def store(self, table: Table, rows: DataFrame, upsert: bool = False) -> DataFrame:
+        """As ``write``, for a table that the job itself needs even when its results are printed."""
+        if self._columns_only:
+            return rows
+        if self.batch_id is None:
+            return table.add(rows) if upsert else table.replace(rows)
+        tag = f"batch{self.batch_id}"
+        if table.holds(tag) and not self._run.is_resumed:
+            raise ValueError(f"{table.path} was written by a stream whose checkpoint is gone; choose a new output")
+        return table.add(rows, tag)
 
     def route(self, rows: DataFrame, **conditions: Column) -> None:
         """Compute ``rows`` once and write those that meet each condition to the table of that name."""

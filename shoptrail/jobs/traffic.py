@@ -77,7 +77,8 @@ def new_visitors(run: Run, source: Source, *, capacity: int | None = None) -> No
         signatures = run.keep(estimates.daily_signatures(events.where(~before_day(saved.epoch_day + 1)), words))
         seen = record.read().select(*signatures.columns)
     else:
-        words = bloom.words_for(capacity or max(GROWTH_ALLOWANCE * estimates.estimated_visitors(events), SMALLEST_CAPACITY))
+        capacity = capacity or max(GROWTH_ALLOWANCE * estimates.estimated_visitors(events), SMALLEST_CAPACITY)
+        words = bloom.words_for(capacity)
         signatures = run.keep(estimates.daily_signatures(events, words))
         seen = signatures.limit(0)
     last_day = signatures.agg(F.max("epoch_day")).first()[0]

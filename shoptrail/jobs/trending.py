@@ -25,7 +25,12 @@ PURCHASE_COLUMNS = {"itemId": "item_id", "buyCount": "cnt", "createDate": "windo
 
 
 def hot_items(
-    run: Run, source: Source, *, top: int = TOP_ITEMS, windows: SlidingWindows = LAST_HOUR, disorder: timedelta = MILLISECOND
+    run: Run,
+    source: Source,
+    *,
+    top: int = TOP_ITEMS,
+    windows: SlidingWindows = LAST_HOUR,
+    disorder: timedelta = MILLISECOND,
 ) -> None:
     """Write each window's most viewed items to ``rankings``, and as text to ``leaderboards``."""
 
@@ -77,7 +82,7 @@ def top_purchases(
 
 
 def backfill_hot_items(run: Run, source: Source, *, top: int = TOP_ITEMS, windows: SlidingWindows = LAST_HOUR) -> None:
-    """Recompute the most viewed items from history. In ``rankings`` the computed windows are replaced and others stay."""
+    """Recompute the most viewed items from history, replacing only the computed windows in ``rankings``."""
     run.require(streaming=False)
     run.save("rankings", trending.hot_items(run.read(source, BEHAVIOR), top, windows), key=["window_end"])
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import HOUR, shifted, utc_day
-from shoptrail.jobs.replay import arrival_borders, cut_at
 from shoptrail.jobs.run import Run
+from shoptrail.operators.increments import arrival_borders, cut_at
 from shoptrail.plans import orders, traffic
 from shoptrail.plans.history import continue_sequence, daily_sizes, merge_report, missing_events
 from shoptrail.plans.orders import PAY_DEADLINE
@@ -17,13 +17,13 @@ from shoptrail.sources.readers import Source
 
 
 def merge_behavior(run: Run, landed: Source, *, history: Source | None = None) -> None:
-    """Add each landed event to the table ``history`` unless it is there, and count the rows per day in ``merge_report``.
+    """Add each landed event to the table ``history`` unless it is there. ``merge_report`` counts the rows per day.
 
     The table starts as a copy of the typed ``history``. It is partitioned by day: only the days of
     the landed events are compared, and a merge adds files without changing any.
     """
     run.require(streaming=False)
-    events = run.read(landed, BEHAVIOR, reread=True).withColumn("day", utc_day("ts"))
+    events = run.read(landed, BEHAVIOR, reread=True, is_delivery=True).withColumn("day", utc_day("ts"))
     table = run.table("history", partition_by=["day"])
     table.declare(events.withColumn("seq", F.lit(0).cast("long")).schema)
     if history is not None and not table.is_written():
@@ -37,17 +37,20 @@ def merge_behavior(run: Run, landed: Source, *, history: Source | None = None) -
     run.save("merge_report", merge_report(sizes, added))
 
 
-def merge_order_status(run: Run, landed: Source, *, history: Source | None = None, deadline: timedelta = PAY_DEADLINE) -> None:
+def merge_order_status(
+    run: Run, landed: Source, *, history: Source | None = None, deadline: timedelta = PAY_DEADLINE
+) -> None:
     """Upsert the orders that landed events add or change into ``statuses``, which starts from ``history``.
 
     ``previous_status`` is an order's status before the last merge that changed it.
     """
     run.require(streaming=False)
-    events = run.read(landed, ORDER)
+    events = run.read(landed, ORDER, is_delivery=True)
     table = run.table("statuses", key=["order_id"])
     if not table.is_written():
-        first = orders.order_status(events.limit(0) if history is None else run.read(history, ORDER), deadline)
-        table.replace(first.select("order_id", "status", F.col("status").alias("previous_status"), "create_ts", "pay_ts"))
+        past = events.limit(0) if history is None else run.read(history, ORDER, is_delivery=True)
+        columns = "order_id", "status", F.col("status").alias("previous_status"), "create_ts", "pay_ts"
+        table.replace(orders.order_status(past, deadline).select(*columns))
     revisions = run.keep(orders.revised_statuses(table.read(), events, deadline))
     if not revisions.isEmpty():
         table.add(revisions)
@@ -60,7 +63,7 @@ def upsert_hourly_traffic(run: Run, source: Source, *, name: str, increments: in
     ``increments`` in order of arrival; a run that was stopped goes on after the last finished one.
     """
     run.require(streaming=False)
-    events = run.read(source, BEHAVIOR, reread=increments > 1)
+    events = run.read(source, BEHAVIOR, reread=increments > 1, is_delivery=True)
     plan = run.state(f"borders-{name}")
     if not plan.exists():
         plan.write_text(json.dumps(arrival_borders(events, increments)))
@@ -73,7 +76,8 @@ def _apply_traffic(run: Run, increment: DataFrame, tag: str) -> None:
     activity, hourly = run.table("activity", partition_by=["day"]), run.table("hourly", key=["window_end"])
     if hourly.holds(tag):
         return
-    added = activity.add(traffic.hourly_activity(increment).withColumn("day", utc_day(shifted("window_end", -HOUR))), tag)
+    day = utc_day(shifted("window_end", -HOUR))
+    added = activity.add(traffic.hourly_activity(increment).withColumn("day", day), tag)
     recounted = traffic.hourly_totals(activity.read().where(_on_days_of(added)))
     hourly.add(recounted.join(added.select("window_end").distinct(), "window_end", "left_semi"), tag)
 

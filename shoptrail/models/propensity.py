@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,8 @@ class PropensityModel:
         return _examples(daily, [day]).select("user_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "bought")
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in self.weights.items()))
+        columns = (F.lit(weight).alias(name) for name, weight in self.weights.items())
+        return spark.range(1, numPartitions=1).select(*columns)
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "PropensityModel":
@@ -60,8 +61,10 @@ def train(daily: DataFrame, before: int, training_days: int = TRAINING_DAYS) ->
         # With only one outcome there is nothing to tell users apart by.
         odds = (buyers + 1) / (total - buyers + 1)
         return PropensityModel({_INTERCEPT: math.log(odds)} | dict.fromkeys(FEATURES, 0.0))
-    labelled = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("bought").cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(labelled)
+    features, label = array_to_vector(F.array(*FEATURES)), F.col("bought").cast("double")
+    # With so few features, this solver needs far fewer passes over the data than a gradient method.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
+    fitted = regression.fit(examples.select(features.alias("features"), label.alias("label")))
     return PropensityModel({_INTERCEPT: fitted.intercept} | dict(zip(FEATURES, map(float, fitted.coefficients))))
 
 

@@ -41,8 +41,5 @@ def repeated_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) ->
 
 def _pairs(majors: DataFrame, minors: DataFrame, within: Salting) -> DataFrame:
     entry = F.struct("baskets", "member")
-    return (
-        within.join(minors.select(*within.keys, entry.alias("minor")), majors.select(*within.keys, entry.alias("major")))
-        .where(F.col("major") > F.col("minor"))
-        .select("basket", "major", "minor")
-    )
+    both = within.join(minors.withColumn("minor", entry), majors.select(*within.keys, entry.alias("major")))
+    return both.where(F.col("major") > F.col("minor")).select("basket", "major", "minor")

@@ -77,33 +77,38 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     score is a common ``base`` plus the node's ``inflow``, and only inflows need to be stored.
     """
     nodes, edges = materialize(nodes), materialize(edges.withColumnRenamed("source", "node"))
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.withColumn("score", F.lit(0.0))
     base, inflows = 1 / node_count, nodes.select("node", F.lit(0.0).alias("inflow"))
     by_source = Salting.of(edges, "node")
     shares = by_source.join(edges, edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))).select(
         "node", "target", (F.col("weight") / F.col("outgoing") * damping).alias("share")
     )
+    # An idle loop gives every node an inflow, even one that no edge leads to.
+    shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
 
     # The edges are laid out once and never shuffled again; only the scores travel.
-    few_nodes = fits_broadcast(inflows, node_count)
-    shares = shares.repartition("target") if few_nodes else by_source.scatter(shares).repartition(*by_source.columns)
-
-    def with_inflows(latest: DataFrame) -> DataFrame:
-        if few_nodes:
-            return shares.join(F.broadcast(latest), "node", "left")
-        return shares.join(by_source.replicate(latest), by_source.columns, "left")
-
+    if fits_broadcast(inflows, node_count):
+        shares, join_keys, send = shares.repartition("target"), ["node"], F.broadcast
+    else:
+        join_keys, send = by_source.columns, by_source.replicate
+        shares = by_source.scatter(shares).repartition(*join_keys)
     try:
         shares.persist()
         for _ in range(iterations):
             flow = Observation()
             inflows = cut_lineage(
-                with_inflows(inflows)
+                shares.join(send(_scores(inflows, base)), join_keys)
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.sum((F.zeroifnull("inflow") + base) * F.col("share")).alias("inflow"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
                 .observe(flow, F.sum("inflow").alias("total"))
             )
-            base = (1 - (flow.get.get("total") or 0.0)) / node_count
+            base = (1 - flow.get["total"]) / node_count
     finally:
         shares.unpersist()
-    return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + base).alias("score"))
+    return _scores(inflows, base)
+
+
+def _scores(inflows: DataFrame, base: float) -> DataFrame:
+    return inflows.select("node", (F.col("inflow") + base).alias("score"))

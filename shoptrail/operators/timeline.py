@@ -88,11 +88,13 @@ class Timeline:
         cut_list = F.from_json(F.lit(encoded), ArrayType(positions.schema))
 
         # A hot row's chunk is the number of cuts at or before it, found by binary search.
-        chunked = rows.withColumns({"_position": F.when(is_hot, F.struct(*position)), "_cuts": cut_list, _CHUNK: F.lit(0)})
+        search = {"_position": F.when(is_hot, F.struct(*position)), "_cuts": cut_list}
+        chunked = rows.withColumns(search | {_CHUNK: F.lit(0)})
         for power in reversed(range(len(cuts).bit_length())):
             further = f"{_CHUNK} + {2**power}"
-            chunked = chunked.withColumn(_CHUNK, F.expr(f"if(_position >= get(_cuts, {further} - 1), {further}, {_CHUNK})"))
-        return cls(chunked.drop("_position", "_cuts"), keys, order, is_hot)
+            step = F.expr(f"if(_position >= get(_cuts, {further} - 1), {further}, {_CHUNK})")
+            chunked = chunked.withColumn(_CHUNK, step)
+        return cls(chunked.drop(*search), keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:

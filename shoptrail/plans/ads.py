@@ -28,8 +28,10 @@ def number_clicks(clicks: DataFrame, limit: int) -> DataFrame:
     A click without a user, ad or time cannot be counted and gets 0.
     """
     countable = known("user_id", "ad_id", "ts")
-    numbered = first_n(clicks.where(countable).withColumn("_day", utc_day("ts")), ["user_id", "ad_id", "_day"], limit)
-    return numbered.drop("_day").unionByName(clicks.where(~countable).withColumn("nth", F.lit(0)))
+    # Each click that cannot be counted forms a group of its own, so that they do not pile up in one.
+    grouped = clicks.withColumns({"_day": utc_day("ts"), "_apart": F.when(~countable, F.col("seq"))})
+    numbered = first_n(grouped, ["user_id", "ad_id", "_day", "_apart"], limit)
+    return numbered.select(*clicks.columns, F.when(countable, F.col("nth")).otherwise(0).alias("nth"))
 
 
 def within_cap(numbered: DataFrame, cap: int) -> DataFrame:
@@ -91,7 +93,8 @@ def top_ads_by_province(clicks: DataFrame, n: int = 3, cap: int = DAILY_CAP) ->
         .groupBy(tumbling_end(clicks, HOUR), "province", "ad_id")
         .agg(F.count("*").alias("cnt"))
     )
-    return top_n(counts, ["window_end", "province"], "cnt", "ad_id", n).select("window_end", "province", "rnk", "ad_id", "cnt")
+    ranked = top_n(counts, ["window_end", "province"], "cnt", "ad_id", n)
+    return ranked.select("window_end", "province", "rnk", "ad_id", "cnt")
 
 
 def purchase_attribution(

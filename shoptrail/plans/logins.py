@@ -44,8 +44,8 @@ def consecutive_failures(logins: DataFrame, within: timedelta | None = None) ->
 
 def trailing_failures(logins: DataFrame) -> DataFrame:
     """Each user's last attempt, if it failed: all that the consecutive rule needs to know of the past."""
-    last = attempts(logins).groupBy("user_id").agg(F.max_by(F.struct(*logins.columns), F.struct("ts", "seq")).alias("last"))
-    return last.select("last.*").where(is_failure())
+    last = F.max_by(F.struct(*logins.columns), F.struct("ts", "seq")).alias("last")
+    return attempts(logins).groupBy("user_id").agg(last).select("last.*").where(is_failure())
 
 
 def failure_bursts(logins: DataFrame, within: timedelta = FAIL_WINDOW, min_fails: int = BURST_SIZE) -> DataFrame:
@@ -76,7 +76,7 @@ def compare_rules(logins: DataFrame, within: timedelta = FAIL_WINDOW, min_fails:
     """For each user with a failure, the number of warnings under each rule, from a single sort of the log."""
     repeats = F.col("next.failed")
     repeats_quickly = repeats & (micros_between("ts", "next.ts") < micros(within))
-    checks = F.explode(F.create_map(F.lit(True), "burst_check", F.lit(False), "no_reset_check")).alias("resets", "check")
+    checks = F.create_map(F.lit(True), "burst_check", F.lit(False), "no_reset_check")
     resets = F.col("resets")
     warns = known("check") & (F.col("fails") >= min_fails)
 
@@ -86,7 +86,7 @@ def compare_rules(logins: DataFrame, within: timedelta = FAIL_WINDOW, min_fails:
 
     return (
         _judged_failures(logins, within)
-        .select("user_id", "ts", "next", checks)
+        .select("user_id", "ts", "next", F.explode(checks).alias("resets", "check"))
         .groupBy("user_id", "resets", "check")
         .agg(
             F.count("*").alias("fails"),

@@ -115,7 +115,8 @@ def verdicts(orders: DataFrame, deadline: timedelta = PAY_DEADLINE) -> DataFrame
     """The verdict on each row of ``first_events`` whose create came first. A pay at the very deadline is in time."""
     deadline_ts = shifted("create_ts", deadline)
     status = F.when(F.col("pay_ts") <= deadline_ts, "paid").otherwise("timeout")
-    return orders.where(~F.col("pay_came_first")).select("order_id", status.alias("status"), deadline_ts.alias("deadline_ts"))
+    created_first = orders.where(~F.col("pay_came_first"))
+    return created_first.select("order_id", status.alias("status"), deadline_ts.alias("deadline_ts"))
 
 
 def deadline_verdicts(events: DataFrame, deadline: timedelta = PAY_DEADLINE) -> DataFrame:
@@ -145,9 +146,10 @@ def pay_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day of creation, quantiles of the seconds until payment, each within ``1 / accuracy`` in rank."""
     delay = micros_between("create_ts", "pay_ts") / micros(SECOND)
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy)
+    named = (quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES))
     return (
         earliest_times(events)
         .where(delay >= 0)
         .groupBy(utc_day("create_ts").alias("day"))
-        .agg(F.count("*").alias("paid_orders"), *(quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)))
+        .agg(F.count("*").alias("paid_orders"), *named)
     )

@@ -59,7 +59,8 @@ def reconcile(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame
         *(F.when(~is_receipt, F.col(old)).alias(new) for new, old in _PAY_SIDE.items()),
         *(F.when(is_receipt, F.col(old)).alias(new) for new, old in _RECEIPT_SIDE.items()),
     )
-    return pairs.withColumn("status", F.lit("matched")).unionByName(singles).select("pay_seq", "receipt_seq", "status", *_DETAILS)
+    outcomes = pairs.withColumn("status", F.lit("matched")).unionByName(singles)
+    return outcomes.select("pay_seq", "receipt_seq", "status", *_DETAILS)
 
 
 def unmatched_pays(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
@@ -189,7 +190,8 @@ def _with_gap(entries: DataFrame) -> DataFrame:
     def distance(kind: str) -> Column:
         return F.least(micros_between(f"last_{kind}", "ts"), micros_between("ts", f"next_{kind}"))
 
-    return line.rows.select(*entries.columns, F.when(is_receipt, distance("pay")).otherwise(distance("receipt")).alias("gap"))
+    gap = F.when(is_receipt, distance("pay")).otherwise(distance("receipt"))
+    return line.rows.select(*entries.columns, gap.alias("gap"))
 
 
 def _receipts_with_gap(order_events: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -71,10 +71,10 @@ def sliding_visitors(events: DataFrame, windows: SlidingWindows = LAST_HOUR) ->
 def bitmap_size_audit(events: DataFrame, sizes: Sequence[int] = AUDITED_BITS, size: timedelta = HOUR) -> DataFrame:
     """Per window and bitmap width, how many visitors are ``lost`` because they share a position."""
     visitors = visits(events).select(tumbling_end(events, size), "user_id").distinct()
-    widths = F.array(*(F.struct(F.lit(bits).alias("bits"), F.lit(2**bits).cast("long").alias("slots")) for bits in sizes))
+    widths = (F.struct(F.lit(bits).alias("bits"), F.lit(2**bits).cast("long").alias("slots")) for bits in sizes)
     return (
         visitors.select("window_end", bitmap_position("user_id", max(sizes)).alias("widest"))
-        .select("*", F.inline(widths))
+        .select("*", F.inline(F.array(*widths)))
         .groupBy("window_end", "bits")
         .agg(F.count("*").alias("uv_exact"), F.count_distinct(F.col("widest") % F.col("slots")).alias("uv_hashed"))
         .withColumn("lost", F.col("uv_exact") - F.col("uv_hashed"))
@@ -92,7 +92,9 @@ def hourly_activity(events: DataFrame) -> DataFrame:
 
 def hourly_totals(activity: DataFrame) -> DataFrame:
     """Views, visitors, purchases and buyers per hour, from any number of ``hourly_activity`` parts."""
-    users = activity.groupBy("window_end", "user_id").agg(F.sum("views").alias("seen"), F.sum("purchases").alias("bought"))
+    users = activity.groupBy("window_end", "user_id").agg(
+        F.sum("views").alias("seen"), F.sum("purchases").alias("bought")
+    )
     return users.groupBy("window_end").agg(
         F.sum("seen").alias("pv"),
         F.count_if(known("user_id") & (F.col("seen") > 0)).alias("uv"),

@@ -1,5 +1,7 @@
 """Landing, decoding, checking, merging and republishing the raw feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.timestamps import MILLISECOND
@@ -67,14 +69,16 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_feed_capture(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """The lines and messages as landed for the jobs, with the stored feeds standing in for live topics."""
-    lines = replay(spark, jobs.capture, (FEED_LINES.source(folder), BEHAVIOR), increments=increments)
-    messages = replay(spark, jobs.capture, (ACTION_MESSAGES.source(folder), ACTION), increments=increments, feed=ACTION.name)
+    capture = partial(replay, spark, jobs.capture, increments=increments)
+    lines = capture((FEED_LINES.source(folder), BEHAVIOR))
+    messages = capture((ACTION_MESSAGES.source(folder), ACTION), feed=ACTION.name)
     return lines.result("lines").unionByName(messages.result("lines"))
 
 
 def stream_action_dedup(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """Each action in the stream of app messages once, without the double sends."""
-    return replay(spark, jobs.dedup_actions, (ACTION_MESSAGES.source(folder), ACTION), increments=increments).result("actions")
+    run = replay(spark, jobs.dedup_actions, (ACTION_MESSAGES.source(folder), ACTION), increments=increments)
+    return run.result("actions")
 
 
 def publish_behavior_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +94,8 @@ def publish_action_messages(spark: SparkSession, folder: str) -> DataFrame:
 def behavior_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per day before and after merging the landed behavior lines into a copy of the history."""
     landed, history = FEED_LINES.source(folder), BEHAVIOR_LOG.source(folder)
-    return run_once(spark, merge_behavior, landed, history=history, on_malformed=OnMalformed.QUARANTINE).result("merge_report")
+    run = run_once(spark, merge_behavior, landed, history=history, on_malformed=OnMalformed.QUARANTINE)
+    return run.result("merge_report")
 
 
 def lateness_audit(spark: SparkSession, folder: str) -> DataFrame:

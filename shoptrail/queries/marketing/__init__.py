@@ -45,7 +45,8 @@ def ad_fraud_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ad_fraud_filter(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """Clicks per province and window, counting only the first hundred to arrive per user, ad and day."""
-    return replay(spark, jobs.ad_fraud_filter, (FEED_LINES.source(folder), AD_CLICK), increments=increments).result("counts")
+    run = replay(spark, jobs.ad_fraud_filter, (FEED_LINES.source(folder), AD_CLICK), increments=increments)
+    return run.result("counts")
 
 
 def ad_click_cap(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,8 @@ def stream_order_timeouts(spark: SparkSession, folder: str, increments: int | No
 
 def stream_order_status(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """The store of current order statuses, after streaming the order history."""
-    return replay(spark, jobs.track_order_status, (ORDER_LOG.source(folder), ORDER), increments=increments).result("statuses")
+    run = replay(spark, jobs.track_order_status, (ORDER_LOG.source(folder), ORDER), increments=increments)
+    return run.result("statuses")
 
 
 def stream_order_verdicts(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
@@ -66,7 +67,8 @@ def stream_tx_match(spark: SparkSession, folder: str, increments: int | None = N
 def order_status_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The status table built from the history, after the landed order lines have revised it."""
     landed, history = FEED_LINES.source(folder), ORDER_LOG.source(folder)
-    return run_once(spark, merge_order_status, landed, history=history, on_malformed=OnMalformed.QUARANTINE).result("statuses")
+    run = run_once(spark, merge_order_status, landed, history=history, on_malformed=OnMalformed.QUARANTINE)
+    return run.result("statuses")
 
 
 def order_deadline_verdict(spark: SparkSession, folder: str) -> DataFrame:

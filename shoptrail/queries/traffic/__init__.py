@@ -28,12 +28,14 @@ def unique_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bitmap_visitors_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """The keyed store of hourly bitmap counts, after streaming the behavior lines."""
-    return replay(spark, jobs.bitmap_visitors, (FEED_LINES.source(folder), BEHAVIOR), increments=increments).result("visitors")
+    run = replay(spark, jobs.bitmap_visitors, (FEED_LINES.source(folder), BEHAVIOR), increments=increments)
+    return run.result("visitors")
 
 
 def stream_unique_visitors(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """Exact visitors per hour, from the behavior history as a stream."""
-    return replay(spark, jobs.unique_visitors, (BEHAVIOR_LOG.source(folder), BEHAVIOR), increments=increments).result("visitors")
+    run = replay(spark, jobs.unique_visitors, (BEHAVIOR_LOG.source(folder), BEHAVIOR), increments=increments)
+    return run.result("visitors")
 
 
 def stream_page_views_drop_late(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:

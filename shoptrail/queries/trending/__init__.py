@@ -13,7 +13,8 @@ from shoptrail.sources.shop_logs import ACCESS_LINES, ACTION_MESSAGES, BEHAVIOR_
 
 def hot_items_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
     """The three most viewed items of the last hour, every five minutes, from the stream of behavior lines."""
-    return replay(spark, jobs.hot_items, (FEED_LINES.source(folder), BEHAVIOR), increments=increments).result("rankings")
+    run = replay(spark, jobs.hot_items, (FEED_LINES.source(folder), BEHAVIOR), increments=increments)
+    return run.result("rankings")
 
 
 def top_purchases_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:

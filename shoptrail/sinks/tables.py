@@ -6,9 +6,10 @@ failed rerun cannot harm the last good result. Nothing is ever overwritten or de
     rankings/_table.json              columns and key
     rankings/00000000-full/           a whole result; it supersedes every lower number
     rankings/00000001-more-batch7/    further rows; under a key they replace earlier ones
+    rankings/00000002-compacted/      all of the above in one piece; it supersedes them too
 
-Superseded folders are never read again and can be left to a retention policy. A table has one
-writer at a time.
+Superseded folders can be left to a retention policy once no stream still has to follow them. A
+table has one writer at a time.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.storage import Location
 
-_FULL, _MORE = "full", "more"
+_FULL, _MORE, _COMPACTED = "full", "more", "compacted"
 
 
 class Table:
@@ -55,7 +56,7 @@ class Table:
 
     def holds(self, tag: str) -> bool:
         """Whether rows were ever added under this tag."""
-        return any(name.split("-", 2)[2:] == [tag] for name in self._writes)
+        return bool(self._tagged(tag))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -70,18 +71,18 @@ class Table:
             return self._write(rows, _MORE)
         if not tag.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a tag may hold only letters, digits, hyphens and underscores, not {tag!r}")
-        done = [name for name in self._writes if name.split("-", 2)[2:] == [tag]]
+        done = self._tagged(tag)
         return self._load(done) if done else self._write(rows, f"{_MORE}-{tag}")
 
     def compact(self) -> None:
         """Fold all additions into one whole result, to keep reading cheap."""
-        self.replace(self.read())
+        self._write(self.read(), _COMPACTED)
 
     def read(self) -> DataFrame:
         """The current content."""
         writes = self._list_writes()
-        last_full = max((place for place, name in enumerate(writes) if name.split("-")[1] == _FULL), default=0)
-        current, key = writes[last_full:], self._description["key"]
+        last_whole = max((place for place, name in enumerate(writes) if _kind(name) != _MORE), default=0)
+        current, key = writes[last_whole:], self._description["key"]
         if not key or len(current) < 2:
             return self._load(current)
         # Only the revisions are ranked. The base, usually far larger, just loses the keys they hold.
@@ -93,10 +94,12 @@ class Table:
         return untouched.unionByName(ranked.where(F.col("_age") == 1).drop("_write", "_age"))
 
     def follow(self, **options: int | str) -> DataFrame:
-        """A stream of the rows that were and will be added; whole results are not part of it."""
+        """A stream of all rows that were and will be written, in which a revision is one more row."""
+        if _FULL in map(_kind, self._list_writes()[1:]):
+            raise ValueError(f"{self.path} has been replaced, so it can only be read as a batch")
         reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **options)
-        added = reader.load(f"{self.path}/[0-9]*-{_MORE}*", format=self._description["format"])
-        return added.drop(*self._description["partition_by"])
+        pattern = f"{self.path}/{{00000000-{_FULL},[0-9]*-{_MORE}*}}"
+        return reader.load(pattern, format=self._description["format"]).drop(*self._description["partition_by"])
 
     @cached_property
     def _description(self) -> dict:
@@ -113,6 +116,9 @@ class Table:
     def _list_writes(self) -> list[str]:
         return [name for name in self._folder.names() if name[0].isdigit()]
 
+    def _tagged(self, tag: str) -> list[str]:
+        return [name for name in self._writes if name.partition("-")[2] == f"{_MORE}-{tag}"]
+
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
         self.declare(rows.schema)
         if rows.schema.simpleString() != self._schema.simpleString():
@@ -134,6 +140,10 @@ class Table:
         return reader.load(folders, format=self._description["format"]).select(*self._schema.names)
 
 
+def _kind(folder_name: str) -> str:
+    return folder_name.split("-")[1]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with these columns that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

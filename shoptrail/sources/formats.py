@@ -35,6 +35,10 @@ class EventKind:
     name: str
     schema: StructType
 
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of other feeds, where several share a table."""
+        return rows.where(F.col("feed") == self.name) if "feed" in rows.columns else rows
+
 
 class LineFormat(EventKind, ABC):
     """A kind of event that travels as one line of text."""
@@ -42,7 +46,8 @@ class LineFormat(EventKind, ABC):
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns and ``reason`` to a frame with a ``line`` column."""
         shaped, values = self._interpret(F.col("_parts"))
-        record = F.struct(shaped.alias("_shaped"), *(value.alias(name) for name, value in zip(self.schema.names, values)))
+        typed = (value.alias(name) for name, value in zip(self.schema.names, values, strict=True))
+        record = F.struct(shaped.alias("_shaped"), *typed)
         # Filters cannot sink below a generator, where each would take the line apart once more.
         parsed = lines.withColumn("_parts", self._take_apart(F.col("line"))).select(
             *lines.columns, F.inline(F.array(record))
@@ -62,8 +67,8 @@ class LineFormat(EventKind, ABC):
     def accepted_or_fail(self, parsed: DataFrame) -> DataFrame:
         """As ``accepted``, but the first malformed line stops the job."""
         complaint = F.format_string(f"malformed {self.name} line at %s: %s", "seq", "reason")
-        record = F.when(F.col("reason").isNull(), F.struct("seq", *self.schema.names)).otherwise(F.raise_error(complaint))
-        return parsed.select(F.inline(F.array(record)))
+        record = F.when(F.col("reason").isNull(), F.struct("seq", *self.schema.names))
+        return parsed.select(F.inline(F.array(record.otherwise(F.raise_error(complaint)))))
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """``seq``, ``reason`` and the untouched text ``raw`` of the malformed lines."""

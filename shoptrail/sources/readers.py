@@ -102,7 +102,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
         pace = {"maxOffsetsPerTrigger": limit} if limit else {}
-        return self._lines(spark.readStream.load(format="kafka", startingOffsets=self.starting, **pace, **self._options()))
+        messages = spark.readStream.load(format="kafka", startingOffsets=self.starting, **pace, **self._options())
+        return self._lines(messages)
 
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}

@@ -82,12 +82,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave ``spark.checkpoint.dir`` unset.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not runs_on_one_machine(spark):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="shoptrail-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -20,15 +20,19 @@ from shoptrail.functions.timestamps import NO_TIME, SECOND, interval_text, perio
 
 @dataclass(frozen=True)
 class Reach:
-    """How far ``back`` and ``ahead`` of a result's time lie the events that decide it."""
+    """How far ``back`` and ``ahead`` of a result's time lie the events that decide it.
+
+    A longer ``shortest_period`` makes results wait longer, but fewer events lie in two periods' margins.
+    """
 
     back: timedelta = NO_TIME
     ahead: timedelta = NO_TIME
+    shortest_period: timedelta = SECOND
 
     @property
     def period(self) -> timedelta:
-        """As long as both margins, so an event is held twice at most. Results wait up to this much longer."""
-        return max(self.back + self.ahead, SECOND)
+        """At least as long as both margins, so that an event is held twice at most."""
+        return max(self.back + self.ahead, self.shortest_period)
 
     def hold(self, events: DataFrame) -> DataFrame:
         """Delay a watermarked stream, which needs a unique ``seq``, until whole periods have settled."""

@@ -19,7 +19,8 @@ def open_logs(folder: str) -> duckdb.DuckDBPyConnection:
 def as_arrow(result: DataFrame) -> pa.Table:
     """The rows with instants as UTC clock times, as the statements give them."""
     table = result.toArrow()
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    clock_time = pa.timestamp("us")
+    fields = [field.with_type(clock_time) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))
 
 

@@ -85,7 +85,8 @@ def test_rows_that_a_format_cannot_carry_are_set_aside(execute, typed_log):
 
 
 def test_a_backfill_replaces_whole_windows_and_keeps_the_others(execute, typed_log):
-    execute(trending.backfill_hot_items, typed_log(BEHAVIOR, [(1, 1, 1, "pv", 0), (1, 2, 1, "pv", 0), (1, 3, 1, "pv", DAY)]))
+    two_days = typed_log(BEHAVIOR, [(1, 1, 1, "pv", 0), (1, 2, 1, "pv", 0), (1, 3, 1, "pv", DAY)])
+    execute(trending.backfill_hot_items, two_days)
     run = execute(trending.backfill_hot_items, typed_log(BEHAVIOR, [(1, 4, 1, "pv", 0)]))
     assert tuples(run.result("rankings"), "item_id", "rnk") == [(3, 1)] * 12 + [(4, 1)] * 12
 
@@ -116,7 +117,7 @@ def test_a_late_payment_revises_a_stored_timeout_once(execute, log_file, typed_l
 
 
 def test_hourly_traffic_survives_a_stop_and_a_repeated_delivery(execute, typed_log, monkeypatch):
-    monday = typed_log(BEHAVIOR, [(1, 1, 1, "pv", 0), (1, 1, 1, "pv", 3600), (1, 1, 1, "pv", 1), (None, 1, 1, "buy", 2)])
+    monday = typed_log(BEHAVIOR, [(1, 1, 1, "pv", second) for second in (0, 3600, 1)] + [(None, 1, 1, "buy", 2)])
     late = typed_log(BEHAVIOR, [(1, 1, 1, "rebuy", 3), (2, 1, 1, "pv", 4)])
     add = Table.add
 

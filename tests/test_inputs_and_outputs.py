@@ -18,7 +18,7 @@ from shoptrail.sinks.messages import send
 from shoptrail.sinks.relational import JdbcTable
 from shoptrail.sinks.tables import Table
 from shoptrail.sources.readers import KafkaTopic, ParquetFiles, SocketLines, TextFiles, source_from_text
-from shoptrail.storage import Location, scratch_folder, shared_folder
+from shoptrail.storage import Location, scratch_folder
 from shoptrail.streaming.handover import Handover
 from tests.rows import frame, tuples
 
@@ -123,6 +123,35 @@ def test_a_keyed_table_shows_the_latest_rows_of_each_key(spark, tmp_path):
         table.add(spark.range(1))
 
 
+def test_following_a_table_gives_each_row_once_until_it_is_replaced(spark, tmp_path):
+    def lines(*texts):
+        return frame(spark, "seq long, line string", enumerate(texts))
+
+    def followed():
+        run = Run(spark, str(tmp_path / "out"), Mode.CATCH_UP).execute(capture, ParquetFiles(table.path), feed="login")
+        return tuples(run.result("lines"), "line")
+
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(lines("a"))
+    table.add(lines("b"))
+    assert followed() == [("a",), ("b",)]
+    table.compact()
+    table.add(lines("c"))
+    assert followed() == [("a",), ("b",), ("c",)]
+    table.replace(lines("d"))
+    with pytest.raises(ValueError, match="replaced"):
+        followed()
+
+
+def test_a_stream_without_its_checkpoint_refuses_its_old_output(spark, tmp_path):
+    landed = frame(spark, "seq string, feed string, line string", [("0", "login", "old")])
+    Table(spark, str(tmp_path / "out" / "lines")).add(landed, "batch0")
+    (tmp_path / "new.log").write_text("new")
+    run = Run(spark, str(tmp_path / "out"), Mode.CATCH_UP)
+    with pytest.raises(Exception, match="checkpoint is gone"):
+        run.execute(capture, TextFiles(str(tmp_path / "new.log")), feed="login")
+
+
 def test_a_handover_repeats_its_input_and_clears_only_its_own_folders(spark, tmp_path):
     Handover(Location(spark, str(tmp_path))).leave(0, spark.range(0, 1))
     handover = Handover(Location(spark, str(tmp_path)))
@@ -132,13 +161,11 @@ def test_a_handover_repeats_its_input_and_clears_only_its_own_folders(spark, tmp
     assert sorted(int(path.name) for path in tmp_path.iterdir()) == [0, 3, 5]
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
-
-
-def test_a_cluster_must_name_a_shared_folder():
+def test_scratch_space_on_a_cluster_needs_the_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        scratch_folder(cluster)
+    cluster.conf.get.return_value = "hdfs://store.example/shared"
+    assert scratch_folder(cluster).startswith("hdfs://store.example/shared/")

@@ -129,7 +129,7 @@ def test_the_forecast_repeats_a_steady_rhythm_and_ignores_the_day_itself(spark):
     others = [(1, 1, 8, "pv", -400 * DAY), (1, 1, 9, "pv", 3 * DAY), *[(1, 1, 7, "pv", 3 * DAY)] * 50]
     rows = tuples(forecast_page_views(events(spark, BEHAVIOR, steady + others + ODD_ROWS), START_DAY + 3))
     assert [row[0] for row in rows] == [7] * 24 + [8] * 24
-    busy = [((end - 3 * DAY) / 3600, round(forecast, 9), actual) for _, end, forecast, actual in rows if forecast + actual]
+    busy = [((end - 3 * DAY) / 3600, round(guess, 9), actual) for _, end, guess, actual in rows if guess + actual]
     assert busy == [(1, 0, 50), (10, 2, 0), (21, 1, 0)]
 
 

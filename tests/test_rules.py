@@ -73,7 +73,8 @@ def test_a_pay_at_the_very_deadline_still_wins_the_verdict(order_events):
 
 def test_receipts_match_up_to_five_seconds_either_way(spark):
     pays = events(spark, ORDER, [(1, "refund", tx, 10) for tx in ("a", "b", "c", "d", "")])
-    receipts = events(spark, RECEIPT, [(tx, "card", ts) for tx, ts in zip(("a", "b", "c", "d", ""), (4, 5, 15, 16, 10))])
+    times = {"a": 4, "b": 5, "c": 15, "d": 16, "": 10}
+    receipts = events(spark, RECEIPT, [(tx, "card", ts) for tx, ts in times.items()])
     assert tuples(payments.reconcile(payments.ledger(pays, receipts)), "tx_id", "status") == [
         ("", "unmatched_receipt"),
         ("a", "unmatched_pay"),

@@ -137,7 +137,7 @@ def test_an_action_is_remembered_for_the_given_time(spark, tmp_path):
     def message(millis):
         return f'{{"userId":1,"itemId":2,"categoryId":3,"behavior":"pv","timestamp":{millis}}}'
 
-    live = LiveJob(spark, tmp_path, feeds.dedup_actions, disorder=HOUR)
+    live = LiveJob(spark, tmp_path, feeds.dedup_actions, remember=HOUR)
     live.feed([message(0), message(0), message(1000)])
     live.feed([" " + message(0), message(500), message(7_200_000)])
     assert live.rows("actions", "ts") == [(second - START,) for second in (0, 0.5, 1, 7200)]
@@ -256,7 +256,9 @@ def test_a_job_follows_captured_lines_until_it_is_stopped(spark, tmp_path):
         try:
             capture.feed(views(2, 6))
             give_up = time.monotonic() + 60
-            while time.monotonic() < give_up and not following.done() and not (counts.exists() and counts.read().count()):
+            while time.monotonic() < give_up and not following.done():
+                if counts.exists() and counts.read().count():
+                    break
                 time.sleep(0.2)
         finally:
             follower.stop()
