@@ -28,6 +28,6 @@ def bitmap_position(user_id: str, bits: int = BITMAP_BITS, seed: int = HASH_SEED
         return f"array({', '.join(f'{value % size}L' for value in hashes)})"
 
     value = f"`{user_id}`"
-    blank = f"if({value} < 0, {blank_hashes('-')}, {blank_hashes('0')})[length(string({value})) - 1]"
+    blank = f"get(if({value} < 0, {blank_hashes('-')}, {blank_hashes('0')}), octet_length(string({value})) - 1)"
     digits = " + ".join(f"({value} DIV {10**place}L) % 10 * {weights[place]}L" for place in range(_MOST_DIGITS))
     return F.expr(f"({blank} + abs({digits})) % {size}L")

@@ -1,7 +1,5 @@
 """One execution of a job: how it reads, what it does about malformed lines and where it writes."""
 
-import logging
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -10,22 +8,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.functions.timestamps import NO_TIME, SECOND, interval_text
-from shoptrail.session import settings, shuffle_width, stream_settings
+from shoptrail.functions.timestamps import NO_TIME, SECOND
+from shoptrail.session import shuffle_width
 from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.tables import Table, no_rows
 from shoptrail.sources.formats import EventKind, LineFormat
 from shoptrail.sources.readers import Source
 from shoptrail.storage import Location, scratch_folder
 from shoptrail.streaming.event_time import EndOfInput, with_watermark
+from shoptrail.streaming.runner import Streams
 from shoptrail.streaming.settling import Reach
 
-log = logging.getLogger(__name__)
-
-_CHECKPOINT = "_checkpoint"
-_SECONDS_BETWEEN_REPORTS = 10
+_MICRO_BATCH = "batch"
 
 
 class Mode(StrEnum):
@@ -71,57 +66,54 @@ class Run:
         self.mode = Mode(mode)
         self.on_malformed = OnMalformed(on_malformed)
         self.label = label
-        self.late_rows = 0
-        self.is_resumed = False
         self._interval = interval
         self._batch_limit = batch_limit
         self._folder = Location(spark, output or scratch_folder(spark))
+        self._checkpoint = self._folder / "_checkpoint"
+        self._streams = Streams(spark, self._checkpoint)
         self._end = EndOfInput(self.state("end-of-input"))
         self._tables: dict[str, Table] = {}
         self._cached: list[DataFrame] = []
-        self._stages: dict[int, list[DataStreamWriter]] = defaultdict(list)
         self._silent: dict[str, tuple[Writer, DataFrame]] = {}
-        self._active: list[StreamingQuery] = []
-        self._reported: dict[str, int] = {}
 
     @property
     def is_streaming(self) -> bool:
         return self.mode != Mode.BATCH
 
+    @property
+    def late_rows(self) -> int:
+        return self._streams.late_rows
+
     def execute(self, job: Callable[..., None], *sources: Source, **parameters: object) -> "Run":
-        """Run ``job`` to its end, or until ``stop`` when following."""
-        if self.mode in (Mode.FOLLOW, Mode.CATCH_UP) and self._end.is_reached():
-            raise ValueError(f"the stream in {self.output} has finished and would drop all further input as late")
-        self.is_resumed = (self._folder / _CHECKPOINT).exists()
+        """Run ``job`` to its end, or until ``stop`` when following. A ``Run`` is good for one execution."""
+        if self.is_streaming:
+            self._check_output_is_usable()
         try:
             job(self, *sources, **parameters)
             if self.is_streaming:
                 self._run_streams()
-                self._declare_silent_outputs()
         finally:
-            self.stop()
-            self._stages.clear()
-            while self._cached:
-                self._cached.pop().unpersist()
+            for rows in reversed(self._cached):
+                rows.unpersist()
         return self
 
     def stop(self) -> None:
-        """Stop the job's streams. Safe to call from another thread."""
-        for query in self._active:
-            query.stop()
+        """Stop the job's streams, from another thread."""
+        self._streams.stop()
 
     def result(self, *names: str) -> DataFrame:
         """The content of one of the job's tables, or of several with the same columns."""
         return reduce(DataFrame.unionByName, (self.table(name).read() for name in names))
 
     def table(self, name: str, **layout: object) -> Table:
+        """The table of this name in the job's output; ``layout`` is that of ``Table``."""
         if name not in self._tables:
             self._tables[name] = Table(self.spark, (self._folder / name).path, **layout)
         return self._tables[name]
 
     def state(self, name: str) -> Location:
         """A place that lives as long as the job's checkpoint."""
-        return self._folder / _CHECKPOINT / name
+        return self._checkpoint / name
 
     def pinned(self, name: str, value: int) -> int:
         """The ``value`` that the job's first run chose, for a number on which the layout of its state depends."""
@@ -140,6 +132,7 @@ class Run:
         return rows
 
     def load(self, source: Source) -> DataFrame:
+        """The rows of a source as they are, as a batch or a stream."""
         return source.stream(self.spark, self._batch_limit) if self.is_streaming else source.read(self.spark)
 
     def read(
@@ -181,7 +174,7 @@ class Run:
         """
         if rows.isStreaming:
             Output(self, columns_only=True).write(name, rows)
-            self._add_stream(rows, lambda batch, batch_id: Output(self, batch_id).write(name, batch), name)
+            self._streams.add(name, rows, lambda batch, batch_id: Output(self, batch_id).write(name, batch))
         else:
             Output(self).write(name, rows)
 
@@ -211,7 +204,7 @@ class Run:
                 ready.unpersist()
 
         self._silent[name] = (write, empty)
-        self._add_stream(rows, deliver, name, output_mode, stage)
+        self._streams.add(name, rows, deliver, output_mode, stage)
 
     def emit_rule(
         self, events: DataFrame, rule: Callable[[DataFrame], DataFrame], reach: Reach, result_time: str, write: Writer
@@ -235,54 +228,27 @@ class Run:
         events = line_format.accepted_or_fail(parsed) if strict else line_format.accepted(parsed)
         return self.keep(events) if reread and not self.is_streaming else events
 
-    def _add_stream(
-        self, rows: DataFrame, deliver: Callable, name: str, output_mode: str = "append", stage: int = 0
-    ) -> None:
-        following = self.mode == Mode.FOLLOW
-        trigger = {"processingTime": interval_text(self._interval)} if following else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-        self._stages[stage].append(writer.option("checkpointLocation", self.state(name).path))
-
-    def _declare_silent_outputs(self) -> None:
-        """Let the tables of a stream that had nothing to write exist all the same."""
-        while self._silent:
-            _, (write, empty) = self._silent.popitem()
-            write(empty, Output(self, columns_only=True))
+    def _check_output_is_usable(self) -> None:
+        """Refuse the two cases in which a stream would lose rows without notice."""
+        if self.mode != Mode.FINISH and self._end.is_reached():
+            raise ValueError(f"the stream in {self.output} has finished and would drop all further input as late")
+        if not self._checkpoint.exists():
+            for name in self._folder.names():
+                if any(tag.startswith(_MICRO_BATCH) for tag in Table(self.spark, (self._folder / name).path).tags()):
+                    raise ValueError(f"{self.output} was written by a stream whose checkpoint is gone")
 
     def _run_streams(self) -> None:
-        stages = [writers for _, writers in sorted(self._stages.items())]
         if self.mode == Mode.FOLLOW:
-            self._run_together([writer for writers in stages for writer in writers])
-            return
+            self._streams.follow(self._interval)
         # The end may share a micro-batch with the last input, but must not overtake input held back by a limit.
-        if self.mode == Mode.CATCH_UP or self._batch_limit:
-            for writers in stages:
-                self._run_together(writers)
+        elif self.mode == Mode.CATCH_UP or self._batch_limit:
+            self._streams.catch_up()
         if self.mode == Mode.FINISH:
             self._end.announce()
-            for writers in stages:
-                self._run_together(writers)
-
-    def _run_together(self, writers: list[DataStreamWriter]) -> None:
-        self._active = []
-        with settings(self.spark, stream_settings(self.spark, self._folder.is_on_local_disk())):
-            for writer in writers:
-                self._active.append(writer.start())
-        running = list(self._active)
-        while running:
-            for query in list(running):
-                if query.awaitTermination(_SECONDS_BETWEEN_REPORTS):
-                    running.remove(query)
-                self._report_late_rows(query)
-
-    def _report_late_rows(self, query: StreamingQuery) -> None:
-        """Log Spark's count of late rows. It is taken after pre-aggregation, so a row may stand for several events."""
-        for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and progress.batchId > self._reported.get(query.id, -1):
-                self._reported[query.id] = progress.batchId
-                if late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                    self.late_rows += late
-                    log.warning("micro-batch %d dropped %d rows as late", progress.batchId, late)
+            self._streams.catch_up()
+        # The tables of a stream that had nothing to write should exist all the same.
+        for write, empty in self._silent.values():
+            write(empty, Output(self, columns_only=True))
 
 
 class Output:
@@ -314,10 +280,7 @@ class Output:
             return rows
         if self.batch_id is None:
             return table.add(rows) if upsert else table.replace(rows)
-        tag = f"batch{self.batch_id}"
-        if table.holds(tag) and not self._run.is_resumed:
-            raise ValueError(f"{table.path} was written by a stream whose checkpoint is gone; choose a new output")
-        return table.add(rows, tag)
+        return table.add(rows, f"{_MICRO_BATCH}{self.batch_id}")
 
     def route(self, rows: DataFrame, **conditions: Column) -> None:
         """Compute ``rows`` once and write those that meet each condition to the table of that name."""

@@ -74,7 +74,7 @@ def upsert_hourly_traffic(run: Run, source: Source, *, name: str, increments: in
 def _apply_traffic(run: Run, increment: DataFrame, tag: str) -> None:
     """Distinct users do not add up, so the affected hours are recounted from the users kept in ``activity``."""
     activity, hourly = run.table("activity", partition_by=["day"]), run.table("hourly", key=["window_end"])
-    if hourly.holds(tag):
+    if tag in hourly.tags():
         return
     day = utc_day(shifted("window_end", -HOUR))
     added = activity.add(traffic.hourly_activity(increment).withColumn("day", day), tag)

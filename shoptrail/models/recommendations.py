@@ -34,7 +34,7 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     items = materialize(_popularity(touched))
     item_count, all_touches = items.agg(F.count("*"), F.sum("users")).first()
     items = items.withColumn("prior", PRIOR_ITEMS * F.col("users") / (all_touches or 1))
-    tastes = touched.groupBy("user_id", "category").agg(F.count("*").alias("liked"))
+    tastes = materialize(touched.groupBy("user_id", "category").agg(F.count("*").alias("liked")))
     users = tastes.groupBy("user_id").agg(F.sum("liked").alias("history"))
 
     favourites = top_n(tastes, ["user_id"], "liked", "category", FAVOURITE_CATEGORIES)
@@ -44,8 +44,14 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     general = lookup(_places(users, n, item_count), _chart(items), "place", item_count).select(
         "user_id", "item_id", F.col("prior").alias("weight")
     )
-    candidates = personal.unionByName(general).groupBy("user_id", "item_id").agg(F.max("weight").alias("weight"))
-    best = top_n(candidates.join(touched, ["user_id", "item_id"], "left_anti"), ["user_id"], "weight", "item_id", n)
+    # A touched item joins its candidates as a row without a weight, which rules them out.
+    candidates = (
+        personal.unionByName(general)
+        .unionByName(touched.select("user_id", "item_id"), allowMissingColumns=True)
+        .groupBy("user_id", "item_id")
+        .agg(F.max("weight").alias("weight"), F.every(known("weight")).alias("untouched"))
+    )
+    best = top_n(candidates.where("untouched"), ["user_id"], "weight", "item_id", n)
     score = F.col("weight") / (F.col("history") + PRIOR_ITEMS)
     return best.join(users, "user_id").select("user_id", "rnk", "item_id", score.alias("score"))
 

@@ -1,5 +1,6 @@
 """Finding the keys that would overload a task, and joining on them safely."""
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -59,27 +60,31 @@ class Salting:
 
     Adaptive execution does not split a skewed join whose other side has just been aggregated by
     the key, which is the usual case when rows look up a figure of their own group.
+    ``hot_keys`` lists their fingerprints by the number of ways they are split, a power of two.
     """
 
     keys: Sequence[str]
-    ways: Mapping[int, int]
+    hot_keys: Mapping[int, Sequence[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Salting":
         """Find the hot keys among ``rows``, which must be distinct."""
         cuts = choose_cuts(rows.select(fingerprint(keys).alias("key"), F.xxhash64(*rows.columns).alias("row")))
-        return cls(keys, {key: len(list(own)) + 1 for key, own in groupby(cuts, key=itemgetter(0))})
+        hot_keys = defaultdict(list)
+        for key, count in Counter(key for key, _ in cuts).items():
+            hot_keys[2 ** count.bit_length()].append(key)
+        return cls(keys, hot_keys)
 
     @property
     def columns(self) -> list[str]:
         """What ``scatter`` and ``replicate`` are to be joined on."""
-        return [*self.keys, _SALT] if self.ways else list(self.keys)
+        return [*self.keys, _SALT] if self.hot_keys else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._ways())) if self.ways else rows
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._ways())) if self.hot_keys else rows
 
     def replicate(self, other: DataFrame) -> DataFrame:
-        return other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1))) if self.ways else other
+        return other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1))) if self.hot_keys else other
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` with ``other`` on the keys."""
@@ -87,8 +92,7 @@ class Salting:
 
     def _ways(self) -> Column:
         key = fingerprint(self.keys)
-        by_key = F.expr(f"map({', '.join(f'{hot}L, {ways}' for hot, ways in self.ways.items())})")
-        return F.when(key.isin(list(self.ways)), by_key[key]).otherwise(1)
+        return F.coalesce(*(F.when(key.isin(list(hot)), ways) for ways, hot in self.hot_keys.items()), F.lit(1))
 
 
 def salted_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

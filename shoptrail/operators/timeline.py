@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from shoptrail.operators.skew import choose_cuts, fingerprint
 
@@ -84,17 +84,13 @@ class Timeline:
         if not cuts:
             return cls(rows, keys, order, None)
         is_hot = fingerprint(keys).isin(sorted({cut[0] for cut in cuts}))
-        encoded = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts])
-        cut_list = F.from_json(F.lit(encoded), ArrayType(positions.schema))
-
-        # A hot row's chunk is the number of cuts at or before it, found by binary search.
-        search = {"_position": F.when(is_hot, F.struct(*position)), "_cuts": cut_list}
-        chunked = rows.withColumns(search | {_CHUNK: F.lit(0)})
-        for power in reversed(range(len(cuts).bit_length())):
-            further = f"{_CHUNK} + {2**power}"
-            step = F.expr(f"if(_position >= get(_cuts, {further} - 1), {further}, {_CHUNK})")
-            chunked = chunked.withColumn(_CHUNK, step)
-        return cls(chunked.drop(*search), keys, order, is_hot)
+        place = F.col("_position")
+        chunked = (
+            rows.withColumn("_position", F.when(is_hot, F.struct(*position)))
+            .withColumn(_CHUNK, F.when(place.isNull(), 0).otherwise(_cuts_reached(place, cuts, positions.schema)))
+            .drop("_position")
+        )
+        return cls(chunked, keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -143,6 +139,18 @@ def _one_side(group: Sequence[str], order: Sequence[str], ahead: bool) -> Window
     return Window.partitionBy(*group).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _cuts_reached(position: Column, cuts: list[tuple], schema: StructType) -> Column:
+    """The number of sorted ``cuts`` at or before a position, by binary search."""
+    encoded = json.dumps([dict(zip(schema.names, cut, strict=True)) for cut in cuts])
+    cut_list = F.from_json(F.lit(encoded), ArrayType(schema))
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(position >= F.get(cut_list, reached + stride - 1), reached + stride).otherwise(reached)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     """A row's key and place as values that sort the same way in Spark and in Python."""
     places = [

@@ -84,7 +84,7 @@ def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors per day, per category, per both and overall, answered from stored hourly sketches."""
     summaries = run_once(spark, jobs.visitor_summaries, BEHAVIOR_LOG.source(folder)).table("summaries")
-    return estimates.roll_up_summaries(ParquetFiles(summaries.path).read(spark))
+    return run_once(spark, jobs.visitor_rollup, ParquetFiles(summaries.path)).result("rollup")
 
 
 def approx_new_visitors(spark: SparkSession, folder: str) -> DataFrame:

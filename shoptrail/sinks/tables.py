@@ -54,9 +54,9 @@ class Table:
     def is_written(self) -> bool:
         return bool(self._writes)
 
-    def holds(self, tag: str) -> bool:
-        """Whether rows were ever added under this tag."""
-        return bool(self._tagged(tag))
+    def tags(self) -> list[str]:
+        """The tags under which rows were ever added."""
+        return [tag for name in self._writes for tag in name.split("-", 2)[2:]]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -71,7 +71,7 @@ class Table:
             return self._write(rows, _MORE)
         if not tag.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a tag may hold only letters, digits, hyphens and underscores, not {tag!r}")
-        done = self._tagged(tag)
+        done = [name for name in self._writes if name.partition("-")[2] == f"{_MORE}-{tag}"]
         return self._load(done) if done else self._write(rows, f"{_MORE}-{tag}")
 
     def compact(self) -> None:
@@ -103,6 +103,8 @@ class Table:
 
     @cached_property
     def _description(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
         return json.loads(self._description_file.read_text())
 
     @property
@@ -116,9 +118,6 @@ class Table:
     def _list_writes(self) -> list[str]:
         return [name for name in self._folder.names() if name[0].isdigit()]
 
-    def _tagged(self, tag: str) -> list[str]:
-        return [name for name in self._writes if name.partition("-")[2] == f"{_MORE}-{tag}"]
-
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
         self.declare(rows.schema)
         if rows.schema.simpleString() != self._schema.simpleString():

@@ -140,7 +140,8 @@ class ActionMessage(LineFormat):
         # Of all JSON values only a string can be cast to bytes.
         behavior = parts["behavior"].try_cast("binary").cast(TEXT)
         time = _epoch_time(parts["timestamp"], per_second=1000)
-        plainly_whole = parts["_flaw"].isNull() & (F.instr(line, "}") == F.length(line)) & line.startswith("{")
+        ends_at_first_brace = F.concat(F.substring_index(line, "}", 1), F.lit("}")) == line
+        plainly_whole = parts["_flaw"].isNull() & line.startswith("{") & ends_at_first_brace
         shaped = F.when(plainly_whole, True).otherwise(self._is_one_object(line))
         return shaped, [parts["userId"], parts["itemId"], parts["categoryId"], behavior, time]
 

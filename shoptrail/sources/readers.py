@@ -4,6 +4,7 @@ A source yields either raw lines, as ``seq`` and ``line``, or rows that are type
 unique and sorts in order of arrival; the rules use it to order events that share a timestamp.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,6 +23,10 @@ from shoptrail.storage import Location
 # Room left in a message's ``seq`` for the number of its topic partition.
 MOST_TOPIC_PARTITIONS = 2**16
 
+# Compressed lines: how few of them repay a task of their own, and how few Spark gives one by default.
+BYTES_WORTH_A_TASK = 128 * 2**10
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class Source(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -71,16 +76,23 @@ class ParquetFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         table = Table(spark, self.path)
-        if table.exists():
-            return table.read().withColumnRenamed("payload", "line")
-        return spark.read.schema(self._schema(spark)).parquet(self.path).withColumnRenamed("payload", "line")
+        rows = table.read() if table.exists() else spark.read.schema(self._schema(spark)).parquet(self.path)
+        return self._prepared(rows)
 
     def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
         table = Table(spark, self.path)
         if table.exists():
-            return table.follow(**_file_limit(limit)).withColumnRenamed("payload", "line")
+            return self._prepared(table.follow(**_file_limit(limit)))
         reader = spark.readStream.schema(self._schema(spark)).options(**_file_limit(limit))
-        return reader.parquet(_watchable(spark, self.path)).withColumnRenamed("payload", "line")
+        return self._prepared(reader.parquet(_watchable(spark, self.path)))
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        """Deal out the lines of a file that is too small to be split among the cores, but slow to decode on one."""
+        spark, rows = rows.sparkSession, rows.withColumnRenamed("payload", "line")
+        if "line" not in rows.columns or not (file := Location(spark, self.path)).is_file():
+            return rows
+        tasks = min(file.size() // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 2 * math.ceil(file.size() / SMALLEST_SPLIT_BYTES) else rows
 
     def _schema(self, spark: SparkSession) -> StructType:
         return self.schema or spark.read.parquet(self.path).schema

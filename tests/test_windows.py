@@ -73,8 +73,8 @@ def test_bitmap_position_is_the_polynomial_hash(spark, bits):
         return value
 
     users = [0, 7, -7, 10, 1386072, 2**63 - 1, -(2**63)]
-    hashed = frame(spark, "id long", zip(users)).withColumn("position", bitmap_position("id", bits))
-    assert tuples(hashed) == sorted((user, position(user)) for user in users)
+    hashed = frame(spark, "id long", zip([None, *users])).withColumn("position", bitmap_position("id", bits))
+    assert tuples(hashed) == [(None, None), *sorted((user, position(user)) for user in users)]
 
 
 def test_visitors_who_share_a_position_count_once(spark):
