@@ -87,14 +87,23 @@ def tx_match(
     tolerance: timedelta = TOLERANCE,
     disorder: timedelta = MILLISECOND,
     receipt_disorder: timedelta = RECEIPT_DISORDER,
+    at_once: bool = False,
 ) -> None:
-    """Write every pair of a payment and its receipt to ``matched``; streams do so as soon as both have arrived.
+    """Write every pair of a payment and its receipt to ``matched``.
 
-    Receipts may lag by ``disorder`` or ``receipt_disorder``, whichever is longer.
+    Receipts may lag by ``disorder`` or ``receipt_disorder``, whichever is longer. Streams write a pair
+    when its time has settled. With ``at_once`` they are joined directly and write it as soon as both
+    sides have arrived, but then a flood of copies of one transaction falls on a single task.
     """
     order_events = run.read(order_source, ORDER, disorder)
     receipts = run.read(receipt_source, RECEIPT, max(disorder, receipt_disorder))
-    run.save("matched", payments.matched_pairs(order_events, receipts, tolerance))
+    if at_once or not run.is_streaming:
+        run.save("matched", payments.matched_pairs(order_events, receipts, tolerance))
+        return
+    entries = payments.ledger(order_events.drop("event_type"), receipts)
+    rule = partial(payments.ledger_pairs, tolerance=tolerance)
+    reach = Reach(back=tolerance, ahead=tolerance)
+    run.emit_rule(entries, rule, reach, "pay_ts", lambda pairs, out: out.write("matched", pairs))
 
 
 def tx_reconcile(

@@ -15,7 +15,7 @@ from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.tables import Table, no_rows
 from shoptrail.sources.formats import EventKind, LineFormat
 from shoptrail.sources.readers import Source
-from shoptrail.storage import Location, scratch_folder
+from shoptrail.storage import Location, cache, scratch_folder
 from shoptrail.streaming.event_time import EndOfInput, with_watermark
 from shoptrail.streaming.runner import Streams
 from shoptrail.streaming.settling import Reach
@@ -128,7 +128,7 @@ class Run:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache a batch that is read more than once, until the job ends."""
-        self._cached.append(rows.persist())
+        self._cached.append(cache(rows))
         return rows
 
     def load(self, source: Source) -> DataFrame:
@@ -285,7 +285,7 @@ class Output:
     def route(self, rows: DataFrame, **conditions: Column) -> None:
         """Compute ``rows`` once and write those that meet each condition to the table of that name."""
         try:
-            rows.persist()
+            cache(rows)
             for name, condition in conditions.items():
                 self.write(name, rows.where(condition))
         finally:

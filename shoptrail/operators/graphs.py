@@ -4,10 +4,15 @@ No neighbour list is ever collected. Each step is an aggregation that combines b
 and a join with one row per node, which is salted at the hubs.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import Salting, fits_broadcast
+from shoptrail.session import shuffle_width
 from shoptrail.storage import cut_lineage, materialize
 
 
@@ -17,13 +22,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Large-star and small-star
     steps alternate (Kiveris et al., 2014), so even a long chain needs few iterations.
     """
-    links = materialize(links.distinct())
+    links = materialize(_shortcut_within_tasks(links.distinct()))
     while not _only_stars(links):
         by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
-        links = materialize(_small_star(_large_star(links, by_low), by_high))
+        links = materialize(_shortcut_within_tasks(_small_star(_large_star(links, by_low), by_high)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
+    """Link each node straight to the lowest one that its task's share of the links leads to, saving iterations."""
+
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack([batch["high"], batch["low"]]) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        yield pa.record_batch({"high": nodes, "low": nodes[root]}).filter(nodes != nodes[root])
+
+    return links.mapInArrow(shortcut, "high long, low long").distinct()
+
+
 def _with_lowest_neighbour(links: DataFrame, by_end: Salting) -> DataFrame:
     """Add ``lowest``: the lowest of the lower neighbours of each link's chosen end, if it has any."""
     lowest = links.groupBy(F.col("high").alias(*by_end.keys)).agg(F.min("low").alias("lowest"))
@@ -89,11 +114,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
 
     # The edges are laid out once and never shuffled again; only the scores travel.
+    width = shuffle_width(nodes.sparkSession)
     if fits_broadcast(inflows, node_count):
-        shares, join_keys, send = shares.repartition("target"), ["node"], F.broadcast
+        shares, join_keys, send = shares.repartition(width, "target"), ["node"], F.broadcast
     else:
         join_keys, send = by_source.columns, by_source.replicate
-        shares = by_source.scatter(shares).repartition(*join_keys)
+        shares = by_source.scatter(shares).repartition(width, *join_keys)
     try:
         shares.persist()
         for _ in range(iterations):

@@ -54,7 +54,8 @@ def interval_join(
     """Pair rows with one key where ``left_ts + lower <= right_ts <= left_ts + upper``; batch or stream.
 
     A time bucket joins the key, so a busy key spreads over many tasks and only rows that are close
-    in time are compared. A left row visits the one or two buckets that its range touches.
+    in time are compared. A left row visits the one or two buckets that its range touches. In a
+    batch, adaptive execution splits a single bucket that is flooded.
     """
     if lower > upper:
         raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")

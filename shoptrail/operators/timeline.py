@@ -136,7 +136,9 @@ class Timeline:
 def _one_side(group: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
     # Looking ahead sorts backwards: a growing frame takes linear time, a shrinking one quadratic.
     sorting = [F.desc(name) if ahead else F.asc(name) for name in order]
-    return Window.partitionBy(*group).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
+    # There is no group only for the few summaries or a tiny input, where Spark's warning would be a false alarm.
+    partition = group or [F.hash(*order) % 1]
+    return Window.partitionBy(*partition).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _cuts_reached(position: Column, cuts: list[tuple], schema: StructType) -> Column:

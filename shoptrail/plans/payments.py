@@ -49,17 +49,21 @@ def ledger(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     return pays.unionByName(receipts.withColumn("is_receipt", F.lit(True)), allowMissingColumns=True)
 
 
+def ledger_pairs(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
+    """The ``matched_pairs`` of a ``ledger``."""
+    return matched_pairs(entries.where(~F.col("is_receipt")), entries.where("is_receipt"), tolerance)
+
+
 def reconcile(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """A ``ledger`` as ``matched`` pairs, ``unmatched_pay`` rows and ``unmatched_receipt`` rows."""
     is_receipt = F.col("is_receipt")
-    pairs = matched_pairs(entries.where(~is_receipt), entries.where(is_receipt), tolerance)
     singles = _unmatched(entries, tolerance).select(
         F.when(is_receipt, "unmatched_receipt").otherwise("unmatched_pay").alias("status"),
         "tx_id",
         *(F.when(~is_receipt, F.col(old)).alias(new) for new, old in _PAY_SIDE.items()),
         *(F.when(is_receipt, F.col(old)).alias(new) for new, old in _RECEIPT_SIDE.items()),
     )
-    outcomes = pairs.withColumn("status", F.lit("matched")).unionByName(singles)
+    outcomes = ledger_pairs(entries, tolerance).withColumn("status", F.lit("matched")).unionByName(singles)
     return outcomes.select("pay_seq", "receipt_seq", "status", *_DETAILS)
 
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.session import runs_on_one_machine
+from shoptrail.session import runs_on_one_machine, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -97,6 +97,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shoptrail-{uuid.uuid4().hex}"
 
 
+def cache(rows: DataFrame) -> DataFrame:
+    """Persist ``rows`` in partitions sized to the data, so that writing them does not make many tiny files."""
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        return rows.persist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where the loss of an executor cannot touch them."""
     path = scratch_folder(rows.sparkSession)

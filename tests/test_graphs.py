@@ -11,6 +11,7 @@ from shoptrail.plans.risk import attack_rings
 from shoptrail.plans.shoppers import browse_rank
 from shoptrail.queries.logins import login_attack_rings
 from shoptrail.queries.shoppers import item_browse_rank
+from shoptrail.session import settings
 from shoptrail.sources.formats import BEHAVIOR, LOGIN
 from shoptrail.sources.shop_logs import BEHAVIOR_LOG, LOGIN_LOG
 from tests.rows import events, frame, tuples
@@ -27,7 +28,8 @@ def merge_rings(logins):
     return sorted((user, min(users), len(users), len(ips)) for users, ips in rings for user in users)
 
 
-def test_rings_follow_long_chains_and_busy_addresses(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_rings_follow_long_chains_and_busy_addresses(spark, in_one_task):
     draw = random.Random(5)
     chain = draw.sample(range(-100, 100), 200)
     rows = [(user, f"link{place}", "fail", None) for place, pair in enumerate(pairwise(chain)) for user in pair]
@@ -35,7 +37,8 @@ def test_rings_follow_long_chains_and_busy_addresses(spark):
     rows += [(2000 + draw.randrange(150), f"home{draw.randrange(150)}", "fail", 0) for _ in range(200)]
     rows += [(0, "busy", "FAIL", 0), (None, "busy", "fail", 0), (1, "", "fail", 0), (1000, "", "fail", 0)]
     logins = events(spark, LOGIN, rows)
-    assert tuples(attack_rings(logins)) == merge_rings(logins)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        assert tuples(attack_rings(logins)) == merge_rings(logins)
 
 
 def test_rings_in_the_stored_logs(spark, stored_logs):

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.functions.timestamps import SECOND
 from shoptrail.operators import skew
+from shoptrail.operators.temporal_joins import interval_join
 from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.session import settings
 from tests.rows import tuples
@@ -14,7 +16,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 def rows(spark):
     """A third of the rows have the key -1 and another third no key."""
     third = F.col("id") % 3
-    return spark.range(30_000).withColumn("key", F.when(third == 0, -1).when(third == 1, F.col("id") % 900))
+    return spark.range(0, 30_000, 1, 8).withColumn("key", F.when(third == 0, -1).when(third == 1, F.col("id") % 900))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -34,6 +36,21 @@ def test_a_lookup_broadcasts_only_a_table_known_to_be_small(spark, rows, table_r
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_flooded_bucket_of_an_interval_join_is_split(spark, rows, capsys):
+    left = rows.withColumn("ts", F.timestamp_seconds("key"))
+    right = spark.range(-1, 900).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("other_ts"))
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, AS_IF_LARGE | small_limits):
+        joined = interval_join(left, right, "key", "ts", "other_ts", -SECOND, SECOND)
+        assert len(joined.collect()) == 20_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_even_keys_are_left_alone(spark):
     assert not skew.Salting.of(spark.range(30_000).withColumn("key", F.col("id") % 100), "key").hot_keys
 

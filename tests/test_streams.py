@@ -209,13 +209,23 @@ def test_verdicts_wait_for_the_deadline(spark, tmp_path):
 
 
 def test_pairs_are_written_whichever_side_comes_first_and_then_forgotten(spark, tmp_path):
-    live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2)
+    live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2, at_once=True)
     live.feed(["1,pay,a@10"], ["b,card@11"])
     live.feed(["2,pay,b@12", "3,pay,c@1020"], ["a,card@13", "d,card@1020"])
     assert live.rows("matched", "tx_id", "pay_ts", "receipt_ts") == [("a", 10, 13), ("b", 12, 11)]
     assert [live.state_size("matched", joinSide=side) for side in ("left", "right")] == [1, 1]
 
 
+def test_a_flood_of_one_payment_is_spread_over_the_state_and_then_forgotten(spark, tmp_path):
+    live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2)
+    live.feed(["1,pay,a@10"] * 500, ["a,card@5"])
+    state = spark.read.load(f"{live.output}/_checkpoint/main", format="statestore")
+    assert [400 < held < 600 for _, held in tuples(state.groupBy("partition_id").count())] == [True, True]
+    live.feed(["2,pay,b@100"], ["a,card@15", "c,card@100"])
+    assert live.rows("matched", "receipt_ts") == [(5,)] * 500 + [(15,)] * 500
+    assert live.state_size() == 4
+
+
 @pytest.mark.parametrize("state_store", [{}, CLUSTER_STREAM_SETTINGS])
 def test_a_crash_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, state_store):
     live = LiveJob(spark, tmp_path, orders.tx_reconcile, inputs=2)
