@@ -25,12 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_shortcut_within_tasks(links.distinct()))
     while not _only_stars(links):
         by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
-        links = materialize(_shortcut_within_tasks(_small_star(_large_star(links, by_low), by_high)))
+        links = materialize(_small_star(_large_star(links, by_low), by_high))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
-    """Link each node straight to the lowest one that its task's share of the links leads to, saving iterations."""
+    """Link each node straight to the lowest one that its task's share of the links leads to.
+
+    This settles a small graph without any iteration.
+    """
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["high"], batch["low"]]) for batch in batches]
