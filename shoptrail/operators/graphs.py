@@ -15,14 +15,17 @@ from shoptrail.operators.skew import Salting, fits_broadcast
 from shoptrail.session import shuffle_width
 from shoptrail.storage import cut_lineage, materialize
 
+LINKS_PER_TASK = 2**20
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node it is connected to. Roots get no row.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Large-star and small-star
     steps alternate (Kiveris et al., 2014), so even a long chain needs few iterations.
     """
-    links = materialize(_shortcut_within_tasks(links.distinct()))
+    links = materialize(links)
+    links = materialize(_shortcut_within_tasks(links.repartition(links.count() // links_per_task + 1)))
     while not _only_stars(links):
         by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
         links = materialize(_small_star(_large_star(links, by_low), by_high))
@@ -32,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
     """Link each node straight to the lowest one that its task's share of the links leads to.
 
-    This settles a small graph without any iteration.
+    That leaves at most one link per node and task, and the fewer the tasks, the fewer the iterations.
     """
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +52,7 @@ def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
             ends = ends[ends[:, 0] != ends[:, 1]]
         yield pa.record_batch({"high": nodes, "low": nodes[root]}).filter(nodes != nodes[root])
 
-    return links.mapInArrow(shortcut, "high long, low long").distinct()
+    return links.mapInArrow(shortcut, "high long, low long")
 
 
 def _with_lowest_neighbour(links: DataFrame, by_end: Salting) -> DataFrame:

@@ -6,12 +6,11 @@ import pytest
 
 from shoptrail.operators import skew
 from shoptrail.operators.cooccurrence import repeated_pairs
-from shoptrail.operators.graphs import nearest_seeds
+from shoptrail.operators.graphs import connected_components, nearest_seeds
 from shoptrail.plans.risk import attack_rings
 from shoptrail.plans.shoppers import browse_rank
 from shoptrail.queries.logins import login_attack_rings
 from shoptrail.queries.shoppers import item_browse_rank
-from shoptrail.session import settings
 from shoptrail.sources.formats import BEHAVIOR, LOGIN
 from shoptrail.sources.shop_logs import BEHAVIOR_LOG, LOGIN_LOG
 from tests.rows import events, frame, tuples
@@ -28,8 +27,15 @@ def merge_rings(logins):
     return sorted((user, min(users), len(users), len(ips)) for users, ips in rings for user in users)
 
 
-@pytest.mark.parametrize("in_one_task", ["true", "false"])
-def test_rings_follow_long_chains_and_busy_addresses(spark, in_one_task):
+def test_components_that_span_many_tasks(spark):
+    chain = random.Random(4).sample(range(-100, 100), 200)
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(2000, 1000 + leaf) for leaf in range(200)] * 2
+    roots = connected_components(frame(spark, "high long, low long", links), links_per_task=80)
+    star = [*range(1001, 1200), 2000]
+    assert tuples(roots) == [(node, -100) for node in range(-99, 100)] + [(node, 1000) for node in star]
+
+
+def test_rings_follow_long_chains_and_busy_addresses(spark):
     draw = random.Random(5)
     chain = draw.sample(range(-100, 100), 200)
     rows = [(user, f"link{place}", "fail", None) for place, pair in enumerate(pairwise(chain)) for user in pair]
@@ -37,8 +43,7 @@ def test_rings_follow_long_chains_and_busy_addresses(spark, in_one_task):
     rows += [(2000 + draw.randrange(150), f"home{draw.randrange(150)}", "fail", 0) for _ in range(200)]
     rows += [(0, "busy", "FAIL", 0), (None, "busy", "fail", 0), (1, "", "fail", 0), (1000, "", "fail", 0)]
     logins = events(spark, LOGIN, rows)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
-        assert tuples(attack_rings(logins)) == merge_rings(logins)
+    assert tuples(attack_rings(logins)) == merge_rings(logins)
 
 
 def test_rings_in_the_stored_logs(spark, stored_logs):
