@@ -91,3 +91,19 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For every position, the eight bytes from there on as a number that sorts as they do."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
+
+
+def in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The first position of every item, then the second of every item that has one, and so on.
+
+    Items come longest first in each array, so those that go on keep their index.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    starts, ascending = starts[order], np.sort(lengths)
+    for depth in range(lengths.max(initial=0)):
+        yield starts[: len(starts) - np.searchsorted(ascending, depth, "right")] + depth
+
+
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text are the first of a character."""
+    return data & 0xC0 != 0x80
