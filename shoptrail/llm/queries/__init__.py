@@ -6,14 +6,21 @@ and ``embeddings`` (vec_id, embedding, label). Tokenizers come from the folder i
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.corpus import text_or_empty
+from shoptrail.llm.embeddings import EmbeddingJoin
+from shoptrail.llm.html_text import with_visible_text
 from shoptrail.llm.jaccard import JaccardJoin
 from shoptrail.llm.packing import Packer
 from shoptrail.llm.repeats import RepeatRemover
+from shoptrail.llm.segmentation import PieceCodec
+from shoptrail.llm.token_counts import TokenCounter
+from shoptrail.llm.toxicity import ToxicityModel
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
@@ -52,3 +59,42 @@ def pack(documents: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     return pack(read_table(spark, folder, "documents")).drop("ids")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The title and the visible text of each page."""
+    return with_visible_text(read_table(spark, folder, "pages")).select("page_id", "url", "title", "text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.98 or more, and its group."""
+    return EmbeddingJoin().components(read_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of each document, and how much of it fits in 4,096."""
+    counted = TokenCounter(tokenizer_path(PIECE_MODEL)).with_counts(read_table(spark, folder, "documents"))
+    n_bytes = F.octet_length(text_or_empty("text")).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", "over_limit", "fit_chars", "fit_tokens")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three distinct segmentations of each document, with their ids and scores."""
+    samples = PieceCodec(tokenizer_path(PIECE_MODEL)).sample(read_table(spark, folder, "documents"))
+    return samples.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
+def is_held_out() -> Column:
+    """A third of the documents, whose labels are kept for measuring the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return ToxicityModel.fit(documents, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, and whether it reaches 0.7."""
+    documents = read_table(spark, folder, "documents")
+    scored = toxicity_model(documents, read_table(spark, folder, "labels")).with_scores(documents)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -15,7 +15,7 @@ _BUCKET_DEPTH = 2
 SHALLOW_DEPTH = 18
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """Order the suffixes at ``starts`` by their group and then by their first ``depth`` bytes, at least eight.
 
     Every suffix must be that long. Returns the starts in order, and whether each has the same group as

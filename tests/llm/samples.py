@@ -13,7 +13,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "x",
     "  two  spaces,\ttab\n\nand a trailing space ",
-    "Ünïcödé 日本語のテキスト 😀𝔘 ﬁ no break em  space\u0085 é",
+    "Ünïcödé 日本語のテキスト 😀𝔘 ﬁ no\u00a0break em\u2003 space\u0085 é",
     "<s> </s> <unk> <|endoftext|> <0x41>",
     "nul\x00byte and line\r\nends;\r",
     "it's 1234567 o'clock'll" + " " * 40 + "!",

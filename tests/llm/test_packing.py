@@ -19,7 +19,7 @@ from tests.llm.samples import ODD_TEXTS, documents, identified, prose, with_clas
 PATH = tokenizer_path(BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(PATH)
 ENCODER = ByteBpe(Path(PATH).read_text(encoding="utf-8"))
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 '.1aéß日😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003'.1aéß日😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
