@@ -1,8 +1 @@
 """Operators that prepare text corpora for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code they run, so that executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
