@@ -100,6 +100,8 @@ def salted_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner
     return Salting.of(rows, *keys).join(rows, other, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, table_rows: int, how: str = "inner") -> DataFrame:
     """Join with a table of at most ``table_rows`` rows: by broadcast if that is few, and else with salt."""
-    return rows.join(F.broadcast(table), key) if fits_broadcast(table, table_rows) else salted_join(rows, table, key)
+    if fits_broadcast(table, table_rows):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how=how)
