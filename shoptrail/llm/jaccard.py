@@ -29,7 +29,7 @@ from shoptrail.llm.corpus import Corpus, store, text_portions
 from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_sorted, whole_groups
 from shoptrail.llm.words import counted_shingles
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import lookup
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
 _DOCUMENTS_PER_BLOCK = 4, 1024
@@ -75,11 +75,18 @@ class JaccardJoin:
 
     def _components(self, corpus: Corpus) -> DataFrame:
         sets = store(self._ordered_sets(corpus))
-        visits = store(self._visits(sets))
-        roots = connected_components(self._links(self._within_blocks(visits), sets))
-        open_tiles = self._across_blocks(store(_with_component(visits.where(F.col("blocks") > 1), roots)))
-        if open_tiles is not None:
-            roots = connected_components(self._links(open_tiles, sets).union(roots))
+        heaviest, lightest = (F.lit(max(1, self.block_shingles // count)) for count in _DOCUMENTS_PER_BLOCK)
+        weight = F.least(F.greatest("n_shared", lightest), heaviest).alias("weight")
+        visits = sets.select("doc_id", "n_shingles", "shared", weight, F.explode(F.array_distinct("hubs")).alias("hub"))
+        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"))
+        crowded = store(hubs.where(F.col("blocks") > 1))
+        n_crowded = crowded.count()
+        roots = connected_components(self._links(_within_blocks(lookup(visits, crowded, "hub", n_crowded, "left"))))
+        if n_crowded:
+            divided = store(self._divided_hubs(_with_component(lookup(visits, crowded, "hub", n_crowded), roots)))
+            if n_divided := divided.count():
+                tiles = _across_blocks(_with_component(lookup(visits, divided, "hub", n_divided), roots))
+                roots = connected_components(self._links(tiles).union(roots))
         return _with_component(sets.select("doc_id", "n_shingles"), roots)
 
     @property
@@ -152,39 +159,17 @@ class JaccardJoin:
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
-    def _visits(self, sets: DataFrame) -> DataFrame:
-        """``hub``, ``doc_id``, ``weight`` and the hub's number of ``blocks``, for the hubs with several visitors."""
-        heaviest, lightest = (F.lit(max(1, self.block_shingles // count)) for count in _DOCUMENTS_PER_BLOCK)
-        weight = F.least(F.greatest("n_shared", lightest), heaviest)
-        visits = sets.select("doc_id", weight.alias("weight"), F.explode(F.array_distinct("hubs")).alias("hub"))
-        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"), F.count("*").alias("visitors"))
-        return salted_join(visits, hubs.where(F.col("visitors") > 1).drop("visitors"), "hub")
-
-    def _within_blocks(self, visits: DataFrame) -> DataFrame:
-        """A tile for each block. A few envoys sit in a second block, which ties the blocks of one group together."""
-        home, abroad, lot = (F.xxhash64("hub", "doc_id", F.lit(draw)) for draw in range(3))
-        draws = F.when(F.pmod(lot, F.lit(_ONE_ENVOY_IN)) == 0, F.array(home, abroad)).otherwise(F.array(home))
-        tiles = F.array_distinct(F.transform(draws, lambda draw: F.xxhash64("hub", F.pmod(draw, F.col("blocks")))))
-        return visits.select("doc_id", F.col("doc_id").alias("component_id"), F.explode(tiles).alias("tile"))
-
-    def _across_blocks(self, visits: DataFrame) -> DataFrame | None:
-        """A tile for each block of strays, the visitors outside a hub's main component, with each other block."""
+    def _divided_hubs(self, visits: DataFrame) -> DataFrame:
+        """The hubs that have strays: visitors outside their ``main`` component. Both kinds get blocks of their own."""
         components = visits.groupBy("hub", "component_id").agg(F.sum("weight").alias("weight"))
         hubs = components.groupBy("hub").agg(
             F.max_by("component_id", F.struct("weight", "component_id")).alias("main"),
             self._blocks(F.max("weight")).alias("main_blocks"),
             self._blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
         )
-        if visits.isEmpty() or (hubs := store(hubs.where(F.col("stray_blocks") > 0))).isEmpty():
-            return None
-        strays, mains, is_stray = F.col("stray_blocks"), F.col("main_blocks"), F.col("component_id") != F.col("main")
-        draw = F.xxhash64("doc_id")
-        block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-        partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-        tiles = F.transform(partners, lambda other: F.xxhash64("hub", F.least(block, other), F.greatest(block, other)))
-        return salted_join(visits, hubs, "hub").select("doc_id", "component_id", F.explode(tiles).alias("tile"))
-
-    def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        return hubs.where(F.col("stray_blocks") > 0)
+
+    def _links(self, visits: DataFrame) -> DataFrame:
         """``high`` and ``low``: links enough to connect the components that are similar within each tile."""
 
         def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +179,14 @@ class JaccardJoin:
                 after = np.concatenate([self._join_tile(batch.slice(start, length)) for start, length in bounds])
                 yield pa.record_batch({"high": before, "low": after}).filter(before != after)
 
-        seats = tiles.groupBy("doc_id", "component_id").agg(F.collect_list("tile").alias("tiles"))
-        seated = sets.where(F.col("n_shared") > 0).join(seats, "doc_id")
-        rows = seated.select(F.explode("tiles").alias("tile"), "component_id", "n_shingles", "shared")
+        rows = visits.select(F.explode("tiles").alias("tile"), "component_id", "n_shingles", "shared")
         return map_sorted(rows, "tile", join, "high long, low long")
 
     def _join_tile(self, tile: pa.RecordBatch) -> np.ndarray:
         """The component of each document once the tile's links are added."""
         components, sizes = tile["component_id"].to_numpy().copy(), tile["n_shingles"].to_numpy()
+        if (components == components[0]).all():
+            return components
         data, offsets = to_bytes(tile["shared"])
         distinct, shingles = np.unique(data.view(np.uint64), return_inverse=True)
         offsets //= 8
@@ -246,6 +231,24 @@ class JaccardJoin:
         return meet
 
 
+def _within_blocks(visits: DataFrame) -> DataFrame:
+    """Add ``tiles``, one for each block. A few envoys sit in a second block, which ties a group's blocks together."""
+    home, abroad, lot = (F.xxhash64("hub", "doc_id", F.lit(draw)) for draw in range(3))
+    draws = F.when(F.pmod(lot, F.lit(_ONE_ENVOY_IN)) == 0, F.array(home, abroad)).otherwise(F.array(home))
+    tiles = F.transform(draws, lambda draw: F.xxhash64("hub", F.pmod(draw, F.coalesce("blocks", F.lit(1)))))
+    return visits.withColumns({"component_id": F.col("doc_id"), "tiles": F.array_distinct(tiles)})
+
+
+def _across_blocks(visits: DataFrame) -> DataFrame:
+    """Add ``tiles``, one for each block of strays with each block of the hub."""
+    strays, mains, is_stray = F.col("stray_blocks"), F.col("main_blocks"), F.col("component_id") != F.col("main")
+    draw = F.xxhash64("doc_id")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+    tiles = F.transform(partners, lambda other: F.xxhash64("hub", F.least(block, other), F.greatest(block, other)))
+    return visits.withColumn("tiles", tiles)
+
+
 def _have_in_common(holders: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
     """The matrix of the pairs among ``count`` holders that have a token in common."""
     distinct, tokens = np.unique(tokens, return_inverse=True)
