@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import GOLDEN, from_bytes, mix
+from shoptrail.llm.arrays import GOLDEN, from_bytes, mix, offsets_of, to_lists
 from shoptrail.llm.corpus import by_portion, text_or_empty, use_small_batches
 from shoptrail.llm.words import counted_shingles
 
@@ -41,13 +41,17 @@ class Fingerprinter:
     def with_fingerprints(self, rows: DataFrame, **text_columns: str) -> DataFrame:
         """Add ``fingerprint`` of ``text``, or a column for each keyword, in place of any with that name."""
 
-        @F.arrow_udf("string")
-        def fingerprint(texts: pa.Array) -> pa.Array:
-            return by_portion(self.of_texts, texts)
+        # The texts of a row go together, so that what versions of one document have in common is worked out once.
+        @F.arrow_udf("array<string>")
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            encoded = texts.flatten().dictionary_encode()
+            of_each = by_portion(self.of_texts, encoded.dictionary).take(encoded.indices)
+            return to_lists(of_each, offsets_of(texts.value_lengths().to_numpy()))
 
         use_small_batches(rows.sparkSession)
         sources = text_columns or {"fingerprint": "text"}
-        return rows.withColumns({name: fingerprint(text_or_empty(source)) for name, source in sources.items()})
+        computed = fingerprints(F.array(*map(text_or_empty, sources.values())))
+        return rows.withColumns({name: computed[place] for place, name in enumerate(sources)})
 
     def of_texts(self, texts: pa.Array) -> pa.StringArray:
         terms, counts, offsets = counted_shingles(texts, self.term_words)
