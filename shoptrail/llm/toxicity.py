@@ -229,26 +229,36 @@ def _collect_mentions(examples: DataFrame, terms: Sequence[str]) -> tuple[np.nda
 
 
 def _choose_terms(candidates: Sequence[str], toxic: np.ndarray, mentions: _Mentions) -> dict[str, float]:
-    """Take the most telling term, set its words aside, and repeat while chance cannot explain the next one."""
+    """Take the most telling term, set its words aside, and repeat while chance cannot explain the next one.
+
+    A term may stand out among all examples, or among those that have none of the terms taken so far.
+    """
     words, terms = _matches(mentions.vocabulary, candidates)
-    lexicon, n_toxic, n_examples = {}, toxic.sum(), len(toxic)
+    lexicon, everyone, unexplained = {}, np.ones(len(toxic), bool), np.ones(len(toxic), bool)
     while len(terms):
         texts, found, _ = _compose(mentions.texts, mentions.words, words, terms)
-        hits, having = np.bincount(found, toxic[texts]), np.bincount(found)
-        apart = _log_likelihood(hits, having) + _log_likelihood(n_toxic - hits, n_examples - having)
-        gains = (apart - _log_likelihood(n_toxic, n_examples)) * (hits * n_examples > having * n_toxic)
-        # An example brings some fifty terms that recur, and the best of so many gains their logarithm by luck.
-        is_telling = gains > math.log(50 * n_examples)
-        if not is_telling.any():
-            break
+        gains = np.maximum(*(_gains(texts, found, toxic, among) for among in (everyone, unexplained)))
         best = gains.argmax()
-        clean_share = (having[best] - hits[best] + 1 - n_toxic / n_examples) / (having[best] + 1)
-        lexicon[candidates[best]] = math.log((1 - n_toxic / n_examples) / clean_share)
-        remaining = is_telling[terms] & ~np.isin(words, words[terms == best])
+        # An example brings some twenty terms that recur, and the best of so many gains their logarithm by luck.
+        if gains[best] < math.log(20 * len(toxic)):
+            break
+        having, usual_clean_share = texts[found == best], 1 - toxic.mean()
+        clean_share = ((~toxic[having]).sum() + usual_clean_share) / (len(having) + 1)
+        lexicon[candidates[best]] = max(0.0, math.log(usual_clean_share / clean_share))
+        unexplained[having] = False
+        remaining = ~np.isin(words, words[terms == best])
         words, terms = words[remaining], terms[remaining]
     return lexicon
 
 
+def _gains(texts: np.ndarray, terms: np.ndarray, toxic: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """How much likelier the labels ``among`` some examples get if those with a term have a higher rate of their own."""
+    hits, having = (np.bincount(terms, counted[texts]) for counted in (toxic & among, among))
+    n_toxic, n_examples = (toxic & among).sum(), among.sum()
+    apart = _log_likelihood(hits, having) + _log_likelihood(n_toxic - hits, n_examples - having)
+    return (apart - _log_likelihood(n_toxic, n_examples)) * (hits * n_examples > having * n_toxic)
+
+
 def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     return sum(part * np.log(np.maximum(part, 1) / np.maximum(trials, 1)) for part in (hits, trials - hits))
 
