@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from shoptrail.operators.skew import choose_cuts, fingerprint
+from shoptrail.storage import materialize
 
 _CHUNK = "_chunk"
 
@@ -63,6 +64,7 @@ class Timeline:
     _keys: Sequence[str]
     _order: Sequence[str]
     _is_hot: Column | None
+    _passes: tuple[tuple[dict[str, Scan], bool], ...] = ()
 
     @classmethod
     def of(
@@ -94,37 +96,46 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self._chunked.drop(_CHUNK)
+        """The rows with all scans. However many there are, the input is read at most twice after the sample."""
+        rows = self._chunked
+        if self._is_hot is None:
+            for scans, ahead in self._passes:
+                rows = self._scan(rows, scans, ahead, None)
+            return rows
+        hot_rows = rows.where(self._is_hot)
+        if len(self._passes) > 1:
+            hot_rows = materialize(hot_rows)
+        for scans, ahead in self._passes:
+            beyond = self._beyond_each_chunk(hot_rows, scans, ahead)
+            rows, hot_rows = self._scan(rows, scans, ahead, beyond), self._scan(hot_rows, scans, ahead, beyond)
+        return rows.drop(_CHUNK)
 
     def preceding(self, **scans: Scan) -> "Timeline":
         """Add one column per scan, computed over the key's rows strictly before each row."""
-        return self._scan(scans, ahead=False)
+        return replace(self, _passes=(*self._passes, (scans, False)))
 
     def following(self, **scans: Scan) -> "Timeline":
         """Add one column per scan, computed over the key's rows strictly after each row."""
-        return self._scan(scans, ahead=True)
+        return replace(self, _passes=(*self._passes, (scans, True)))
 
-    def _scan(self, scans: dict[str, Scan], ahead: bool) -> "Timeline":
-        group = self._keys if self._is_hot is None else [*self._keys, _CHUNK]
+    def _scan(self, rows: DataFrame, scans: dict[str, Scan], ahead: bool, beyond: DataFrame | None) -> DataFrame:
+        group = self._keys if beyond is None else [*self._keys, _CHUNK]
         frame = _one_side(group, self._order, ahead)
         near = {name: scan.running(scan.value).over(frame) for name, scan in scans.items()}
-        if self._is_hot is None:
-            merged = {name: scan.merge(near[name], F.lit(None)) for name, scan in scans.items()}
-            return replace(self, _chunked=self._chunked.withColumns(merged))
+        if beyond is None:
+            return rows.withColumns({name: scan.merge(near[name], F.lit(None)) for name, scan in scans.items()})
 
-        # One row per chunk, and there are no more chunks than sampled rows.
-        beyond = F.broadcast(self._beyond_each_chunk(scans, ahead))
-        scanned = self._chunked.withColumns(near).join(beyond, F.struct(*group) == F.col("_group"), "left")
+        # One row per chunk, and there are no more chunks than rows in the largest sample.
+        scanned = rows.withColumns(near).join(F.broadcast(beyond), F.struct(*group) == F.col("_group"), "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_beyond_{name}")) for name, scan in scans.items()}
-        return replace(self, _chunked=scanned.withColumns(merged).drop(*beyond.columns))
+        return scanned.withColumns(merged).drop(*beyond.columns)
 
-    def _beyond_each_chunk(self, scans: dict[str, Scan], ahead: bool) -> DataFrame:
+    def _beyond_each_chunk(self, hot_rows: DataFrame, scans: dict[str, Scan], ahead: bool) -> DataFrame:
         """For every chunk of a hot key, each scan's value over the chunks on one side of it."""
         position = F.struct(*self._order)
         frame = _one_side(self._keys, [_CHUNK], ahead)
         return (
-            self._chunked.where(self._is_hot)
-            .groupBy(*self._keys, _CHUNK)
+            hot_rows.groupBy(*self._keys, _CHUNK)
             .agg(*(scan.summary(position, ahead).alias(name) for name, scan in scans.items()))
             .select(
                 F.struct(*self._keys, _CHUNK).alias("_group"),
