@@ -1,9 +1,10 @@
 """Pairs of members that share at least two baskets, exactly, without squaring a large basket.
 
 A pair is counted from the side of its more popular member. Pairing a member with the rest of a
-basket costs the basket's size; looking up the other baskets that hold it costs its popularity.
-Each membership takes the cheaper way (after Chiba and Nishizeki, 1985). So a huge basket only
-yields pairs that another basket confirms, and those all belong to the result.
+basket costs the basket's size; looking up its *witnesses*, the other baskets that hold it, costs its
+popularity. Each membership takes the cheaper way (after Chiba and Nishizeki, 1985). The witnesses
+reduce a large basket to the members that can be in a repeated pair. These are then paired within what
+each witness has of them, or all at once, whichever makes fewer pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,12 @@ def repeated_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) ->
     ``memberships`` has distinct rows of ``basket`` and ``member``. A pair is returned as the structs
     ``major`` and ``minor``, each of ``baskets`` (how many hold the member) and ``member``.
     """
+    pairs = candidate_pairs(memberships, small_basket)
+    return pairs.groupBy("major", "minor").agg(F.count("*").alias("shared")).where(F.col("shared") > 1)
+
+
+def candidate_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """``basket``, ``major`` and ``minor`` for at least the pairs that repeat, and never more than all pairs."""
     memberships = materialize(memberships)
     by_member, by_basket = Salting.of(memberships, "member"), Salting.of(memberships, "basket")
     popularity = memberships.groupBy("member").agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
@@ -30,13 +37,22 @@ def repeated_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) ->
 
     pairs_directly = F.col("size") <= F.greatest("baskets", F.lit(small_basket))
     pairs = _pairs(entries.where(pairs_directly), entries, by_basket)
-
-    detoured = entries.where(~pairs_directly)
-    if not detoured.isEmpty():
-        witnesses = entries.select("member", F.col("basket").alias("witness"))
-        overlaps = materialize(by_member.join(witnesses, detoured).where(F.col("basket") != F.col("witness")))
-        pairs = pairs.unionByName(_pairs(overlaps, overlaps, Salting.of(overlaps, "basket", "witness")).distinct())
-    return pairs.groupBy("major", "minor").agg(F.count("*").alias("shared")).where(F.col("shared") > 1)
+    detoured = entries.where(~pairs_directly).drop("size")
+    if detoured.isEmpty():
+        return pairs
+
+    witnesses = entries.select("member", F.col("basket").alias("witness"))
+    sightings = materialize(by_member.join(witnesses, detoured).where(F.col("basket") != F.col("witness")))
+    by_witness = Salting.of(sightings, "basket", "witness")
+    overlaps = sightings.groupBy("basket", "witness").agg(F.count("*").alias("overlap")).where(F.col("overlap") > 1)
+    confirmed = materialize(by_witness.join(sightings, overlaps))
+    reduced = confirmed.groupBy(*detoured.columns).agg(F.sum("overlap").alias("partners"))
+    ways = reduced.groupBy("basket").agg((F.avg("partners") < F.count("*")).alias("by_witness"))
+    sparse, dense = (
+        materialize(by_basket.join(rows, ways.where(F.col("by_witness") == is_sparse)))
+        for rows, is_sparse in ((confirmed, True), (reduced, False))
+    )
+    return pairs.union(_pairs(sparse, sparse, by_witness).distinct()).union(_pairs(dense, dense, by_basket))
 
 
 def _pairs(majors: DataFrame, minors: DataFrame, within: Salting) -> DataFrame:

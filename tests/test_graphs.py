@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from shoptrail.operators import skew
-from shoptrail.operators.cooccurrence import repeated_pairs
+from shoptrail.operators.cooccurrence import candidate_pairs, repeated_pairs
 from shoptrail.operators.graphs import connected_components, nearest_seeds
 from shoptrail.plans.risk import attack_rings
 from shoptrail.plans.shoppers import browse_rank
@@ -110,3 +110,10 @@ def test_a_basket_that_holds_everything_is_not_squared(spark):
     members = spark.range(100_000)
     rows = members.selectExpr("-1L AS basket", "id AS member").union(members.selectExpr("id DIV 2", "id"))
     assert repeated_pairs(rows).count() == 50_000
+
+
+def test_many_large_baskets_with_the_same_members_cost_no_more_than_pairing_them(spark):
+    rows = spark.range(4000).selectExpr("id DIV 100 AS basket", "id % 100 AS member")
+    pairs = candidate_pairs(rows)
+    assert pairs.count() == 198_000
+    assert pairs.distinct().count() == 198_000
