@@ -8,16 +8,19 @@ from shoptrail.functions.events import known
 from shoptrail.jobs.run import Run
 from shoptrail.models import propensity
 from shoptrail.models.holdout import last_day
-from shoptrail.models.propensity import PropensityModel
+from shoptrail.models.propensity import TRAINING_DAYS, PropensityModel
 from shoptrail.sources.formats import BEHAVIOR
 from shoptrail.sources.readers import Source
 
 
-def train_propensity(run: Run, source: Source, *, day: date | None = None) -> None:
-    """Learn who buys from the events before ``day``, by default the log's last, and save the weights as ``model``."""
+def train_propensity(run: Run, source: Source, *, day: date | None = None, training_days: int = TRAINING_DAYS) -> None:
+    """Learn who buys from the events before ``day``, by default the log's last, and save the weights as ``model``.
+
+    The last ``training_days`` supply the outcomes to learn from. Features cover each user's whole history.
+    """
     run.require(streaming=False)
     events = run.read(source, BEHAVIOR, reread=True)
-    model = propensity.train(propensity.daily_activity(events), _day_number(day, events))
+    model = propensity.train(propensity.daily_activity(events), _day_number(day, events), training_days)
     run.save("model", model.to_rows(run.spark))
 
 

@@ -14,7 +14,6 @@ from shoptrail.functions.timestamps import DAY, period_index
 from shoptrail.storage import materialize
 
 FEATURES = ("views", "interest", "purchases", "active_days", "buying_days", "days_idle", "days_known")
-MEMORY_DAYS = 28
 TRAINING_DAYS = 3
 
 _INTERCEPT = "intercept"
@@ -54,7 +53,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 
 def train(daily: DataFrame, before: int, training_days: int = TRAINING_DAYS) -> PropensityModel:
-    """Learn to predict each of the last days ``before`` the given one from the days before it."""
+    """Learn to predict each of the ``training_days`` that precede day ``before`` from all the days before it."""
     examples = materialize(_examples(daily, range(before - training_days, before)).drop("user_id"))
     total, buyers = examples.agg(F.count("*"), F.count_if("bought")).first()
     if buyers in (0, total):
@@ -71,19 +70,19 @@ def train(daily: DataFrame, before: int, training_days: int = TRAINING_DAYS) ->
 def _examples(daily: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each of ``days``, every earlier user's features on its eve, on a log scale, and the outcome."""
     age = F.col("target") - F.col("day")
-    remembered = age.between(1, MEMORY_DAYS)
-    known_age = F.when(age > 0, F.least(age, F.lit(MEMORY_DAYS)))
+    is_past = age > 0
+    known_age = F.when(is_past, age)
     bought = F.col("purchases") > 0
 
     def total(count: str) -> Column:
-        return F.sum(F.when(remembered, F.col(count)).otherwise(0))
+        return F.sum(F.when(is_past, F.col(count)).otherwise(0))
 
     features = {
         "views": total("views"),
         "interest": total("interest"),
         "purchases": total("purchases"),
-        "active_days": F.count_if(remembered),
-        "buying_days": F.count_if(remembered & bought),
+        "active_days": F.count_if(is_past),
+        "buying_days": F.count_if(is_past & bought),
         "days_idle": F.min(known_age),
         "days_known": F.max(known_age),
     }

@@ -5,19 +5,18 @@ that a user's next item is ``i`` is modelled as ``P(category of i | user) * P(i
 user's taste starts from that of the whole shop and moves toward their own as their history grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.skew import lookup
 from shoptrail.operators.timeline import Timeline, how_many
+from shoptrail.session import shuffle_width
 from shoptrail.storage import materialize
 
 # The shop's taste weighs as much as this many items of a user's own.
 PRIOR_ITEMS = 5
-FAVOURITE_CATEGORIES = 3
-CATEGORY_SHORTLIST = 20
 
 _PAGE = 1024
 _NO_CATEGORY = -(2**63)
@@ -26,23 +25,31 @@ _NO_CATEGORY = -(2**63)
 def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     """``n`` ranked items per user that they have not touched, or all that are left if there are fewer.
 
-    Only two lists are scored per user: the leaders of their favourite categories, and the shop's
-    leaders down to ``n`` places beyond the size of their history, which must include ``n`` new items.
+    The result is that of scoring every item for every user. Within a category scores fall with popularity, so
+    it is enough to score its leaders down to ``n`` places beyond the number that the user has touched in it. The
+    categories in which the user has touched nothing are covered in the same way by the leaders of the whole shop.
     """
     category = F.coalesce(F.min("category_id").cast("long"), F.lit(_NO_CATEGORY)).alias("category")
     touched = materialize(history.where(known("user_id", "item_id")).groupBy("user_id", "item_id").agg(category))
     items = materialize(_popularity(touched))
     item_count, all_touches = items.agg(F.count("*"), F.sum("users")).first()
-    items = items.withColumn("prior", PRIOR_ITEMS * F.col("users") / (all_touches or 1))
-    tastes = materialize(touched.groupBy("user_id", "category").agg(F.count("*").alias("liked")))
+    prior = PRIOR_ITEMS * F.col("users") / (all_touches or 1)
+
+    by_category = materialize(_chart(items, "category"))
+    categories = by_category.groupBy("category").agg(
+        F.min("place").alias("top"), F.max("place").alias("bottom"), F.sum("users").alias("category_users")
+    )
+    filed = lookup(touched.drop("category"), items.drop("users"), "item_id", item_count)
+    tastes = materialize(filed.groupBy("user_id", "category").agg(F.count("*").alias("liked")))
     users = tastes.groupBy("user_id").agg(F.sum("liked").alias("history"))
 
-    favourites = top_n(tastes, ["user_id"], "liked", "category", FAVOURITE_CATEGORIES)
-    personal = lookup(favourites, _shortlists(items), "category", item_count).select(
-        "user_id", "item_id", (F.col("liked") * F.col("share") + F.col("prior")).alias("weight")
+    own_places = _places(lookup(tastes, categories, "category", item_count), F.col("liked") + n)
+    personal = lookup(own_places, by_category.drop("category"), "place", item_count).select(
+        "user_id", "item_id", (F.col("liked") * F.col("users") / F.col("category_users") + prior).alias("weight")
     )
-    general = lookup(_places(users, n, item_count), _chart(items), "place", item_count).select(
-        "user_id", "item_id", F.col("prior").alias("weight")
+    shop_places = _places(users.withColumns({"top": F.lit(0), "bottom": F.lit(item_count - 1)}), F.col("history") + n)
+    general = lookup(shop_places, _chart(items), "place", item_count).select(
+        "user_id", "item_id", prior.alias("weight")
     )
     # A touched item joins its candidates as a row without a weight, which rules them out.
     candidates = (
@@ -63,25 +70,17 @@ def _popularity(touched: DataFrame) -> DataFrame:
     return listed.groupBy("item_id").agg(F.sum("count").alias("users"), main_category.alias("category"))
 
 
-def _shortlists(items: DataFrame) -> DataFrame:
-    """The leaders of each category with their ``share`` of it."""
-    totals = items.groupBy("category").agg(F.sum("users").alias("category_users"))
-    leaders = top_n(items, ["category"], "users", "item_id", CATEGORY_SHORTLIST).join(totals, "category")
-    return leaders.select("category", "item_id", "prior", (F.col("users") / F.col("category_users")).alias("share"))
-
-
-def _chart(items: DataFrame) -> DataFrame:
-    """All items with their ``place`` by popularity, counted from 0."""
-    line = Timeline.of(items.withColumn("unpopularity", -F.col("users")), [], ["unpopularity", "item_id"])
-    return line.preceding(place=how_many(F.lit(True))).rows.select("place", "item_id", "prior")
+def _chart(items: DataFrame, *sections: str) -> DataFrame:
+    """All items with their ``place``, counted from 0: section by section, and in each by popularity."""
+    line = Timeline.of(items.withColumn("unpopularity", -F.col("users")), [], [*sections, "unpopularity", "item_id"])
+    return line.preceding(place=how_many(F.lit(True))).rows.select("place", "item_id", "users", *sections)
 
 
-def _places(users: DataFrame, n: int, item_count: int) -> DataFrame:
-    """The chart places to score for each user. A crawler's long list is dealt out in pages."""
-    last = F.least(F.col("history") + n, F.lit(item_count)) - 1
-    first = F.col("first")
+def _places(lists: DataFrame, depth: Column) -> DataFrame:
+    """Each user's chart places from ``top`` on, to ``bottom`` at most. A crawler's long list is dealt out in pages."""
+    first, last = F.col("first"), F.least(F.col("top") + depth - 1, "bottom")
     return (
-        users.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE))))
-        .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence(first, F.least(first + (_PAGE - 1), last))).alias("place"))
+        lists.withColumn("first", F.explode(F.sequence("top", last, F.lit(_PAGE))))
+        .repartition(shuffle_width(lists.sparkSession), "user_id", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + (_PAGE - 1), last))))
     )

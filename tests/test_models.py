@@ -11,7 +11,7 @@ from shoptrail.models import propensity
 from shoptrail.models.click_bots import bot_scores
 from shoptrail.models.forecast import category_views, forecast_page_views
 from shoptrail.models.holdout import before_day, last_day
-from shoptrail.models.recommendations import recommend
+from shoptrail.models.recommendations import PRIOR_ITEMS, recommend
 from shoptrail.models.segments import shopper_segments
 from shoptrail.queries import marketing, shoppers, traffic
 from shoptrail.sources.formats import AD_CLICK, BEHAVIOR
@@ -90,6 +90,22 @@ def test_recommendations_beat_the_most_popular_items(spark, stored_logs):
     assert hits(lists) > 1.2 * hits(popular)
 
 
+def test_recommendations_are_the_best_of_all_items_under_the_model(spark):
+    draw = random.Random(9)
+    touched = {user: {int(400 * draw.random() ** 2) for _ in range(draw.randint(1, 150))} for user in range(60)}
+    rows = [(user, item, item % 9, "pv", 0) for user, items in touched.items() for item in items]
+    users = Counter(item for _, item, *_ in rows)
+    category_users = Counter(category for _, _, category, *_ in rows)
+    lists, _ = checked_lists(recommend(events(spark, BEHAVIOR, rows)), events(spark, BEHAVIOR, rows))
+    for user, own in touched.items():
+        liked = Counter(item % 9 for item in own)
+        weights = {
+            item: liked[item % 9] * count / category_users[item % 9] + PRIOR_ITEMS * count / len(rows)
+            for item, count in users.items()
+        }
+        assert lists[user] == sorted(users.keys() - own, key=lambda item: (-weights[item], item))[:10]
+
+
 def test_a_crawler_is_still_offered_the_last_items_it_has_not_touched(spark):
     reach = {1: 1100, 2: 1097, 3: 1085, 4: 1}
     rows = [(user, item, item % 3 or None, "pv", 0) for user, count in reach.items() for item in range(count)]
