@@ -16,8 +16,6 @@ LARGEST_SAMPLE = 2**18
 CHUNKS_PER_PARTITION = 8
 LARGEST_BROADCAST_BYTES = 32 * 2**20
 
-_SALT = "_salt"
-
 
 def fits_broadcast(rows: DataFrame, count: int) -> bool:
     """Whether ``count`` rows like these, whose columns have a fixed width, are few enough to broadcast."""
@@ -65,6 +63,7 @@ class Salting:
 
     keys: Sequence[str]
     hot_keys: Mapping[int, Sequence[int]]
+    salt: str = "_salt"
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Salting":
@@ -78,21 +77,23 @@ class Salting:
     @property
     def columns(self) -> list[str]:
         """What ``scatter`` and ``replicate`` are to be joined on."""
-        return [*self.keys, _SALT] if self.hot_keys else list(self.keys)
+        return [*self.keys, self.salt] if self.hot_keys else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._ways())) if self.hot_keys else rows
+        return rows.withColumn(self.salt, F.pmod(F.xxhash64(*rows.columns), self.ways)) if self.hot_keys else rows
 
     def replicate(self, other: DataFrame) -> DataFrame:
-        return other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1))) if self.hot_keys else other
+        return other.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self.ways - 1))) if self.hot_keys else other
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` with ``other`` on the keys."""
-        return self.scatter(rows).join(self.replicate(other), self.columns, how).drop(_SALT)
+        return self.scatter(rows).join(self.replicate(other), self.columns, how).drop(self.salt)
 
-    def _ways(self) -> Column:
+    @property
+    def ways(self) -> Column:
         key = fingerprint(self.keys)
-        return F.coalesce(*(F.when(key.isin(list(hot)), ways) for ways, hot in self.hot_keys.items()), F.lit(1))
+        of_hot_keys = (F.when(key.isin(list(hot)), ways) for ways, hot in self.hot_keys.items())
+        return F.coalesce(*of_hot_keys, F.lit(1)).cast("long")
 
 
 def salted_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

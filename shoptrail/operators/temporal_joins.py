@@ -1,5 +1,6 @@
 """Joins on a key and on closeness in time, without comparing every pair of a key's rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -7,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import MILLISECOND, period_index, shifted
+from shoptrail.operators.skew import CHUNKS_PER_PARTITION, Salting, fingerprint
 from shoptrail.operators.timeline import Timeline, how_many, nearest
+from shoptrail.session import shuffle_width
+
+# A flooded bucket is cut into cells with about this many rows of each side, and so a million pairs at most.
+ROWS_PER_CELL = 1024
+MOST_FLOODED_BUCKETS = 2**14
+_ONE_ROW_SAMPLED_IN = 16
 
 
 def asof_join(
@@ -49,21 +57,67 @@ def count_following(left: DataFrame, right: DataFrame, keys: Sequence[str], span
 
 
 def interval_join(
-    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, lower: timedelta, upper: timedelta
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ts: str,
+    right_ts: str,
+    lower: timedelta,
+    upper: timedelta,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Pair rows with one key where ``left_ts + lower <= right_ts <= left_ts + upper``; batch or stream.
 
     A time bucket joins the key, so a busy key spreads over many tasks and only rows that are close
-    in time are compared. A left row visits the one or two buckets that its range touches. In a
-    batch, adaptive execution splits a single bucket that is flooded.
+    in time are compared. A left row visits the one or two buckets that its range touches. In a batch,
+    a flooded bucket is salted on both sides, since few rows there can make very many pairs.
+
+    With ``keep_unmatched`` it is a full outer join, for batches whose rows are distinct and have a key and a time.
     """
     if lower > upper:
         raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
-    width = max(4 * (upper - lower), MILLISECOND)
+    width, place = max(4 * (upper - lower), MILLISECOND), [key, "_bucket"]
     reach = F.sequence(period_index(shifted(left_ts, lower), width), period_index(shifted(left_ts, upper), width))
-    visitors = left.withColumn("_visited", F.explode(reach))
-    residents = right.withColumn("_bucket", period_index(right_ts, width)).withColumnRenamed(key, "_key")
+    visitors = left.withColumn("_bucket", F.explode(reach))
+    residents = right.withColumn("_bucket", period_index(right_ts, width))
+    by_left, by_right = _salt_flooded_buckets(visitors, residents, place)
+    cell = list(dict.fromkeys(by_left.columns + by_right.columns))
+    # A row that is copied to several cells is unmatched if its unmatched copies add up to the whole of it.
+    visitors = by_right.replicate(by_left.scatter(visitors)).withColumn("_left", 1 / (F.size(reach) * by_right.ways))
+    residents = by_left.replicate(by_right.scatter(residents)).withColumn("_right", 1 / by_left.ways)
+    if cell != place:
+        # Adaptive execution goes by bytes and would merge the cells again.
+        partitions = shuffle_width(left.sparkSession)
+        visitors, residents = visitors.repartition(partitions, *cell), residents.repartition(partitions, *cell)
+
     # Streams read the bounds from interval literals to tell when a waiting row can be forgotten.
     in_range = F.col(right_ts).between(F.col(left_ts) + F.lit(lower), F.col(left_ts) + F.lit(upper))
-    together = (F.col(key) == F.col("_key")) & (F.col("_visited") == F.col("_bucket"))
-    return visitors.join(residents, together & in_range).drop("_key", "_visited", "_bucket")
+    together = [F.col(name) == F.col(f"_right_{name}") for name in cell]
+    residents = residents.withColumnsRenamed({name: f"_right_{name}" for name in cell})
+    columns = [*left.columns, *right.drop(key).columns]
+    if not keep_unmatched:
+        return visitors.join(residents, [*together, in_range]).select(*columns)
+    joined = visitors.join(residents, [*together, in_range], "full").withColumn(key, F.coalesce(key, f"_right_{key}"))
+    is_single = F.isnull(F.col("_left") + F.col("_right"))
+    singles = joined.where(is_single).groupBy(*columns).agg(F.sum(F.coalesce("_left", "_right")).alias("_share"))
+    return joined.where(~is_single).select(*columns).union(singles.where(F.col("_share") == 1).drop("_share"))
+
+
+def _salt_flooded_buckets(left: DataFrame, right: DataFrame, place: Sequence[str]) -> tuple[Salting, Salting]:
+    """How to deal out the rows of each side, from a sample of both. Streams cannot be sampled and are not salted."""
+    hot_left, hot_right = defaultdict(list), defaultdict(list)
+    if not left.isStreaming:
+        sides = (rows.select(*place, F.lit(rows is left).alias("is_left")).dropna() for rows in (left, right))
+        sample = DataFrame.union(*sides).sample(1 / _ONE_ROW_SAMPLED_IN, seed=0)
+        sizes = sample.groupBy(fingerprint(place)).agg(
+            (F.count_if("is_left") * _ONE_ROW_SAMPLED_IN).alias("left"),
+            (F.count_if(~F.col("is_left")) * _ONE_ROW_SAMPLED_IN).alias("right"),
+        )
+        expected_pairs = (F.col("left") + 1.0) * (F.col("right") + 1)
+        flooded = sizes.where(F.greatest("left", "right") > ROWS_PER_CELL).orderBy(expected_pairs.desc())
+        most_ways = CHUNKS_PER_PARTITION * shuffle_width(left.sparkSession)
+        for bucket, *counts in flooded.limit(MOST_FLOODED_BUCKETS).collect():
+            for hot, count in zip((hot_left, hot_right), counts):
+                if count > ROWS_PER_CELL:
+                    hot[2 ** min(count // ROWS_PER_CELL, most_ways).bit_length()].append(bucket)
+    return Salting(place, hot_left, "_left_salt"), Salting(place, hot_right, "_right_salt")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import SECOND
-from shoptrail.operators import skew
+from shoptrail.operators import skew, temporal_joins
 from shoptrail.operators.temporal_joins import interval_join
 from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.session import settings
@@ -36,19 +36,41 @@ def test_a_lookup_broadcasts_only_a_table_known_to_be_small(spark, rows, table_r
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-def test_a_flooded_bucket_of_an_interval_join_is_split(spark, rows, capsys):
+def test_a_bucket_flooded_on_one_side_of_an_interval_join_is_split(spark, rows):
     left = rows.withColumn("ts", F.timestamp_seconds("key"))
     right = spark.range(-1, 900).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("other_ts"))
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, AS_IF_LARGE | small_limits):
-        joined = interval_join(left, right, "key", "ts", "other_ts", -SECOND, SECOND)
-        assert len(joined.collect()) == 20_000
-        joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    joined = interval_join(left, right, "key", "ts", "other_ts", -SECOND, SECOND)
+    tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_000
+    assert max(tasks) < 0.25 * sum(tasks)
+
+
+def test_a_flood_on_both_sides_spreads_its_pairs_over_the_tasks(spark):
+    left = spark.range(5000).selectExpr("id", "'UNKNOWN' AS key", "timestamp_seconds(id % 2) AS ts")
+    joined = interval_join(left, left.toDF("other", "key", "other_ts"), "key", "ts", "other_ts", -SECOND, SECOND)
+    tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 5000**2
+    assert max(tasks) < 0.25 * sum(tasks)
+
+
+def test_a_salted_outer_join_reports_each_unmatched_row_once(spark, monkeypatch):
+    monkeypatch.setattr(temporal_joins, "ROWS_PER_CELL", 20)
+    seconds = F.when(F.col("id") % 9 == 0, F.col("id") % 50).otherwise(F.col("id") % 2 * 7)
+    left = spark.range(900).select("id", (F.col("id") % 7 == 0).alias("key"), F.timestamp_seconds(seconds).alias("ts"))
+    right = left.where("id % 5 = 0").withColumn("ts", F.timestamp_seconds(seconds * 3)).toDF("other", "key", "other_ts")
+    joined = interval_join(left, right, "key", "ts", "other_ts", -SECOND, SECOND, keep_unmatched=True)
+    in_range = F.expr("key = other_key AND abs(unix_seconds(ts) - unix_seconds(other_ts)) <= 1")
+    plain = left.join(right.withColumnRenamed("key", "other_key"), in_range, "full")
+    assert tuples(joined, "id", "other") == tuples(plain, "id", "other")
+
+
+def test_chained_scans_of_a_hot_key_read_their_source_once(spark, rows, tmp_path, capsys):
+    rows.write.parquet(str(tmp_path / "source"))
+    line = Timeline.of(spark.read.parquet(str(tmp_path / "source")), ["key"], ["id"])
+    line = line.preceding(a=how_many(F.lit(True))).following(b=how_many(F.col("a") > 0))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        line.preceding(c=how_many(F.col("b") > 0)).rows.explain()
+    assert capsys.readouterr().out.count("/source]") == 1
 
 
 def test_even_keys_are_left_alone(spark):
