@@ -26,13 +26,11 @@ _RANGE_START, _OFFER, _RANGE_END = -1, 0, 1
 def pair_in_order(claims: DataFrame, offers: DataFrame, key: str, tolerance: timedelta) -> DataFrame:
     """Let each claim, in ``(ts, seq)`` order, take the first free offer with its key within ``tolerance``.
 
-    Returns ``key`` and the structs ``claim`` and ``offer`` of ``seq`` and ``ts``. Every input row
-    appears once, beside null if it found no partner. Times must not be null.
+    Both sides have the same columns, and times must not be null. Returns ``key`` and the other columns as the
+    structs ``claim`` and ``offer``. Every input row appears once, beside null if it found no partner.
     """
     ends = F.explode(F.array(F.lit(_RANGE_START), F.lit(_RANGE_END)))
-    marks = claims.select(key, "seq", "ts", ends.alias("mark")).unionByName(
-        offers.select(key, "seq", "ts", F.lit(_OFFER).alias("mark"))
-    )
+    marks = claims.withColumn("mark", ends).unionByName(offers.withColumn("mark", F.lit(_OFFER)))
     mark = F.col("mark")
     marks = marks.withColumn("at", F.unix_micros("ts") + mark.cast("long") * micros(tolerance))
     line = Timeline.of(marks, [key], ["at", "mark", "seq"])
@@ -41,13 +39,13 @@ def pair_in_order(claims: DataFrame, offers: DataFrame, key: str, tolerance: tim
     index = F.col("index")
     steps = (
         numbered.where(mark != _OFFER)
-        .groupBy(key, "seq", "ts")
+        .groupBy(*claims.columns)
         .agg(F.min("claims").alias("index"), F.min("offers").alias("stale"), F.max("offers").alias("reachable"))
         .withColumns({"low": F.col("stale") - index, "high": F.col("reachable") - index - 1})
     )
     longest = numbered.agg(F.max("claims")).first()[0] or 0
     wanted = F.greatest(F.col("before") + index, "stale")
-    event = F.struct("seq", "ts")
+    event = F.struct(*claims.drop(key).columns)
     # Claims that get nothing take numbers no offer has, each its own, so that they do not pile up.
     choices = _running_clamp(steps, [key], longest).select(
         key, event.alias("claim"), F.when(wanted < F.col("reachable"), wanted).otherwise(-1 - index).alias("number")

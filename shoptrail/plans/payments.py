@@ -16,7 +16,7 @@ from shoptrail.operators.matching import pair_in_order
 from shoptrail.operators.ranking import first_n
 from shoptrail.operators.skew import Salting
 from shoptrail.operators.temporal_joins import asof_join, interval_join
-from shoptrail.operators.timeline import Timeline, highest, lowest
+from shoptrail.operators.timeline import Timeline, highest, lowest, nearest
 from shoptrail.plans.orders import PAY_DEADLINE, earliest_times, pay_status
 from shoptrail.storage import materialize
 
@@ -34,11 +34,7 @@ def payments(order_events: DataFrame) -> DataFrame:
 
 def matched_pairs(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """Every matching pair of a payment and a receipt; batch, or two watermarked streams."""
-
-    def side(rows: DataFrame, names: dict[str, str]) -> DataFrame:
-        return rows.where(has_text("tx_id")).select("tx_id", *(F.col(old).alias(new) for new, old in names.items()))
-
-    pays, received = side(order_events, _PAY_SIDE), side(receipts, _RECEIPT_SIDE)
+    pays, received = _side(payments(order_events), _PAY_SIDE), _side(receipts.where(has_text("tx_id")), _RECEIPT_SIDE)
     pairs = interval_join(pays, received, "tx_id", "pay_ts", "receipt_ts", -tolerance, tolerance)
     return pairs.select("pay_seq", "receipt_seq", *_DETAILS)
 
@@ -56,15 +52,15 @@ def ledger_pairs(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFr
 
 def reconcile(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """A ``ledger`` as ``matched`` pairs, ``unmatched_pay`` rows and ``unmatched_receipt`` rows."""
-    is_receipt = F.col("is_receipt")
-    singles = _unmatched(entries, tolerance).select(
-        F.when(is_receipt, "unmatched_receipt").otherwise("unmatched_pay").alias("status"),
-        "tx_id",
-        *(F.when(~is_receipt, F.col(old)).alias(new) for new, old in _PAY_SIDE.items()),
-        *(F.when(is_receipt, F.col(old)).alias(new) for new, old in _RECEIPT_SIDE.items()),
-    )
-    outcomes = ledger_pairs(entries, tolerance).withColumn("status", F.lit("matched")).unionByName(singles)
-    return outcomes.select("pay_seq", "receipt_seq", "status", *_DETAILS)
+    is_receipt, can_match = F.col("is_receipt"), has_text("tx_id") & known("ts")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return _side(rows.where(~is_receipt), _PAY_SIDE), _side(rows.where(is_receipt), _RECEIPT_SIDE)
+
+    pays, received = sides(entries.where(can_match))
+    joined = interval_join(pays, received, "tx_id", "pay_ts", "receipt_ts", -tolerance, tolerance, keep_unmatched=True)
+    hopeless = DataFrame.unionByName(*sides(entries.where(~can_match)), allowMissingColumns=True)
+    return _with_status(joined.unionByName(hopeless))
 
 
 def unmatched_pays(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
@@ -117,15 +113,40 @@ def tolerance_tradeoff(
 
 def reconcile_one_to_one(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """Let each payment in turn use up the first free matching receipt, so that doubles are left over."""
-    pairs = pair_in_order(payments(order_events).where(known("ts")), receipts.where(known("ts")), "tx_id", tolerance)
-    status = F.when(~known("offer"), "unmatched_pay").when(~known("claim"), "unmatched_receipt").otherwise("matched")
-    return pairs.select(
-        F.col("claim.seq").alias("pay_seq"),
-        F.col("offer.seq").alias("receipt_seq"),
-        status.alias("status"),
+    return settle_in_turn(ledger(order_events, receipts), tolerance).drop("order_id", "pay_channel")
+
+
+def settle_in_turn(entries: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
+    """As ``reconcile``, but every entry that has a time appears exactly once."""
+    timed = entries.where(known("ts")).select("tx_id", "seq", "ts", "order_id", "pay_channel", "is_receipt")
+    pairs = pair_in_order(timed.where(~F.col("is_receipt")), timed.where("is_receipt"), "tx_id", tolerance)
+    sides = {"claim": _PAY_SIDE, "offer": _RECEIPT_SIDE}
+    columns = (F.col(side)[old].alias(new) for side, names in sides.items() for new, old in names.items())
+    return _with_status(pairs.select("tx_id", *columns))
+
+
+def refund_reconciliation(order_events: DataFrame, receipts: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
+    """Each refund with the last pay of its transaction up to then, and whether a receipt matched that pay.
+
+    A pay's first refund is ``matched`` and any other a ``repeated_refund``. One without a pay is an
+    ``unmatched_refund``.
+    """
+    can_match = has_text("tx_id") & known("ts")
+    pays = _with_gap(ledger(order_events.where(is_pay()), receipts).where(can_match)).where(~F.col("is_receipt"))
+    received = F.coalesce(F.col("gap") <= micros(tolerance), F.lit(False)).alias("received")
+    pays = materialize(pays.select("tx_id", "ts", "seq", F.struct("seq", "order_id", "ts", received).alias("own")))
+    refunds = order_events.where(F.col("event_type") == "refund").select("tx_id", "ts", "seq", "order_id")
+    steps = refunds.where(can_match).unionByName(pays, allowMissingColumns=True).withColumn("refunds", ~known("own"))
+    line = Timeline.of(steps, ["tx_id"], ["ts", "refunds", "seq"])
+    traced = line.preceding(pay=nearest(F.col("own")), follows_refund=nearest(F.col("refunds"))).rows.where("refunds")
+    status = F.when(~known("pay"), "unmatched_refund").when(F.col("follows_refund"), "repeated_refund")
+    return traced.unionByName(refunds.where(~can_match), allowMissingColumns=True).select(
+        F.col("seq").alias("refund_seq"),
+        "order_id",
         "tx_id",
-        F.col("claim.ts").alias("pay_ts"),
-        F.col("offer.ts").alias("receipt_ts"),
+        F.col("ts").alias("refund_ts"),
+        status.otherwise("matched").alias("status"),
+        *(F.col("pay")[name].alias(f"pay_{name}") for name in ("seq", "order_id", "ts", "received")),
     )
 
 
@@ -181,6 +202,15 @@ def duplicate_payments(order_events: DataFrame) -> DataFrame:
     )
 
 
+def _side(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    return rows.select("tx_id", *(F.col(old).alias(new) for new, old in names.items()))
+
+
+def _with_status(outcomes: DataFrame) -> DataFrame:
+    status = F.when(~known("receipt_seq"), "unmatched_pay").when(~known("pay_seq"), "unmatched_receipt")
+    return outcomes.select("pay_seq", "receipt_seq", status.otherwise("matched").alias("status"), *_DETAILS)
+
+
 def _with_gap(entries: DataFrame) -> DataFrame:
     """Add ``gap``: the microseconds to the nearest entry of the other kind with the same ``tx_id``, if any."""
     is_receipt = F.col("is_receipt")
