@@ -33,5 +33,5 @@ def as_messages(encoded: DataFrame) -> DataFrame:
 
 def send(messages: DataFrame, topic: KafkaTopic) -> None:
     """Publish from all executors at once. A retried task may send its messages again."""
-    options = {"kafka.bootstrap.servers": topic.servers, "topic": topic.topic}
+    options = topic.connection | {"topic": topic.topic}
     messages.select("key", F.col("payload").alias("value")).write.save(format="kafka", **options)

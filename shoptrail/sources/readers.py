@@ -4,11 +4,12 @@ A source yields either raw lines, as ``seq`` and ``line``, or rows that are type
 unique and sorts in order of arrival; the rules use it to order events that share a timestamp.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.combine import with_long_columns
+from shoptrail.operators.skew import lookup
 from shoptrail.sinks.tables import Table
 from shoptrail.storage import Location
 
 # Room left in a message's ``seq`` for the number of its topic partition.
 MOST_TOPIC_PARTITIONS = 2**16
 
-# Compressed lines: how few of them repay a task of their own, and how few Spark gives one by default.
-BYTES_WORTH_A_TASK = 128 * 2**10
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Room left in a line's ``seq`` for its position in a file.
+POSITIONS_PER_FILE = 10**12
 
 
 class Source(Protocol):
@@ -40,28 +41,31 @@ class Source(Protocol):
 class TextFiles:
     """Headerless log files, plain or compressed. A followed folder must receive files whole.
 
-    ``seq`` is text made of the file's path and a position in it, so files arrive in name order.
+    Files arrive in the order of their paths. ``seq`` is a file's number, from 0, followed by twelve digits that rise
+    with the line. A stream cannot number files that are still to come, so its ``seq`` is text that names the file.
     """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        lines = self._located(spark.read.text(self.path, recursiveFileLookup=True))
-        return self._sequenced(lines.withColumn("row", F.monotonically_increasing_id() % 2**33))
+        path = F.col("_metadata.file_path")
+        # Listing as binary files reads no content, and gives one row for each file.
+        listed = spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        in_order = listed.select(path).repartition(1).sortWithinPartitions("file_path")
+        files = in_order.select(F.xxhash64("file_path").alias("file"), F.monotonically_increasing_id().alias("number"))
+        text = spark.read.text(self.path, recursiveFileLookup=True)
+        # A split has more bytes than lines, so its first byte plus a line's number stays below the next split's.
+        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
+        lines = text.select(F.xxhash64(path).alias("file"), position.alias("position"), F.col("value").alias("line"))
+        seq = F.col("number") * POSITIONS_PER_FILE + F.col("position")
+        return lookup(lines, files, "file", len(listed.inputFiles())).select(seq.alias("seq"), "line")
 
     def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
         reader = spark.readStream.options(**_file_limit(limit))
-        lines = self._located(reader.text(_watchable(spark, self.path), recursiveFileLookup=True))
-        return self._sequenced(_number_rows_in_task(lines))
-
-    @staticmethod
-    def _located(text: DataFrame) -> DataFrame:
-        return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-
-    @staticmethod
-    def _sequenced(lines: DataFrame) -> DataFrame:
-        position = (F.lpad(F.hex(name), 11, "0") for name in ("file_block_start", "row"))
-        return lines.select(F.concat_ws(" ", "file_path", *position).alias("seq"), F.col("value").alias("line"))
+        text = reader.text(_watchable(spark, self.path), recursiveFileLookup=True)
+        lines = _number_rows_in_task(text.select("value", "_metadata.file_path", "_metadata.file_block_start"))
+        seq = F.format_string("%s %012d", "file_path", F.col("file_block_start") + F.col("row"))
+        return lines.select(seq.alias("seq"), F.col("value").alias("line"))
 
 
 @dataclass(frozen=True)
@@ -77,22 +81,14 @@ class ParquetFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         table = Table(spark, self.path)
         rows = table.read() if table.exists() else spark.read.schema(self._schema(spark)).parquet(self.path)
-        return self._prepared(rows)
+        return rows.withColumnRenamed("payload", "line")
 
     def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
         table = Table(spark, self.path)
         if table.exists():
-            return self._prepared(table.follow(**_file_limit(limit)))
+            return table.follow(**_file_limit(limit)).withColumnRenamed("payload", "line")
         reader = spark.readStream.schema(self._schema(spark)).options(**_file_limit(limit))
-        return self._prepared(reader.parquet(_watchable(spark, self.path)))
-
-    def _prepared(self, rows: DataFrame) -> DataFrame:
-        """Deal out the lines of a file that is too small to be split among the cores, but slow to decode on one."""
-        spark, rows = rows.sparkSession, rows.withColumnRenamed("payload", "line")
-        if "line" not in rows.columns or not (file := Location(spark, self.path)).is_file():
-            return rows
-        tasks = min(file.size() // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 2 * math.ceil(file.size() / SMALLEST_SPLIT_BYTES) else rows
+        return reader.parquet(_watchable(spark, self.path)).withColumnRenamed("payload", "line")
 
     def _schema(self, spark: SparkSession) -> StructType:
         return self.schema or spark.read.parquet(self.path).schema
@@ -102,12 +98,19 @@ class ParquetFiles:
 class KafkaTopic:
     """A topic of text messages. Needs Spark's Kafka connector on the class path.
 
-    A stream with no offsets in its checkpoint begins at ``starting``.
+    A stream with no offsets in its checkpoint begins at ``starting``. ``client`` holds properties of the
+    Kafka client under their own names, such as ``group.id`` or ``security.protocol``.
     """
 
     servers: str
     topic: str
     starting: str = "latest"
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def connection(self) -> dict[str, str]:
+        """The options that Spark hands on to the client."""
+        return {f"kafka.{name}": value for name, value in {"bootstrap.servers": self.servers, **self.client}.items()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._lines(spark.read.load(format="kafka", **self._options()))
@@ -118,7 +121,7 @@ class KafkaTopic:
         return self._lines(messages)
 
     def _options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        return self.connection | {"subscribe": self.topic}
 
     @staticmethod
     def _lines(messages: DataFrame) -> DataFrame:
@@ -147,10 +150,17 @@ class SocketLines:
 
 
 def source_from_text(address: str) -> Source:
-    """Understand ``kafka://servers/topic``, ``socket://host:port``, ``parquet:path`` or a path of log files."""
+    """Understand ``kafka://servers/topic``, ``socket://host:port``, ``parquet:path`` or a path of log files.
+
+    A topic may be followed by ``?starting=earliest&group.id=shop`` and other client properties. ``client=PATH``
+    reads more of them from a JSON file, which keeps passwords off the command line.
+    """
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/"))
+        options = dict(parse_qsl(parts.query))
+        if "client" in options:
+            options = json.loads(Path(options.pop("client")).read_text(encoding="utf-8")) | options
+        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), options.pop("starting", KafkaTopic.starting), options)
     if parts.scheme == "socket":
         return SocketLines(parts.hostname, parts.port)
     if parts.scheme == "parquet":

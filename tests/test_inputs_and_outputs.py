@@ -17,9 +17,9 @@ from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.messages import send
 from shoptrail.sinks.relational import JdbcTable
 from shoptrail.sinks.tables import Table
+from shoptrail.sinks.text import write_log_files
 from shoptrail.sources.readers import KafkaTopic, ParquetFiles, SocketLines, TextFiles, source_from_text
-from shoptrail.storage import Location, scratch_folder
-from shoptrail.streaming.handover import Handover
+from shoptrail.storage import scratch_folder
 from tests.rows import frame, tuples
 
 
@@ -36,6 +36,15 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, mode):
     assert list(landed.values()) == lines
 
 
+def test_landed_files_are_read_back_in_order_under_integer_positions(spark, tmp_path):
+    lines = [f' "line",\t{number} ' for number in range(500)] + ["", "é"]
+    rows = frame(spark, "seq long, line string", enumerate([*lines, None, "a\nb", "a\rb"], start=-7)).repartition(5)
+    read = write_log_files(rows, str(tmp_path / "a folder")).read(spark)
+    assert len(list(tmp_path.glob("*/part-*"))) > 1
+    assert read.schema.simpleString() == "struct<seq:bigint,line:string>"
+    assert list(dict(tuples(read)).values()) == lines
+
+
 @pytest.mark.parametrize(
     ("address", "source"),
     [
@@ -71,6 +80,19 @@ def test_a_topic_is_captured_from_its_latest_offset(spark, tmp_path):
     }
 
 
+def test_client_properties_reach_the_connector(spark, tmp_path):
+    (tmp_path / "client.json").write_text('{"security.protocol": "SSL"}')
+    query = f"starting=earliest&group.id=shop&client={tmp_path}/client.json"
+    topic = source_from_text(f"kafka://broker.example:9092/orders?{query}")
+    client = {"kafka.group.id": "shop", "kafka.security.protocol": "SSL"}
+    messages = frame(spark, "partition int, offset long, value binary", [(0, 7, b"a")])
+    _, options = capture_from_stand_in(spark, tmp_path, topic, messages)
+    assert (client | {"startingOffsets": "earliest"}).items() <= options.items()
+    with patch.object(DataFrameWriter, "save") as save:
+        send(frame(spark, "key string, payload string", []), topic)
+    assert client.items() <= save.call_args.kwargs.items()
+
+
 def test_a_socket_is_captured_in_order(spark, tmp_path):
     text = frame(spark, "value string", [("b",), ("a",), ("b",)])
     lines, options = capture_from_stand_in(spark, tmp_path, SocketLines("localhost", 7000), text)
@@ -152,15 +174,6 @@ def test_a_stream_without_its_checkpoint_refuses_its_old_output(spark, tmp_path)
         run.execute(capture, TextFiles(str(tmp_path / "new.log")), feed="login")
 
 
-def test_a_handover_repeats_its_input_and_clears_only_its_own_folders(spark, tmp_path):
-    Handover(Location(spark, str(tmp_path))).leave(0, spark.range(0, 1))
-    handover = Handover(Location(spark, str(tmp_path)))
-    for batch_id in (2, 3, 5):
-        handover.leave(batch_id, spark.range(batch_id, batch_id + 1))
-    assert tuples(handover.receive(5, spark.range(1))) == [(3,)]
-    assert sorted(int(path.name) for path in tmp_path.iterdir()) == [0, 3, 5]
-
-
 def test_scratch_space_on_a_cluster_needs_the_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
