@@ -55,14 +55,16 @@ def utc_text(ts: Column | str) -> Column:
     return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
 
 
-def as_event_time(events: DataFrame, moment: Column, name: str) -> Column:
-    """Name a time derived from ``events.ts`` and let it inherit that column's watermark, if any.
+def tumbling_end(size: timedelta, ts: str = "ts") -> Column:
+    """``window_end`` of the back-to-back window that holds ``ts``."""
+    return period_end(period_index(ts, size), size).alias("window_end")
 
-    A stream grouped by the result closes each group when the watermark reaches ``moment``.
-    """
-    return moment.alias(name, metadata=events.schema["ts"].metadata)
 
+def tumbling_window(size: timedelta) -> Column:
+    """That window as the struct ``window``. A stream grouped by it closes each group when the watermark passes."""
+    return F.window("ts", interval_text(size))
 
-def tumbling_end(events: DataFrame, size: timedelta) -> Column:
-    """``window_end`` of the back-to-back window that holds each event, in a batch or a stream."""
-    return as_event_time(events, period_end(period_index("ts", size), size), "window_end")
+
+def named_by_end(windows: DataFrame) -> DataFrame:
+    """Put ``window_end`` first, in place of the struct ``window``."""
+    return windows.select(F.col("window.end").alias("window_end"), *windows.drop("window").columns)

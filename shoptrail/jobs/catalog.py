@@ -2,11 +2,11 @@
 
 import inspect
 
-from shoptrail.jobs import feeds, logins, marketing, orders, scoring, traffic, trending, upkeep
+from shoptrail.jobs import feeds, logins, marketing, orders, scoring, site, traffic, trending, upkeep
 
 JOBS = {
     name: job
-    for module in (feeds, traffic, trending, marketing, logins, orders, upkeep, scoring)
+    for module in (feeds, traffic, site, trending, marketing, logins, orders, upkeep, scoring)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -4,15 +4,18 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shoptrail.functions.events import known
 from shoptrail.functions.timestamps import SECOND
 from shoptrail.jobs.run import Output, Run
 from shoptrail.plans import logins
 from shoptrail.plans.logins import BURST_SIZE, FAIL_WINDOW
+from shoptrail.sinks.tables import no_rows
 from shoptrail.sources.formats import LOGIN
 from shoptrail.sources.readers import Source
-from shoptrail.streaming.handover import Handover
 from shoptrail.streaming.settling import Reach
+from shoptrail.streaming.streaks import failures_across_stretches, loose_ends
 
 LOGIN_DISORDER = 3 * SECOND
 
@@ -54,21 +57,24 @@ def login_fail_pattern(
 def login_fail_consecutive(run: Run, source: Source, *, disorder: timedelta = LOGIN_DISORDER) -> None:
     """Warn about every failure that directly follows another of the same user, however much later.
 
-    A stream remembers one row for each user whose last attempt failed.
+    A stream applies the rule to each stretch of time that has settled, which spreads out a hot user. A second
+    stream joins up the stretches, and remembers one time for each user whose last attempt failed.
     """
     attempts = _attempts(run, source, disorder)
     if not run.is_streaming:
         run.emit(logins.consecutive_failures(attempts), _write)
         return
-    unanswered = Handover(run.state("trailing-failures"))
 
-    def write(settled: DataFrame, out: Output) -> None:
-        recent = settled.select(*attempts.columns)
-        history = unanswered.receive(out.batch_id, recent).unionByName(recent)
-        _write(logins.consecutive_failures(history), out)
-        unanswered.leave(out.batch_id, logins.trailing_failures(history))
+    def findings(settled: DataFrame) -> DataFrame:
+        warnings = logins.consecutive_failures(settled).select(F.struct("*").alias("warning"))
+        return warnings.unionByName(loose_ends(settled).select(F.struct("*").alias("ends")), allowMissingColumns=True)
 
-    run.emit(Reach().hold(attempts), write)
+    stretches = run.table("stretches")
+    stretches.declare(findings(no_rows(run.spark, attempts.schema)).schema)
+    run.emit(Reach().hold(attempts), lambda settled, out: out.store(stretches, findings(settled)))
+    found = stretches.follow()
+    across = failures_across_stretches(found.where(known("ends")).select("ends.*"))
+    run.emit(found.where(known("warning")).select("warning.*").union(across), _write, "warnings", stage=1)
 
 
 def _attempts(run: Run, source: Source, disorder: timedelta) -> DataFrame:

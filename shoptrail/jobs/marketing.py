@@ -10,14 +10,11 @@ from shoptrail.operators.windows import SlidingWindows
 from shoptrail.plans import ads, marketing
 from shoptrail.plans.ads import DAILY_CAP, PROVINCE_WINDOWS
 from shoptrail.plans.marketing import PROMOTION_WINDOWS
-from shoptrail.session import shuffle_width
 from shoptrail.sources.formats import AD_CLICK, MARKETING
 from shoptrail.sources.readers import Source
 from shoptrail.streaming.click_counter import number_on_arrival
 from shoptrail.streaming.event_time import with_watermark
 
-SHARDS_PER_PARTITION = 8
-
 
 def marketing_by_channel(
     run: Run, source: Source, *, windows: SlidingWindows = PROMOTION_WINDOWS, disorder: timedelta = MILLISECOND
@@ -47,12 +44,11 @@ def ad_fraud_filter(
     cap: int = DAILY_CAP,
     windows: SlidingWindows = PROVINCE_WINDOWS,
     disorder: timedelta = MILLISECOND,
-    shards: int | None = None,
 ) -> None:
     """Write the clicks within the daily cap per window and province to ``counts``, and who broke it to ``blacklist``.
 
     A batch passes the earliest clicks. A stream decides at once, so it passes the first to arrive,
-    which it also keeps in ``passed``. Its counters are spread over ``shards``, as fixed by its first run.
+    which it also keeps in ``passed``.
     """
     clicks = run.read(source, AD_CLICK, disorder)
     if not run.is_streaming:
@@ -61,7 +57,6 @@ def ad_fraud_filter(
         run.save("blacklist", ads.cap_warnings(numbered, cap))
         return
 
-    shards = run.pinned("shards", shards or SHARDS_PER_PARTITION * shuffle_width(run.spark))
     passed = run.table("passed")
     passed.declare(clicks.schema)
 
@@ -69,7 +64,7 @@ def ad_fraud_filter(
         out.store(passed, ads.within_cap(numbered, cap))
         out.write("blacklist", ads.cap_warnings(numbered, cap))
 
-    run.emit(number_on_arrival(clicks, cap + 1, shards), write_decisions, "cap")
+    run.emit(number_on_arrival(clicks, cap + 1), write_decisions, "cap")
     # Spark lets no windows follow custom state within one stream, so a second one counts what passed.
     counts = ads.clicks_by_province(with_watermark(run.with_end_signal(passed.follow()), disorder, "passed"), windows)
     run.emit(counts, lambda closed, out: out.write("counts", closed), "counts", stage=1)

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import MILLISECOND, SECOND, shifted
-from shoptrail.jobs.run import Output, Run, Writer
+from shoptrail.jobs.run import Output, Run
 from shoptrail.plans import orders, payments
 from shoptrail.plans.orders import PAY_DEADLINE, PROMPT_PAY_LIMIT
 from shoptrail.plans.payments import TOLERANCE
 from shoptrail.sources.formats import ORDER, RECEIPT
 from shoptrail.sources.readers import Source
-from shoptrail.streaming.deadlines import due_orders, order_updates
-from shoptrail.streaming.handover import Handover
+from shoptrail.streaming.deadlines import due_orders
 from shoptrail.streaming.settling import Reach
 
 RECEIPT_DISORDER = 3 * SECOND
@@ -62,19 +61,23 @@ def track_order_status(
         statuses = out.write("statuses", orders.statuses(due, deadline), key=["order_id"])
         out.write("exceptions", statuses.where(~_is_paid()), key=["order_id", "status"])
 
-    _emit_when_due(run, source, F.least("pay_ts", shifted("create_ts", deadline)), disorder, write)
+    run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=True), write)
 
 
 def order_verdicts(
     run: Run, source: Source, *, deadline: timedelta = PAY_DEADLINE, disorder: timedelta = MILLISECOND
 ) -> None:
-    """Write each order to ``verdicts`` as paid or timed out; a stream does so when the deadline passes."""
+    """Write each order to ``verdicts`` as paid or timed out.
+
+    A stream does so when the deadline passes. A verdict is final, so events that lag by more than ``disorder``
+    are dropped and counted.
+    """
 
     def write(due: DataFrame, out: Output) -> None:
-        out.write("verdicts", orders.verdicts(due, deadline), key=["order_id"])
+        out.write("verdicts", orders.verdicts(due, deadline))
 
     if run.is_streaming:
-        _emit_when_due(run, source, F.coalesce(shifted("create_ts", deadline), "pay_ts"), disorder, write)
+        run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=False), write)
     else:
         run.save("verdicts", orders.deadline_verdicts(run.read(source, ORDER), deadline))
 
@@ -95,8 +98,8 @@ def tx_match(
     when its time has settled. With ``at_once`` they are joined directly and write it as soon as both
     sides have arrived, but then a flood of copies of one transaction falls on a single task.
     """
-    order_events = run.read(order_source, ORDER, disorder)
-    receipts = run.read(receipt_source, RECEIPT, max(disorder, receipt_disorder))
+    order_events = run.read(order_source, ORDER, disorder, reread=True)
+    receipts = run.read(receipt_source, RECEIPT, max(disorder, receipt_disorder), reread=True)
     if at_once or not run.is_streaming:
         run.save("matched", payments.matched_pairs(order_events, receipts, tolerance))
         return
@@ -119,32 +122,60 @@ def tx_reconcile(
 
     Receipts may lag by ``disorder`` or ``receipt_disorder``, whichever is longer.
     """
+    entries = _ledger(run, order_source, receipt_source, disorder, receipt_disorder)
+    rule, reach = partial(payments.reconcile, tolerance=tolerance), Reach(back=tolerance, ahead=tolerance)
+    run.emit_rule(entries, rule, reach, "coalesce(pay_ts, receipt_ts)", _route_by_status)
 
-    def write(outcomes: DataFrame, out: Output) -> None:
-        status = F.col("status")
-        out.route(
-            outcomes,
-            matched=status == "matched",
-            unmatched_pays=status == "unmatched_pay",
-            unmatched_receipts=status == "unmatched_receipt",
-        )
-
-    entries = payments.ledger(
-        run.read(order_source, ORDER, disorder, reread=True).drop("event_type"),
-        run.read(receipt_source, RECEIPT, max(disorder, receipt_disorder), reread=True),
-    )
-    rule = partial(payments.reconcile, tolerance=tolerance)
-    run.emit_rule(entries, rule, Reach(back=tolerance, ahead=tolerance), "coalesce(pay_ts, receipt_ts)", write)
+
+def tx_reconcile_one_to_one(
+    run: Run,
+    order_source: Source,
+    receipt_source: Source,
+    *,
+    tolerance: timedelta = TOLERANCE,
+    disorder: timedelta = MILLISECOND,
+    receipt_disorder: timedelta = RECEIPT_DISORDER,
+) -> None:
+    """As ``tx_reconcile``, but a receipt settles only one payment, so that doubles on either side are left over."""
+    entries = _ledger(run, order_source, receipt_source, disorder, receipt_disorder)
+    if not run.is_streaming:
+        run.emit(payments.settle_in_turn(entries, tolerance), _route_by_status)
+        return
+    reach, matched = run.paced(Reach(back=tolerance, ahead=tolerance)), run.table("matched")
+
+    def write(settled: DataFrame, out: Output) -> None:
+        recent, start, end = reach.release(settled)
+        recent = recent.where(F.col("is_receipt") | ((F.col("ts") >= start) & (F.col("ts") < end)))
+        if matched.is_written():
+            # Receipts near the start may have gone to the payments just before it. If this micro-batch is being
+            # repeated, those are in the last write but one.
+            before = (F.col("pay_ts") < start) & (F.col("receipt_ts") >= shifted(start, -tolerance))
+            taken = matched.last_writes(2).where(before).select("receipt_seq", F.lit(True)).toDF("seq", "is_receipt")
+            recent = recent.join(taken, taken.columns, "left_anti")
+        is_final = F.coalesce("pay_ts", shifted("receipt_ts", tolerance)) < end
+        outcomes = payments.settle_in_turn(recent, tolerance).where(is_final)
+        _route_by_status(outcomes, out)
+        out.store(matched, outcomes.where(F.col("status") == "matched"))
+
+    run.emit(reach.hold(entries), write)
 
 
 def _is_paid() -> Column:
     return F.col("status") == "paid"
 
 
-def _emit_when_due(run: Run, source: Source, due_at: Column, disorder: timedelta, write: Writer) -> None:
-    waiting = Handover(run.state("waiting-orders"))
+def _ledger(run: Run, pays: Source, receipts: Source, disorder: timedelta, receipt_disorder: timedelta) -> DataFrame:
+    return payments.ledger(
+        run.read(pays, ORDER, disorder, reread=True).drop("event_type"),
+        run.read(receipts, RECEIPT, max(disorder, receipt_disorder), reread=True),
+    )
 
-    def release(updates: DataFrame, out: Output) -> None:
-        write(due_orders(updates, due_at, disorder, waiting, out.batch_id), out)
 
-    run.emit(order_updates(run.with_end_signal(run.read(source, ORDER))), release, output_mode="update")
+def _route_by_status(outcomes: DataFrame, out: Output) -> None:
+    status = F.col("status")
+    out.route(
+        outcomes,
+        matched=status == "matched",
+        unmatched_pays=status == "unmatched_pay",
+        unmatched_receipts=status == "unmatched_receipt",
+    )

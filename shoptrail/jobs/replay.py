@@ -1,28 +1,44 @@
 """Run jobs over stored logs, into a new folder of the shared scratch space."""
 
-import inspect
 import math
 from collections.abc import Callable
-from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import MILLISECOND, MINUTE
+from shoptrail.functions.timestamps import DAY, MINUTE, period_index
 from shoptrail.jobs.run import Mode, OnMalformed, Run
-from shoptrail.operators.increments import arrival_borders, increment_number
+from shoptrail.operators.increments import even_borders, increment_number
 from shoptrail.session import shuffle_width
 from shoptrail.sources.formats import EventKind
 from shoptrail.sources.readers import ParquetFiles, Source
 from shoptrail.storage import Location, scratch_folder
 
-# How much stored input one micro-batch of a replay takes for each shuffle partition.
+# A replay takes this many micro-batches, or more if one would exceed so many bytes for each shuffle partition.
+FEWEST_INCREMENTS = 3
 BYTES_PER_PARTITION = 128 * 2**20
 
 # Nobody waits for a replay's results second by second, and coarser steps need less state.
 REPLAY_INTERVAL = 5 * MINUTE
 
+_SAMPLED_BYTES_PER_BORDER = 64 * 2**10
+
+
+def by_event_time() -> Column:
+    """No row is late in this order, however little disorder the job allows, and the watermark keeps up."""
+    return F.unix_micros("ts")
+
+
+def by_arrival() -> Column:
+    """The order in which the rows really came, stragglers and all."""
+    return F.col("seq")
+
+
+def by_day_and_arrival() -> Column:
+    """UTC day by UTC day, each in its order of arrival. No row lags by a whole day."""
+    return period_index("ts", DAY) + F.asinh("seq") / 100
+
 
 def run_once(
     spark: SparkSession,
@@ -38,63 +54,45 @@ def run_once(
 def replay(
     spark: SparkSession,
     job: Callable[..., None],
-    *logs: tuple[ParquetFiles, EventKind],
-    increments: int | None = None,
+    *logs: tuple[ParquetFiles, EventKind | None],
+    order: Callable[[], Column] = by_event_time,
     **parameters: object,
 ) -> Run:
     """Stream stored logs through a job to the end of their input, skipping malformed lines.
 
-    The logs arrive in ``increments``, by default as many as their size calls for, and the job resumes
-    from its checkpoint for each. Unless ``disorder`` is given, the job is allowed just enough to lose
-    no row. Logs that fit one micro-batch are streamed where they lie, and none of their rows can be late.
+    Of each log the rows of the given kind, or all, are cut into increments in the given ``order``. The job runs
+    all the while, and gets the next increment when it has worked off the one before.
     """
-    run_in = partial(Run, spark, scratch_folder(spark), on_malformed=OnMalformed.SKIP, interval=REPLAY_INTERVAL)
-    if increments is None:
-        size = sum(Location(spark, source.path).size() for source, _ in logs)
-        increments = math.ceil(size / (BYTES_PER_PARTITION * shuffle_width(spark)))
-    if increments <= 1:
-        return run_in(Mode.FINISH).execute(job, *(source for source, _ in logs), **parameters)
-
-    staged = [_StagedLog(spark, source, kind, increments) for source, kind in logs]
-    if "disorder" in inspect.signature(job).parameters and "disorder" not in parameters:
-        parameters["disorder"] = _worst_lag(staged) + MILLISECOND
-    for number in range(increments):
-        for log in staged:
-            log.deliver(number)
-        run = run_in(Mode.FINISH if number == increments - 1 else Mode.CATCH_UP)
-        run.execute(job, *(log.inbox for log in staged), **parameters)
+    size = sum(Location(spark, source.path).size() for source, _ in logs)
+    increments = max(FEWEST_INCREMENTS, math.ceil(size / (BYTES_PER_PARTITION * shuffle_width(spark))))
+    placed = [_placed(source.read(spark), kind, order()) for source, kind in logs]
+    share = min(1.0, _SAMPLED_BYTES_PER_BORDER * increments / max(size, 1))
+    samples = (_placed(source.read(spark).sample(share, seed=0), kind, order()) for source, kind in logs)
+    borders = even_borders(reduce(DataFrame.union, (rows.select("place") for rows in samples)), "place", increments)
+
+    staged, inboxes = Location(spark, scratch_folder(spark)), []
+    # A row without a place, such as a malformed line, may go anywhere.
+    anywhere = F.pmod(F.hash("row"), F.lit(increments))
+    number = F.when(F.col("place").isNull(), anywhere).otherwise(increment_number(F.col("place"), borders))
+    for log, rows in enumerate(placed):
+        rows.select("row.*", number.alias("increment")).write.partitionBy("increment").parquet(f"{staged.path}/{log}")
+        inboxes.append(ParquetFiles(f"{staged.path}/{log}/delivered*", rows.schema["row"].dataType))
+
+    def deliver(increment: int) -> None:
+        for log in range(len(logs)):
+            if (waiting := staged / f"{log}/increment={increment}").exists():
+                (staged / f"{log}/delivered{increment}").publish(waiting)
+
+    deliveries = [partial(deliver, increment) for increment in range(increments)]
+    run = Run(spark, scratch_folder(spark), Mode.FINISH, OnMalformed.SKIP, interval=REPLAY_INTERVAL, feed=deliveries)
+    run.execute(job, *inboxes, **parameters)
+    staged.remove()
     return run
 
 
-class _StagedLog:
-    """A copy of a log in increments, which appear in ``inbox`` one at a time."""
-
-    def __init__(self, spark: SparkSession, source: ParquetFiles, kind: EventKind, increments: int):
-        rows = source.read(spark)
-        self._kind = kind
-        self._numbered = rows.withColumn("increment", increment_number(rows, arrival_borders(rows, increments)))
-        self._folder = Location(spark, scratch_folder(spark))
-        self._numbered.write.partitionBy("increment").parquet(self._folder.path)
-        self.inbox = ParquetFiles(f"{self._folder.path}/delivered*", rows.schema)
-
-    def deliver(self, number: int) -> None:
-        waiting = self._folder / f"increment={number}"
-        if waiting.exists():
-            (self._folder / f"delivered{number}").publish(waiting)
-
-    def time_spans(self) -> list[tuple[int, int, int]]:
-        """Each increment's number with the first and last millisecond of its events."""
-        events = self._kind.own_rows(self._numbered)
-        if "line" in events.columns:
-            events = self._kind.parse(events).where(F.col("reason").isNull())
-        millis = F.unix_millis("ts")
-        spans = events.where(millis.isNotNull()).groupBy("increment").agg(F.min(millis), F.max(millis))
-        return [tuple(span) for span in spans.collect()]
-
-
-def _worst_lag(logs: list[_StagedLog]) -> timedelta:
-    """How far an event can lie behind the latest event of an earlier increment, over all the logs."""
-    worst, latest = 0, -math.inf
-    for _, first, last in sorted(span for log in logs for span in log.time_spans()):
-        worst, latest = max(worst, latest - first), max(latest, last)
-    return worst * MILLISECOND
+def _placed(rows: DataFrame, kind: EventKind | None, place: Column) -> DataFrame:
+    """Each ``row`` of a kind as it is stored, beside its ``place`` in the replay."""
+    events = rows if kind is None else kind.own_rows(rows)
+    if kind is not None and "line" in rows.columns:
+        events = kind.parse(events)
+    return events.select(F.struct(*rows.columns).alias("row"), place.alias("place"))

@@ -1,6 +1,6 @@
 """One execution of a job: how it reads, what it does about malformed lines and where it writes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
 from enum import StrEnum
@@ -48,7 +48,8 @@ class Run:
 
     Streams keep their checkpoints in ``output`` too, so the same folder resumes a job and a new one
     starts it afresh. ``interval`` is the time between micro-batches when following, and
-    ``batch_limit`` the most files or messages in one.
+    ``batch_limit`` the most files or messages in one. Each call in ``feed`` adds to the sources of a run that
+    finishes; they are made one by one, whenever its streams have caught up.
     """
 
     def __init__(
@@ -60,6 +61,7 @@ class Run:
         label: str | None = None,
         interval: timedelta = NO_TIME,
         batch_limit: int | None = None,
+        feed: Sequence[Callable[[], None]] = (),
     ):
         self.spark = spark
         self.output = output
@@ -68,6 +70,7 @@ class Run:
         self.label = label
         self._interval = interval
         self._batch_limit = batch_limit
+        self._feed = feed
         self._folder = Location(spark, output or scratch_folder(spark))
         self._checkpoint = self._folder / "_checkpoint"
         self._streams = Streams(spark, self._checkpoint)
@@ -179,14 +182,21 @@ class Run:
             Output(self).write(name, rows)
 
     def emit(
-        self, rows: DataFrame, write: Writer, name: str = "main", output_mode: str = "append", stage: int = 0
+        self,
+        rows: DataFrame,
+        write: Writer,
+        name: str = "main",
+        output_mode: str = "append",
+        stage: int = 0,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Hand ``rows`` to ``write``: all at once in a batch, or else each micro-batch that has any.
 
         ``name`` identifies a stream's checkpoint. One that reads another's output takes a later ``stage``.
+        ``condense`` is a batch step that reads all rows and is applied before they are cached.
         """
         if not rows.isStreaming:
-            write(rows, Output(self))
+            write(condense(rows), Output(self))
             return
 
         width, empty = shuffle_width(self.spark), no_rows(self.spark, rows.schema)
@@ -194,7 +204,7 @@ class Run:
         def deliver(batch: DataFrame, batch_id: int) -> None:
             # The union moves the rows into the job's session, as the stream's own has no adaptive execution.
             # Coalescing sheds the sort order of a stateful operator, which Spark's cache can trip over.
-            ready = empty.union(batch.coalesce(width)).persist()
+            ready = cache(condense(empty.union(batch.coalesce(width))))
             try:
                 # Counting runs the stateful operators exactly once, even if every write is skipped as done.
                 if ready.count():
@@ -203,7 +213,7 @@ class Run:
             finally:
                 ready.unpersist()
 
-        self._silent[name] = (write, empty)
+        self._silent[name] = (write, condense(empty))
         self._streams.add(name, rows, deliver, output_mode, stage)
 
     def emit_rule(
@@ -213,24 +223,28 @@ class Run:
         if not events.isStreaming:
             self.emit(rule(events), write)
             return
-        # Results cannot come out more often than micro-batches run, so shorter periods would only cost state.
-        paced = replace(reach, shortest_period=self.pinned("period", max(self._interval // SECOND, 1)) * SECOND)
+        paced = self.paced(reach)
         self.emit(paced.hold(events), lambda settled, out: write(paced.apply(settled, rule, result_time), out))
 
+    def paced(self, reach: Reach) -> Reach:
+        """Results cannot come out more often than micro-batches run, so shorter periods would only cost state."""
+        return replace(reach, shortest_period=self.pinned("period", max(self._interval // SECOND, 1)) * SECOND)
+
     def _decode(self, lines: DataFrame, line_format: LineFormat, reread: bool, is_delivery: bool) -> DataFrame:
         parsed = line_format.parse(lines)
         if self.on_malformed == OnMalformed.QUARANTINE:
             if not self.is_streaming:
                 parsed = self.keep(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-            self.save(f"quarantine_{line_format.name}", line_format.rejected(parsed), ["seq"] if is_delivery else [])
+            key = ["seq", "raw"] if is_delivery else []
+            self.save(f"quarantine_{line_format.name}", line_format.rejected(parsed), key)
             return line_format.accepted(parsed)
         strict = self.on_malformed == OnMalformed.STOP
         events = line_format.accepted_or_fail(parsed) if strict else line_format.accepted(parsed)
         return self.keep(events) if reread and not self.is_streaming else events
 
     def _check_output_is_usable(self) -> None:
-        """Refuse the two cases in which a stream would lose rows without notice."""
-        if self.mode != Mode.FINISH and self._end.is_reached():
+        """Refuse the cases in which a stream would lose rows without notice. A broken-off finish may be repeated."""
+        if self.state("finished").exists() or (self.mode != Mode.FINISH and self._end.is_reached()):
             raise ValueError(f"the stream in {self.output} has finished and would drop all further input as late")
         if not self._checkpoint.exists():
             for name in self._folder.names():
@@ -240,16 +254,38 @@ class Run:
     def _run_streams(self) -> None:
         if self.mode == Mode.FOLLOW:
             self._streams.follow(self._interval)
-        # The end may share a micro-batch with the last input, but must not overtake input held back by a limit.
-        elif self.mode == Mode.CATCH_UP or self._batch_limit:
-            self._streams.catch_up()
-        if self.mode == Mode.FINISH:
-            self._end.announce()
+        elif self.mode == Mode.CATCH_UP:
             self._streams.catch_up()
+        else:
+            self._finish()
         # The tables of a stream that had nothing to write should exist all the same.
         for write, empty in self._silent.values():
             write(empty, Output(self, columns_only=True))
 
+    def _finish(self) -> None:
+        is_repeated = self._end.is_reached()
+        if self._feed:
+            self._streams.keep_up(self._deliveries())
+        else:
+            # The end may share a micro-batch with the last input, but must not overtake input held back by a limit.
+            if self._batch_limit:
+                self._streams.catch_up()
+            self._end.announce()
+            self._streams.catch_up()
+        self.state("finished").write_text("")
+        if is_repeated and self.late_rows:
+            raise ValueError(f"the stream in {self.output} is complete, but dropped input that came after its end")
+
+    def _deliveries(self) -> Iterator[None]:
+        for deliver in self._feed[:-1]:
+            yield deliver()
+        self._feed[-1]()
+        # The end can get one micro-batch ahead of a delivery made before it. Spark judges lateness by the
+        # watermark of the micro-batch before, so that loses nothing, except in a stream that waits for another.
+        if self._streams.are_chained:
+            yield
+        yield self._end.announce()
+
 
 class Output:
     """Where a job puts the results of a whole batch, or of the micro-batch ``batch_id``."""

@@ -1,5 +1,6 @@
 """Jobs that count page views and visitors."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -7,15 +8,19 @@ from pyspark.sql import functions as F
 from shoptrail.functions.hashing import BITMAP_BITS
 from shoptrail.functions.timestamps import HOUR, MILLISECOND
 from shoptrail.jobs.run import Run
-from shoptrail.models.holdout import before_day
 from shoptrail.operators import bloom
 from shoptrail.plans import estimates, traffic
 from shoptrail.sources.formats import BEHAVIOR
 from shoptrail.sources.readers import Source
 
+log = logging.getLogger(__name__)
+
 # Without a stated capacity, the record of seen visitors leaves room for this much growth.
 GROWTH_ALLOWANCE = 4
 SMALLEST_CAPACITY = 10_000
+OPEN_DAYS = 2
+
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def page_views(
@@ -62,29 +67,36 @@ def visitor_rollup(run: Run, summaries: Source) -> None:
     run.save("rollup", estimates.roll_up_summaries(run.load(summaries)))
 
 
-def new_visitors(run: Run, source: Source, *, capacity: int | None = None) -> None:
-    """Upsert each day's visitors and first-time visitors into ``new_visitors``. Give it whole days only.
+def new_visitors(run: Run, source: Source, *, capacity: int | None = None, open_days: int = OPEN_DAYS) -> None:
+    """Upsert each day's visitors and first-time visitors into ``new_visitors``.
 
-    The table ``seen`` is a Bloom filter of everyone so far. A later run goes on from it and passes
-    over the days that it covers. ``capacity``, the most visitors it should ever hold, is fixed by the first run.
+    A later run goes on from the table ``seen``. That lists the visitors of the latest ``open_days``, which
+    stragglers can therefore still join, and holds all earlier ones in a Bloom filter. Visitors who turn up for
+    such a sealed day cannot be counted in it. They are reported in ``late_visitors``, and are never taken for new
+    afterwards. ``capacity``, the most visitors that the filter should ever hold, is fixed by the first run.
     """
     run.require(streaming=False)
-    events = run.read(source, BEHAVIOR, reread=True)
-    record = run.table("seen")
+    if open_days < 1:
+        raise ValueError("at least the latest day must stay open")
+    events, record, day = run.read(source, BEHAVIOR, reread=True), run.table("seen"), F.col("epoch_day")
     saved = record.read().first() if record.exists() else None
     if saved:
-        words = saved.words
-        signatures = run.keep(estimates.daily_signatures(events.where(~before_day(saved.epoch_day + 1)), words))
-        seen = record.read().select(*signatures.columns)
+        words, sealed_until = saved.words, saved.sealed_until
     else:
         capacity = capacity or max(GROWTH_ALLOWANCE * estimates.estimated_visitors(events), SMALLEST_CAPACITY)
-        words = bloom.words_for(capacity)
-        signatures = run.keep(estimates.daily_signatures(events, words))
-        seen = signatures.limit(0)
-    last_day = signatures.agg(F.max("epoch_day")).first()[0]
-
-    # The counts go first: if the run stops between the two writes, the next one repeats both.
-    run.save("new_visitors", estimates.new_visitors(signatures, seen), key=["day"])
-    if last_day is not None:
-        covers = {"epoch_day": F.lit(last_day).cast("long"), "words": F.lit(words).cast("long")}
-        record.replace(bloom.merge(signatures.unionByName(seen)).withColumns(covers))
+        words, sealed_until = bloom.words_for(capacity), _BEFORE_ALL_DAYS
+    delivered = run.keep(estimates.visitor_days(events).select("*", *bloom.signature("visitor", words)))
+    everyone = run.keep(delivered.union(record.read().select(*delivered.columns)).distinct()) if saved else delivered
+
+    # The counts go first: if the run stops between the writes, the next one repeats them all.
+    counts = estimates.new_visitors(everyone.where(day > sealed_until), everyone.where(day <= sealed_until))
+    run.save("new_visitors", counts, key=["day"])
+    late = delivered.where(day <= sealed_until).groupBy(F.date_from_unix_date(day.cast("int"))).count()
+    if saved and not late.isEmpty():
+        log.warning("some visitors came for days that are sealed; see the table late_visitors")
+        run.save("late_visitors", late.toDF("day", "visitors"), key=["day"])
+    if (last_day := everyone.agg(F.max(day)).first()[0]) is not None:
+        seal = F.lit(max(sealed_until, last_day - open_days)).cast("long")
+        sealed = bloom.merge(everyone.where(day <= seal)).withColumn("epoch_day", seal)
+        kept = everyone.where(day > seal).unionByName(sealed, allowMissingColumns=True)
+        record.replace(kept.withColumns({"sealed_until": seal, "words": F.lit(words).cast("long")}))

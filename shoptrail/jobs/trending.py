@@ -98,10 +98,10 @@ def _emit_rankings(run: Run, events: DataFrame, key: str, top: int, windows: Sli
     columns = ["window_end", "rnk", key, "cnt"]
     if run.is_streaming:
         # All counts of a window leave the stream in the same micro-batch, where they can be ranked like a batch.
-        def rank(closed: DataFrame, out: Output) -> None:
-            write(top_n(closed, ["window_end"], "cnt", key, top).select(*columns), out)
+        def rank(closed: DataFrame) -> DataFrame:
+            return top_n(closed, ["window_end"], "cnt", key, top).select(*columns)
 
-        run.emit(windows.count(events, [key]), rank)
+        run.emit(windows.count(events, [key]), write, condense=rank)
     else:
         runs = windows.runs(events, [key], {"cnt": F.lit(True)})
         run.emit(windows.top(runs, [], "cnt", key, top).select(*columns), write)

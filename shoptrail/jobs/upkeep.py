@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import HOUR, shifted, utc_day
 from shoptrail.jobs.run import Run
-from shoptrail.operators.increments import arrival_borders, cut_at
+from shoptrail.operators.increments import cut_at, even_borders
 from shoptrail.plans import orders, traffic
 from shoptrail.plans.history import continue_sequence, daily_sizes, merge_report, missing_events
 from shoptrail.plans.orders import PAY_DEADLINE
@@ -25,13 +25,13 @@ def merge_behavior(run: Run, landed: Source, *, history: Source | None = None) -
     run.require(streaming=False)
     events = run.read(landed, BEHAVIOR, reread=True, is_delivery=True).withColumn("day", utc_day("ts"))
     table = run.table("history", partition_by=["day"])
-    table.declare(events.withColumn("seq", F.lit(0).cast("long")).schema)
+    table.declare(events.schema)
     if history is not None and not table.is_written():
         table.replace(run.read(history, BEHAVIOR).withColumn("day", utc_day("ts")))
 
     stored = table.read()
     sizes = run.keep(daily_sizes(stored))
-    added = run.keep(missing_events(events, stored.where(_on_days_of(events))))
+    added = run.keep(missing_events(events, stored.where(_among(F.unix_date("day"), events))))
     if not added.isEmpty():
         added = table.add(continue_sequence(added, sizes.agg(F.max("last_seq")).first()[0] or 0))
     run.save("merge_report", merge_report(sizes, added))
@@ -66,8 +66,8 @@ def upsert_hourly_traffic(run: Run, source: Source, *, name: str, increments: in
     events = run.read(source, BEHAVIOR, reread=increments > 1, is_delivery=True)
     plan = run.state(f"borders-{name}")
     if not plan.exists():
-        plan.write_text(json.dumps(arrival_borders(events, increments)))
-    for number, increment in enumerate(cut_at(events, json.loads(plan.read_text())), start=1):
+        plan.write_text(json.dumps(even_borders(events, "seq", increments)))
+    for number, increment in enumerate(cut_at(events, "seq", json.loads(plan.read_text())), start=1):
         _apply_traffic(run, increment, f"{name}-{number}")
 
 
@@ -78,13 +78,12 @@ def _apply_traffic(run: Run, increment: DataFrame, tag: str) -> None:
         return
     day = utc_day(shifted("window_end", -HOUR))
     added = activity.add(traffic.hourly_activity(increment).withColumn("day", day), tag)
-    recounted = traffic.hourly_totals(activity.read().where(_on_days_of(added)))
-    hourly.add(recounted.join(added.select("window_end").distinct(), "window_end", "left_semi"), tag)
+    affected = _among(F.unix_date("day"), added) & _among(F.unix_seconds("window_end"), added)
+    hourly.add(traffic.hourly_totals(activity.read().where(affected)), tag)
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter for the days that occur in ``rows``, spelled out so that other partitions are not even opened."""
-    number = F.unix_date("day")
-    days = [day for (day,) in rows.select(number).distinct().collect()]
-    listed = number.isin([day for day in days if day is not None])
-    return listed | number.isNull() if None in days else listed
+def _among(period: Column, rows: DataFrame) -> Column:
+    """A filter for the days or hours that occur in ``rows``, spelled out so that other partitions are not opened."""
+    numbers = [number for (number,) in rows.select(period).distinct().collect()]
+    listed = period.isin([number for number in numbers if number is not None])
+    return listed | period.isNull() if None in numbers else listed

@@ -1,9 +1,10 @@
 """Pre-aggregation for streams, where Spark offers none without keeping state."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,32 +15,47 @@ def with_long_columns(rows: DataFrame, *names: str) -> StructType:
     return StructType([*fields, *(StructField(name, LongType()) for name in names)])
 
 
-def combine_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together in a task.
+def thin_out(rows: DataFrame, keys: Sequence[str], n: int = 1, order: Sequence[str] = ()) -> DataFrame:
+    """Of the rows with equal ``keys`` that lie close together in a task, keep the first ``n`` in the given order.
 
-    Nothing is shuffled and equal rows may remain, but a hot value shrinks to one row per Arrow batch.
+    Nothing is shuffled and more may remain, but a hot key shrinks to ``n`` rows per Arrow batch.
     """
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            groups = pa.table(ordered.select(keys)).flatten()
+            numbered = groups.append_column("_row", [np.arange(len(batch))])
+            members = numbered.group_by(groups.column_names, use_threads=False).aggregate([("_row", "list")])
+            yield ordered.take(pc.list_slice(members["_row_list"].combine_chunks(), 0, n).flatten())
+
+    return rows.mapInArrow(thin, with_long_columns(rows))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that lie close together in a task into one with their number, ``cnt``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+            counted = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "cnt"}).to_batches()
 
-    return rows.mapInArrow(combine, with_long_columns(rows))
+    return rows.mapInArrow(count, with_long_columns(rows, "cnt"))
 
 
 def combine_into_runs(panes: DataFrame, overlap: int) -> DataFrame:
-    """Turn a task's events, given as keys and ``pane``, into its share of the sliding counts.
+    """Turn a task's counts, given as keys, ``pane`` and ``cnt``, into its share of the sliding counts.
 
     Each row gives ``cnt`` for the windows from ``first_window`` to ``last_window``.
     """
-    keys = panes.drop("pane").columns
+    keys = panes.drop("pane", "cnt").columns
     place = [*keys, "pane"]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            counted = pa.table(batch).group_by(place, use_threads=False).aggregate([([], "count_all")])
-            pane, count = counted["pane"].to_numpy(), counted["count_all"].to_numpy()
+            counted = pa.table(batch).group_by(place, use_threads=False).aggregate([("cnt", "sum")])
+            pane, count = counted["pane"].to_numpy(), counted["cnt_sum"].to_numpy()
             for at, change in ((pane, count), (pane + overlap, -count)):
                 parts.append(pa.table({key: counted[key] for key in keys} | {"pane": at, "change": change}))
         if not parts:
@@ -51,4 +67,4 @@ def combine_into_runs(panes: DataFrame, overlap: int) -> DataFrame:
         runs = {"first_window": at, "last_window": np.roll(at, -1) - 1, "cnt": total}
         yield from pa.table({key: changes[key] for key in keys} | runs).filter(total > 0).to_batches()
 
-    return panes.mapInArrow(combine, with_long_columns(panes.drop("pane"), "first_window", "last_window", "cnt"))
+    return panes.mapInArrow(combine, with_long_columns(panes.select(keys), "first_window", "last_window", "cnt"))

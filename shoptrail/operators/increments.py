@@ -1,4 +1,4 @@
-"""Cutting a log into increments in order of arrival. A log that does not record that order is cut by time."""
+"""Cutting a log into increments by a numeric place, such as its order of arrival."""
 
 from itertools import pairwise
 
@@ -6,24 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def arrival_borders(rows: DataFrame, increments: int) -> list[int]:
+def even_borders(rows: DataFrame, place: str, increments: int) -> list[float]:
     """The places at which to cut a log into this many increments of about equal size."""
     if increments <= 1:
         return []
     shares = [number / increments for number in range(1, increments)]
-    return rows.agg(F.percentile_approx(_arrival(rows), shares, 100 * increments)).first()[0] or [0] * len(shares)
+    return rows.agg(F.percentile_approx(place, shares, 100 * increments)).first()[0] or [0] * len(shares)
 
 
-def increment_number(rows: DataFrame, borders: list[int]) -> Column:
-    """The increment that each row belongs to, counted from 0."""
-    return F.size(F.filter(F.lit(borders), lambda border: _arrival(rows) > border))
+def increment_number(place: Column, borders: list[float]) -> Column:
+    """The increment that a place belongs to, counted from 0."""
+    return F.size(F.filter(F.lit(borders), lambda border: place > border))
 
 
-def cut_at(rows: DataFrame, borders: list[int]) -> list[DataFrame]:
-    """The increments as filters that reach the scan. Every row is in exactly one."""
-    reached = [F.lit(True), *(_arrival(rows) > border for border in borders), F.lit(False)]
+def cut_at(rows: DataFrame, place: str, borders: list[float]) -> list[DataFrame]:
+    """The increments as filters that reach the scan. Every row with a place is in exactly one."""
+    reached = [F.lit(True), *(F.col(place) > border for border in borders), F.lit(False)]
     return [rows.where(this & ~following) for this, following in pairwise(reached)]
-
-
-def _arrival(rows: DataFrame) -> Column:
-    return F.col("seq") if "seq" in rows.columns else F.zeroifnull(F.unix_micros("ts"))

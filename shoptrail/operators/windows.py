@@ -18,8 +18,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import NO_TIME, as_event_time, interval_text, period_end, period_index
-from shoptrail.operators.combine import combine_into_runs
+from shoptrail.functions.timestamps import NO_TIME, interval_text, period_end, period_index
+from shoptrail.operators.combine import combine_into_runs, count_copies
 from shoptrail.operators.ranking import top_n
 from shoptrail.session import shuffle_width
 
@@ -151,9 +151,13 @@ class SlidingWindows:
             counted = events.groupBy(window, *keys).agg(F.count("*").alias("cnt"))
             return counted.select(F.col("window.end").alias("window_end"), *keys, "cnt")
         panes = events.where(F.col("ts").isNotNull()).select(*keys, period_index("ts", self.slide).alias("pane"))
+        # A pane's counts meet in one task first, so that it is spread over its windows once and not once per task.
+        gathered = count_copies(panes).repartition(*keys, _floor_to(F.col("pane"), self._block_length))
+        # Spark has no windows of this overlap, so the end takes over the mark that makes ``ts`` the event time.
+        window_end = F.col("window_end").alias("window_end", metadata=events.schema["ts"].metadata)
         return (
-            self.expand(combine_into_runs(panes, self.overlap))
-            .select(as_event_time(events, F.col("window_end"), "window_end"), *keys, "cnt")
+            self.expand(combine_into_runs(gathered, self.overlap))
+            .select(window_end, *keys, "cnt")
             .groupBy("window_end", *keys)
             .agg(F.sum("cnt").alias("cnt"))
         )

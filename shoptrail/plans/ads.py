@@ -90,7 +90,7 @@ def top_ads_by_province(clicks: DataFrame, n: int = 3, cap: int = DAILY_CAP) ->
     """The ``n`` ads with the most passed clicks per hour and province."""
     counts = (
         cap_clicks(clicks.where(known("ad_id", "ts")), cap)
-        .groupBy(tumbling_end(clicks, HOUR), "province", "ad_id")
+        .groupBy(tumbling_end(HOUR), "province", "ad_id")
         .agg(F.count("*").alias("cnt"))
     )
     ranked = top_n(counts, ["window_end", "province"], "cnt", "ad_id", n)

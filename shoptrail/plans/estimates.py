@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import DAY, HOUR, period_index, shifted, tumbling_end, utc_day
+from shoptrail.functions.timestamps import DAY, HOUR, named_by_end, period_index, shifted, tumbling_window, utc_day
 from shoptrail.operators import bloom
 from shoptrail.plans.traffic import visits
 from shoptrail.plans.trending import item_views
@@ -25,17 +25,17 @@ def _visitor_sketch() -> Column:
 
 def approx_visitors(events: DataFrame, size: timedelta = HOUR) -> DataFrame:
     """Exact views ``pv`` and ``uv_estimate`` per window; batch or stream."""
-    seen = visits(events).select(tumbling_end(events, size), "user_id")
+    windows = visits(events).groupBy(tumbling_window(size))
     estimate = F.hll_sketch_estimate(_visitor_sketch())
-    return seen.groupBy("window_end").agg(F.count("*").alias("pv"), estimate.alias("uv_estimate"))
+    return named_by_end(windows.agg(F.count("*").alias("pv"), estimate.alias("uv_estimate")))
 
 
 def visitor_summaries(events: DataFrame) -> DataFrame:
     """Views and a mergeable ``sketch`` of the visitors, per hour and category."""
-    return (
+    return named_by_end(
         visits(events)
         .where(F.col("category_id").isNotNull())
-        .groupBy(tumbling_end(events, HOUR), "category_id")
+        .groupBy(tumbling_window(HOUR), "category_id")
         .agg(F.count("*").alias("pv"), _visitor_sketch().alias("sketch"))
     )
 
@@ -68,17 +68,16 @@ def estimated_visitors(events: DataFrame) -> int:
     return visits(events).agg(F.hll_sketch_estimate(_visitor_sketch())).first()[0]
 
 
-def daily_signatures(events: DataFrame, words: int) -> DataFrame:
-    """One Bloom signature per visitor and ``epoch_day``, without the visitor's id."""
-    visitor_days = visits(events).select(period_index("ts", DAY).alias("epoch_day"), "user_id").distinct()
-    return visitor_days.select("epoch_day", *bloom.signature("user_id", words))
+def visitor_days(events: DataFrame) -> DataFrame:
+    """One row per ``epoch_day`` and ``visitor``, who is known by a one-to-one hash instead of the id."""
+    return visits(events).select(period_index("ts", DAY), F.xxhash64("user_id")).toDF("epoch_day", "visitor").distinct()
 
 
 def new_visitors(signatures: DataFrame, seen: DataFrame) -> DataFrame:
     """Visitors ``uv`` per day, and how many of them are in neither an earlier day nor the filter ``seen``.
 
-    ``seen`` has the columns of ``daily_signatures``, with a day before all of theirs. A returning
-    visitor is never taken for new; a few new ones are taken for returning.
+    ``signatures`` are ``visitor_days`` with their Bloom signatures. ``seen`` has the same columns, and a day before
+    all of theirs. A returning visitor is never taken for new; a few new ones are taken for returning.
     """
     rows = signatures.withColumn("is_visit", F.lit(True)).unionByName(seen.withColumn("is_visit", F.lit(False)))
     return (

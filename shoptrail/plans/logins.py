@@ -33,19 +33,13 @@ def consecutive_failures(logins: DataFrame, within: timedelta | None = None) ->
     repeated = line.rows.where(is_failure() & F.col("previous.failed"))
     if within is not None:
         repeated = repeated.where(micros_between("previous.ts", "ts") < micros(within))
-    return repeated.select(
-        "seq",
-        "user_id",
-        F.col("previous.ts").alias("first_fail_ts"),
-        F.col("ts").alias("last_fail_ts"),
-        F.lit("two failed logins in a row").alias("message"),
-    )
+    return repeated.select(*failure_pair(F.col("previous.ts"), F.col("ts")))
 
 
-def trailing_failures(logins: DataFrame) -> DataFrame:
-    """Each user's last attempt, if it failed: all that the consecutive rule needs to know of the past."""
-    last = F.max_by(F.struct(*logins.columns), F.struct("ts", "seq")).alias("last")
-    return attempts(logins).groupBy("user_id").agg(last).select("last.*").where(is_failure())
+def failure_pair(earlier: Column, later: Column) -> list[Column]:
+    """The columns of a warning about two failures in a row."""
+    message = F.lit("two failed logins in a row").alias("message")
+    return [F.col("seq"), F.col("user_id"), earlier.alias("first_fail_ts"), later.alias("last_fail_ts"), message]
 
 
 def failure_bursts(logins: DataFrame, within: timedelta = FAIL_WINDOW, min_fails: int = BURST_SIZE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_purchase, is_view, known
 from shoptrail.functions.hashing import BITMAP_BITS, bitmap_position
-from shoptrail.functions.timestamps import HOUR, MINUTE, SECOND, tumbling_end
+from shoptrail.functions.timestamps import HOUR, MINUTE, SECOND, named_by_end, tumbling_end, tumbling_window
 from shoptrail.operators.ranking import first_n, top_n
 from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.operators.windows import SlidingWindows
@@ -30,14 +30,13 @@ def visits(events: DataFrame) -> DataFrame:
 
 def page_views(events: DataFrame, size: timedelta = PAGE_VIEW_WINDOW) -> DataFrame:
     """``pv``, the number of views per window; batch or stream."""
-    views = events.where(is_view() & known("ts")).select(tumbling_end(events, size))
-    return views.groupBy("window_end").agg(F.count("*").alias("pv"))
+    return named_by_end(events.where(is_view()).groupBy(tumbling_window(size)).agg(F.count("*").alias("pv")))
 
 
 def unique_visitors(events: DataFrame, size: timedelta = HOUR) -> DataFrame:
     """``uv``, the exact number of visitors per window; batch, or stream in append mode."""
-    seen = visits(events).select(tumbling_end(events, size), "user_id")
-    return seen.groupBy("window_end", "user_id").count().groupBy("window_end").agg(F.count("*").alias("uv"))
+    seen = visits(events).groupBy(tumbling_window(size), "user_id").count()
+    return named_by_end(seen.groupBy("window").agg(F.count("*").alias("uv")))
 
 
 def bitmap_visitors(events: DataFrame, size: timedelta = HOUR, bits: int = BITMAP_BITS) -> DataFrame:
@@ -45,14 +44,14 @@ def bitmap_visitors(events: DataFrame, size: timedelta = HOUR, bits: int = BITMA
 
     Visitors who share a position count once, which bounds a window's state at ``2**bits`` entries.
     """
-    positions = visits(events).select(tumbling_end(events, size), bitmap_position("user_id", bits).alias("position"))
+    positions = visits(events).select(tumbling_window(size), bitmap_position("user_id", bits).alias("position"))
     set_bits = first_copies(positions) if events.isStreaming else positions.distinct()
-    return set_bits.groupBy("window_end").agg(F.count("*").alias("uv"))
+    return named_by_end(set_bits.groupBy("window").agg(F.count("*").alias("uv")))
 
 
 def running_visitors(events: DataFrame, size: timedelta = HOUR, bits: int = BITMAP_BITS) -> DataFrame:
     """Every view with ``uv``, its window's bitmap count up to and including it."""
-    views = visits(events).select("seq", tumbling_end(events, size), "ts", "user_id")
+    views = visits(events).select("seq", tumbling_end(size), "ts", "user_id")
     positions = views.withColumn("position", bitmap_position("user_id", bits))
     # The view that sets a bit is listed a second time, just ahead of itself, and only that copy counts.
     setters = first_n(positions, ["window_end", "position"], 1).select(*views.columns, F.lit(False).alias("reports"))
@@ -70,7 +69,7 @@ def sliding_visitors(events: DataFrame, windows: SlidingWindows = LAST_HOUR) ->
 
 def bitmap_size_audit(events: DataFrame, sizes: Sequence[int] = AUDITED_BITS, size: timedelta = HOUR) -> DataFrame:
     """Per window and bitmap width, how many visitors are ``lost`` because they share a position."""
-    visitors = visits(events).select(tumbling_end(events, size), "user_id").distinct()
+    visitors = visits(events).select(tumbling_end(size), "user_id").distinct()
     widths = (F.struct(F.lit(bits).alias("bits"), F.lit(2**bits).cast("long").alias("slots")) for bits in sizes)
     return (
         visitors.select("window_end", bitmap_position("user_id", max(sizes)).alias("widest"))
@@ -85,7 +84,7 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     """Views and purchases per hour and user: the least that must be kept to correct past hours exactly."""
     return (
         events.where(known("ts") & (is_view() | is_purchase()))
-        .groupBy(tumbling_end(events, HOUR), "user_id")
+        .groupBy(tumbling_end(HOUR), "user_id")
         .agg(F.count_if(is_view()).alias("views"), F.count_if(is_purchase()).alias("purchases"))
     )
 
@@ -120,7 +119,7 @@ def busiest_addresses(hits: DataFrame, n: int = 5, size: timedelta = HOUR) -> Da
 
     A crawler asks for many different ``urls`` and few static files; a gateway carries many signed-in ``users``.
     """
-    addresses = hits.groupBy(tumbling_end(hits, size), "ip").agg(
+    addresses = hits.groupBy(tumbling_end(size), "ip").agg(
         F.count("*").alias("hits"),
         F.count_distinct("url").alias("urls"),
         F.count_distinct(F.nullif(F.col("user_name"), F.lit("-"))).alias("users"),

@@ -49,9 +49,14 @@ def hot_items_by_visitors(events: DataFrame, n: int = TOP_ITEMS, windows: Slidin
     return ranked.select("window_end", "rnk", "item_id", "visitors", "views")
 
 
+def report_line(key: str, unit: str) -> Column:
+    """A ranked row as a line such as ``No1:  item_id=501  views=12``."""
+    return F.format_string(f"No%s:  {key.upper() if key == 'url' else key}=%s  {unit}=%s", "rnk", key, "cnt")
+
+
 def leaderboards(ranked: DataFrame, key: str, unit: str) -> DataFrame:
-    """One text ``report`` per window: its end, then a line such as ``No1:  item_id=501  views=12`` per rank."""
-    entry = F.struct("rnk", F.format_string(f"No%s:  {key}=%s  {unit}=%s", "rnk", key, "cnt").alias("text"))
+    """One text ``report`` per window: its end, then the ``report_line`` of each rank."""
+    entry = F.struct("rnk", report_line(key, unit).alias("text"))
     entries = F.sort_array(F.collect_list(entry))["text"]
     header = F.concat(F.lit("time: "), utc_text("window_end"))
     return ranked.groupBy("window_end").agg(F.concat_ws("\n", header, entries).alias("report"))

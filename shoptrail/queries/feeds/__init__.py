@@ -8,7 +8,7 @@ from shoptrail.functions.timestamps import MILLISECOND
 from shoptrail.jobs import feeds as jobs
 from shoptrail.jobs.logins import LOGIN_DISORDER
 from shoptrail.jobs.orders import RECEIPT_DISORDER
-from shoptrail.jobs.replay import replay, run_once
+from shoptrail.jobs.replay import by_arrival, replay, run_once
 from shoptrail.jobs.run import OnMalformed
 from shoptrail.jobs.upkeep import merge_behavior
 from shoptrail.plans import quality
@@ -67,18 +67,17 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.validate_feeds, *sources).result("quarantine")
 
 
-def live_feed_capture(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def live_feed_capture(spark: SparkSession, folder: str) -> DataFrame:
     """The lines and messages as landed for the jobs, with the stored feeds standing in for live topics."""
-    capture = partial(replay, spark, jobs.capture, increments=increments)
-    lines = capture((FEED_LINES.source(folder), BEHAVIOR))
-    messages = capture((ACTION_MESSAGES.source(folder), ACTION), feed=ACTION.name)
+    capture = partial(replay, spark, jobs.capture, order=by_arrival)
+    lines = capture((FEED_LINES.source(folder), None))
+    messages = capture((ACTION_MESSAGES.source(folder), None), feed=ACTION.name)
     return lines.result("lines").unionByName(messages.result("lines"))
 
 
-def stream_action_dedup(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_action_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each action in the stream of app messages once, without the double sends."""
-    run = replay(spark, jobs.dedup_actions, (ACTION_MESSAGES.source(folder), ACTION), increments=increments)
-    return run.result("actions")
+    return replay(spark, jobs.dedup_actions, (ACTION_MESSAGES.source(folder), ACTION)).result("actions")
 
 
 def publish_behavior_lines(spark: SparkSession, folder: str) -> DataFrame:

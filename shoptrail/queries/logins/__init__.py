@@ -30,21 +30,19 @@ def login_fail_pattern_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.login_fail_pattern, FEED_LINES.source(folder)).result("warnings")
 
 
-def stream_login_fail_bursts(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_login_fail_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of failed logins, from the login history as an out-of-order stream."""
-    run = replay(spark, jobs.login_fail_bursts, (LOGIN_LOG.source(folder), LOGIN), increments=increments)
-    return run.result("warnings").drop("message")
+    return replay(spark, jobs.login_fail_bursts, (LOGIN_LOG.source(folder), LOGIN)).result("warnings").drop("message")
 
 
-def stream_login_fail_pattern(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_login_fail_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent failures less than two seconds apart, from the login history as an out-of-order stream."""
-    run = replay(spark, jobs.login_fail_pattern, (LOGIN_LOG.source(folder), LOGIN), increments=increments)
-    return run.result("warnings").drop("message")
+    return replay(spark, jobs.login_fail_pattern, (LOGIN_LOG.source(folder), LOGIN)).result("warnings").drop("message")
 
 
-def stream_login_fail_consecutive(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_login_fail_consecutive(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent failures however far apart, from the login history as an out-of-order stream."""
-    run = replay(spark, jobs.login_fail_consecutive, (LOGIN_LOG.source(folder), LOGIN), increments=increments)
+    run = replay(spark, jobs.login_fail_consecutive, (LOGIN_LOG.source(folder), LOGIN))
     return run.result("warnings").drop("message")
 
 

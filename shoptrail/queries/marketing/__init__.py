@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions.timestamps import DAY
 from shoptrail.jobs import marketing as jobs
-from shoptrail.jobs.replay import replay, run_once
+from shoptrail.jobs.replay import by_day_and_arrival, replay, run_once
 from shoptrail.models.click_bots import bot_scores
 from shoptrail.plans import ads
 from shoptrail.plans import marketing as plans
@@ -11,16 +12,14 @@ from shoptrail.sources.formats import AD_CLICK, MARKETING
 from shoptrail.sources.shop_logs import AD_CLICK_LOG, BEHAVIOR_LOG, FEED_LINES, MARKETING_LOG
 
 
-def marketing_by_channel_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def marketing_by_channel_job(spark: SparkSession, folder: str) -> DataFrame:
     """Promotion events per channel and behavior over the last hour, every ten seconds, from their stream."""
-    run = replay(spark, jobs.marketing_by_channel, (MARKETING_LOG.source(folder), MARKETING), increments=increments)
-    return run.result("counts")
+    return replay(spark, jobs.marketing_by_channel, (MARKETING_LOG.source(folder), MARKETING)).result("counts")
 
 
-def marketing_total_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def marketing_total_job(spark: SparkSession, folder: str) -> DataFrame:
     """Promotion events of all channels over the last hour, every ten seconds, from their stream."""
-    run = replay(spark, jobs.marketing_total, (MARKETING_LOG.source(folder), MARKETING), increments=increments)
-    return run.result("counts")
+    return replay(spark, jobs.marketing_total, (MARKETING_LOG.source(folder), MARKETING)).result("counts")
 
 
 def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +42,10 @@ def ad_fraud_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.ad_fraud_filter, FEED_LINES.source(folder)).result("counts")
 
 
-def stream_ad_fraud_filter(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_ad_fraud_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per province and window, counting only the first hundred to arrive per user, ad and day."""
-    run = replay(spark, jobs.ad_fraud_filter, (FEED_LINES.source(folder), AD_CLICK), increments=increments)
-    return run.result("counts")
+    clicks = FEED_LINES.source(folder), AD_CLICK
+    return replay(spark, jobs.ad_fraud_filter, clicks, order=by_day_and_arrival, disorder=DAY).result("counts")
 
 
 def ad_click_cap(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,35 +33,44 @@ def tx_match_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.tx_match, lines, lines).result("matched")
 
 
-def tx_reconcile_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def tx_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     """The streams of payment and receipt lines as matched pairs and both kinds of exception."""
     lines = FEED_LINES.source(folder)
-    run = replay(spark, jobs.tx_reconcile, (lines, ORDER), (lines, RECEIPT), increments=increments)
+    run = replay(spark, jobs.tx_reconcile, (lines, ORDER), (lines, RECEIPT))
     return run.result("matched", "unmatched_pays", "unmatched_receipts")
 
 
-def stream_order_timeouts(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     """Each create as paid within 15 seconds or timed out, from the order history as a stream."""
-    run = replay(spark, jobs.order_timeouts, (ORDER_LOG.source(folder), ORDER), increments=increments)
+    return replay(spark, jobs.order_timeouts, (ORDER_LOG.source(folder), ORDER)).result("paid", "timeouts")
+
+
+def stream_order_timeouts_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Pauses in payments, from the order history as a stream: any order's pay completes every pending create."""
+    run = replay(spark, jobs.order_timeouts, (ORDER_LOG.source(folder), ORDER), any_order=True)
     return run.result("paid", "timeouts")
 
 
-def stream_order_status(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """The store of current order statuses, after streaming the order history."""
-    run = replay(spark, jobs.track_order_status, (ORDER_LOG.source(folder), ORDER), increments=increments)
-    return run.result("statuses")
+    return replay(spark, jobs.track_order_status, (ORDER_LOG.source(folder), ORDER)).result("statuses")
 
 
-def stream_order_verdicts(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_order_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each order as paid or timed out, given when its deadline passes in the streamed order history."""
-    run = replay(spark, jobs.order_verdicts, (ORDER_LOG.source(folder), ORDER), increments=increments)
-    return run.result("verdicts")
+    return replay(spark, jobs.order_verdicts, (ORDER_LOG.source(folder), ORDER)).result("verdicts")
 
 
-def stream_tx_match(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_tx_match(spark: SparkSession, folder: str) -> DataFrame:
     """Payments paired with their receipts, from the two histories as streams."""
     logs = (ORDER_LOG.source(folder), ORDER), (RECEIPT_LOG.source(folder), RECEIPT)
-    return replay(spark, jobs.tx_match, *logs, increments=increments).result("matched")
+    return replay(spark, jobs.tx_match, *logs).result("matched")
+
+
+def stream_tx_reconcile_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation in which a receipt settles only one payment, from the two histories as streams."""
+    logs = (ORDER_LOG.source(folder), ORDER), (RECEIPT_LOG.source(folder), RECEIPT)
+    return replay(spark, jobs.tx_reconcile_one_to_one, *logs).result("matched", "unmatched_pays", "unmatched_receipts")
 
 
 def order_status_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,5 +135,10 @@ def tx_reconcile_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     return payments.reconcile_one_to_one(*_histories(spark, folder))
 
 
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund set against the pay of its transaction, to expose those with no pay or after another refund."""
+    return payments.refund_reconciliation(*_histories(spark, folder))
+
+
 def _histories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return ORDER_LOG.read(spark, folder), RECEIPT_LOG.read(spark, folder)

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.timestamps import MILLISECOND
+from shoptrail.jobs import site
 from shoptrail.jobs import traffic as jobs
-from shoptrail.jobs.replay import replay, run_once
+from shoptrail.jobs.replay import by_arrival, replay, run_once
 from shoptrail.jobs.run import Run
 from shoptrail.jobs.upkeep import upsert_hourly_traffic
 from shoptrail.models.forecast import category_views, forecast_page_views
 from shoptrail.models.holdout import last_day
 from shoptrail.plans import estimates
 from shoptrail.plans import traffic as plans
-from shoptrail.sources.formats import ACCESS, BEHAVIOR
+from shoptrail.sinks.text import write_log_files
+from shoptrail.sources.formats import ACCESS, BEHAVIOR, LOGIN, ORDER
 from shoptrail.sources.readers import ParquetFiles
 from shoptrail.sources.shop_logs import ACCESS_LINES, BEHAVIOR_LOG, FEED_LINES
+from shoptrail.storage import scratch_folder
 
 
 def page_views_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,22 +28,20 @@ def unique_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.unique_visitors, FEED_LINES.source(folder)).result("visitors")
 
 
-def bitmap_visitors_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def bitmap_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed store of hourly bitmap counts, after streaming the behavior lines."""
-    run = replay(spark, jobs.bitmap_visitors, (FEED_LINES.source(folder), BEHAVIOR), increments=increments)
-    return run.result("visitors")
+    return replay(spark, jobs.bitmap_visitors, (FEED_LINES.source(folder), BEHAVIOR)).result("visitors")
 
 
-def stream_unique_visitors(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def stream_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact visitors per hour, from the behavior history as a stream."""
-    run = replay(spark, jobs.unique_visitors, (BEHAVIOR_LOG.source(folder), BEHAVIOR), increments=increments)
-    return run.result("visitors")
+    return replay(spark, jobs.unique_visitors, (BEHAVIOR_LOG.source(folder), BEHAVIOR)).result("visitors")
 
 
-def stream_page_views_drop_late(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:
+def stream_page_views_drop_late(spark: SparkSession, folder: str) -> DataFrame:
     """Page views per five seconds as the live job counts them: a view whose window has closed is dropped."""
     source = BEHAVIOR_LOG.source(folder)
-    run = replay(spark, jobs.page_views, (source, BEHAVIOR), increments=increments, disorder=MILLISECOND)
+    run = replay(spark, jobs.page_views, (source, BEHAVIOR), order=by_arrival)
     return Run(spark, run.output).execute(jobs.late_page_views, source).result("page_views")
 
 
@@ -51,6 +51,19 @@ def traffic_hourly_upsert(spark: SparkSession, folder: str, increments: int = 3)
     return run.result("hourly")
 
 
+def text_log_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Web hits, page views, visitors, login warnings and order timeouts per hour, from logs landed as text files."""
+    landing = scratch_folder(spark)
+    logs = (ACCESS_LINES, ACCESS), (FEED_LINES, BEHAVIOR), (FEED_LINES, LOGIN), (FEED_LINES, ORDER)
+    files = [write_log_files(kind.own_rows(log.read(spark, folder)), f"{landing}/{kind.name}") for log, kind in logs]
+    return run_once(spark, site.hourly_report, *files).result("report")
+
+
+def page_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visits begin, which page leads to which and where visits end, from the access log."""
+    return run_once(spark, site.page_flow, ACCESS_LINES.source(folder)).result("moves")
+
+
 def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of every URL over the last minute, every five seconds."""
     return plans.url_counts(ACCESS.decode(ACCESS_LINES.read(spark, folder)))

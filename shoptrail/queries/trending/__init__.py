@@ -7,19 +7,18 @@ from shoptrail.jobs import trending as jobs
 from shoptrail.jobs.replay import replay, run_once
 from shoptrail.plans import trending as plans
 from shoptrail.plans.estimates import heavily_viewed_items
-from shoptrail.sources.formats import ACTION, BEHAVIOR
+from shoptrail.sources.formats import ACCESS, ACTION, BEHAVIOR
 from shoptrail.sources.shop_logs import ACCESS_LINES, ACTION_MESSAGES, BEHAVIOR_LOG, FEED_LINES
 
 
-def hot_items_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed items of the last hour, every five minutes, from the stream of behavior lines."""
-    run = replay(spark, jobs.hot_items, (FEED_LINES.source(folder), BEHAVIOR), increments=increments)
-    return run.result("rankings")
+    return replay(spark, jobs.hot_items, (FEED_LINES.source(folder), BEHAVIOR)).result("rankings")
 
 
-def top_purchases_job(spark: SparkSession, folder: str, increments: int | None = None) -> DataFrame:
+def top_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three most bought items of the last hour, every five minutes, as stored from the stream of app messages."""
-    run = replay(spark, jobs.top_purchases, (ACTION_MESSAGES.source(folder), ACTION), increments=increments)
+    run = replay(spark, jobs.top_purchases, (ACTION_MESSAGES.source(folder), ACTION))
     stored = run.result("item_buy_counts").withColumnsRenamed(jobs.PURCHASE_COLUMNS)
     in_order = Window.partitionBy("window_end").orderBy(F.desc("cnt"), "item_id")
     return stored.select("window_end", F.row_number().over(in_order).cast("long").alias("rnk"), "item_id", "cnt")
@@ -30,6 +29,12 @@ def hot_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.hot_urls, ACCESS_LINES.source(folder)).result("rankings")
 
 
+def stream_hot_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The live leaderboard of the five most requested URLs, from the access log as a stream."""
+    rankings = replay(spark, jobs.hot_urls, (ACCESS_LINES.source(folder), ACCESS)).result("rankings")
+    return rankings.withColumn("report_line", plans.report_line("url", "hits"))
+
+
 def hot_items_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed items of every window, rebuilt from the whole history."""
     return run_once(spark, jobs.backfill_hot_items, BEHAVIOR_LOG.source(folder)).result("rankings")

@@ -93,6 +93,10 @@ class Table:
         untouched = base.join(revisions, [base[name].eqNullSafe(revisions[name]) for name in key], "left_anti")
         return untouched.unionByName(ranked.where(F.col("_age") == 1).drop("_write", "_age"))
 
+    def last_writes(self, count: int) -> DataFrame:
+        """The rows of the latest writes."""
+        return self._load(self._writes[-count:])
+
     def follow(self, **options: int | str) -> DataFrame:
         """A stream of all rows that were and will be written, in which a revision is one more row."""
         if _FULL in map(_kind, self._list_writes()[1:]):

@@ -1,72 +1,57 @@
 """Number each user's clicks on an ad as they arrive, starting again every UTC day.
 
-Counters are grouped into shards, and a shard's counters are one state entry that is updated with
-array operations. A day's shards expire when the watermark passes its end.
+Each user, ad and day has a counter of its own in Spark's state store, which expires when the watermark passes
+the end of the day.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoptrail.functions.timestamps import DAY, MILLISECOND, period_index, tumbling_end
-from shoptrail.operators.combine import with_long_columns
+from shoptrail.functions.events import known
+from shoptrail.functions.timestamps import DAY, MILLISECOND, period_index, tumbling_window
+from shoptrail.operators.combine import thin_out
 
 
-def number_on_arrival(clicks: DataFrame, limit: int, shards: int) -> DataFrame:
+def number_on_arrival(clicks: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` clicks to arrive per user, ad and day, numbered from 1 as ``nth``.
 
-    A click of an unknown user or ad cannot be counted and gets 0. ``clicks`` needs a watermark, and
-    ``shards`` must stay the same for the life of the checkpoint.
+    A click of an unknown user or ad cannot be counted and gets 0. ``clicks`` needs a watermark, and a click is
+    late only once its whole day has been closed.
     """
-    day_millis = DAY // MILLISECOND
-
-    def drop_surplus(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Thin out a flood of clicks before it is shuffled to its counter."""
-        for frame in frames:
-            ordered = frame.sort_values("seq")
-            earlier = ordered.groupby(["day", "counter"], dropna=False, sort=False).cumcount()
-            yield ordered[(earlier < limit) | ordered["counter"].isna()]
 
     def number(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        names, counts = state.get if state.exists else ([], [])
-        before = pd.Series(counts, index=pd.Index(names, dtype=object), dtype="int64")
-        arrived = pd.concat(frames, ignore_index=True).sort_values("seq")
-        counters = arrived["counter"]
-        nth = counters.groupby(counters, sort=False).cumcount() + counters.map(before).fillna(0) + 1
-        after = before.add(counters.value_counts(), fill_value=0).clip(upper=limit).astype("int64")
-        state.update((after.index.tolist(), after.tolist()))
-        state.setTimeoutTimestamp(max((int(key[0]) + 1) * day_millis, state.getCurrentWatermarkMs() + 1))
-        numbered = arrived.drop(columns="window_end").assign(nth=nth.fillna(0).astype(np.int64))
-        yield numbered[numbered["nth"] <= limit]
-
-    # Ids travel as text, since pandas would turn a column of integers with gaps into inexact floats.
-    user, ad = F.col("user_id").cast("string"), F.col("ad_id").cast("string")
-    counter = F.concat(user, F.lit(" "), ad)
+        (before,), earliest = state.getOption or (0,), []
+        for frame in frames:
+            earliest = sorted([*earliest, *zip(frame["seq"], frame["click"])])[: limit - before]
+        state.update((before + len(earliest),))
+        state.setTimeoutTimestamp(max((int(key[0]) + 1) * (DAY // MILLISECOND), state.getCurrentWatermarkMs() + 1))
+        if earliest:
+            passed = [click for _, click in earliest]
+            yield pd.DataFrame({"click": passed, "nth": range(before + 1, before + 1 + len(passed))})
+
+    # A click travels as text, since pandas would turn a column of integers with gaps into inexact floats.
+    plain = clicks.withColumn("ts", F.unix_micros("ts"))
+    countable = known("user_id", "ad_id")
     keyed = clicks.select(
-        *clicks.drop("user_id", "ad_id", "ts").columns,
-        user,
-        ad,
-        F.unix_micros("ts").alias("micros"),
-        counter.alias("counter"),
+        tumbling_window(DAY),
         period_index("ts", DAY).alias("day"),
-        F.pmod(F.xxhash64(F.coalesce(counter, F.col("seq").cast("string"))), F.lit(shards)).alias("shard"),
-        # With this as its event time, a click is late only once its whole day has been closed.
-        tumbling_end(clicks, DAY),
+        F.to_json(F.struct("user_id", "ad_id", F.when(~countable, F.col("seq")).alias("seq"))).alias("key"),
+        "seq",
+        F.to_json(F.struct(*clicks.columns).withField("ts", F.unix_micros("ts"))).alias("click"),
     )
-    output = with_long_columns(keyed.drop("window_end"), "nth")
     numbered = (
-        keyed.mapInPandas(drop_surplus, keyed.schema)
-        .groupBy("day", "shard")
+        thin_out(keyed, ["day", "key"], limit, ["seq"])
+        .groupBy("day", "key")
         .applyInPandasWithState(
-            number, output, "counters array<string>, clicks array<long>", "append", GroupStateTimeout.EventTimeTimeout
+            number, "click string, nth long", "clicks long", "append", GroupStateTimeout.EventTimeTimeout
         )
+        .select(F.inline(F.array(F.from_json("click", plain.schema))), "nth")
     )
-    restored = {"user_id": user.cast("long"), "ad_id": ad.cast("long"), "ts": F.timestamp_micros("micros")}
-    return numbered.withColumns(restored).select(*clicks.columns, "nth")
+    return numbered.withColumns({"ts": F.timestamp_micros("ts"), "nth": F.when(countable, F.col("nth")).otherwise(0)})

@@ -1,31 +1,70 @@
-"""Report orders when their deadline passes, even if no further event of theirs arrives."""
+"""Report orders when their deadline passes, even if no further event of theirs arrives.
 
+Each order has an entry in Spark's state store with its first create and first pay, and an event-time timer
+while it waits. The entry stays for good, because a pay or a second create may come however late.
+"""
+
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoptrail.functions.events import is_pay
+from shoptrail.functions.timestamps import DAY, MILLISECOND, micros, tumbling_window
+from shoptrail.operators.combine import thin_out
+from shoptrail.plans.orders import is_order_event
 
-from shoptrail.functions.timestamps import micros
-from shoptrail.plans.orders import first_events, is_order_event
-from shoptrail.streaming.event_time import end_of_time
-from shoptrail.streaming.handover import Handover
+# An event is late once the watermark has passed the end of its window, which for this length is in 2243.
+_NEVER_LATE = 100_000 * DAY
+_TIMES = ("create_ts", "pay_ts")
 
 
-def order_updates(events: DataFrame) -> DataFrame:
-    """For update mode: each touched order's first create and pay so far, and the time of its latest event.
+def due_orders(events: DataFrame, deadline: timedelta, revise: bool) -> DataFrame:
+    """The ``first_events`` of each order of a watermarked stream, once its ``deadline`` has passed.
 
-    Orders stay in the state store for good, because a payment revises one however late it comes.
-    The end-of-input signal passes as a row without an order.
+    That report is final, and late events are dropped and counted. With ``revise`` no event is late: an order is
+    also reported when it is paid, and again at once whenever an event changes it.
     """
-    relevant = events.where(is_order_event() | (F.col("ts") == end_of_time()))
-    return first_events(relevant, F.max(F.unix_micros("ts")).alias("latest"))
-
-
-def due_orders(updates: DataFrame, due_at: Column, disorder: timedelta, waiting: Handover, batch_id: int) -> DataFrame:
-    """The orders of this micro-batch or earlier ones whose time ``due_at`` has passed; the rest keep waiting."""
-    latest = updates.agg(F.max("latest")).first()[0] or 0
-    touched = updates.where(F.col("order_id").isNotNull()).drop("latest")
-    orders = waiting.receive(batch_id, touched).join(touched, "order_id", "left_anti").unionByName(touched)
-    is_due = F.unix_micros(due_at) < latest - micros(disorder)
-    waiting.leave(batch_id, orders.where(~is_due))
-    return orders.where(is_due)
+
+    def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        create_at, create_seq, pay_at, pay_seq, is_reported = state.getOption or (None, None, None, None, False)
+        before = [None if at is None else (at, seq) for at, seq in ((create_at, create_seq), (pay_at, pay_seq))]
+        firsts = list(before)
+        for frame in () if state.hasTimedOut else frames:
+            for pays, *position in zip(*(frame[name].tolist() for name in ("pays", "at", "seq"))):
+                firsts[pays] = min(firsts[pays] or tuple(position), tuple(position))
+        create, pay = firsts
+
+        # A pay waits for the watermark too if its create may still be on the way.
+        due = create[0] + micros(deadline) if create else pay[0] if revise else None
+        is_due = due is not None and (due // 1000 < state.getCurrentWatermarkMs() or (revise and all(firsts)))
+        reports = revise and firsts != before if is_reported else is_due
+        state.update((*(create or (None, None)), *(pay or (None, None)), is_reported or reports))
+        if reports:
+            times = {name: [str(first[0]) if first else None] for name, first in zip(_TIMES, firsts)}
+            pay_came_first = not create or bool(pay and pay < create)
+            yield pd.DataFrame({"order_id": key[0], **times, "pay_came_first": pay_came_first})
+        elif due is not None and not is_reported:
+            state.setTimeoutTimestamp(max(due // 1000, 1))
+
+    window = tumbling_window(_NEVER_LATE if revise else MILLISECOND)
+    steps = events.where(is_order_event()).select(
+        window, "order_id", is_pay().alias("pays"), F.unix_micros("ts").alias("at"), "seq"
+    )
+    seq = events.schema["seq"].dataType.simpleString()
+    reported = (
+        thin_out(steps, ["order_id", "pays"], order=["at", "seq"])
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            track,
+            # Times leave as text, since pandas would turn a column of integers with gaps into inexact floats.
+            "order_id long, create_ts string, pay_ts string, pay_came_first boolean",
+            f"create_at long, create_seq {seq}, pay_at long, pay_seq {seq}, is_reported boolean",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    return reported.withColumns({name: F.timestamp_micros(F.col(name).cast("long")) for name in _TIMES})

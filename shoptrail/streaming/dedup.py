@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import MILLISECOND, as_event_time, shifted
-from shoptrail.operators.combine import combine_copies
+from shoptrail.functions.timestamps import MILLISECOND, tumbling_window
+from shoptrail.operators.combine import thin_out
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Pass each distinct row once, at once. Copies are thinned out before they are shuffled to their state."""
-    return combine_copies(rows).dropDuplicates()
+    return thin_out(rows, rows.columns).dropDuplicates()
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -17,6 +17,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
     values = events.drop("seq")
     if not events.isStreaming:
         return values.distinct()
-    expiry = as_event_time(events, shifted("ts", MILLISECOND), "expiry")
-    unique = first_copies(values.select(*values.drop("ts").columns, expiry))
-    return unique.withColumn("ts", shifted(F.col("expiry"), -MILLISECOND)).select(*values.columns)
+    # With its own time as the event time, an event exactly at the watermark would count as late.
+    timed = values.select("*", tumbling_window(MILLISECOND)).withColumn("ts", F.unix_micros("ts"))
+    return first_copies(timed).drop("window").withColumn("ts", F.timestamp_micros("ts"))

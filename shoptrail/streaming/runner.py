@@ -2,7 +2,8 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,35 +41,60 @@ class Streams:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver)
         self._stages[stage].append(writer.option("checkpointLocation", (self._checkpoints / name).path))
 
+    @property
+    def are_chained(self) -> bool:
+        """Whether some query reads another's output."""
+        return len(self._stages) > 1
+
     def follow(self, interval: timedelta) -> None:
         """Run all queries until they are stopped or one fails."""
-        writers = [writer for stage in self._stages.values() for writer in stage]
-        self._run(writers, processingTime=interval_text(interval))
+        with self._running(sorted(self._stages), processingTime=interval_text(interval)):
+            self._await_termination()
 
     def catch_up(self) -> None:
         """Process all input that is there now, stage by stage."""
         for stage in sorted(self._stages):
-            self._run(self._stages[stage], availableNow=True)
+            with self._running([stage], availableNow=True):
+                self._await_termination()
+
+    def keep_up(self, deliveries: Iterator[object]) -> None:
+        """Run all queries while ``deliveries`` lasts, and advance it only when they have nothing left to do."""
+        next(deliveries)
+        with self._running(sorted(self._stages), processingTime="0 seconds"):
+            self._work_off()
+            for _ in deliveries:
+                self._work_off()
 
     def stop(self) -> None:
         for query in self._active:
             query.stop()
 
-    def _run(self, writers: list[DataStreamWriter], **trigger: str | bool) -> None:
+    @contextmanager
+    def _running(self, stages: list[int], **trigger: str | bool) -> Iterator[None]:
         self._active = []
         try:
             with settings(self._spark, stream_settings(self._spark, self._checkpoints.is_on_local_disk())):
-                for writer in writers:
+                for writer in (writer for stage in stages for writer in self._stages[stage]):
                     self._active.append(writer.trigger(**trigger).start())
-            running = list(self._active)
-            while running:
-                for query in list(running):
-                    if query.awaitTermination(_SECONDS_BETWEEN_REPORTS):
-                        running.remove(query)
-                    self._report_late_rows(query)
+            yield
         finally:
             self.stop()
 
+    def _work_off(self) -> None:
+        for query in self._active:
+            # The first wait can end on a look at the sources that began before the delivery; the second cannot.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            self._report_late_rows(query)
+
+    def _await_termination(self) -> None:
+        running = list(self._active)
+        while running:
+            for query in list(running):
+                if query.awaitTermination(_SECONDS_BETWEEN_REPORTS):
+                    running.remove(query)
+                self._report_late_rows(query)
+
     def _report_late_rows(self, query: StreamingQuery) -> None:
         """Log Spark's count of late rows. It is taken after pre-aggregation, so a row may stand for several events."""
         for progress in query.recentProgress:

@@ -12,10 +12,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import NO_TIME, SECOND, interval_text, period_index, shifted
+from shoptrail.functions.timestamps import NO_TIME, SECOND, interval_text, period_end, period_index, shifted
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,18 @@ class Reach:
         period = period_index(F.col("window.start"), self.period).alias("_period")
         return held.select(period, F.timestamp_micros("micros").alias("ts"), *others)
 
+    def release(self, settled: DataFrame) -> tuple[DataFrame, Column, Column]:
+        """The events in one micro-batch of ``hold``, and the start and exclusive end of the time that they decide."""
+        first, last = map(F.lit, settled.agg(F.min("_period"), F.max("_period")).first())
+        home = period_index(shifted("ts", -self.back), self.period)
+        once_each = settled.where(F.col("_period") == F.least(F.greatest(home, first), last)).drop("_period")
+        start, end = (shifted(period_end(index.cast("long"), self.period), self.back) for index in (first - 1, last))
+        return once_each, start, end
+
     def apply(self, settled: DataFrame, rule: Callable[[DataFrame], DataFrame], result_time: str) -> DataFrame:
         """The final results of ``rule`` for one micro-batch of ``hold``.
 
         ``result_time`` is the SQL expression for the time of the event that a result belongs to.
         """
-        first, last = settled.agg(F.min("_period"), F.max("_period")).first()
-        home = period_index(shifted("ts", -self.back), self.period)
-        once_each = settled.where(F.col("_period") == F.least(F.greatest(home, F.lit(first)), F.lit(last)))
-        owner = period_index(shifted(F.expr(result_time), -self.back), self.period)
-        return rule(once_each.drop("_period")).where(owner.between(F.lit(first), F.lit(last)))
+        events, start, end = self.release(settled)
+        return rule(events).where((F.expr(result_time) >= start) & (F.expr(result_time) < end))

@@ -44,7 +44,12 @@ def write_odd_logs(folder: Path) -> None:
         ),
         shop_logs.LOGIN_LOG: lambda: (key(40), text_key(900), pick(*["fail"] * 3, "success", "FAIL"), moment()),
         shop_logs.AD_CLICK_LOG: lambda: (key(40), pick(1, 1, 1, 2), pick("north", "North", "é", ""), "c", moment()),
-        shop_logs.ORDER_LOG: lambda: (key(300), pick("create", "create", "pay", "PAY"), text_key(300), moment()),
+        shop_logs.ORDER_LOG: lambda: (
+            key(300),
+            pick("create", "create", "pay", "PAY", "refund"),
+            text_key(300),
+            moment(),
+        ),
         shop_logs.RECEIPT_LOG: lambda: (text_key(400), pick("card", "wallet", ""), moment()),
         shop_logs.MARKETING_LOG: lambda: (
             text_key(80),

@@ -138,3 +138,10 @@ def test_hourly_traffic_survives_a_stop_and_a_repeated_delivery(execute, typed_l
 def test_a_job_refuses_a_mode_that_it_does_not_have(spark, log_file, tmp_path):
     with pytest.raises(ValueError, match="only as a batch"):
         Run(spark, str(tmp_path), Mode.CATCH_UP).execute(upkeep.merge_behavior, log_file())
+
+
+def test_hourly_traffic_is_loaded_from_text_in_increments_that_recount_only_their_hours(execute, log_file):
+    source = log_file(*(f"{number % 4},2,3,pv,{START + 600 * number}" for number in range(18)))
+    run = execute(upkeep.upsert_hourly_traffic, source, name="night", increments=3)
+    assert tuples(run.result("hourly"), "window_end", "pv", "uv") == [(3600 * hour, 6, 4) for hour in (1, 2, 3)]
+    assert tuples(run.table("hourly").last_writes(1), "window_end") == [(10_800,)]

@@ -106,6 +106,22 @@ def test_the_next_days_run_goes_on_from_the_saved_record(spark, tmp_path):
     assert run_on(1, range(5, 12)) == both_days
 
 
+def test_stragglers_join_an_open_day_and_are_reported_for_a_sealed_one(spark, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("out"))
+
+    def deliver(*visits):
+        path = str(tmp_path_factory.mktemp("delivery") / "events")
+        events(spark, BEHAVIOR, [(user, 1, 1, "pv", day * DAY) for day, user in visits]).write.parquet(path)
+        return Run(spark, output).execute(new_visitors, ParquetFiles(path))
+
+    deliver((0, 0), (1, 1))
+    run = deliver((0, 1), *((1, user) for user in range(2, 52)), (2, 0))
+    assert tuples(run.result("new_visitors"), "uv", "new_estimate") == [(1, 0), (2, 2), (51, 50)]
+    run = deliver((0, 99), (2, 99))
+    assert tuples(run.result("late_visitors")) == [(day_of(0), 1)]
+    assert tuples(run.result("new_visitors"), "uv", "new_estimate") == [(2, 0), (2, 2), (51, 50)]
+
+
 def test_heavily_viewed_items(spark, folder, views):
     counts = Counter((day_of(ts), item) for ts, _, item, _ in views if item is not None)
     totals = Counter(day for day, _ in counts.elements())

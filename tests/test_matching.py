@@ -4,7 +4,7 @@ import pytest
 
 from shoptrail.operators import matching
 from shoptrail.plans.payments import reconcile_one_to_one
-from shoptrail.queries.orders import tx_reconcile_one_to_one
+from shoptrail.queries.orders import stream_tx_reconcile_one_to_one, tx_reconcile_one_to_one
 from shoptrail.sources.formats import ORDER, RECEIPT
 from shoptrail.sources.shop_logs import ORDER_LOG, RECEIPT_LOG
 from tests.rows import events, in_order, tuples
@@ -44,6 +44,7 @@ def test_folding_blocks_gives_the_same_pairs_as_taking_turns(spark, monkeypatch,
     assert tuples(reconcile_one_to_one(pays, receipts)) == take_turns(pays, receipts)
 
 
-def test_stored_logs(spark, stored_logs):
+@pytest.mark.parametrize("query", [tx_reconcile_one_to_one, stream_tx_reconcile_one_to_one])
+def test_stored_logs(spark, stored_logs, query):
     expected = take_turns(ORDER_LOG.read(spark, stored_logs), RECEIPT_LOG.read(spark, stored_logs))
-    assert tuples(tx_reconcile_one_to_one(spark, stored_logs)) == expected
+    assert tuples(query(spark, stored_logs).drop("order_id", "pay_channel")) == expected

@@ -8,6 +8,8 @@ import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -15,7 +17,7 @@ from shoptrail.functions.timestamps import HOUR, SECOND
 from shoptrail.jobs import feeds, logins, marketing, orders, traffic, trending
 from shoptrail.jobs.run import Mode, OnMalformed, Run
 from shoptrail.operators.windows import SlidingWindows
-from shoptrail.queries.traffic import stream_page_views_drop_late
+from shoptrail.queries.traffic import stream_page_views_drop_late, stream_unique_visitors
 from shoptrail.session import CLUSTER_STREAM_SETTINGS, settings
 from shoptrail.sinks.tables import Table
 from shoptrail.sources.readers import ParquetFiles, TextFiles
@@ -76,8 +78,32 @@ def test_windows_are_written_once_and_late_views_are_dropped_and_reported(spark,
     assert live.state_size("page_views") == 0
     Run(spark, live.output).execute(traffic.late_page_views, TextFiles(str(live.folders[0])))
     assert live.rows("late_views") == [(5, 2)]
-    with pytest.raises(ValueError, match="has finished"):
-        live.run()
+    live.land(views(8))
+    for mode in (Mode.CATCH_UP, Mode.FINISH):
+        with pytest.raises(ValueError, match="has finished"):
+            live.run(mode)
+
+
+def test_a_finish_that_is_repeated_after_a_crash_owns_up_to_new_input(spark, tmp_path, monkeypatch):
+    live = LiveJob(spark, tmp_path, traffic.page_views)
+    live.land(views(1))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
+        patch.setattr(Table, "add", None)
+        live.run(Mode.FINISH)
+    live.land(views(7))
+    with pytest.raises(ValueError, match="after its end"):
+        live.run(Mode.FINISH)
+    assert live.rows("page_views") == [(5, 1)]
+
+
+def test_a_replay_writes_hours_while_it_runs_and_holds_a_part_of_the_history(spark, stored_logs):
+    writes = {Path(urlsplit(file).path).parent for file in stream_unique_visitors(spark, stored_logs).inputFiles()}
+    checkpoint = min(writes).parents[1] / "_checkpoint" / "visitors"
+    batches = [path.name for path in (checkpoint / "commits").glob("[0-9]*")]
+    held = [spark.read.load(str(checkpoint), "statestore", batchId=batch, operatorId=1).count() for batch in batches]
+    history = sum(uv for _, uv in tuples(Table(spark, str(min(writes).parent)).read()))
+    assert len(writes) >= 3
+    assert 0.2 * history < max(held) < 0.45 * history
 
 
 def test_only_late_views_go_missing_from_the_stored_log(spark, stored_logs):
@@ -102,6 +128,22 @@ def test_events_of_other_kinds_close_a_ranking_window(spark, tmp_path):
     assert live.rows("leaderboards") == [("No1:  item_id=7  views=2",), ("time: 2024-01-01 00:05:00",)]
 
 
+def test_url_leaderboards_are_published_as_their_windows_close(spark, tmp_path):
+    def hits(second, *urls):
+        return [f"192.0.2.7 - - 01/01/2024:00:00:{second:02} +0000 GET {url}" for url in urls]
+
+    live = LiveJob(spark, tmp_path, trending.hot_urls, top=2, windows=SlidingWindows(10 * SECOND, 5 * SECOND))
+    live.feed(hits(1, "/b", "/c", "/c", "/a") + hits(6, "/b"))
+    assert live.rows("rankings") == [(5, 1, "/c", 2), (5, 2, "/a", 1)]
+    live.land(hits(7, "/b"))
+    live.run(Mode.FINISH)
+    assert "".join(path.read_text() for path in sorted(tmp_path.glob("out/leaderboards/*/part-*"))).splitlines() == [
+        *("time: 2024-01-01 00:00:05", "No1:  URL=/c  hits=2", "No2:  URL=/a  hits=1"),
+        *("time: 2024-01-01 00:00:10", "No1:  URL=/b  hits=3", "No2:  URL=/c  hits=2"),
+        *("time: 2024-01-01 00:00:15", "No1:  URL=/b  hits=2"),
+    ]
+
+
 @pytest.mark.parametrize("overlap", [3, 30])
 def test_a_late_event_still_counts_in_its_open_windows(spark, tmp_path, overlap):
     windows = SlidingWindows(overlap * 10 * SECOND, 10 * SECOND)
@@ -185,6 +227,27 @@ def test_the_click_cap_counts_across_restarts_and_forgets_finished_days(spark, t
     assert live.state_size("cap") == 1
 
 
+def test_one_click_or_pay_rewrites_one_entry_of_the_state(spark, tmp_path_factory):
+    cases = (marketing.ad_fraud_filter, "cap", "{},1,p,c@5"), (orders.track_order_status, "main", "{},pay,t@5")
+    for job, stream, line in cases:
+        live = LiveJob(spark, tmp_path_factory.mktemp("live"), job)
+        live.feed([line.format(key) for key in range(60)])
+        batches = len(list(Path(live.output).glob(f"_checkpoint/{stream}/commits/[0-9]*")))
+        live.feed([line.format(7)])
+        assert live.state_size(stream) == 60
+        assert live.state_size(stream, readChangeFeed=True, changeStartBatchId=batches) == 1
+
+
+def test_any_event_moves_the_clock_and_a_delayed_pay_revises_a_timeout_at_once(spark, tmp_path):
+    live = LiveJob(spark, tmp_path, orders.track_order_status)
+    live.feed(["1,create,@0", "2,create,@2000"])
+    assert live.rows("statuses", "order_id", "status") == [(1, "timeout")]
+    live.feed(["1,pay,t@60", "3,create,@5"])
+    assert live.rows("statuses", "order_id", "status") == [(1, "paid"), (3, "timeout")]
+    live.feed(["9,modify,@9000"])
+    assert live.rows("statuses", "order_id", "status") == [(1, "paid"), (2, "timeout"), (3, "timeout")]
+
+
 def test_a_timeout_needs_no_further_event_and_a_late_pay_revises_it(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.track_order_status)
     live.feed(["1,create,@0", "2,create,@0", "2,pay,t@5", "3,create,@10"])
@@ -203,8 +266,8 @@ def test_verdicts_wait_for_the_deadline(spark, tmp_path):
     assert live.rows("verdicts") == []
     live.feed(["4,create,@901"])
     assert live.rows("verdicts") == [(1, "paid", 900), (2, "timeout", 900)]
-    live.land(["2,pay,t@950", "1,create,@960"])
-    live.run(Mode.FINISH)
+    live.land(["2,pay,t@950", "1,create,@960", "4,pay,t@3"])
+    assert live.run(Mode.FINISH).late_rows == 1
     assert live.rows("verdicts") == [(1, "paid", 900), (2, "timeout", 900), (4, "timeout", 1801)]
 
 
@@ -216,6 +279,24 @@ def test_pairs_are_written_whichever_side_comes_first_and_then_forgotten(spark,
     assert [live.state_size("matched", joinSide=side) for side in ("left", "right")] == [1, 1]
 
 
+def test_a_receipt_settles_one_payment_across_restarts(spark, tmp_path):
+    draw, tables = random.Random(3), ("matched", "unmatched_pays", "unmatched_receipts")
+    live = LiveJob(spark, tmp_path, orders.tx_reconcile_one_to_one, inputs=2)
+    for start, pays, receipts in ((0, 60, 45), (33, 45, 60), (66, 50, 50)):
+        lines = (("{},pay,{}@{}", pays), ("{1},channel{0}@{2}", receipts))
+        live.feed(
+            *(
+                [line.format(number, draw.choice("aab"), start + draw.randrange(33)) for number in range(count)]
+                for line, count in lines
+            )
+        )
+    streamed = live.run(Mode.FINISH)
+    batch = Run(spark, str(tmp_path / "batch")).execute(live.job, *(TextFiles(str(each)) for each in live.folders))
+    for table in tables:
+        found, expected = (tuples(run.result(table).drop("pay_seq", "receipt_seq")) for run in (streamed, batch))
+        assert found == expected != []
+
+
 def test_a_flood_of_one_payment_is_spread_over_the_state_and_then_forgotten(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2)
     live.feed(["1,pay,a@10"] * 500, ["a,card@5"])
