@@ -108,16 +108,23 @@ def log_probabilities(vocabulary: Vocabulary) -> np.ndarray:
     return np.append(scores * vocabulary.is_text, 0.0)
 
 
+class _Point(NamedTuple):
+    """A place on the path of a sample, and the log-probability of the pieces after it."""
+
+    place: int
+    log_suffix: float
+
+
 class _Region(NamedTuple):
-    """The segmentations that follow a found ``sample`` back to ``place``, but do not end there in a ``banned`` piece.
+    """The segmentations that follow a found ``sample`` from the end of the text back to ``point``.
 
-    With no piece banned, they are those that leave the sample there or at any earlier place.
+    Either they go on from there with a piece that is not ``banned``, or they leave the sample before ``stop``.
     """
 
     sample: int
-    place: int
-    log_suffix: float
-    banned: tuple[int, ...]
+    point: _Point
+    banned: tuple[int, ...] = ()
+    stop: _Point | None = None
 
 
 class _WeighedTexts:
@@ -146,7 +153,7 @@ class _WeighedTexts:
                     found.append((row, sample, *scores))
                     ids.append(own[sample].compress(own[sample] != NO_PIECE))
             of_row, sample, log_probability, log_inclusion = map(list, zip(*found))
-            ids = to_lists(np.concatenate(ids, dtype=np.int32), offsets_of(list(map(len, ids))))
+            ids = to_lists(np.concatenate(ids), offsets_of(list(map(len, ids))))
             texts = self._portion["text"].take(of_row).cast(pa.binary())
             yield pa.record_batch(
                 {
@@ -182,7 +189,7 @@ class _WeighedTexts:
         """
         lengths, shorter, log_mass = self._vocabulary.lengths, self._vocabulary.shorter, self._log_mass
         bounds, origin = self._words.offsets[rows.start : rows.stop + 1], self._offsets[rows.start]
-        path = np.full(self._offsets[rows.stop] - origin, NO_PIECE)
+        path = np.full(self._offsets[rows.stop] - origin, NO_PIECE, np.int32)
         nodes, places = self._end_nodes[bounds[0] : bounds[-1]], self._words.starts[bounds[0] + 1 : bounds[-1] + 1]
         shifts = places - origin - 1 - nodes
         streams = mix(np.repeat(seeds, np.diff(bounds)) + ranges(0, np.diff(bounds)).view(np.uint64))
@@ -211,45 +218,61 @@ class _WeighedTexts:
             paths[0] = NO_PIECE
             return [(0.0, 0.0)]
         log_total = self._log_mass[self._end_nodes[self._words.offsets[row] : self._words.offsets[row + 1]]].sum()
-        found: list[float] = []
-
-        def parts(region: _Region) -> list[tuple[float, _Region]]:
-            """Those that leave the sample at the region's place and those that do earlier, each with its log-mass."""
-            sample, place, log_suffix, banned = region
-            taken, choices = paths.item(sample, place - start - 1), self._choices(place)
-            result, others = [], [share for piece, share in choices.items() if piece != taken and piece not in banned]
-            if others:
-                result.append((log_suffix + _log_sum(others), _Region(sample, place, log_suffix, (*banned, taken))))
-            place, log_suffix = place - self._vocabulary.lengths.item(taken), log_suffix + choices[taken]
-            if place > start:
-                leaving = max(-math.expm1(found[sample] - log_suffix), math.ulp(1))
-                result.append((log_suffix + math.log(leaving), _Region(sample, place, log_suffix, ())))
-            return result
-
-        frontier, threshold = [(-_gumbel(rng, 0.0), _Region(0, end, 0.0, (NO_PIECE,)))], -math.inf
+        found, threshold = [], -math.inf
+        frontier = [(-_gumbel(rng, 0.0), _Region(0, _Point(end, 0.0)))]
         while frontier:
             negated, region = heapq.heappop(frontier)
-            if not region.banned:
-                lower = sorted(parts(region), key=lambda part: _gumbel(rng, part[0]))
-                if lower:
-                    heapq.heappush(frontier, (negated, lower.pop()[1]))
+            sample, point, banned, stop = region
+            if stop:
+                if not (fork := self._draw_fork(paths[sample], start, region, rng)):
+                    continue
+                (_, heir), beyond = self._fork(paths[sample], start, _Region(sample, fork))
+                heapq.heappush(frontier, (negated, heir))
+                lower = [_between(sample, point, fork), _between(sample, beyond, stop)]
             elif len(found) == len(paths):
                 threshold = -negated
                 break
             else:
                 path = paths[len(found)]
                 if found:
-                    path[region.place - start :] = paths[region.sample, region.place - start :]
+                    path[point.place - start :] = paths[sample, point.place - start :]
                     self._finish_word(path, start, region, rng)
-                found.append(min(0.0, float(self._weights[path].sum() - log_total)))
-                lower = parts(region._replace(sample=len(found) - 1))
-            for log_mass, part in lower:
+                others, beyond = self._fork(path, start, _Region(len(found), point, banned))
+                log_probability = min(0.0, float(self._weights.take(path).sum() - log_total))
+                lower = [others, _between(len(found), beyond, _Point(start, log_probability))]
+                found.append(log_probability)
+            for log_mass, part in filter(None, lower):
                 heapq.heappush(frontier, (_log_sum([negated, -_gumbel(rng, log_mass)]), part))
         return [(log_probability, _log_inclusion(log_probability - threshold)) for log_probability in found]
 
+    def _fork(self, path: np.ndarray, start: int, region: _Region) -> tuple[tuple[float, _Region] | None, _Point]:
+        """What is left of a region without the piece that a path takes there, with its log-mass, and the next point."""
+        sample, (place, log_suffix), banned, _ = region
+        taken, choices = path.item(place - start - 1), self._choices(place)
+        beyond = _Point(place - self._vocabulary.lengths.item(taken), log_suffix + choices.pop(taken))
+        if shares := [share for piece, share in choices.items() if piece not in banned]:
+            return (log_suffix + _log_sum(shares), _Region(sample, region.point, (*banned, taken))), beyond
+        return None, beyond
+
+    def _draw_fork(self, path: np.ndarray, start: int, region: _Region, rng: random.Random) -> _Point | None:
+        """The point at which a region's best segmentation leaves the path, drawn by the mass that leaves at each."""
+        (place, log_suffix), stop, fork = region.point, region.stop, None
+        target = log_suffix + math.log1p(rng.random() * math.expm1(stop.log_suffix - log_suffix))
+        longest, shorter, log_mass = self._lattice.longest.item, self._vocabulary.shorter.item, self._log_mass.item
+        node = self._node_at(place)
+        while place > stop.place and (log_suffix >= target or not fork):
+            if longest(node) == NO_PIECE:
+                node = self._node_at(place)
+            if shorter(longest(node)) != NO_PIECE:
+                fork = place, log_suffix
+            length = self._vocabulary.lengths.item(piece := path.item(place - start - 1))
+            log_suffix += log_mass(node - length) + self._weights.item(piece) - log_mass(node)
+            place, node = place - length, node - length
+        return fork and _Point(*fork)
+
     def _finish_word(self, path: np.ndarray, start: int, region: _Region, rng: random.Random) -> None:
         """Dive from a region's place to the start of its word, where the steps taken ahead of time carry on."""
-        place, banned = region.place, region.banned
+        place, banned = region.point.place, region.banned
         word_start = self._words.starts.item(self._words.starts.searchsorted(place) - 1)
         path[word_start - start : place - start] = NO_PIECE
         while place > word_start:
@@ -260,8 +283,7 @@ class _WeighedTexts:
 
     def _choices(self, place: int) -> dict[int, float]:
         """The pieces that can end at a place, with the logarithm of their shares of the mass there."""
-        word = self._words.starts.searchsorted(place).item()
-        node = self._end_nodes.item(word - 1) - (self._words.starts.item(word) - place)
+        node = self._node_at(place)
         choices, piece, total = {}, self._lattice.longest.item(node), self._log_mass.item(node)
         while piece != NO_PIECE:
             before = self._log_mass.item(node - self._vocabulary.lengths.item(piece))
@@ -269,6 +291,18 @@ class _WeighedTexts:
             piece = self._vocabulary.shorter.item(piece)
         return choices
 
+    def _node_at(self, place: int) -> int:
+        next_word = int(self._words.starts.searchsorted(place))
+        return self._end_nodes.item(next_word - 1) - (self._words.starts.item(next_word) - place)
+
+
+def _between(sample: int, point: _Point, stop: _Point) -> tuple[float, _Region] | None:
+    """The log-mass and region of those that leave a sample between two points. Rounding never rules one out."""
+    if point.place <= stop.place:
+        return None
+    leaving = max(-math.expm1(stop.log_suffix - point.log_suffix), math.ulp(1))
+    return point.log_suffix + math.log(leaving), _Region(sample, point, stop=stop)
+
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The starts of words, and of the characters at which very long ones are broken."""
