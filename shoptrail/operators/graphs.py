@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import Salting, fits_broadcast
 from shoptrail.session import shuffle_width
-from shoptrail.storage import cut_lineage, materialize
+from shoptrail.storage import cut_lineage, materialize, temporary_results
 
 LINKS_PER_TASK = 2**20
 
@@ -24,12 +24,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Large-star and small-star
     steps alternate (Kiveris et al., 2014), so even a long chain needs few iterations.
     """
-    links = materialize(links)
-    links = materialize(_shortcut_within_tasks(links.repartition(links.count() // links_per_task + 1)))
-    while not _only_stars(links):
-        by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
-        links = materialize(_small_star(_large_star(links, by_low), by_high))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with temporary_results(links.sparkSession) as lasting:
+        links = materialize(links)
+        links = materialize(_shortcut_within_tasks(links.repartition(links.count() // links_per_task + 1)))
+        while not _only_stars(links):
+            by_low, by_high = Salting.of(links, "low"), Salting.of(links, "high")
+            links = materialize(_small_star(_large_star(links, by_low), by_high))
+        return materialize(links.select(F.col("high").alias("node"), F.col("low").alias("root")), lasting)
 
 
 def _shortcut_within_tasks(links: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from shoptrail.session import runs_on_one_machine, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A property of the calling thread, which holds the folder of the innermost ``temporary_results``.
+_TEMPORARY_FOLDER = "shoptrail.temporaryFolder"
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -94,7 +99,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder inside the shared one."""
-    return f"{shared_folder(spark)}/shoptrail-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    temporary = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER)
+    return f"{temporary or shared}/shoptrail-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[str]:
+    """Delete the scratch folders made within a ``with`` block at its end. Yields a path for a result that lasts."""
+    context, lasting, temporary = spark.sparkContext, scratch_folder(spark), scratch_folder(spark)
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    context.setLocalProperty(_TEMPORARY_FOLDER, temporary)
+    try:
+        yield lasting
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        Location(spark, temporary).remove()
 
 
 def cache(rows: DataFrame) -> DataFrame:
@@ -103,9 +123,9 @@ def cache(rows: DataFrame) -> DataFrame:
         return rows.persist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where the loss of an executor cannot touch them."""
-    path = scratch_folder(rows.sparkSession)
+    path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

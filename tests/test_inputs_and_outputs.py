@@ -19,7 +19,7 @@ from shoptrail.sinks.relational import JdbcTable
 from shoptrail.sinks.tables import Table
 from shoptrail.sinks.text import write_log_files
 from shoptrail.sources.readers import KafkaTopic, ParquetFiles, SocketLines, TextFiles, source_from_text
-from shoptrail.storage import scratch_folder
+from shoptrail.storage import Location, materialize, scratch_folder, temporary_results
 from tests.rows import frame, tuples
 
 
@@ -174,10 +174,19 @@ def test_a_stream_without_its_checkpoint_refuses_its_old_output(spark, tmp_path)
         run.execute(capture, TextFiles(str(tmp_path / "new.log")), feed="login")
 
 
+def test_temporary_results_are_deleted_and_the_lasting_one_stays(spark):
+    with temporary_results(spark) as lasting:
+        step = materialize(spark.range(3))
+        result = materialize(step.where("id > 0"), lasting)
+    assert tuples(result) == [(1,), (2,)]
+    assert [Location(spark, file).exists() for file in step.inputFiles()[:1]] == [False]
+
+
 def test_scratch_space_on_a_cluster_needs_the_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    cluster.sparkContext.getLocalProperty.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
     cluster.conf.get.return_value = "hdfs://store.example/shared"
