@@ -71,10 +71,10 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, str(PORTION_BYTES * 15 // 16))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and free the executors' disks of the shuffles that made them."""
     with settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
-        return materialize(rows)
+        return materialize(rows, path)
 
 
 def text_portions(batches: Iterable[pa.RecordBatch], budget: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,7 @@ from shoptrail.llm.corpus import store, use_small_batches
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import salted_join
 from shoptrail.session import shuffle_width
+from shoptrail.storage import temporary_results
 
 _PROJECTED_COMPONENTS = 512
 _FAN_OUT_BITS = 4
@@ -55,6 +56,10 @@ class EmbeddingJoin:
     def components(self, embeddings: DataFrame) -> DataFrame:
         """Per vector: ``vec_id``, ``n_links``, ``component_id`` (the lowest id that links lead to) and ``kept``."""
         use_small_batches(embeddings.sparkSession)
+        with temporary_results(embeddings.sparkSession) as lasting:
+            return store(self._components(embeddings), lasting)
+
+    def _components(self, embeddings: DataFrame) -> DataFrame:
         given = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         given = store(given.agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*"))
         is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

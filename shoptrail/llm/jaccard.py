@@ -30,6 +30,7 @@ from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_s
 from shoptrail.llm.words import counted_shingles
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import lookup
+from shoptrail.storage import temporary_results
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
 _DOCUMENTS_PER_BLOCK = 4, 1024
@@ -74,7 +75,11 @@ class JaccardJoin:
         return corpus.documents.join(duplicates, corpus.documents["doc_id"] == duplicates["doc_id"], "left_anti")
 
     def _components(self, corpus: Corpus) -> DataFrame:
-        sets = store(self._ordered_sets(corpus))
+        with temporary_results(corpus.documents.sparkSession) as lasting:
+            sets = store(self._ordered_sets(corpus))
+            return store(_with_component(sets.select("doc_id", "n_shingles"), self._roots(sets)), lasting)
+
+    def _roots(self, sets: DataFrame) -> DataFrame:
         heaviest, lightest = (F.lit(max(1, self.block_shingles // count)) for count in _DOCUMENTS_PER_BLOCK)
         weight = F.least(F.greatest("n_shared", lightest), heaviest).alias("weight")
         visits = sets.select("doc_id", "n_shingles", "shared", weight, F.explode(F.array_distinct("hubs")).alias("hub"))
@@ -87,7 +92,7 @@ class JaccardJoin:
             if n_divided := divided.count():
                 tiles = _across_blocks(_with_component(lookup(visits, divided, "hub", n_divided), roots))
                 roots = connected_components(self._links(tiles).union(roots))
-        return _with_component(sets.select("doc_id", "n_shingles"), roots)
+        return roots
 
     @property
     def _ratio(self) -> tuple[int, int]:

@@ -47,7 +47,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        "spans",
     )
 
 

@@ -41,6 +41,7 @@ from shoptrail.llm.arrays import (
 from shoptrail.llm.corpus import Corpus, store, text_or_empty, text_portions
 from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_sorted, whole_groups
 from shoptrail.llm.suffix_sort import sort_suffixes
+from shoptrail.storage import temporary_results
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _SUFFIXES_PER_SORT = 2**18
@@ -99,6 +100,10 @@ class RepeatRemover:
 
     def _spans(self, corpus: Corpus) -> DataFrame:
         """``doc_id`` and ``spans`` for the documents that lose anything."""
+        with temporary_results(corpus.documents.sparkSession) as lasting:
+            return store(_merge_spans(self._removed_ranges(corpus)), lasting)
+
+    def _removed_ranges(self, corpus: Corpus) -> DataFrame:
         suspects = corpus.texts.join(store(self._routed_stretches(corpus)), "doc_id")
         passages = suspects.mapInArrow(self._cut_passages, _PASSAGES)
         route = (
@@ -109,7 +114,7 @@ class RepeatRemover:
         removed = map_sorted(passages.withColumn("route", route), "route", self._sort_shards, _PASSAGES)
         placed = removed.select("doc_id", "first", "end", F.explode("starts").alias("place"))
         start, end = (F.col("place") + F.col(name) for name in ("first", "end"))
-        return store(_merge_spans(placed.select("doc_id", start.alias("start"), end.alias("end"))))
+        return placed.select("doc_id", start.alias("start"), end.alias("end"))
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The anchor of the window at each position from which ``data`` has a whole one."""

@@ -20,6 +20,7 @@ from shoptrail.llm.arrays import mix, offsets_of, ranges, runs, to_lists
 from shoptrail.llm.corpus import by_portion, readable_text, store, text_portions, use_small_batches
 from shoptrail.llm.deobfuscation import Restorer
 from shoptrail.llm.words import shingle_hashes
+from shoptrail.storage import temporary_results
 
 THRESHOLD = 0.7
 
@@ -47,9 +48,10 @@ class ToxicityModel:
         wins. Near copies count once. Without any toxic example, no text reaches the threshold.
         """
         restorer = Restorer.fit(documents)
-        examples, n_toxic, n_examples = _examples(documents, labels, max_examples, restorer)
-        candidates = _candidate_terms(examples, n_toxic, n_examples) if 0 < n_toxic < n_examples else []
-        toxic, mentions = _collect_mentions(examples, candidates)
+        with temporary_results(documents.sparkSession):
+            examples, n_toxic, n_examples = _examples(documents, labels, max_examples, restorer)
+            candidates = _candidate_terms(examples, n_toxic, n_examples) if 0 < n_toxic < n_examples else []
+            toxic, mentions = _collect_mentions(examples, candidates)
         lexicon = _choose_terms(candidates, toxic, mentions)
         return cls(restorer, lexicon, _fit_logistic(mentions.features(lexicon), toxic))
 
