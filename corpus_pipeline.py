@@ -17,6 +17,7 @@ from shoptrail.llm.jaccard import JaccardJoin
 from shoptrail.llm.queries import pack, read_table, toxicity_model
 from shoptrail.llm.repeats import RepeatRemover
 from shoptrail.session import build_session
+from shoptrail.storage import temporary_results
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with temporary_results(spark) as lasting:
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            docs = store(stage(spark, docs, sf_dir), lasting if number == len(STAGES) else None)
     return docs
 
 
