@@ -8,8 +8,11 @@ The others put first the shingles that one document has to itself, and scramble
 1. Count the documents of every shingle, and name the lowest of them its *hub*.
 2. Send each document to the hubs of its first prefix. Most have a prefix all their own and go nowhere.
 3. Cut each hub's visitors into blocks of bounded size, and join each block with itself.
-4. Where a hub has several blocks and its visitors are not yet all connected, join those outside its
-   largest component with every block.
+4. Where a hub has several blocks and its visitors are not yet all connected, join the *strays* outside its
+   largest component with every block that could hold a partner.
+
+The later in its order a document meets a hub, the less it can still share, and so the smaller a partner must
+be. That size is its *reach*. Of two linked visitors one must be a *host*, which reaches its own size.
 
 Pairs that are already connected are never verified or listed, so a group of copies costs time in
 proportion to its size, and no link that could change a component is missed.
@@ -40,6 +43,7 @@ _MATRIX_CELLS = 2**22
 # A document's set size travels with its shingles, as a record in a negative bucket and then with frequency 0.
 _POSTED = Records(doc_id=np.int64, shingle=np.uint64)
 _COUNTED = Records(doc_id=np.int64, shingle=np.uint64, frequency=np.float32, hub=np.int64)
+_SETS = "doc_id long, n_shingles long, n_shared long, shared binary, visits array<struct<hub long, reach long>>"
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,13 @@ class JaccardJoin:
     def _roots(self, sets: DataFrame) -> DataFrame:
         heaviest, lightest = (F.lit(max(1, self.block_shingles // count)) for count in _DOCUMENTS_PER_BLOCK)
         weight = F.least(F.greatest("n_shared", lightest), heaviest).alias("weight")
-        visits = sets.select("doc_id", "n_shingles", "shared", weight, F.explode(F.array_distinct("hubs")).alias("hub"))
-        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"))
-        crowded = store(hubs.where(F.col("blocks") > 1))
-        n_crowded = crowded.count()
+        visits = sets.select("doc_id", "n_shingles", "shared", weight, F.inline("visits"))
+        crowded = store(self._crowded_hubs(visits))
+        if n_crowded := crowded.count():
+            # Visitors who cannot reach even the smallest host go home, which may leave far fewer blocks.
+            with_hosts = lookup(visits, crowded.drop("blocks"), "hub", n_crowded, "left")
+            visits = with_hosts.where(F.col("reach") >= F.zeroifnull("smallest_host")).drop("smallest_host")
+            crowded = store(self._crowded_hubs(visits))
         roots = connected_components(self._links(_within_blocks(lookup(visits, crowded, "hub", n_crowded, "left"))))
         if n_crowded:
             divided = store(self._divided_hubs(_with_component(lookup(visits, crowded, "hub", n_crowded), roots)))
@@ -138,8 +145,7 @@ class JaccardJoin:
             return _COUNTED.pack(bucket_of(ids, buckets), ids, shingles[shared], frequencies[shared], hubs[shared])
 
         counted = _POSTED.reduce(corpus.texts.mapInArrow(post, _POSTED.schema), count, _COUNTED.schema)
-        schema = "doc_id long, n_shingles long, n_shared long, shared binary, hubs array<long>"
-        return _COUNTED.reduce(counted, self._order_by_rarity, schema)
+        return _COUNTED.reduce(counted, self._order_by_rarity, _SETS)
 
     def _order_by_rarity(
         self, _: int, ids: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray, hubs: np.ndarray
@@ -149,30 +155,44 @@ class JaccardJoin:
         sizes = shingles[order[starts]].view(np.int64)
         prefix_lengths = self._prefix_lengths(sizes, lengths - 1)
         n_shared = np.where(prefix_lengths > 0, lengths - 1, 0)
-        visitors, visited = owners(prefix_lengths), hubs[order[ranges(starts + 1, prefix_lengths)]]
-        changes, _ = runs(visitors, visited)
+        visitors, prefix = owners(prefix_lengths), ranges(starts + 1, prefix_lengths)
+        visited = hubs[order[prefix]]
+        by_hub = np.lexsort((visited, visitors))
+        firsts = by_hub[runs(visitors, visited[by_hub])[0]]
+        visitors, (numerator, denominator) = visitors[firsts], self._ratio
+        most_overlap = (starts + lengths)[visitors] - prefix[firsts]
+        reaches = most_overlap * (numerator + denominator) // numerator - sizes[visitors]
+        visits = pa.StructArray.from_arrays([visited[firsts], reaches], ["hub", "reach"])
         return pa.record_batch(
             {
                 "doc_id": ids[order[starts]],
                 "n_shingles": sizes,
                 "n_shared": n_shared,
                 "shared": from_bytes(shingles[order[ranges(starts + 1, n_shared)]], 8 * offsets_of(n_shared)),
-                "hubs": to_lists(visited[changes], np.searchsorted(changes, offsets_of(prefix_lengths))),
+                "visits": to_lists(visits, offsets_of(np.bincount(visitors, minlength=len(sizes)))),
             }
         )
 
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
+    def _crowded_hubs(self, visits: DataFrame) -> DataFrame:
+        """The hubs that need several ``blocks``, with the size of their ``smallest_host``."""
+        smallest_host = F.min(F.when(_is_host(), F.col("n_shingles")).otherwise(2**62)).alias("smallest_host")
+        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"), smallest_host)
+        return hubs.where(F.col("blocks") > 1)
+
     def _divided_hubs(self, visits: DataFrame) -> DataFrame:
-        """The hubs that have strays: visitors outside their ``main`` component. Both kinds get blocks of their own."""
-        components = visits.groupBy("hub", "component_id").agg(F.sum("weight").alias("weight"))
+        """The hubs at which a stray may yet link, with their ``main`` component and the blocks for each kind."""
+        of_hosts, of_guests = (F.sum(F.col("weight") * kind.cast("int")) for kind in (_is_host(), ~_is_host()))
+        components = visits.groupBy("hub", "component_id").agg(of_hosts.alias("hosts"), of_guests.alias("guests"))
+        main = F.max(F.struct(F.col("hosts") + F.col("guests"), "component_id", "hosts", "guests"))
         hubs = components.groupBy("hub").agg(
-            F.max_by("component_id", F.struct("weight", "component_id")).alias("main"),
-            self._blocks(F.max("weight")).alias("main_blocks"),
-            self._blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+            main["component_id"].alias("main"),
+            *(self._blocks(F.sum(kind) - main[kind]).alias(f"stray_{kind}") for kind in ("hosts", "guests")),
+            *(self._blocks(main[kind]).alias(f"main_{kind}") for kind in ("hosts", "guests")),
         )
-        return hubs.where(F.col("stray_blocks") > 0)
+        return hubs.where((F.col("stray_hosts") > 0) | (F.least("stray_guests", "main_hosts") > 0))
 
     def _links(self, visits: DataFrame) -> DataFrame:
         """``high`` and ``low``: links enough to connect the components that are similar within each tile."""
@@ -244,12 +264,21 @@ def _within_blocks(visits: DataFrame) -> DataFrame:
     return visits.withColumns({"component_id": F.col("doc_id"), "tiles": F.array_distinct(tiles)})
 
 
+def _is_host() -> Column:
+    return F.col("reach") >= F.col("n_shingles")
+
+
 def _across_blocks(visits: DataFrame) -> DataFrame:
-    """Add ``tiles``, one for each block of strays with each block of the hub."""
-    strays, mains, is_stray = F.col("stray_blocks"), F.col("main_blocks"), F.col("component_id") != F.col("main")
-    draw = F.xxhash64("doc_id")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+    """Add ``tiles``, one for each two blocks of a hub that have a stray and a host between them."""
+    kinds = {"stray_hosts": 0b11, "stray_guests": 0b10, "main_hosts": 0b01, "main_guests": 0b00}
+
+    def blocks_of(name: str) -> Column:
+        return F.transform(F.array_repeat(F.lit(kinds[name]), F.col(name).cast("int")), lambda bits, n: 4 * n + bits)
+
+    kind = 2 * (F.col("component_id") != F.col("main")).cast("int") + _is_host().cast("int")
+    block = 4 * F.pmod(F.xxhash64("doc_id"), F.get(F.array(*sorted(kinds, key=kinds.get)), kind)) + kind
+    wanted = (F.when(kind.bitwiseOR(bits) == 0b11, blocks_of(name)) for name, bits in kinds.items())
+    partners = F.flatten(F.array_compact(F.array(*wanted)))
     tiles = F.transform(partners, lambda other: F.xxhash64("hub", F.least(block, other), F.greatest(block, other)))
     return visits.withColumn("tiles", tiles)
 

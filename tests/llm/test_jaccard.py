@@ -85,6 +85,22 @@ def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(spark):
     ]
 
 
+@pytest.mark.parametrize("shortest_tails", [[], [0], [5] * 100])
+def test_a_flood_of_pages_from_one_template_is_not_squared(spark, monkeypatch, shortest_tails):
+    rng, seats, links = random.Random(6), [], JaccardJoin._links
+    template = prose(rng, 44)
+    texts = [f"{template} {prose(rng, words, 10**5)}" for words in [*shortest_tails, *rng.choices(range(6, 11), k=600)]]
+
+    def count_seats(join, visits):
+        seats.append(visits.selectExpr("explode(tiles)").count())
+        return links(join, visits)
+
+    monkeypatch.setattr(JaccardJoin, "_links", count_seats)
+    found = JaccardJoin(block_shingles=400).components(documents(spark, texts))
+    assert sorted(map(tuple, found.collect())) == brute_force(texts)
+    assert sum(seats) < 3 * len(texts)
+
+
 def test_very_long_texts(spark):
     rng = random.Random(5)
     long_text = prose(rng, 300_000)
