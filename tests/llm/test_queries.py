@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shoptrail.llm import queries
+from shoptrail.llm.__main__ import main
 from shoptrail.queries.sql import sql_for
 from tests.expected import as_arrow, assert_same_rows, open_logs
 from tests.llm.test_repeats import brute_force
@@ -59,8 +60,9 @@ def test_packed_pieces_fill_the_fewest_sequences(spark, stored_logs, texts):
     assert (len(of_sequence), max(of_sequence.values())) == (-(-of_document.total() // 2048), 2048)
 
 
-def test_page_texts_hold_every_word_of_the_body(spark, stored_logs):
-    found = dict(tuples(queries.page_texts(spark, stored_logs), "page_id", "text"))
+def test_page_texts_from_the_command_line_hold_every_word_of_the_body(spark, stored_logs, tmp_path):
+    main(["page_texts", stored_logs, str(tmp_path / "texts")])
+    found = dict(tuples(spark.read.parquet(str(tmp_path / "texts")), "page_id", "text"))
     for page in pq.read_table(f"{stored_logs}/pages.parquet").to_pylist():
         body = re.sub(r"(?s)<head>.*?</head>|<!--.*?-->", "", page["html"] or "").replace("<li>", " - ")
         assert found[page["page_id"]].split() == html.unescape(re.sub(r"<[^>]*>", " ", body)).split()
