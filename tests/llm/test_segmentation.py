@@ -3,7 +3,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.llm.pieces import Vocabulary, read_model
 from shoptrail.llm.queries import PIECE_MODEL, tokenizer_path
