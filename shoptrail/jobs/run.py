@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import NO_TIME, SECOND
+from shoptrail.functions.timestamps import NO_TIME, SECOND, shifted
 from shoptrail.session import shuffle_width
 from shoptrail.sinks.console import print_rows
 from shoptrail.sinks.tables import Table, no_rows
@@ -48,8 +48,9 @@ class Run:
 
     Streams keep their checkpoints in ``output`` too, so the same folder resumes a job and a new one
     starts it afresh. ``interval`` is the time between micro-batches when following, and
-    ``batch_limit`` the most files or messages in one. Each call in ``feed`` adds to the sources of a run that
-    finishes; they are made one by one, whenever its streams have caught up.
+    ``batch_limit`` the most files or messages in one. A stream takes a line that is dated more than
+    ``most_ahead`` after the present for malformed, since it would close every window. Each call in ``feed``
+    adds to the sources of a run that finishes; they are made one by one, whenever its streams have caught up.
     """
 
     def __init__(
@@ -61,6 +62,7 @@ class Run:
         label: str | None = None,
         interval: timedelta = NO_TIME,
         batch_limit: int | None = None,
+        most_ahead: timedelta | None = None,
         feed: Sequence[Callable[[], None]] = (),
     ):
         self.spark = spark
@@ -70,6 +72,7 @@ class Run:
         self.label = label
         self._interval = interval
         self._batch_limit = batch_limit
+        self._most_ahead = most_ahead
         self._feed = feed
         self._folder = Location(spark, output or scratch_folder(spark))
         self._checkpoint = self._folder / "_checkpoint"
@@ -232,6 +235,9 @@ class Run:
 
     def _decode(self, lines: DataFrame, line_format: LineFormat, reread: bool, is_delivery: bool) -> DataFrame:
         parsed = line_format.parse(lines)
+        if self.is_streaming and self._most_ahead is not None:
+            too_early = F.when(F.col("ts") > shifted(F.current_timestamp(), self._most_ahead), "in_future")
+            parsed = parsed.withColumn("reason", F.coalesce("reason", too_early))
         if self.on_malformed == OnMalformed.QUARANTINE:
             if not self.is_streaming:
                 parsed = self.keep(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))

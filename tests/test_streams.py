@@ -337,6 +337,14 @@ def test_a_stream_stops_at_a_malformed_line_and_can_go_on_by_setting_it_aside(sp
     assert live.rows("quarantine_behavior", "reason", "raw") == [("bad_shape", "1,2")]
 
 
+def test_a_line_from_the_future_is_set_aside_and_closes_no_window(spark, tmp_path):
+    live = LiveJob(spark, tmp_path, traffic.page_views)
+    live.land(views(1, 6, 70 * 365 * 86_400))
+    live.run(on_malformed=OnMalformed.QUARANTINE, most_ahead=HOUR)
+    assert live.rows("page_views") == [(5, 1)]
+    assert live.rows("quarantine_behavior", "reason") == [("in_future",)]
+
+
 def test_a_job_follows_captured_lines_until_it_is_stopped(spark, tmp_path):
     capture = LiveJob(spark, tmp_path, feeds.capture, feed="behavior")
     capture.feed(views(1))
