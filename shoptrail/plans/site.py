@@ -50,7 +50,7 @@ def hourly_report(
     fails_within: timedelta = FAIL_WINDOW,
     pay_within: timedelta = PROMPT_PAY_LIMIT,
 ) -> DataFrame:
-    """``hits``, ``pv``, ``uv``, ``login_warnings`` and ``order_timeouts`` of each hour in which any log has an event."""
+    """``hits``, ``pv``, ``uv``, ``login_warnings`` and ``order_timeouts`` of each hour with an event in any log."""
     timeouts = order_timeouts(orders, pay_within).where(F.col("status") == "timeout")
     hour, views = tumbling_end(HOUR), behavior.where(is_view())
     counted = {
