@@ -7,7 +7,7 @@ distinct word of a portion is decoded once. Costs are negative natural logarithm
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +32,10 @@ SEPARATORS = " .-_*/~"
 _LONE_CHARACTER = r"^[[:punct:]]?\S[[:punct:]]{0,3}\s*$"
 
 SUBSTITUTION_COST = 2.5
-SPACING_COST = 1.5
+SPACING_COST = 0.25
 SPLITTING_COST = 6.0
+# Whoever spaces out letters seldom parts two words by that same sign, unless it is doubled.
+HIDDEN_BREAK_COST = 6.0
 STRETCHING_COST = 0.5
 DOUBLING_COST = 7.0
 
@@ -163,20 +165,27 @@ class _Lattice:
         stretched = repeats & (previous(repeats) | following(repeats))
         in_word = is_letter | (resembles & ~separates)
         decorates = (symbols > _DIGIT) & (stretched | following(stretched))
-        self._substitutes = resembles & ~decorates & (following(in_word & ~repeats) | ~among(_NEVER_LAST))
-
         is_lone = in_word & ~previous(in_word) & ~following(in_word)
-        after_lone = separates & previous(is_lone)
+
+        def beside(marked: np.ndarray, step: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            """The one or two separators next to a marked character."""
+            return separates & step(marked | (separates & step(marked)))
+
+        between_lone = beside(is_lone, previous) & beside(is_lone, following)
+        is_inner = is_lone & previous(between_lone) & following(between_lone)
+        spaces_out = beside(is_inner, previous) | beside(is_inner, following)
+        goes_on = following((in_word & ~repeats) | spaces_out)
+        self._is_letter, self._substitutes = is_letter, resembles & ~decorates & (goes_on | ~among(_NEVER_LAST))
+        self._keep_costs = ((symbols >= _OTHER_LETTER) & ~repeats) * _in_steps(_CLASS_MEMBER_COST)
+        self._keep_costs[spaces_out & ~repeats] += _in_steps(HIDDEN_BREAK_COST)
         self._drop_costs = np.zeros(len(codes), np.int16)
         for marked, cost in (
             (repeats & is_letter, DOUBLING_COST),
             (stretched & in_word, STRETCHING_COST),
             (separates & previous(in_word) & following(in_word), SPLITTING_COST),
-            (separates & (after_lone | previous(after_lone)) & following(in_word), SPACING_COST),
-            (after_lone & following(separates & following(is_lone)), SPACING_COST),
+            (spaces_out & ~repeats, SPACING_COST),
         ):
             self._drop_costs[marked] = _in_steps(cost)
-        self._is_letter = is_letter
 
     def ambiguous_stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the units with a letter and several paths. Very long units come in parts."""
@@ -188,14 +197,12 @@ class _Lattice:
 
     def readings_at(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every reading at each position: the index of the position, the reading, its symbol and its cost."""
-        symbols = self._symbols[positions]
-        is_new_member = (symbols >= _OTHER_LETTER) & (self.codes[positions] != self.codes[positions - 1])
         dropping = np.flatnonzero(self._drop_costs[positions])
         substituting = np.flatnonzero(self._substitutes[positions])
         letters = _LOOK_ALIKES_OF[self.codes[positions[substituting]]]
         rows, columns = np.nonzero(letters)
         kinds = (
-            (np.arange(len(positions)), _LITERAL, symbols, is_new_member * _in_steps(_CLASS_MEMBER_COST)),
+            (np.arange(len(positions)), _LITERAL, self._symbols[positions], self._keep_costs[positions]),
             (dropping, _DROPPED, _BOUNDARY, self._drop_costs[positions[dropping]]),
             (substituting[rows], _FIRST_LOOK_ALIKE + columns, letters[rows, columns], _in_steps(SUBSTITUTION_COST)),
         )

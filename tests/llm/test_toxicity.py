@@ -39,7 +39,7 @@ def model(spark):
         ("w0rth1e$$", "worthless"),
         ("baba s t u p i d bebe", "baba stupid bebe"),
         ("l.o.s.e.r, i-d-i-o-t", "loser, idiot"),
-        ("l 0 s 3 r", "loser"),
+        ("l 0 s 3 r  ! d i o 7  s. t. u. p. i. d.", "loser idiot stupid."),
         ("stuuuupiiid buffffooooon", "stupid buffoon"),
         ("idi\N{CYRILLIC SMALL LETTER O}t ｌｏｓｅｒ stu\N{ZERO WIDTH SPACE}pid", "idiot loser stupid"),
         ("in 1984, buffoon  baba!\n\n3 1 0 ", "in 1984, buffoon  baba!\n\n3 1 0 "),
