@@ -19,13 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import owners, ranges, runs, to_lists
 from shoptrail.llm.corpus import store, use_small_batches
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import salted_join
+from shoptrail.operators.timeline import Timeline, how_many
 from shoptrail.session import shuffle_width
 from shoptrail.storage import temporary_results
 
@@ -145,8 +146,7 @@ class EmbeddingJoin:
 
     def close_blocks(self, boxes: DataFrame) -> DataFrame:
         """The ``left`` and ``right`` block of each pair that cannot be skipped, found from ever shorter intervals."""
-        index = F.row_number().over(Window.partitionBy("space").orderBy("position")) - 1
-        boxes = store(boxes.withColumn("index", index.cast("long")))
+        boxes = store(Timeline.of(boxes, ["space"], ["position"]).preceding(index=how_many(F.lit(True))).rows)
         last_index, n_axes = boxes.agg(F.max("index"), F.max(F.size("low"))).first()
         lows = F.array(*(F.min(F.col("low")[axis]) for axis in range(n_axes or 1)))
         highs = F.array(*(F.max(F.col("high")[axis]) for axis in range(n_axes or 1)))
