@@ -1,5 +1,7 @@
 """Tables of documents, and how their texts reach Python in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -77,11 +79,23 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks, and each allocator would keep the most that any task ever took from it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_portions(batches: Iterable[pa.RecordBatch], budget: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds at most ``budget`` bytes of ``text``, or else one row."""
+    release_memory()
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), budget):
             yield batch[rows]
+    release_memory()
 
 
 def by_portion(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:

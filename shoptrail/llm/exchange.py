@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import from_bytes, mix, runs, to_bytes
-from shoptrail.llm.corpus import text_portions
+from shoptrail.llm.corpus import release_memory, text_portions
 
 MOST_HOT_KEYS = 2**20
 _SIGHTINGS_OF_A_HOT_KEY = 32
@@ -42,6 +42,7 @@ class Records:
         """Shuffle the records and call ``function(bucket, *columns)`` on those of each bucket."""
 
         def unpacked(rows: pa.Table) -> pa.Table:
+            release_memory()
             columns = [to_bytes(rows[name])[0].view(kind) for name, kind in self._fields.items()]
             return pa.table(function(rows["bucket"][0].as_py(), *columns))
 
@@ -94,6 +95,7 @@ def map_sorted(rows: DataFrame, key: str, function: Callable, schema: str) -> Da
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """For each of the batches, which are sorted by ``key``, the groups that it completes, and then the last one."""
+    release_memory()
     held: list[pa.RecordBatch] = []
     for batch in batches:
         last_start = int(runs(batch[key].to_numpy())[0].max(initial=0))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import offsets_of, to_bytes, to_lists
 from shoptrail.llm.byte_bpe import ByteBpe
-from shoptrail.llm.corpus import Corpus, text_portions
+from shoptrail.llm.corpus import Corpus, release_memory, text_portions
 
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -65,6 +65,7 @@ class Packer:
                 yield pa.record_batch({"doc_id": portion["doc_id"], "ids": tokenizer.encode(portion["text"])})
 
         def pack(shard: pa.Table) -> pa.Table:
+            release_memory()
             shard = shard.sort_by("doc_id")
             data, offsets = to_bytes(shard["ids"])
             offsets //= id_type.itemsize

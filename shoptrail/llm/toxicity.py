@@ -166,17 +166,17 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int, restorer: Rest
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(most)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    restored = distinct.select("doc_id", "toxic", restorer.restored().alias("text"))
-    examples = store(restored)
+    examples = store(distinct.select("doc_id", "toxic", restorer.restored().alias("text")))
 
-    seen, kept = set(), []
-    for doc_id, toxic, hashes in sorted(examples.select("doc_id", "toxic", min_hashes("text")).collect()):
+    sketches = examples.select("doc_id", "toxic", min_hashes("text").alias("hashes")).toArrow().sort_by("doc_id")
+    seen, is_original = set(), []
+    for toxic, hashes in zip(sketches["toxic"].to_pylist(), sketches["hashes"].to_pylist()):
         keys = {(toxic, value) for value in hashes}
-        if seen.isdisjoint(keys):
-            kept.append((doc_id, toxic))
+        is_original.append(seen.isdisjoint(keys))
         seen |= keys
-    originals = documents.sparkSession.createDataFrame(kept, examples.select("doc_id", "toxic").schema)
-    return examples.join(F.broadcast(originals), "doc_id", "left_semi"), sum(toxic for _, toxic in kept), len(kept)
+    kept = sketches.filter(pa.array(is_original, pa.bool_()))
+    originals = F.broadcast(documents.sparkSession.createDataFrame(kept.select(["doc_id"])))
+    return examples.join(originals, "doc_id", "left_semi"), sum(kept["toxic"].to_pylist()), len(kept)
 
 
 def _candidate_terms(examples: DataFrame, n_toxic: int, n_examples: int) -> list[str]:
