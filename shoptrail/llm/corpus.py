@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import portions
-from shoptrail.session import settings
+from shoptrail.session import runs_on_one_machine, settings
 from shoptrail.storage import materialize
 
 PORTION_BYTES = 4 * 2**20
@@ -19,6 +19,11 @@ PORTION_BYTES = 4 * 2**20
 _ROW_OVERHEAD_BYTES = 16
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A portion takes seconds, so a worker that has been silent this long is stuck, and its task should start again.
+_RETRY_STUCK_TASKS = {
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "100",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,14 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and free the executors' disks of the shuffles that made them."""
-    with settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+    """Write ``rows`` to the shared folder and free the executors' disks of the shuffles that made them.
+
+    A session's own values for these settings are respected.
+    """
+    spark, wanted = rows.sparkSession, {_RELEASE_SHUFFLES: "true"}
+    if not runs_on_one_machine(spark):
+        wanted |= _RETRY_STUCK_TASKS
+    with settings(spark, {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}):
         return materialize(rows, path)
 
 
