@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import Salting, fits_broadcast
 from shoptrail.session import shuffle_width
-from shoptrail.storage import cut_lineage, materialize, temporary_results
+from shoptrail.storage import materialize, temporary_results
 
 LINKS_PER_TASK = 2**20
 
@@ -108,6 +108,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     and always sum to 1: whatever does not flow along an edge is spread evenly over all nodes. So a
     score is a common ``base`` plus the node's ``inflow``, and only inflows need to be stored.
     """
+    with temporary_results(nodes.sparkSession) as lasting:
+        return materialize(_iterate_scores(nodes, edges, iterations, damping), lasting)
+
+
+def _iterate_scores(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes, edges = materialize(nodes), materialize(edges.withColumnRenamed("source", "node"))
     node_count = nodes.count()
     if node_count == 0:
@@ -131,7 +136,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         shares.persist()
         for _ in range(iterations):
             flow = Observation()
-            inflows = cut_lineage(
+            inflows = materialize(
                 shares.join(send(_scores(inflows, base)), join_keys)
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))

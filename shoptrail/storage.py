@@ -128,9 +128,3 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """As ``materialize`` but quicker to start and slower to read, for the small frames of an iteration."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
