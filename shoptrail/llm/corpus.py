@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import portions
+from shoptrail.operators.skew import fits_broadcast
 from shoptrail.session import runs_on_one_machine, settings
 from shoptrail.storage import materialize
 
@@ -90,6 +91,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
+def broadcast_if_small(rows: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Spare a join the shuffle of all texts if these ``rows``, each as large as ``weight`` plain ones, are few."""
+    total = rows.agg(F.sum(F.lit(weight))).first()[0] or 0
+    return F.broadcast(rows) if fits_broadcast(rows, total) else rows
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system.
 

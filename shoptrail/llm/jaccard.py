@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import find, from_bytes, mix, offsets_of, owners, ranges, runs, to_bytes, to_lists
-from shoptrail.llm.corpus import Corpus, store, text_portions
+from shoptrail.llm.corpus import Corpus, broadcast_if_small, store, text_portions
 from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_sorted, whole_groups
 from shoptrail.llm.words import counted_shingles
 from shoptrail.operators.graphs import connected_components
@@ -75,7 +75,8 @@ class JaccardJoin:
     def drop_duplicates(self, documents: DataFrame) -> DataFrame:
         """The document with the lowest id of each component, with all its columns."""
         corpus = Corpus.of(documents)
-        duplicates = self._components(corpus).where(F.col("doc_id") != F.col("component_id"))
+        is_duplicate = F.col("doc_id") != F.col("component_id")
+        duplicates = broadcast_if_small(self._components(corpus).where(is_duplicate).select("doc_id"))
         return corpus.documents.join(duplicates, corpus.documents["doc_id"] == duplicates["doc_id"], "left_anti")
 
     def _components(self, corpus: Corpus) -> DataFrame:

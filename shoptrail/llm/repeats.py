@@ -38,7 +38,7 @@ from shoptrail.llm.arrays import (
     to_bytes,
     to_lists,
 )
-from shoptrail.llm.corpus import Corpus, store, text_or_empty, text_portions
+from shoptrail.llm.corpus import Corpus, broadcast_if_small, store, text_or_empty, text_portions
 from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_sorted, whole_groups
 from shoptrail.llm.suffix_sort import sort_suffixes
 from shoptrail.storage import temporary_results
@@ -101,7 +101,8 @@ class RepeatRemover:
     def _spans(self, corpus: Corpus) -> DataFrame:
         """``doc_id`` and ``spans`` for the documents that lose anything."""
         with temporary_results(corpus.documents.sparkSession) as lasting:
-            return store(_merge_spans(self._removed_ranges(corpus)), lasting)
+            spans = store(_merge_spans(self._removed_ranges(corpus)), lasting)
+        return broadcast_if_small(spans, F.size("spans") + 2)
 
     def _removed_ranges(self, corpus: Corpus) -> DataFrame:
         suspects = corpus.texts.join(store(self._routed_stretches(corpus)), "doc_id")
