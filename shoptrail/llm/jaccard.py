@@ -14,13 +14,15 @@ The others put first the shingles that one document has to itself, and scramble
 The later in its order a document meets a hub, the less it can still share, and so the smaller a partner must
 be. That size is its *reach*. Of two linked visitors one must be a *host*, which reaches its own size.
 
-Pairs that are already connected are never verified or listed, so a group of copies costs time in
-proportion to its size, and no link that could change a component is missed.
+For components, pairs that are already connected are never verified or listed, so a group of copies costs time in
+proportion to its size, and no link that could change a component is missed. For the links themselves, one document
+stands for all with the same set, and every one of those counts as a stray.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from shoptrail.llm.corpus import Corpus, broadcast_if_small, store, text_portion
 from shoptrail.llm.exchange import Postings, Records, bucket_of, hot_keys, map_sorted, whole_groups
 from shoptrail.llm.words import counted_shingles
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.skew import lookup
+from shoptrail.operators.skew import lookup, salted_join
 from shoptrail.storage import temporary_results
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
@@ -44,6 +46,16 @@ _MATRIX_CELLS = 2**22
 _POSTED = Records(doc_id=np.int64, shingle=np.uint64)
 _COUNTED = Records(doc_id=np.int64, shingle=np.uint64, frequency=np.float32, hub=np.int64)
 _SETS = "doc_id long, n_shingles long, n_shared long, shared binary, visits array<struct<hub long, reach long>>"
+_PAIRS = "low long, high long, overlap long, similarity double"
+
+
+class Links(NamedTuple):
+    """All links of a corpus. Documents with the same set, unless it is empty, form a class named by its lowest id."""
+
+    members: DataFrame
+    """Per document: ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the other documents it links with."""
+    pairs: DataFrame
+    """Each two linked classes once: ``low``, ``high``, the shingles in their ``overlap``, and their ``similarity``."""
 
 
 @dataclass(frozen=True)
@@ -79,15 +91,33 @@ class JaccardJoin:
         duplicates = broadcast_if_small(self._components(corpus).where(is_duplicate).select("doc_id"))
         return corpus.documents.join(duplicates, corpus.documents["doc_id"] == duplicates["doc_id"], "left_anti")
 
+    def links(self, documents: DataFrame) -> Links:
+        """Who links with whom, and how closely. Unlike ``components``, this pays for each two unequal near copies."""
+        corpus = Corpus.of(documents)
+        with temporary_results(documents.sparkSession) as lasting:
+            sets = store(self._ordered_sets(corpus))
+            shares_all = (F.col("n_shared") == F.col("n_shingles")) & (F.col("n_shared") > 0)
+            digest = F.when(shares_all, F.sha2("shared", 256)).otherwise(F.col("doc_id").cast("string"))
+            digests = store(sets.select("doc_id", "n_shingles", digest.alias("digest")))
+            equal_sets = digests.groupBy("digest")
+            classes = store(equal_sets.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("size")))
+            leaders = store(sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
+            pairs = store(self._pairs(leaders), f"{lasting}/pairs")
+            members = salted_join(digests, _with_link_counts(classes, pairs), "digest")
+            return Links(store(members.drop("digest"), f"{lasting}/members"), pairs)
+
     def _components(self, corpus: Corpus) -> DataFrame:
         with temporary_results(corpus.documents.sparkSession) as lasting:
             sets = store(self._ordered_sets(corpus))
             return store(_with_component(sets.select("doc_id", "n_shingles"), self._roots(sets)), lasting)
 
-    def _roots(self, sets: DataFrame) -> DataFrame:
+    def _visits(self, sets: DataFrame) -> DataFrame:
         heaviest, lightest = (F.lit(max(1, self.block_shingles // count)) for count in _DOCUMENTS_PER_BLOCK)
         weight = F.least(F.greatest("n_shared", lightest), heaviest).alias("weight")
-        visits = sets.select("doc_id", "n_shingles", "shared", weight, F.inline("visits"))
+        return sets.select("doc_id", "n_shingles", "shared", weight, F.inline("visits"))
+
+    def _roots(self, sets: DataFrame) -> DataFrame:
+        visits = self._visits(sets)
         crowded = store(self._crowded_hubs(visits))
         if n_crowded := crowded.count():
             # Visitors who cannot reach even the smallest host go home, which may leave far fewer blocks.
@@ -98,10 +128,26 @@ class JaccardJoin:
         if n_crowded:
             divided = store(self._divided_hubs(_with_component(lookup(visits, crowded, "hub", n_crowded), roots)))
             if n_divided := divided.count():
-                tiles = _across_blocks(_with_component(lookup(visits, divided, "hub", n_divided), roots))
+                is_stray = F.col("component_id") != F.col("main")
+                tiles = _across_blocks(_with_component(lookup(visits, divided, "hub", n_divided), roots), is_stray)
                 roots = connected_components(self._links(tiles).union(roots))
         return roots
 
+    def _pairs(self, sets: DataFrame) -> DataFrame:
+        def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, whole_groups(batches, "tile")):
+                for start, length in zip(*runs(batch["tile"].to_numpy())):
+                    yield self._pair_tile(batch.slice(start, length))
+
+        visits = self._visits(sets)
+        blocks = (self._blocks(weight).alias(f"stray_{kind}") for kind, weight in _weights_by_kind().items())
+        hubs = visits.groupBy("hub").agg(*blocks, _smallest_host(), F.count("*").alias("visitors"))
+        hubs = store(hubs.where((F.col("stray_hosts") > 0) & (F.col("visitors") > 1)).drop("visitors"))
+        staying = lookup(visits, hubs, "hub", hubs.count()).where(F.col("reach") >= F.col("smallest_host"))
+        tiles = _across_blocks(staying.withColumns({"main_hosts": F.lit(0), "main_guests": F.lit(0)}), F.lit(True))
+        rows = tiles.select(F.explode("tiles").alias("tile"), "block", "doc_id", "n_shingles", "shared")
+        return map_sorted(rows, "tile", join, _PAIRS).distinct()
+
     @property
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
@@ -179,14 +225,13 @@ class JaccardJoin:
 
     def _crowded_hubs(self, visits: DataFrame) -> DataFrame:
         """The hubs that need several ``blocks``, with the size of their ``smallest_host``."""
-        smallest_host = F.min(F.when(_is_host(), F.col("n_shingles")).otherwise(2**62)).alias("smallest_host")
-        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"), smallest_host)
+        hubs = visits.groupBy("hub").agg(self._blocks(F.sum("weight")).alias("blocks"), _smallest_host())
         return hubs.where(F.col("blocks") > 1)
 
     def _divided_hubs(self, visits: DataFrame) -> DataFrame:
         """The hubs at which a stray may yet link, with their ``main`` component and the blocks for each kind."""
-        of_hosts, of_guests = (F.sum(F.col("weight") * kind.cast("int")) for kind in (_is_host(), ~_is_host()))
-        components = visits.groupBy("hub", "component_id").agg(of_hosts.alias("hosts"), of_guests.alias("guests"))
+        weights = (weight.alias(kind) for kind, weight in _weights_by_kind().items())
+        components = visits.groupBy("hub", "component_id").agg(*weights)
         main = F.max(F.struct(F.col("hosts") + F.col("guests"), "component_id", "hosts", "guests"))
         hubs = components.groupBy("hub").agg(
             main["component_id"].alias("main"),
@@ -213,28 +258,35 @@ class JaccardJoin:
         components, sizes = tile["component_id"].to_numpy().copy(), tile["n_shingles"].to_numpy()
         if (components == components[0]).all():
             return components
-        data, offsets = to_bytes(tile["shared"])
-        distinct, shingles = np.unique(data.view(np.uint64), return_inverse=True)
-        offsets //= 8
-        n_shared = np.diff(offsets)
-        candidates = self.candidates(distinct, shingles, n_shared, sizes)
-        held = np.zeros(len(distinct), bool)
+        shared = _SharedShingles(tile["shared"])
+        candidates, n_shared = self.candidates(shared.distinct, shared.indices, shared.counts, sizes), shared.counts
         for row in range(1, len(sizes)):
             others = np.flatnonzero(candidates[row, :row] & (components[:row] != components[row]))
             others = others[self._suffices(np.minimum(n_shared[others], n_shared[row]), sizes[others] + sizes[row])]
-            held[own := shingles[offsets[row] : offsets[row + 1]]] = True
             # The first match usually brings in a whole component, so ever more candidates are tried at once.
             at_once = 2
             while len(others):
                 tried, others, at_once = others[:at_once], others[at_once:], 4 * at_once
-                hits = held[shingles[ranges(offsets[tried], n_shared[tried])]]
-                overlaps = np.add.reduceat(hits, offsets_of(n_shared[tried])[:-1])
-                joined = components[np.append(tried[self._suffices(overlaps, sizes[tried] + sizes[row])], row)]
+                linked = tried[self._suffices(shared.overlaps(row, tried), sizes[tried] + sizes[row])]
+                joined = components[np.append(linked, row)]
                 components[(components[:, None] == np.unique(joined)).any(axis=1)] = joined.min()
                 others = others[components[others] != components[row]]
-            held[own] = False
         return components
 
+    def _pair_tile(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        """The links within a tile's one block, or between its two."""
+        ids, blocks, sizes = (tile[name].to_numpy() for name in ("doc_id", "block", "n_shingles"))
+        shared = _SharedShingles(tile["shared"])
+        candidates = self.candidates(shared.distinct, shared.indices, shared.counts, sizes) & (ids[:, None] < ids)
+        if (blocks != blocks[0]).any():
+            candidates &= blocks[:, None] != blocks
+        low, high = np.nonzero(candidates)
+        overlaps, summed = np.empty_like(low), sizes[low] + sizes[high]
+        for start, length in zip(*runs(low)):
+            overlaps[start : start + length] = shared.overlaps(low[start], high[start : start + length])
+        pairs = {"low": ids[low], "high": ids[high], "overlap": overlaps, "similarity": overlaps / (summed - overlaps)}
+        return pa.record_batch(pairs).filter(self._suffices(overlaps, summed))
+
     def _suffices(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         numerator, denominator = self._ratio
         return denominator * overlaps >= numerator * (summed_sizes - overlaps)
@@ -257,6 +309,24 @@ class JaccardJoin:
         return meet
 
 
+class _SharedShingles:
+    """The shingles that the documents of a tile share with any other, as ``indices`` into the ``distinct`` ones."""
+
+    def __init__(self, shared: pa.BinaryArray):
+        data, offsets = to_bytes(shared)
+        self.distinct, self.indices = np.unique(data.view(np.uint64), return_inverse=True)
+        self._offsets = offsets // 8
+        self.counts = np.diff(self._offsets)
+        self._held = np.zeros(len(self.distinct), bool)
+
+    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles one document has in common with each of some others."""
+        self._held[own := self.indices[self._offsets[row] : self._offsets[row + 1]]] = True
+        hits = self._held[self.indices[ranges(self._offsets[others], self.counts[others])]]
+        self._held[own] = False
+        return np.add.reduceat(hits, offsets_of(self.counts[others])[:-1])
+
+
 def _within_blocks(visits: DataFrame) -> DataFrame:
     """Add ``tiles``, one for each block. A few envoys sit in a second block, which ties a group's blocks together."""
     home, abroad, lot = (F.xxhash64("hub", "doc_id", F.lit(draw)) for draw in range(3))
@@ -269,19 +339,28 @@ def _is_host() -> Column:
     return F.col("reach") >= F.col("n_shingles")
 
 
-def _across_blocks(visits: DataFrame) -> DataFrame:
-    """Add ``tiles``, one for each two blocks of a hub that have a stray and a host between them."""
+def _smallest_host() -> Column:
+    return F.min(F.when(_is_host(), F.col("n_shingles")).otherwise(2**62)).alias("smallest_host")
+
+
+def _weights_by_kind() -> dict[str, Column]:
+    kinds = {"hosts": _is_host(), "guests": ~_is_host()}
+    return {name: F.sum(F.col("weight") * is_of_kind.cast("int")) for name, is_of_kind in kinds.items()}
+
+
+def _across_blocks(visits: DataFrame, is_stray: Column) -> DataFrame:
+    """Add ``block`` and ``tiles``, one for each two blocks of a hub that have a stray and a host between them."""
     kinds = {"stray_hosts": 0b11, "stray_guests": 0b10, "main_hosts": 0b01, "main_guests": 0b00}
 
     def blocks_of(name: str) -> Column:
         return F.transform(F.array_repeat(F.lit(kinds[name]), F.col(name).cast("int")), lambda bits, n: 4 * n + bits)
 
-    kind = 2 * (F.col("component_id") != F.col("main")).cast("int") + _is_host().cast("int")
+    kind = 2 * is_stray.cast("int") + _is_host().cast("int")
     block = 4 * F.pmod(F.xxhash64("doc_id"), F.get(F.array(*sorted(kinds, key=kinds.get)), kind)) + kind
     wanted = (F.when(kind.bitwiseOR(bits) == 0b11, blocks_of(name)) for name, bits in kinds.items())
     partners = F.flatten(F.array_compact(F.array(*wanted)))
     tiles = F.transform(partners, lambda other: F.xxhash64("hub", F.least(block, other), F.greatest(block, other)))
-    return visits.withColumn("tiles", tiles)
+    return visits.withColumns({"block": block, "tiles": tiles})
 
 
 def _have_in_common(holders: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
@@ -299,3 +378,11 @@ def _have_in_common(holders: np.ndarray, tokens: np.ndarray, count: int) -> np.n
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+
+
+def _with_link_counts(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``digest``, ``class_id`` and ``n_links``: the rest of a member's own class, and all of each linked one."""
+    both_ways = pairs.select("low", "high").union(pairs.select("high", "low")).toDF("own", "class_id")
+    partners = salted_join(both_ways, classes.drop("digest"), "class_id").groupBy(F.col("own").alias("class_id"))
+    counted = classes.join(partners.agg(F.sum("size").alias("partners")), "class_id", "left")
+    return counted.select("digest", "class_id", (F.col("size") - 1 + F.zeroifnull("partners")).alias("n_links"))

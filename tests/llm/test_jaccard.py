@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,19 @@ def brute_force(texts, percent=80, width=5):
     return [(number, len(sets[number]), roots[number]) for number in range(len(texts))]
 
 
+def brute_force_links(texts):
+    sets = [shingles(text, 5) for text in texts]
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    links = [
+        (low, high, len(left & right), len(left & right) / len(left | right))
+        for (low, left), (high, right) in combinations(enumerate(sets), 2)
+        if left and 100 * len(left & right) >= 80 * len(left | right)
+    ]
+    n_links = Counter(end for link in links for end in link[:2])
+    members = [(number, len(own), classes[number], n_links[number]) for number, own in enumerate(sets)]
+    return members, [link for link in links if all(classes[end] == end for end in link[:2])]
+
+
 def families(seed):
     """Copies with edits around the threshold, a drifting chain, a shared passage and a flood of one text."""
     rng = random.Random(seed)
@@ -49,6 +63,13 @@ def test_components_equal_brute_force_however_the_work_is_cut(spark, join):
     assert sorted(map(tuple, join.components(documents(spark, texts)).collect())) == brute_force(texts)
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(block_shingles=400, hot_documents=40)])
+def test_links_equal_brute_force_and_name_copies_once(spark, join):
+    texts = families(join.block_shingles)
+    found = join.links(with_clashing_columns(documents(spark, texts)))
+    assert tuple(sorted(map(tuple, rows.collect())) for rows in found) == brute_force_links(texts)
+
+
 def test_other_thresholds_and_widths(spark):
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 14), vocabulary=9) for _ in range(200)]
@@ -110,3 +131,4 @@ def test_very_long_texts(spark):
 
 def test_an_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
+    assert [rows.collect() for rows in JaccardJoin().links(documents(spark, []))] == [[], []]
