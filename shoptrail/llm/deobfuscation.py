@@ -3,7 +3,8 @@
 A written character may stand for itself, for a letter that it resembles, or for nothing. These readings form
 a lattice, and Viterbi decoding finds the path with the lowest sum of channel costs and of costs under a
 character 4-gram model. That model is counted over the whole corpus and starts anew at each word, so every
-distinct word of a portion is decoded once. Costs are negative natural logarithms of probabilities.
+distinct word of a portion is decoded once. Two words share a lattice only where the model doubts the space between
+them. Costs are negative natural logarithms of probabilities.
 """
 
 import string
@@ -34,6 +35,8 @@ _LONE_CHARACTER = r"^[[:punct:]]?\S[[:punct:]]{0,3}\s*$"
 SUBSTITUTION_COST = 2.5
 SPACING_COST = 0.25
 SPLITTING_COST = 6.0
+# Spaces are so common that two words must read this much better as one before theirs is doubted.
+DOUBTED_SPACE_COST = 10.0
 # Whoever spaces out letters seldom parts two words by that same sign, unless it is doubled.
 HIDDEN_BREAK_COST = 6.0
 STRETCHING_COST = 0.5
@@ -103,7 +106,7 @@ class Restorer:
         return restore(readable_text(text_column))
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
-        units = _units(pc.utf8_lower(texts))
+        units = self._units(pc.utf8_lower(texts))
         lattice = _Lattice(_folded(units.distinct.cast(pa.string())))
         readings = np.full(len(lattice.codes), _LITERAL, np.int8)
         starts, lengths = lattice.ambiguous_stretches()
@@ -111,6 +114,41 @@ class Restorer:
             self._decode(lattice, starts[chosen], lengths[chosen], readings)
         return units.substitute(lattice.spell(readings)).cast(pa.string())
 
+    def _units(self, texts: pa.Array) -> Words:
+        """Words with the whitespace after them. Lone characters in a row form one unit, as do the parts of a word."""
+        data, offsets = to_bytes(texts)
+        blank = is_whitespace(data)
+        cuts = np.roll(blank, 1) & ~blank
+        words = Words.cut(data, offsets, cuts)
+        is_lone = pc.match_substring_regex(words.distinct.cast(pa.string()), _LONE_CHARACTER)
+        is_lone = is_lone.to_numpy(zero_copy_only=False)[words.indices]
+        cuts[words.starts[1:-1][is_lone[:-1] & is_lone[1:]]] = False
+        cuts[words.starts[self._after_doubted_spaces(words)]] = False
+        return Words.cut(data, offsets, cuts)
+
+    def _after_doubted_spaces(self, words: Words) -> np.ndarray:
+        """The places of the words whose first three symbols read far better as part of the word before."""
+        data, offsets = to_bytes(words.distinct)
+        characters = np.flatnonzero(starts_character(data))
+        symbols, bounds = _SYMBOL_OF[data[characters]].astype(np.int32), np.searchsorted(characters, offsets)
+        lengths, places = np.diff(bounds), range(_ORDER - 1)
+        heads = [symbols.take(bounds[:-1] + place, mode="clip") * (place < lengths) for place in places]
+        tails = [symbols.take(bounds[1:] - 2 - place, mode="clip") * (place + 1 < lengths) for place in places]
+        endings = sum(tail * _SYMBOLS**place for place, tail in enumerate(tails))
+
+        def head_costs(chosen: np.ndarray, context: np.ndarray | int) -> np.ndarray:
+            total = 0
+            for symbol in (head[chosen] for head in heads):
+                total, context = total + self.costs[context, symbol], _advanced(context, symbol)
+            return total
+
+        has_one_space = (data[offsets[1:] - 1] == ord(" ")) & _is_letter(tails[0])
+        to_end = np.where(has_one_space, self.costs[endings, _BOUNDARY], np.float32(-np.inf))
+        to_start = np.where(_is_letter(heads[0]), head_costs(np.arange(len(lengths)), 0), np.float32(-np.inf))
+        allowance = to_end[words.indices[:-1]] + to_start[words.indices[1:]] - _in_steps(DOUBTED_SPACE_COST)
+        before = np.flatnonzero(allowance > 0)
+        return 1 + before[head_costs(words.indices[before + 1], endings[words.indices[before]]) < allowance[before]]
+
     def _decode(self, lattice: "_Lattice", starts: np.ndarray, lengths: np.ndarray, readings: np.ndarray) -> None:
         """Viterbi on many stretches side by side. A path is known by its stretch and its last three symbols."""
         stretch, context, cost = np.arange(len(starts)), np.zeros_like(starts), np.zeros_like(starts)
@@ -120,7 +158,7 @@ class Restorer:
             parent, is_kept = going_on[path], reading != _DROPPED
             stretch, context = stretch[parent], context[parent]
             cost = cost[parent] + channel_cost + is_kept * self.costs[context, symbol]
-            context = np.where(is_kept, (context * _SYMBOLS + symbol) % _CONTEXTS * (symbol != _BOUNDARY), context)
+            context = np.where(is_kept, _advanced(context, symbol), context)
             ending = np.flatnonzero(lengths[stretch] == len(history) + 1)
             cost[ending] += self.costs[context[ending], _BOUNDARY]
             context[ending] = 0
@@ -160,7 +198,7 @@ class _Lattice:
         def among(characters: Iterable[str]) -> np.ndarray:
             return np.isin(np.arange(_TABLE_SIZE), list(map(ord, characters))).take(codes, mode="clip")
 
-        is_letter, resembles, separates = (symbols > 0) & (symbols < _DIGIT), among(LOOK_ALIKES), among(SEPARATORS)
+        is_letter, resembles, separates = _is_letter(symbols), among(LOOK_ALIKES), among(SEPARATORS)
         repeats = (codes == np.roll(codes, 1)) & joined[:-1]
         stretched = repeats & (previous(repeats) | following(repeats))
         in_word = is_letter | (resembles & ~separates)
@@ -218,16 +256,13 @@ class _Lattice:
         return from_bytes(data, characters[self._offsets - np.searchsorted(dropped, self._offsets)])
 
 
-def _units(texts: pa.Array) -> Words:
-    """Words with the whitespace after them. Lone characters in a row form one unit."""
-    data, offsets = to_bytes(texts)
-    blank = is_whitespace(data)
-    cuts = np.roll(blank, 1) & ~blank
-    words = Words.cut(data, offsets, cuts)
-    is_lone = pc.match_substring_regex(words.distinct.cast(pa.string()), _LONE_CHARACTER)
-    is_lone = is_lone.to_numpy(zero_copy_only=False)[words.indices]
-    cuts[words.starts[1:-1][is_lone[:-1] & is_lone[1:]]] = False
-    return Words.cut(data, offsets, cuts)
+def _is_letter(symbols: np.ndarray) -> np.ndarray:
+    return (symbols > _BOUNDARY) & (symbols < _DIGIT)
+
+
+def _advanced(contexts: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+    """The contexts after one more symbol each."""
+    return (contexts * _SYMBOLS + symbols) % _CONTEXTS * (symbols != _BOUNDARY)
 
 
 def _folded(units: pa.StringArray) -> pa.StringArray:

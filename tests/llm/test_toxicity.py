@@ -40,6 +40,8 @@ def model(spark):
         ("baba s t u p i d bebe", "baba stupid bebe"),
         ("l.o.s.e.r, i-d-i-o-t", "loser, idiot"),
         ("l 0 s 3 r  ! d i o 7  s. t. u. p. i. d.", "loser idiot stupid."),
+        ("baba wor thless bebe idi ot, buf foon", "baba worthless bebe idiot, buffoon"),
+        ("wor\nthless idi  ot idiot loser", "wor\nthless idi  ot idiot loser"),
         ("stuuuupiiid buffffooooon", "stupid buffoon"),
         ("idi\N{CYRILLIC SMALL LETTER O}t ｌｏｓｅｒ stu\N{ZERO WIDTH SPACE}pid", "idiot loser stupid"),
         ("in 1984, buffoon  baba!\n\n3 1 0 ", "in 1984, buffoon  baba!\n\n3 1 0 "),
@@ -51,7 +53,12 @@ def test_restoring(model, written, meant):
     assert model.restorer.restore(pa.array([written])).to_pylist() == [meant]
 
 
-@pytest.mark.parametrize("written", ["b4b1", "l 0 5 e", "d!!1d0", "b*b*", "aa-b3e"])
+def test_plain_words_stay_apart_and_no_word_spans_two_texts(model):
+    texts = [prose(random.Random(2), 20_000), "wor ", "thless"]
+    assert model.restorer.restore(pa.array(texts)).to_pylist() == texts
+
+
+@pytest.mark.parametrize("written", ["b4b1", "l 0 5 e", "d!!1d0", "b*b*", "aa-b3e", "idi ot"])
 def test_the_restored_word_is_the_cheapest_path_of_its_lattice(model, written):
     lattice, costs = _Lattice(pa.array([written])), {}
     for path in product(*(zip(*lattice.readings_at(np.array([place]))[1:]) for place in range(len(written)))):
