@@ -217,11 +217,15 @@ def canonical(turns: Column) -> Column:
 def assistant_spans(turns: Column) -> Column:
     """The characters of the canonical text to train on: ``start`` and ``end`` of each reply with its end marker."""
 
-    def add_turn(so_far: Column, turn: Column) -> Column:
-        end = so_far["length"] + F.length(_rendered(turn))
-        span = F.struct((so_far["length"] + F.length(_header(turn))).alias("start"), (end - 1).alias("end"))
-        spans = F.when(turn["role"] == "assistant", F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(end.alias("length"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start int, end int>>").alias("spans"))
-    return F.aggregate(turns, nothing, add_turn)["spans"]
+    def add_earlier(sums: Column, bit: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), bit)
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - step), F.lit(0)))
+
+    def span(turn: Column, end: Column) -> Column:
+        start = end - F.length(_rendered(turn)) + F.length(_header(turn))
+        return F.when(turn["role"] == "assistant", F.struct(start.alias("start"), (end - 1).alias("end")))
+
+    # Running totals by doubling, since appending to an array turn by turn would copy it every time.
+    lengths = F.transform(turns, lambda turn: F.length(_rendered(turn)))
+    ends = F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(turns))) - 1), lengths, add_earlier)
+    return F.array_compact(F.zip_with(turns, ends, span))

@@ -1,12 +1,14 @@
 """All chats here are made up for the tests."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.llm.chat import TranscriptModel, _observe
+from shoptrail.llm.chat import TranscriptModel, _observe, assistant_spans, canonical
 from tests.llm.samples import ODD_TEXTS, prose
 
 GREETING = [("user", "Hi"), ("assistant", "Hello")]
@@ -73,6 +75,14 @@ def test_the_canonical_text_and_its_spans(spark):
     assert TranscriptModel().turns(row.chat) == turns
 
 
+def test_the_spans_of_any_number_of_turns(spark):
+    turn = "n -> named_struct('role', if(n % 3 = 0, 'user', 'assistant'), 'text', repeat('é', n % 7))"
+    rows = spark.createDataFrame([(count,) for count in (*range(10), 200_000)], "count int")
+    turns = F.expr(f"transform(slice(sequence(1, count + 1), 1, count), {turn})")
+    for chat, spans in rows.select(canonical(turns), assistant_spans(turns)).collect():
+        assert list(map(tuple, spans)) == [reply.span(1) for reply in re.finditer(r"assistant\n(.*)", chat)]
+
+
 def test_odd_long_and_no_transcripts(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "User: Hi\nBot: Hello\n" * 5000]
     rows = spark.createDataFrame([(text,) for text in texts], "transcript string")
