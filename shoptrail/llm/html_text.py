@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import readable_text, use_small_batches, with_fields
-from shoptrail.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse
+from shoptrail.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse, unescape
 
 # How browsers present elements unless a style says otherwise.
 _UNSEEN = frozenset(
@@ -27,6 +27,10 @@ _UNSEEN = frozenset(
 _PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _LINES = BLOCKS | TABLE_PARTS | {"optgroup", "option", "textarea"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+_INPUTS_WITHOUT_TEXT = frozenset({"checkbox", "color", "file", "hidden", "image", "password", "radio", "range"})
+# The Roman signs for one, five and ten in each decimal place, from the thousands down.
+_ROMAN_SIGNS = ("m  ", "cdm", "xlc", "ivx")
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
 
 COLUMN_GAP = "  "
 WIDEST_COLUMN = 80
@@ -113,14 +117,16 @@ class _Layout:
         return "".join(flow.parts)
 
     def _style(self, element: Element) -> dict[str, str]:
-        """The declarations that win for an element: the more specific, and then the later."""
+        """The declarations that win for an element: the important, the more specific, and then the later."""
         style, tag, attributes = {}, element.tag, element.attributes
         if self._rules:
             classes, name = [f".{name}" for name in attributes.get("class", "").split()], f"#{attributes.get('id', '')}"
             for selectors in ([tag], classes, [tag + selector for selector in classes], [name], [tag + name]):
                 declared = (item for selector in selectors for item in self._rules.get(selector, {}).items())
                 style.update((name, value) for name, (_, value) in sorted(declared))
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
+        if "style" in attributes:
+            style |= _declarations(attributes["style"])
+        return style and style | {name[:-1]: value for name, value in style.items() if name.endswith("!")}
 
     def _shown(self, parent: Element, context: _Context) -> Iterator[tuple[Element | str, _Context, int]]:
         """The children that are laid out, each with its context and the line breaks around it."""
@@ -158,6 +164,8 @@ class _Layout:
             flow.part(breaks)
             if child.tag == "br":
                 flow.breaks += 1
+            elif child.tag == "input":
+                flow.words(f" {_field_text(child)} " if own.visible and own.legible else " ")
             elif child.tag == "table":
                 self._set_table(child, own, flow)
             elif child.tag == "li" and breaks:
@@ -239,10 +247,29 @@ def _markers(parent: Element, items: list[Element]) -> Iterator[str]:
     number = _number(parent, "start", len(items) if step < 0 else 1)
     for item in items:
         number = _number(item, "value", number)
-        yield f"{number}. " if parent.tag == "ol" else "- "
+        yield f"{_numeral(number, parent.attributes.get('type'))}. " if parent.tag == "ol" else "- "
         number += step
 
 
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in the style of a list's ``type``, or in digits where that style cannot write it."""
+    if kind in ("a", "A") and number > 0:
+        earlier, letter = divmod(number - 1, 26)
+        return (_numeral(earlier, kind) if earlier else "") + chr(ord(kind) + letter)
+    if kind in ("i", "I") and 0 < number < 4000:
+        places = zip(f"{number:04}", _ROMAN_SIGNS)
+        roman = "".join(_ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", signs)) for digit, signs in places)
+        return roman.upper() if kind == "I" else roman
+    return str(number)
+
+
+def _field_text(field: Element) -> str:
+    """What an input shows: its value or label, or else its hint."""
+    if field.attributes.get("type", "").lower() in _INPUTS_WITHOUT_TEXT:
+        return ""
+    return unescape(field.attributes.get("value") or field.attributes.get("placeholder", ""))
+
+
 def _hanging(marker: str, text: str) -> str:
     """The text behind a marker, with its further lines indented as far."""
     return text and marker + re.sub(r"\n(?!\n)", "\n" + " " * len(marker), text)
@@ -268,8 +295,10 @@ def _is_zero(style: dict[str, str], name: str) -> bool:
 
 
 def _declarations(source: str) -> dict[str, str]:
+    """The values by property. The name of an important one ends in an exclamation mark."""
     pairs = (declaration.partition(":") for declaration in source.lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs if name.strip() in _PROPERTIES}
+    known = ((name.strip(), *value.partition("!")) for name, _, value in pairs if name.strip() in _PROPERTIES)
+    return {name + mark: value.strip() for name, value, mark, _ in known}
 
 
 def _top_level_rules(style_sheet: str) -> Iterator[tuple[str, str]]:

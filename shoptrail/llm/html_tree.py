@@ -81,7 +81,7 @@ def parse(source: str) -> Element:
             if element.tag in RAW_TEXT:
                 end = _RAW_TEXT_END[element.tag].search(source, position)
                 content, position = source[position : end.start()], end.end()
-                element.children.append(_unescape(content) if element.tag in ("textarea", "title") else content)
+                element.children.append(unescape(content) if element.tag in ("textarea", "title") else content)
             builder.start(element, attributes.endswith("/"))
     builder.text(source[position:])
     return builder.root
@@ -91,7 +91,7 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
 
 
-def _unescape(text: str) -> str:
+def unescape(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
@@ -102,7 +102,7 @@ class _Builder:
 
     def text(self, source: str) -> None:
         if source:
-            self._open[-1].children.append(_unescape(source))
+            self._open[-1].children.append(unescape(source))
 
     def start(self, element: Element, self_closing: bool) -> None:
         tag = element.tag

@@ -40,6 +40,8 @@ def test_blocks_and_spacing(source, text):
         ("<style>.a,#b{display:none} .c{display:block}</style><i class=a>no</i><p id=b>no<p class='c a'>yes", "yes"),
         ("<style>@media print{i{display:none} p{display:none}}</style><p aria-hidden=true>yes", "yes"),
         ("<div hidden><div>no</div>no</span></div>yes", "yes"),
+        ("<style>p{display:none!important} #a{display:block}</style><p id=a style='display:block'>no</p>yes", "yes"),
+        ("<input placeholder=Find><input type=submit value='A&amp;B'><input type=HIDDEN value=no>", "Find A&B"),
     ],
 )
 def test_visibility(source, text):
@@ -51,6 +53,8 @@ def test_visibility(source, text):
     [
         ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>", ["- a", "  9. b", "  10. c", "      d", "- e"]),
         ("<ol reversed><li>a<li>b<li value=7>c</ol>", ["3. a", "2. b", "7. c"]),
+        ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", ["z. x", "aa. y", "0. z"]),
+        ("<ol type=I start=3><li>x<li>y<li value=1994>z</ol>", ["III. x", "IV. y", "MCMXCIV. z"]),
         ("<dl><dt>term<dd>meaning<dt>next</dl>", ["term", "  meaning", "next"]),
         ("<table><th>Item<th>Price<tr><td>Teapot<td>9<tr><td><td>10", ["Item    Price", "Teapot  9", "        10"]),
         ("<table><tr><td>日本<td>x<tr><td>abcd<td>y</table>", ["日本  x", "abcd  y"]),
