@@ -35,6 +35,11 @@ def stream_login_fail_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, jobs.login_fail_bursts, (LOGIN_LOG.source(folder), LOGIN)).result("warnings").drop("message")
 
 
+def stream_login_fail_no_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """The first failed login of each burst, where a success clears nothing, from the login history as a stream."""
+    return replay(spark, jobs.login_fail_no_reset, (LOGIN_LOG.source(folder), LOGIN)).result("warnings")
+
+
 def stream_login_fail_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent failures less than two seconds apart, from the login history as an out-of-order stream."""
     return replay(spark, jobs.login_fail_pattern, (LOGIN_LOG.source(folder), LOGIN)).result("warnings").drop("message")

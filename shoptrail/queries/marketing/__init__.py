@@ -37,6 +37,11 @@ def ad_clicks_by_province_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_once(spark, jobs.ad_clicks_by_province, FEED_LINES.source(folder)).result("counts")
 
 
+def stream_ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad clicks per province from a stream of click lines, each window written once, when it closes."""
+    return replay(spark, jobs.ad_clicks_by_province, (FEED_LINES.source(folder), AD_CLICK)).result("counts")
+
+
 def ad_fraud_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per province and window, counting only the earliest hundred per user, ad and day."""
     return run_once(spark, jobs.ad_fraud_filter, FEED_LINES.source(folder)).result("counts")
