@@ -110,7 +110,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., None]) -> None
     command.add_argument("--label", help="put before every printed line")
     command.add_argument("--interval", type=duration, default=NO_TIME, help="time between micro-batches")
     command.add_argument("--batch-limit", type=int, help="most files or messages in one micro-batch")
-    command.add_argument("--most-ahead", type=duration, default=DAY, help="how far in the future a live line may lie")
+    command.add_argument("--most-ahead", type=duration, default=DAY, help="how far in the future a live event may lie")
     command.set_defaults(action=_run_job, job=job)
 
 

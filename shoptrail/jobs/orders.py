@@ -48,12 +48,18 @@ def order_pay_status(run: Run, source: Source, *, deadline: timedelta = PAY_DEAD
 
 
 def track_order_status(
-    run: Run, source: Source, *, deadline: timedelta = PAY_DEADLINE, disorder: timedelta = MILLISECOND
+    run: Run,
+    source: Source,
+    *,
+    deadline: timedelta = PAY_DEADLINE,
+    disorder: timedelta = MILLISECOND,
+    remember: timedelta | None = None,
 ) -> None:
     """Keep each order's current status in ``statuses``, from its payment or its deadline on.
 
     A later event revises the order, and none is dropped as late. ``exceptions`` lists every status
-    other than paid that an order ever had.
+    other than paid that an order ever had. ``remember`` bounds the state: a reported order that has been
+    idle so long is forgotten, and a further event starts it afresh.
     """
     run.require(streaming=True)
 
@@ -61,23 +67,29 @@ def track_order_status(
         statuses = out.write("statuses", orders.statuses(due, deadline), key=["order_id"])
         out.write("exceptions", statuses.where(~_is_paid()), key=["order_id", "status"])
 
-    run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=True), write)
+    run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=True, remember=remember), write)
 
 
 def order_verdicts(
-    run: Run, source: Source, *, deadline: timedelta = PAY_DEADLINE, disorder: timedelta = MILLISECOND
+    run: Run,
+    source: Source,
+    *,
+    deadline: timedelta = PAY_DEADLINE,
+    disorder: timedelta = MILLISECOND,
+    remember: timedelta | None = None,
 ) -> None:
     """Write each order to ``verdicts`` as paid or timed out.
 
     A stream does so when the deadline passes. A verdict is final, so events that lag by more than ``disorder``
-    are dropped and counted.
+    are dropped and counted. ``remember`` bounds the state: a create that comes so long after its order's verdict
+    gets another.
     """
 
     def write(due: DataFrame, out: Output) -> None:
         out.write("verdicts", orders.verdicts(due, deadline))
 
     if run.is_streaming:
-        run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=False), write)
+        run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=False, remember=remember), write)
     else:
         run.save("verdicts", orders.deadline_verdicts(run.read(source, ORDER), deadline))
 

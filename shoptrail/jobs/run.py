@@ -21,6 +21,7 @@ from shoptrail.streaming.runner import Streams
 from shoptrail.streaming.settling import Reach
 
 _MICRO_BATCH = "batch"
+_IN_FUTURE = "in_future"
 
 
 class Mode(StrEnum):
@@ -48,7 +49,7 @@ class Run:
 
     Streams keep their checkpoints in ``output`` too, so the same folder resumes a job and a new one
     starts it afresh. ``interval`` is the time between micro-batches when following, and
-    ``batch_limit`` the most files or messages in one. A stream takes a line that is dated more than
+    ``batch_limit`` the most files or messages in one. A stream takes an event that is dated more than
     ``most_ahead`` after the present for malformed, since it would close every window. Each call in ``feed``
     adds to the sources of a run that finishes; they are made one by one, whenever its streams have caught up.
     """
@@ -158,6 +159,7 @@ class Run:
         rows = kind.own_rows(self.load(source))
         if "line" not in rows.columns:
             events = rows.select(*(["seq"] if "seq" in rows.columns else []), *kind.schema.names)
+            events = self._screen(events, kind)
         elif isinstance(kind, LineFormat):
             events = self._decode(rows.select("seq", "line"), kind, reread, is_delivery)
         else:
@@ -233,11 +235,24 @@ class Run:
         """Results cannot come out more often than micro-batches run, so shorter periods would only cost state."""
         return replace(reach, shortest_period=self.pinned("period", max(self._interval // SECOND, 1)) * SECOND)
 
+    def _is_ahead(self) -> Column:
+        return F.coalesce(F.col("ts") > shifted(F.current_timestamp(), self._most_ahead), F.lit(False))
+
+    def _screen(self, events: DataFrame, kind: EventKind) -> DataFrame:
+        """Treat a stream's typed events from the future as malformed lines are treated."""
+        if not self.is_streaming or self._most_ahead is None:
+            return events
+        if self.on_malformed == OnMalformed.STOP:
+            complaint = F.format_string(f"{kind.name} event at %s: {_IN_FUTURE}", F.col("ts").cast("string"))
+            return events.withColumn("ts", F.when(self._is_ahead(), F.raise_error(complaint)).otherwise(F.col("ts")))
+        if self.on_malformed == OnMalformed.QUARANTINE:
+            self.save(f"quarantine_{kind.name}", events.where(self._is_ahead()).withColumn("reason", F.lit(_IN_FUTURE)))
+        return events.where(~self._is_ahead())
+
     def _decode(self, lines: DataFrame, line_format: LineFormat, reread: bool, is_delivery: bool) -> DataFrame:
         parsed = line_format.parse(lines)
         if self.is_streaming and self._most_ahead is not None:
-            too_early = F.when(F.col("ts") > shifted(F.current_timestamp(), self._most_ahead), "in_future")
-            parsed = parsed.withColumn("reason", F.coalesce("reason", too_early))
+            parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(self._is_ahead(), _IN_FUTURE)))
         if self.on_malformed == OnMalformed.QUARANTINE:
             if not self.is_streaming:
                 parsed = self.keep(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))

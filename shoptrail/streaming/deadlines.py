@@ -1,7 +1,7 @@
 """Report orders when their deadline passes, even if no further event of theirs arrives.
 
 Each order has an entry in Spark's state store with its first create and first pay, and an event-time timer
-while it waits. The entry stays for good, because a pay or a second create may come however late.
+while it waits. By default the entry stays for good, because a pay or a second create may come however late.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,12 @@ _NEVER_LATE = 100_000 * DAY
 _TIMES = ("create_ts", "pay_ts")
 
 
-def due_orders(events: DataFrame, deadline: timedelta, revise: bool) -> DataFrame:
+def due_orders(events: DataFrame, deadline: timedelta, revise: bool, remember: timedelta | None = None) -> DataFrame:
     """The ``first_events`` of each order of a watermarked stream, once its ``deadline`` has passed.
 
     That report is final, and late events are dropped and counted. With ``revise`` no event is late: an order is
-    also reported when it is paid, and again at once whenever an event changes it.
+    also reported when it is paid, and again at once whenever an event changes it. An order that waits for
+    nothing is forgotten after being idle for as long as ``remember``, and a further event starts it afresh.
     """
 
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -42,13 +43,20 @@ def due_orders(events: DataFrame, deadline: timedelta, revise: bool) -> DataFram
         due = create[0] + micros(deadline) if create else pay[0] if revise else None
         is_due = due is not None and (due // 1000 < state.getCurrentWatermarkMs() or (revise and all(firsts)))
         reports = revise and firsts != before if is_reported else is_due
+        waits = due is not None and not (is_reported or reports)
+        if state.hasTimedOut and not (reports or waits):
+            state.remove()
+            return
         state.update((*(create or (None, None)), *(pay or (None, None)), is_reported or reports))
+        if waits:
+            state.setTimeoutTimestamp(max(due // 1000, 1))
+        elif remember is not None:
+            idle_since = max(1, state.getCurrentWatermarkMs(), *(first[0] // 1000 for first in firsts if first))
+            state.setTimeoutTimestamp(idle_since + remember // MILLISECOND)
         if reports:
             times = {name: [str(first[0]) if first else None] for name, first in zip(_TIMES, firsts)}
             pay_came_first = not create or bool(pay and pay < create)
             yield pd.DataFrame({"order_id": key[0], **times, "pay_came_first": pay_came_first})
-        elif due is not None and not is_reported:
-            state.setTimeoutTimestamp(max(due // 1000, 1))
 
     window = tumbling_window(_NEVER_LATE if revise else MILLISECOND)
     steps = events.where(is_order_event()).select(

@@ -12,6 +12,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.functions.timestamps import HOUR, SECOND
 from shoptrail.jobs import feeds, logins, marketing, orders, traffic, trending
@@ -20,6 +21,7 @@ from shoptrail.operators.windows import SlidingWindows
 from shoptrail.queries.traffic import stream_page_views_drop_late, stream_unique_visitors
 from shoptrail.session import CLUSTER_STREAM_SETTINGS, settings
 from shoptrail.sinks.tables import Table
+from shoptrail.sources.formats import BEHAVIOR
 from shoptrail.sources.readers import ParquetFiles, TextFiles
 from shoptrail.sources.shop_logs import BEHAVIOR_LOG
 from tests.rows import START, tuples
@@ -238,6 +240,14 @@ def test_one_click_or_pay_rewrites_one_entry_of_the_state(spark, tmp_path_factor
         assert live.state_size(stream, readChangeFeed=True, changeStartBatchId=batches) == 1
 
 
+def test_reported_orders_are_forgotten_when_they_have_been_idle_long_enough(spark, tmp_path):
+    live = LiveJob(spark, tmp_path, orders.track_order_status, remember=HOUR)
+    live.feed(["1,create,@0", "2,create,@0", "2,pay,t@5", "9,modify,@2000"])
+    live.feed(["1,pay,t@60", "3,create,@9000"])
+    assert live.rows("statuses", "order_id", "status") == [(1, "paid"), (2, "paid")]
+    assert live.state_size() == 1
+
+
 def test_any_event_moves_the_clock_and_a_delayed_pay_revises_a_timeout_at_once(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.track_order_status)
     live.feed(["1,create,@0", "2,create,@2000"])
@@ -345,6 +355,22 @@ def test_a_line_from_the_future_is_set_aside_and_closes_no_window(spark, tmp_pat
     assert live.rows("quarantine_behavior", "reason") == [("in_future",)]
 
 
+@pytest.mark.parametrize("on_malformed", list(OnMalformed))
+def test_a_typed_event_from_the_future_is_treated_as_malformed(spark, tmp_path, on_malformed):
+    live, typed = LiveJob(spark, tmp_path, traffic.page_views), str(tmp_path / "typed")
+    live.land(views(1, 6, 70 * 365 * 86_400))
+    BEHAVIOR.decode(TextFiles(str(live.folders[0])).read(spark)).write.parquet(typed)
+    run = Run(spark, live.output, Mode.CATCH_UP, on_malformed, most_ahead=HOUR)
+    if on_malformed == OnMalformed.STOP:
+        with pytest.raises(StreamingQueryException, match="in_future"):
+            run.execute(traffic.page_views, ParquetFiles(typed))
+        return
+    run.execute(traffic.page_views, ParquetFiles(typed))
+    assert live.rows("page_views") == [(5, 1)]
+    if on_malformed == OnMalformed.QUARANTINE:
+        assert live.rows("quarantine_behavior", "reason") == [("in_future",)]
+
+
 def test_a_job_follows_captured_lines_until_it_is_stopped(spark, tmp_path):
     capture = LiveJob(spark, tmp_path, feeds.capture, feed="behavior")
     capture.feed(views(1))
