@@ -8,8 +8,8 @@ tag, class or id. Scripts are not run and linked style sheets not fetched.
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import zip_longest
+from collections.abc import Iterable, Iterator
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,9 +39,10 @@ _WIDEST_ROW = 256
 
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _ZERO = re.compile(r"0*\.?0+[a-z%]*")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_FAR_OFF = re.compile(r"-(?:[1-9]\d{3,}+p[xt]|[1-9]\d{2,}+r?em)")
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _CSS_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
-_PROPERTIES = frozenset({"display", "font-size", "opacity", "visibility", "white-space"})
+_PROPERTIES = frozenset({"display", "font-size", "left", "opacity", "position", "top", "visibility", "white-space"})
 
 
 def with_visible_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -62,10 +63,9 @@ def with_visible_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def render(source: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root = parse(source.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n"))
-    title = next((" ".join(element.children[0].split()) for element in root.find_all("title")), None)
-    sheets = (style for style in root.find_all("style") if style.attributes.get("media", "all") in ("all", "screen"))
-    layout = _Layout("".join(style.children[0] for style in sheets))
-    return title, layout.text_of(root, _Context())
+    titles = (" ".join(title.children[0].split()) for title in root.find_all("title", outside={"svg", "template"}))
+    sheets = filter(_is_for_screens, root.find_all("style", outside={"template"}))
+    return next(titles, None), _Layout(sheet.children[0] for sheet in sheets).text_of(root, _Context())
 
 
 class _Context(NamedTuple):
@@ -104,9 +104,9 @@ class _Flow:
 
 
 class _Layout:
-    def __init__(self, style_sheet: str):
+    def __init__(self, style_sheets: Iterable[str]):
         self._rules: dict[str, dict[str, tuple[int, str]]] = {}
-        for place, (selectors, declarations) in enumerate(_top_level_rules(style_sheet)):
+        for place, (selectors, declarations) in enumerate(chain.from_iterable(map(_top_level_rules, style_sheets))):
             ranked = {name: (place, value) for name, value in _declarations(declarations).items()}
             for selector in selectors.split(",") if ranked else ():
                 self._rules.setdefault(selector.strip(), {}).update(ranked)
@@ -139,7 +139,7 @@ class _Layout:
             tag, style = child.tag, self._style(child)
             is_closed = "hidden" in child.attributes or (tag == "dialog" and "open" not in child.attributes)
             display = style.get("display", "none" if is_closed else "")
-            if tag in _UNSEEN or display == "none" or _is_zero(style, "opacity") or (is_folded and tag != "summary"):
+            if tag in _UNSEEN or display == "none" or _is_out_of_sight(style) or (is_folded and tag != "summary"):
                 continue
             own = context._replace(preformatted=True) if tag in _PREFORMATTED else context
             if display.startswith(("inline", "contents")):
@@ -290,6 +290,18 @@ def _styled(context: _Context, style: dict[str, str]) -> _Context:
     return context
 
 
+def _is_for_screens(sheet: Element) -> bool:
+    media = sheet.attributes.get("media", "").lower().split(",")
+    return any(medium.strip().removeprefix("only ") in ("", "all", "screen") for medium in media)
+
+
+def _is_out_of_sight(style: dict[str, str]) -> bool:
+    """Whether an element is transparent, or moved beyond an edge of the page past which nobody can scroll."""
+    is_moved = style.get("position") in ("absolute", "fixed", "relative")
+    is_far_off = is_moved and any(_FAR_OFF.fullmatch(style.get(edge, "")) for edge in ("left", "top"))
+    return is_far_off or _is_zero(style, "opacity")
+
+
 def _is_zero(style: dict[str, str], name: str) -> bool:
     return name in style and len(style[name]) < 20 and bool(_ZERO.fullmatch(style[name]))
 

@@ -57,11 +57,11 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
-    def find_all(self, tag: str) -> Iterator["Element"]:
-        """The elements with this tag below this one, in document order."""
+    def find_all(self, tag: str, outside: Set[str]) -> Iterator["Element"]:
+        """The elements with this tag below this one and ``outside`` some others, in document order."""
         pending = self.children[::-1]
         while pending:
-            if isinstance(node := pending.pop(), Element):
+            if isinstance(node := pending.pop(), Element) and node.tag not in outside:
                 pending += node.children[::-1]
                 if node.tag == tag:
                     yield node

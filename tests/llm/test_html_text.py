@@ -42,6 +42,11 @@ def test_blocks_and_spacing(source, text):
         ("<div hidden><div>no</div>no</span></div>yes", "yes"),
         ("<style>p{display:none!important} #a{display:block}</style><p id=a style='display:block'>no</p>yes", "yes"),
         ("<input placeholder=Find><input type=submit value='A&amp;B'><input type=HIDDEN value=no>", "Find A&B"),
+        ("<p style='position:absolute;left:-9999px'>no<p style='position:fixed;top:-999em'>no<p>yes", "yes"),
+        ("<b style='left:-9999px'>yes</b> <b style='position:relative;top:-2px'>too</b>", "yes too"),
+        ("<template><style>p{display:none}</style></template><style media=print>p{display:none}</style><p>yes", "yes"),
+        ("<style media='print, Screen'>i{opacity:0}</style><style media>b{opacity:0}</style>yes<i>no</i><b>no", "yes"),
+        ("<style>a{color:red /* cut</style><style><!-- i{display:none} --></style><i>no</i>yes", "yes"),
     ],
 )
 def test_visibility(source, text):
@@ -72,6 +77,11 @@ def test_lists_and_tables(source, lines):
     assert render(source)[1].split("\n") == lines
 
 
+def test_the_title_of_a_drawing_is_not_that_of_its_page():
+    assert render("<svg><title>Icon</title></svg>text") == (None, "text")
+    assert render("<template><title>Draft</title></template><title>Page</title>") == ("Page", "")
+
+
 TAGS = "p div b a ul ol li dd table tr td th tbody caption colgroup pre h1 br select option button".split()
 
 
