@@ -161,7 +161,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int, restorer: Rest
         lowest = [np.minimum.reduceat(mix(shingles + seed), offsets[:-1][filled]) for seed in range(_MIN_HASHES)]
         return to_lists(np.column_stack(lowest).ravel().view(np.int64), offsets_of(filled * _MIN_HASHES))
 
-    label = F.col("toxic").cast("int")
+    label = F.col("toxic").try_cast("double")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg((F.max(label) == 1).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(most)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

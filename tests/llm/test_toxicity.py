@@ -87,3 +87,11 @@ def test_new_toxic_documents_go_and_clean_ones_stay(spark, model):
 def test_without_toxic_examples_nothing_is_dropped(spark, texts, labels):
     rows = documents(spark, texts)
     assert ToxicityModel.fit(rows, spark.createDataFrame(labels, LABELS)).drop_toxic(rows).count() == len(texts)
+
+
+@pytest.mark.parametrize(("kind", "clean", "odd"), [("double", 0.0, [1.5, float("nan")]), ("string", "0", ["unsure"])])
+def test_labels_other_than_zero_and_one_are_ignored(spark, kind, clean, odd):
+    rng = random.Random(3)
+    rows = documents(spark, [prose(rng, 20) + " idiot" * (number < 40) for number in range(120)])
+    labels = [(number, odd[number % len(odd)] if number < 40 else clean) for number in range(120)]
+    assert ToxicityModel.fit(rows, spark.createDataFrame(labels, f"doc_id long, toxic {kind}")).lexicon == {}
