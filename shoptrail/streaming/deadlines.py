@@ -64,7 +64,8 @@ def due_orders(events: DataFrame, deadline: timedelta, revise: bool, remember: t
     )
     seq = events.schema["seq"].dataType.simpleString()
     reported = (
-        thin_out(steps, ["order_id", "pays"], order=["at", "seq"])
+        # Only events of one window are late together, so only they can stand in for each other.
+        thin_out(steps, ["window", "order_id", "pays"], order=["at", "seq"])
         .groupBy("order_id")
         .applyInPandasWithState(
             track,

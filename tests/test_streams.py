@@ -281,6 +281,15 @@ def test_verdicts_wait_for_the_deadline(spark, tmp_path):
     assert live.rows("verdicts") == [(1, "paid", 900), (2, "timeout", 900), (4, "timeout", 1801)]
 
 
+def test_a_late_event_does_not_take_a_timely_one_of_its_order_with_it(spark, tmp_path):
+    live = LiveJob(spark, tmp_path, orders.order_verdicts)
+    live.feed(["1,create,@0", "9,modify,@100"])
+    live.land(["1,pay,t@5", "1,pay,t@200", "2,create,@5", "2,create,@200"])
+    late_rows = live.run(Mode.FINISH).late_rows
+    assert live.rows("verdicts") == [(1, "paid", 900), (2, "timeout", 1100)]
+    assert late_rows == 2
+
+
 def test_pairs_are_written_whichever_side_comes_first_and_then_forgotten(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2, at_once=True)
     live.feed(["1,pay,a@10"], ["b,card@11"])
