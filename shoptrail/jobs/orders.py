@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import MILLISECOND, SECOND, shifted
-from shoptrail.jobs.run import Output, Run
+from shoptrail.jobs.run import Output, Run, Writer
 from shoptrail.plans import orders, payments
 from shoptrail.plans.orders import PAY_DEADLINE, PROMPT_PAY_LIMIT
 from shoptrail.plans.payments import TOLERANCE
+from shoptrail.sinks.tables import Table
 from shoptrail.sources.formats import ORDER, RECEIPT
 from shoptrail.sources.readers import Source
-from shoptrail.streaming.deadlines import due_orders
+from shoptrail.streaming.deadlines import due_orders, due_orders_until_idle, timed_steps
 from shoptrail.streaming.settling import Reach
 
 RECEIPT_DISORDER = 3 * SECOND
@@ -67,7 +68,7 @@ def track_order_status(
         statuses = out.write("statuses", orders.statuses(due, deadline), key=["order_id"])
         out.write("exceptions", statuses.where(~_is_paid()), key=["order_id", "status"])
 
-    run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=True, remember=remember), write)
+    run.emit(due_orders_until_idle(run.read(source, ORDER, disorder), deadline, revise=True, remember=remember), write)
 
 
 def order_verdicts(
@@ -89,7 +90,7 @@ def order_verdicts(
         out.write("verdicts", orders.verdicts(due, deadline))
 
     if run.is_streaming:
-        run.emit(due_orders(run.read(source, ORDER, disorder), deadline, revise=False, remember=remember), write)
+        _emit_due_orders(run, run.read(source, ORDER, disorder), write, deadline, revise=False, remember=remember)
     else:
         run.save("verdicts", orders.deadline_verdicts(run.read(source, ORDER), deadline))
 
@@ -172,6 +173,19 @@ def tx_reconcile_one_to_one(
     run.emit(reach.hold(entries), write)
 
 
+def _emit_due_orders(
+    run: Run, events: DataFrame, write: Writer, deadline: timedelta, revise: bool, remember: timedelta | None
+) -> None:
+    if remember is not None:
+        # An aggregation cannot forget a key for being idle.
+        run.emit(due_orders_until_idle(events, deadline, revise, remember), write)
+        return
+    timed, steps = timed_steps(events, deadline, revise), Table(run.spark, run.state("steps").path)
+    steps.declare(timed.schema)
+    run.emit(timed, lambda rows, out: out.store(steps, rows), "deadlines")
+    run.emit(due_orders(steps.follow(), revise), write, output_mode="update", stage=1)
+
+
 def _is_paid() -> Column:
     return F.col("status") == "paid"
 

@@ -1,33 +1,120 @@
 """Report orders when their deadline passes, even if no further event of theirs arrives.
 
-Each order has an entry in Spark's state store with its first create and first pay, and an event-time timer
-while it waits. By default the entry stays for good, because a pay or a second create may come however late.
+A call into Python costs milliseconds, too much for every order, and Spark's own aggregations have no timers.
+So two streams share the work. The first holds events until they are due, with one timer for a whole bundle of
+orders. The second is an aggregation with an entry per order for its first create and first pay. That entry
+stays for good, because a pay or a second create may come however late.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.functions.events import is_pay
-from shoptrail.functions.timestamps import DAY, MILLISECOND, micros, tumbling_window
+from shoptrail.functions.timestamps import DAY, MILLISECOND, micros, tumbling_end
 from shoptrail.operators.combine import thin_out
 from shoptrail.plans.orders import is_order_event
+from shoptrail.session import shuffle_width
+
+BUNDLES_PER_PARTITION = 4
 
 # An event is late once the watermark has passed the end of its window, which for this length is in 2243.
 _NEVER_LATE = 100_000 * DAY
 _TIMES = ("create_ts", "pay_ts")
+_STEP = ["order_id", "pays", "at", "seq"]
 
 
-def due_orders(events: DataFrame, deadline: timedelta, revise: bool, remember: timedelta | None = None) -> DataFrame:
-    """The ``first_events`` of each order of a watermarked stream, once its ``deadline`` has passed.
+def timed_steps(events: DataFrame, deadline: timedelta, revise: bool) -> DataFrame:
+    """The steps of the orders in a watermarked stream: pays at once, and creates as ``is_due`` after the ``deadline``.
 
-    That report is final, and late events are dropped and counted. With ``revise`` no event is late: an order is
-    also reported when it is paid, and again at once whenever an event changes it. An order that waits for
-    nothing is forgotten after being idle for as long as ``remember``, and a further event starts it afresh.
+    Late events are dropped and counted. With ``revise`` no event is late and all are passed on at once. A create
+    then comes again as ``is_due`` after the deadline, and a pay when the watermark has passed it, since its create
+    may be on the way until then. Only events that are not yet due are held.
+    """
+
+    def earliest(steps: pd.DataFrame) -> pd.DataFrame:
+        return steps.sort_values(["at", "seq"]).drop_duplicates(["order_id", "pays"])
+
+    def hold(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
+        for frame in () if state.hasTimedOut else frames:
+            arrived = earliest(frame[_STEP])
+            parts.append(arrived[~arrived["pays"] | revise])
+            yield arrived[arrived["pays"] | revise].assign(is_due=False)
+        # An order with both a create and a pay here has nothing left to wait for.
+        held = earliest(pd.concat(parts, ignore_index=True)).drop_duplicates("order_id", keep=False)
+        due = (held["at"] + ~held["pays"] * micros(deadline)) // 1000
+        is_due = due < state.getCurrentWatermarkMs()
+        if is_due.all():
+            state.remove()
+        else:
+            state.update((pa.ipc.serialize_pandas(held[~is_due], nthreads=1, preserve_index=False).to_pybytes(),))
+            state.setTimeoutTimestamp(max(int(due[~is_due].min()), 1))
+        yield held[is_due].assign(is_due=True)
+
+    # Spark keeps a stream's number of partitions, but this may change on a restart: any bundle can hold any event.
+    bundles = BUNDLES_PER_PARTITION * shuffle_width(events.sparkSession)
+    seq = events.schema["seq"].dataType.simpleString()
+    return (
+        _steps(events, revise)
+        .withColumn("bundle", F.pmod(F.xxhash64("order_id"), F.lit(bundles)))
+        .groupBy("bundle")
+        .applyInPandasWithState(
+            hold,
+            f"order_id long, pays boolean, at long, seq {seq}, is_due boolean",
+            "held binary",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+
+
+def due_orders(steps: DataFrame, revise: bool) -> DataFrame:
+    """From a stream of ``timed_steps``, the ``first_events`` of each order once it is due; for update mode.
+
+    That report is final. With ``revise`` an order is also reported when it is paid, and again at once whenever
+    an event changes it.
+    """
+
+    def first(condition: Column) -> Column:
+        return F.min(F.when(condition, F.struct("at", "seq", "is_due", "read_at")))
+
+    def is_new(step: Column) -> Column:
+        return step["read_at"] == F.current_timestamp()
+
+    # In a stream the current time is that of the micro-batch, and stays the same if it is repeated.
+    orders = (
+        steps.withColumn("read_at", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(
+            first(~F.col("pays")).alias("create"),
+            first(F.col("pays")).alias("pay"),
+            first(F.col("is_due")).alias("due"),
+        )
+    )
+    create, pay, due = map(F.col, ("create", "pay", "due"))
+    reports = is_new(due)
+    if revise:
+        reports = F.when(create.isNotNull() & pay.isNotNull(), is_new(create) | is_new(pay)).otherwise(reports)
+    return orders.where(reports).select(
+        "order_id",
+        *(F.timestamp_micros(step["at"]).alias(name) for name, step in zip(_TIMES, (create, pay))),
+        F.coalesce(pay < create, create.isNull()).alias("pay_came_first"),
+    )
+
+
+def due_orders_until_idle(
+    events: DataFrame, deadline: timedelta, revise: bool, remember: timedelta | None
+) -> DataFrame:
+    """As ``timed_steps`` and ``due_orders`` in one stream, but with a timer and a call into Python for each order.
+
+    An order that waits for nothing is forgotten after being idle for as long as ``remember``, and a further
+    event starts it afresh.
     """
 
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -58,14 +145,9 @@ def due_orders(events: DataFrame, deadline: timedelta, revise: bool, remember: t
             pay_came_first = not create or bool(pay and pay < create)
             yield pd.DataFrame({"order_id": key[0], **times, "pay_came_first": pay_came_first})
 
-    window = tumbling_window(_NEVER_LATE if revise else MILLISECOND)
-    steps = events.where(is_order_event()).select(
-        window, "order_id", is_pay().alias("pays"), F.unix_micros("ts").alias("at"), "seq"
-    )
     seq = events.schema["seq"].dataType.simpleString()
     reported = (
-        # Only events of one window are late together, so only they can stand in for each other.
-        thin_out(steps, ["window", "order_id", "pays"], order=["at", "seq"])
+        _steps(events, revise)
         .groupBy("order_id")
         .applyInPandasWithState(
             track,
@@ -77,3 +159,18 @@ def due_orders(events: DataFrame, deadline: timedelta, revise: bool, remember: t
         )
     )
     return reported.withColumns({name: F.timestamp_micros(F.col(name).cast("long")) for name in _TIMES})
+
+
+def _steps(events: DataFrame, revise: bool) -> DataFrame:
+    """The creates and pays, each with the watermark at which it is late, kept within the times that pandas knows."""
+    end = F.unix_micros(tumbling_end(_NEVER_LATE if revise else MILLISECOND))
+    late_at = F.timestamp_micros(F.greatest(F.lit(0), F.least(end, F.lit(micros(_NEVER_LATE)))))
+    steps = events.where(is_order_event()).select(
+        late_at.alias("late_at", metadata=events.schema["ts"].metadata),
+        "order_id",
+        is_pay().alias("pays"),
+        F.unix_micros("ts").alias("at"),
+        "seq",
+    )
+    # Only events that are late together can stand in for each other.
+    return thin_out(steps, ["late_at", "order_id", "pays"], order=["at", "seq"])

@@ -24,6 +24,7 @@ from shoptrail.sinks.tables import Table
 from shoptrail.sources.formats import BEHAVIOR
 from shoptrail.sources.readers import ParquetFiles, TextFiles
 from shoptrail.sources.shop_logs import BEHAVIOR_LOG
+from shoptrail.streaming.deadlines import BUNDLES_PER_PARTITION
 from tests.rows import START, tuples
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -290,6 +291,34 @@ def test_a_late_event_does_not_take_a_timely_one_of_its_order_with_it(spark, tmp
     assert late_rows == 2
 
 
+def test_verdicts_share_their_timers_and_hold_only_the_orders_that_wait(spark, tmp_path):
+    live, ids = LiveJob(spark, tmp_path, orders.order_verdicts), range(2**63 - 400, 2**63)
+    live.feed([f"{order},create,@{order % 2 * 100}" for order in ids] + [f"{ids[-2]},pay,t@5"])
+    assert live.state_size("deadlines") <= 2 * BUNDLES_PER_PARTITION
+    live.feed([f"{ids[0]},create,@200", "9,modify,@950"])
+    expected = [(order, "paid" if order == ids[-2] else "timeout", 900 + order % 2 * 100) for order in ids]
+    assert live.rows("verdicts") == expected[::2]
+    live.run(Mode.FINISH)
+    assert live.rows("verdicts") == expected
+    assert live.state_size("deadlines") == 0
+
+
+def test_a_verdict_is_given_once_after_a_crash_before_its_write(spark, tmp_path, monkeypatch):
+    live, add = LiveJob(spark, tmp_path, orders.order_verdicts), Table.add
+    live.land(["1,create,@0", "2,create,@0", "2,pay,t@900"])
+
+    def add_until_the_crash(table, rows, tag=None):
+        if table.path.endswith("verdicts"):
+            raise OSError("staged crash")
+        return add(table, rows, tag)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(Table, "add", add_until_the_crash)
+        live.run(Mode.FINISH)
+    live.run(Mode.FINISH)
+    assert live.rows("verdicts") == [(1, "timeout", 900), (2, "paid", 900)]
+
+
 def test_pairs_are_written_whichever_side_comes_first_and_then_forgotten(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.tx_match, inputs=2, at_once=True)
     live.feed(["1,pay,a@10"], ["b,card@11"])
