@@ -68,7 +68,7 @@ def track_order_status(
         statuses = out.write("statuses", orders.statuses(due, deadline), key=["order_id"])
         out.write("exceptions", statuses.where(~_is_paid()), key=["order_id", "status"])
 
-    run.emit(due_orders_until_idle(run.read(source, ORDER, disorder), deadline, revise=True, remember=remember), write)
+    _emit_due_orders(run, run.read(source, ORDER, disorder), write, deadline, revise=True, remember=remember)
 
 
 def order_verdicts(

@@ -108,9 +108,7 @@ def due_orders(steps: DataFrame, revise: bool) -> DataFrame:
     )
 
 
-def due_orders_until_idle(
-    events: DataFrame, deadline: timedelta, revise: bool, remember: timedelta | None
-) -> DataFrame:
+def due_orders_until_idle(events: DataFrame, deadline: timedelta, revise: bool, remember: timedelta) -> DataFrame:
     """As ``timed_steps`` and ``due_orders`` in one stream, but with a timer and a call into Python for each order.
 
     An order that waits for nothing is forgotten after being idle for as long as ``remember``, and a further
@@ -137,7 +135,7 @@ def due_orders_until_idle(
         state.update((*(create or (None, None)), *(pay or (None, None)), is_reported or reports))
         if waits:
             state.setTimeoutTimestamp(max(due // 1000, 1))
-        elif remember is not None:
+        else:
             idle_since = max(1, state.getCurrentWatermarkMs(), *(first[0] // 1000 for first in firsts if first))
             state.setTimeoutTimestamp(idle_since + remember // MILLISECOND)
         if reports:

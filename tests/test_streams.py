@@ -271,6 +271,21 @@ def test_a_timeout_needs_no_further_event_and_a_late_pay_revises_it(spark, tmp_p
     assert live.rows("exceptions", "order_id", "status") == [(1, "paid_late"), (1, "timeout"), (4, "timeout")]
 
 
+def test_statuses_share_their_timers_and_are_reported_as_with_a_timer_per_order(spark, tmp_path_factory):
+    draw, job = random.Random(5), orders.track_order_status
+    shared, single = (LiveJob(spark, tmp_path_factory.mktemp("live"), job, remember=idle) for idle in (None, 99 * HOUR))
+
+    def every_report(live):
+        return tuples(spark.read.parquet(f"{live.output}/statuses/[0-9]*"))
+
+    for latest in (6, 12, 18):
+        kinds = draw.choices(["create", "pay"], [2, 1], k=200)
+        lines = [f"{2**63 - 1 - draw.randrange(200)},{kind},t@{300 * draw.randrange(latest)}" for kind in kinds]
+        assert [live.feed(lines).late_rows for live in (shared, single)] == [0, 0]
+        assert every_report(shared) == every_report(single) != []
+        assert 0 < shared.state_size("deadlines") <= 2 * BUNDLES_PER_PARTITION
+
+
 def test_verdicts_wait_for_the_deadline(spark, tmp_path):
     live = LiveJob(spark, tmp_path, orders.order_verdicts)
     live.feed(["1,create,@0", "1,pay,t@5", "2,create,@0", "3,pay,t@0", "3,create,@0"])
