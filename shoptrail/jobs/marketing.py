@@ -12,7 +12,8 @@ from shoptrail.plans.ads import DAILY_CAP, PROVINCE_WINDOWS
 from shoptrail.plans.marketing import PROMOTION_WINDOWS
 from shoptrail.sources.formats import AD_CLICK, MARKETING
 from shoptrail.sources.readers import Source
-from shoptrail.streaming.click_counter import number_on_arrival
+from shoptrail.storage import cache
+from shoptrail.streaming.click_counter import number_on_arrival, with_counters
 from shoptrail.streaming.event_time import with_watermark
 
 
@@ -60,11 +61,15 @@ def ad_fraud_filter(
     passed = run.table("passed")
     passed.declare(clicks.schema)
 
-    def write_decisions(numbered: DataFrame, out: Output) -> None:
-        out.store(passed, ads.within_cap(numbered, cap))
-        out.write("blacklist", ads.cap_warnings(numbered, cap))
+    def write_decisions(counted: DataFrame, out: Output) -> None:
+        numbered = cache(number_on_arrival(counted, cap + 1))
+        try:
+            out.store(passed, ads.within_cap(numbered, cap))
+            out.write("blacklist", ads.cap_warnings(numbered, cap))
+        finally:
+            numbered.unpersist()
 
-    run.emit(number_on_arrival(clicks, cap + 1), write_decisions, "cap")
-    # Spark lets no windows follow custom state within one stream, so a second one counts what passed.
+    run.emit(with_counters(clicks), write_decisions, "cap", "update")
+    # The counters are needed at once and the windows only when they close, so a second stream counts what passed.
     counts = ads.clicks_by_province(with_watermark(run.with_end_signal(passed.follow()), disorder, "passed"), windows)
     run.emit(counts, lambda closed, out: out.write("counts", closed), "counts", stage=1)

@@ -1,57 +1,50 @@
 """Number each user's clicks on an ad as they arrive, starting again every UTC day.
 
-Each user, ad and day has a counter of its own in Spark's state store, which expires when the watermark passes
-the end of the day.
+Each user, ad and day has a counter of its own in a streaming aggregation, which expires when the watermark passes
+the end of the day. A counter less its clicks in the micro-batch is the number that those clicks go on from.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.functions.events import known
-from shoptrail.functions.timestamps import DAY, MILLISECOND, period_index, tumbling_window
-from shoptrail.operators.combine import thin_out
+from shoptrail.functions.timestamps import DAY, period_index, tumbling_window
+from shoptrail.operators.ranking import first_n
+
+_COUNTER = ("user_id", "ad_id", "_day", "_apart")
 
 
-def number_on_arrival(clicks: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` clicks to arrive per user, ad and day, numbered from 1 as ``nth``.
+def with_counters(clicks: DataFrame) -> DataFrame:
+    """A watermarked stream's clicks, and a further row with the ``_total`` of each counter they raise; for update mode.
 
-    A click of an unknown user or ad cannot be counted and gets 0. ``clicks`` needs a watermark, and a click is
-    late only once its whole day has been closed.
+    A click is late only once its whole day has been closed, and then raises no counter.
     """
+    # Each click that cannot be counted forms a group of its own, so that they do not pile up in one.
+    keyed = clicks.withColumns({"_day": period_index("ts", DAY), "_apart": F.when(~_is_countable(), F.col("seq"))})
+    counters = keyed.groupBy(tumbling_window(DAY), *_COUNTER).agg(F.count("*").alias("_total"))
+    return keyed.unionByName(counters.drop("window"), allowMissingColumns=True)
+
+
+def number_on_arrival(counted: DataFrame, limit: int) -> DataFrame:
+    """Of a micro-batch of ``with_counters``, the first ``limit`` clicks per user, ad and day, numbered as ``nth``.
 
-    def number(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        (before,), earliest = state.getOption or (0,), []
-        for frame in frames:
-            earliest = sorted([*earliest, *zip(frame["seq"], frame["click"])])[: limit - before]
-        state.update((before + len(earliest),))
-        state.setTimeoutTimestamp(max((int(key[0]) + 1) * (DAY // MILLISECOND), state.getCurrentWatermarkMs() + 1))
-        if earliest:
-            passed = [click for _, click in earliest]
-            yield pd.DataFrame({"click": passed, "nth": range(before + 1, before + 1 + len(passed))})
-
-    # A click travels as text, since pandas would turn a column of integers with gaps into inexact floats.
-    plain = clicks.withColumn("ts", F.unix_micros("ts"))
-    countable = known("user_id", "ad_id")
-    keyed = clicks.select(
-        tumbling_window(DAY),
-        period_index("ts", DAY).alias("day"),
-        F.to_json(F.struct("user_id", "ad_id", F.when(~countable, F.col("seq")).alias("seq"))).alias("key"),
-        "seq",
-        F.to_json(F.struct(*clicks.columns).withField("ts", F.unix_micros("ts"))).alias("click"),
+    The numbers start at 1. A click of an unknown user or ad cannot be counted and gets 0. Late clicks are left out.
+    """
+    is_click = F.col("_total").isNull()
+    counters = (
+        counted.groupBy(*(F.col(name).alias(f"_of{name}") for name in _COUNTER))
+        .agg((F.max("_total") - F.count_if(is_click)).alias("_before"))
+        .where(F.col("_before") < limit)
     )
-    numbered = (
-        thin_out(keyed, ["day", "key"], limit, ["seq"])
-        .groupBy("day", "key")
-        .applyInPandasWithState(
-            number, "click string, nth long", "clicks long", "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .select(F.inline(F.array(F.from_json("click", plain.schema))), "nth")
+    nth = F.col("_before") + F.col("nth")
+    return (
+        first_n(counted.where(is_click), _COUNTER, limit, ["seq"])
+        .join(counters, [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in _COUNTER])
+        .where(nth <= limit)
+        .withColumn("nth", F.when(_is_countable(), nth).otherwise(0))
+        .select(*counted.drop("_day", "_apart", "_total").columns, "nth")
     )
-    return numbered.withColumns({"ts": F.timestamp_micros("ts"), "nth": F.when(countable, F.col("nth")).otherwise(0)})
+
+
+def _is_countable() -> Column:
+    return known("user_id", "ad_id")

@@ -21,11 +21,11 @@ from shoptrail.operators.windows import SlidingWindows
 from shoptrail.queries.traffic import stream_page_views_drop_late, stream_unique_visitors
 from shoptrail.session import CLUSTER_STREAM_SETTINGS, settings
 from shoptrail.sinks.tables import Table
-from shoptrail.sources.formats import BEHAVIOR
+from shoptrail.sources.formats import AD_CLICK, BEHAVIOR
 from shoptrail.sources.readers import ParquetFiles, TextFiles
 from shoptrail.sources.shop_logs import BEHAVIOR_LOG
 from shoptrail.streaming.deadlines import BUNDLES_PER_PARTITION
-from tests.rows import START, tuples
+from tests.rows import START, events, tuples
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -230,6 +230,26 @@ def test_the_click_cap_counts_across_restarts_and_forgets_finished_days(spark, t
     assert live.state_size("cap") == 1
 
 
+@pytest.mark.parametrize("cap", [2, 1200])
+def test_clicks_are_counted_by_an_aggregation_that_drops_only_those_of_closed_days(spark, tmp_path, cap):
+    live = LiveJob(spark, tmp_path, marketing.ad_fraud_filter, cap=cap, windows=SlidingWindows(HOUR, HOUR))
+    live.feed(["1,1,p,c@5", "1,1,p,c@90000"])
+    assert live.feed(["1,1,p,c@6", *(f"1,1,p,c@{89_999 - click}" for click in range(cap + 5))]).late_rows == 1
+    assert live.rows("passed", "ts") == [(5,), *((second,) for second in range(90_001 - cap, 90_001))]
+    assert live.rows("blacklist", "flagged_ts") == [(90_000 - cap,)]
+    operators = spark.read.load(f"{live.output}/_checkpoint/cap", format="state-metadata")
+    assert tuples(operators, "operatorName") == [("stateStoreSave",)]
+
+
+def test_streamed_clicks_of_unknown_users_or_ads_all_pass(spark, tmp_path):
+    typed, senders = str(tmp_path / "typed"), [(None, 1), (1, None), (1, 1)] * 3
+    events(spark, AD_CLICK, [(*sender, "p", "c", 5) for sender in senders]).write.parquet(typed)
+    run = Run(spark, str(tmp_path / "out"), Mode.CATCH_UP)
+    run.execute(marketing.ad_fraud_filter, ParquetFiles(typed), cap=1)
+    assert tuples(run.result("passed"), "seq") == [(seq,) for seq in (0, 1, 2, 3, 4, 6, 7)]
+    assert tuples(run.result("blacklist"), "user_id", "ad_id") == [(1, 1)]
+
+
 def test_one_click_or_pay_rewrites_one_entry_of_the_state(spark, tmp_path_factory):
     cases = (marketing.ad_fraud_filter, "cap", "{},1,p,c@5"), (orders.track_order_status, "main", "{},pay,t@5")
     for job, stream, line in cases:
