@@ -9,6 +9,7 @@ lengths, each of which starts with what it inherits, so no task follows a key th
 A window is numbered by its last pane. Runs have the columns ``first_window`` and ``last_window``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -28,6 +29,9 @@ LARGEST_NATIVE_OVERLAP = 16
 
 WINDOW_LENGTHS_PER_BLOCK = 8
 
+# Distinct counts need memory for nearly every event, so they take as many tasks as keep each to about this many.
+EVENTS_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -53,17 +57,20 @@ class SlidingWindows:
 
     def runs(self, events: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
         """Runs per key, with one column per entry of ``counts``: the events that meet its condition."""
-        return self._accumulate(self._count_changes(events, keys, counts), keys, list(counts))
+        changes = self._count_changes(events, keys, counts)
+        return self._accumulate(changes, keys, list(counts), shuffle_width(events.sparkSession))
 
     def runs_with_distinct(
         self, events: DataFrame, keys: Sequence[str], counts: Mapping[str, Column], name: str, member: Column
     ) -> DataFrame:
-        """As ``runs``, plus the exact number of distinct non-null values of ``member`` as ``name``."""
-        changes = self._count_changes(events, keys, counts).unionByName(
-            self._member_changes(events, keys, name, member), allowMissingColumns=True
-        )
-        totals = [*counts, name]
-        return self._accumulate(changes.fillna(0, totals), keys, totals)
+        """As ``runs``, plus the exact number of distinct non-null values of ``member`` as ``name``.
+
+        The events are counted first, to choose the number of tasks.
+        """
+        relevant = events.where(F.col("ts").isNotNull() & reduce(or_, counts.values(), member.isNotNull()))
+        width = max(shuffle_width(events.sparkSession), math.ceil(relevant.count() / EVENTS_PER_TASK))
+        changes = self._member_changes(relevant, keys, counts, name, member, width)
+        return self._accumulate(changes, keys, [*counts, name], width)
 
     def expand(self, runs: DataFrame) -> DataFrame:
         """One row for every window of every run, with its ``window_end``."""
@@ -95,45 +102,55 @@ class SlidingWindows:
         signed = [(F.col(name) * F.col("sign")).alias(name) for name in counts]
         return panes.select("*", changes).where(F.col("at").isNotNull()).select(*keys, "at", *signed)
 
-    def _member_changes(self, events: DataFrame, keys: Sequence[str], name: str, member: Column) -> DataFrame:
-        """Within one window length of time, a member is absent for one stretch at most.
+    def _member_changes(
+        self,
+        events: DataFrame,
+        keys: Sequence[str],
+        counts: Mapping[str, Column],
+        name: str,
+        member: Column,
+        width: int,
+    ) -> DataFrame:
+        """The changes of the counts and of the number of members, after one shuffle into ``width`` partitions.
 
-        It ``leaves`` with its last pane of the length before and ``returns`` with its first of this one.
+        A member enters with a pane unless its previous one is still in the window, and leaves with it unless its
+        next one has entered. The members of a key are dealt into shares, so that a hot key is spread out.
         """
-        sightings = events.select(*keys, member.alias("member"), period_index("ts", self.slide).alias("pane"))
-        pane = F.col("pane")
-        this = _floor_to(pane, self.overlap)
-        following = this + self.overlap
-        absences = F.array(
-            F.struct(this.alias("start"), this.alias("leaves"), pane.alias("returns")),
-            F.struct(
-                following.alias("start"),
-                (pane + self.overlap).alias("leaves"),
-                (following + self.overlap).alias("returns"),
-            ),
+        pane, block = F.col("pane"), F.col("block")
+        leaves = pane + self.overlap
+        blocks = F.array_distinct(F.array(*(_floor_to(at, self._block_length) for at in (pane, leaves - 1))))
+        share = F.pmod(F.xxhash64("member", F.when(F.col("member").isNull(), pane)), F.lit(width))
+        group = [*keys, "block", "share"]
+        conditions = (condition.alias(total) for total, condition in counts.items())
+        sightings = (
+            events.select(*keys, member.alias("member"), period_index("ts", self.slide).alias("pane"), *conditions)
+            .select("*", share.alias("share"), F.explode(blocks).alias("block"))
+            .repartition(width, *group)
+            .groupBy(*group, "member", "pane")
+            .agg(*(F.count_if(total).alias(total) for total in counts))
         )
-        start, returns = F.col("start"), F.col("returns")
-        end = start + self.overlap
-        changes = _changes((start, 1), (F.least("leaves", returns), -1), (returns, 1), (end, -1))
+        in_time = Window.partitionBy(*group, "member").orderBy("pane")
+        neighbours = {"since": pane - F.lag(pane).over(in_time), "until": F.lead(pane).over(in_time) - pane}
+        sign = F.col("sign")
+        stays = F.when(sign > 0, F.col("since")).otherwise(F.col("until")) <= self.overlap
+        moved = F.when(F.col("member").isNull() | stays, 0).otherwise(sign)
         return (
-            sightings.where(F.col("member").isNotNull() & pane.isNotNull())
-            .select(*keys, "member", F.inline(absences))
-            .groupBy(*keys, "member", "start")
-            .agg(F.max("leaves").alias("leaves"), F.min("returns").alias("returns"))
-            .select(*keys, "start", changes)
-            .where(F.col("at") < _floor_to(start, self._block_length) + self._block_length)
-            .groupBy(*keys, "at")
-            .agg(F.sum("sign").alias(name))
+            sightings.withColumns(neighbours)
+            .select("*", _changes((F.greatest(pane, block), 1), (leaves, -1)))
+            .where(F.col("at") < block + self._block_length)
+            .groupBy(*group, "at")
+            .agg(*(F.sum(F.col(total) * sign).alias(total) for total in counts), F.sum(moved).alias(name))
+            .drop("block", "share")
         )
 
-    def _accumulate(self, changes: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    def _accumulate(self, changes: DataFrame, keys: Sequence[str], totals: Sequence[str], width: int) -> DataFrame:
         in_block = Window.partitionBy(*keys, "block").orderBy("at")
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         next_change = F.coalesce(F.lead("at").over(in_block), F.col("block") + self._block_length)
         runs = (
             changes.withColumn("block", _floor_to(F.col("at"), self._block_length))
             # A fixed width keeps these few rows from being merged into one task just before they fan out.
-            .repartition(shuffle_width(changes.sparkSession), *keys, "block")
+            .repartition(width, *keys, "block")
             .select(
                 *keys,
                 F.col("at").alias("first_window"),

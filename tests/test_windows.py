@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import pytest
@@ -35,6 +36,18 @@ def test_runs_agree_with_copying_each_event_into_all_its_windows(spark, sighting
     assert tuples(windows.count(rows, ["key"])) == in_order(row[:3] for row in expected)
 
 
+def test_distinct_counts_take_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.windows.EVENTS_PER_TASK", 100)
+    windows = SlidingWindows(2 * SECOND, SECOND)
+    for size in (2000, 4000):
+        rows = frame(spark, "member long, ts timestamp", [(number // 2, 15 + number % 2) for number in range(size)])
+        runs = windows.runs_with_distinct(rows, [], {"cnt": F.lit(True)}, "members", F.col("member"))
+        half = size // 2
+        assert tuples(windows.expand(runs)) == [(16, half, half), (17, size, half), (18, half, half)]
+        shuffles = re.findall(r"Exchange .*, (\d+)\)", runs._jdf.queryExecution().executedPlan().toString())
+        assert shuffles == [str(size // 100)] * 2
+
+
 @pytest.mark.parametrize(("size", "slide"), [(7 * SECOND, 2 * SECOND), (SECOND, 2 * SECOND), (SECOND, NO_TIME)])
 def test_the_size_must_be_a_multiple_of_the_slide(size, slide):
     with pytest.raises(ValueError, match="multiple"):
